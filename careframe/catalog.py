@@ -12,7 +12,7 @@ from careframe.plans.claims import assignment, exposure, lag, payers, spend
 from careframe.plans.eligibility import changes, loading
 from careframe.plans.matching import audit, authorizations, classification, coverage, episodes
 from careframe.plans.notifications import timing, unmatched
-from careframe.plans.providers import directory, linking, quality, reconciliation
+from careframe.plans.providers import directory, linking, quality, reconciliation, rosters
 from careframe.plans.reports import offices, rollups, summaries, trends
 from careframe.plans.versions import current, history
 from careframe.streaming import admissions, claims, records
@@ -38,6 +38,7 @@ JOBS: dict[str, Job] = {
         audit.match_source_audit,
         timing.notification_timing,
         timing.notification_scorecard,
+        timing.facility_notification_lag,
         unmatched.unmatched_hie_encounters,
         rollups.office_totals,
         rollups.grouping_levels,
@@ -61,6 +62,7 @@ JOBS: dict[str, Job] = {
         visits.daily_census,
         readmissions.readmissions,
         readmissions.readmission_rate_rollup,
+        readmissions.post_discharge_follow_up,
         readmissions.index_admissions,
         attribution.provider_attribution,
         attribution.attribution_shift,
@@ -84,6 +86,7 @@ JOBS: dict[str, Job] = {
         linking.crm_name_candidates,
         linking.crm_duplicate_clusters,
         linking.npi_successor_resolution,
+        rosters.roster_lapses,
         loading.eligibility_file_load,
         changes.eligibility_npi_merge,
         changes.eligibility_member_changes,
@@ -98,6 +101,7 @@ JOBS: dict[str, Job] = {
         spend.provider_spend_concentration,
         lag.claim_lag_triangle,
         lag.approx_claim_lag_percentiles,
+        lag.outstanding_claims_estimate,
         records.stream_latest_record,
         claims.stream_claim_event_match,
         claims.stream_daily_claim_totals,

@@ -7,7 +7,7 @@ from typing import Literal, get_args
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from careframe.functions.columns import ColumnOrName
+from careframe.functions.columns import ColumnOrName, as_column
 
 NullEnd = Literal["never", "point", "open"]
 
@@ -97,5 +97,5 @@ def midnight(day: dt.date) -> Column:
 
 def parse_iso_date(text: ColumnOrName) -> Column:
     """The date if the text is a real one written exactly ``yyyy-MM-dd``, else null."""
-    exact = F.regexp_extract(text, r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z", 0)
-    return F.when(exact != "", exact.try_cast("date"))
+    is_exact = as_column(text).rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
+    return F.when(is_exact, as_column(text).try_cast("date"))

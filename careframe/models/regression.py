@@ -1,8 +1,8 @@
 """Fitting a regression on some rows of a table and scoring all of them.
 
-Training rows with equal features are merged into one weighted row first. With banded features
-that leaves a table of limited size, so the optimizer's many passes do not depend on the size of
-the data, and no row has to be sampled away.
+Rows with equal features are merged into one weighted cell first. With banded features there is a
+limited number of cells, so the optimizer's many passes do not depend on the size of the data, no
+row has to be sampled away, and scoring is a join.
 """
 
 from collections.abc import Sequence
@@ -11,11 +11,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from careframe.functions.columns import ColumnOrName, as_column
 from careframe.functions.numbers import sum_or_zero
+from careframe.operators.skew import broadcast_if_small, lookup
 from careframe.sources.storage import materialize
 
 # Hashing gives the model a fixed size, and categories unseen in training no effect.
@@ -39,17 +40,14 @@ def with_probability(
     Numeric features count by their value, text and boolean ones as categories, and nulls not at
     all. Unless the training rows show both outcomes, all rows get their smoothed rate.
     """
-    training = rows.where(is_training).groupBy(*features, label)
-    cells = materialize(training.agg(F.count("*").alias("_weight")))
-    count, positives = cells.agg(
-        sum_or_zero("_weight"), sum_or_zero(F.col(label) * F.col("_weight"))
-    ).first()
-    if positives in (0, count):
-        return rows.withColumn(column, F.lit((positives + 1) / (count + 2)))
-    hasher = _hasher(features)
-    estimator = LogisticRegression(labelCol=label, **_ridge_options(count))
-    scored = estimator.fit(hasher.transform(cells)).transform(hasher.transform(rows))
-    return scored.select(*rows.columns, vector_to_array("probability")[1].alias(column))
+    cells, totals = _cells(rows, features, F.when(is_training, F.col(label)))
+    if totals.total in (0, totals.rows):
+        return rows.withColumn(column, F.lit((totals.total + 1) / (totals.rows + 2)))
+    weights = F.array(F.col("_rows") - F.col("_total"), F.col("_total"))
+    outcomes = cells.select("features", F.posexplode(weights).alias("label", "_weight"))
+    model = LogisticRegression(**_ridge_options(totals.rows)).fit(outcomes.where("_weight > 0"))
+    scores = model.transform(cells).select(*features, vector_to_array("probability")[1].alias(column))
+    return lookup(rows, broadcast_if_small(scores, totals.cells), features)
 
 
 def with_estimate(
@@ -60,20 +58,34 @@ def with_estimate(
     Features count as in :func:`with_probability`. Estimates stay within the range seen in
     training, however extreme a row's features are.
     """
-    training = rows.where(is_training).groupBy(*features)
-    cells = materialize(training.agg(F.avg(target).alias("_target"), F.count("*").alias("_weight")))
-    count, lowest, highest = cells.agg(F.sum("_weight"), F.min("_target"), F.max("_target")).first()
-    if lowest == highest:
-        return rows.withColumn(column, F.lit(lowest or 0.0))
-    hasher = _hasher(features)
-    estimator = LinearRegression(labelCol="_target", **_ridge_options(count))
-    scored = estimator.fit(hasher.transform(cells)).transform(hasher.transform(rows))
-    estimate = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
-    return scored.select(*rows.columns, estimate.alias(column))
-
-
-def _hasher(features: Sequence[str]) -> FeatureHasher:
-    return FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES)
+    cells, totals = _cells(rows, features, F.when(is_training, target))
+    if totals.lowest == totals.highest:
+        return rows.withColumn(column, F.lit(totals.lowest or 0.0))
+    means = cells.select("features", F.col("_mean").alias("label"), F.col("_rows").alias("_weight"))
+    model = LinearRegression(**_ridge_options(totals.rows)).fit(means.where("_weight > 0"))
+    estimate = F.least(F.greatest("prediction", F.lit(totals.lowest)), F.lit(totals.highest))
+    scores = model.transform(cells).select(*features, estimate.alias(column))
+    return lookup(rows, broadcast_if_small(scores, totals.cells), features)
+
+
+def _cells(rows: DataFrame, features: Sequence[str], outcome: Column) -> tuple[DataFrame, Row]:
+    """Each combination of features with its vector and its non-null outcomes, and their totals."""
+    cells = materialize(
+        rows.groupBy(*features).agg(
+            F.count(outcome).alias("_rows"),
+            sum_or_zero(outcome).alias("_total"),
+            F.avg(outcome).alias("_mean"),
+        )
+    )
+    totals = cells.agg(
+        F.count("*").alias("cells"),
+        sum_or_zero("_rows").alias("rows"),
+        sum_or_zero("_total").alias("total"),
+        F.min("_mean").alias("lowest"),
+        F.max("_mean").alias("highest"),
+    ).first()
+    hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=_HASHED_FEATURES)
+    return hasher.transform(cells), totals
 
 
 def _ridge_options(training_rows: int) -> dict:

@@ -54,10 +54,13 @@ def patient_segments(spark: SparkSession, source: str, *, segments: int = 5) ->
 def _fit_centres(patients: DataFrame, point: list[Column], count: int) -> list[list[float]]:
     """The best centres of several k-means runs, in ascending order of their coordinates' sum."""
     cell = F.array(*(F.round(value / _CELL_WIDTH) * _CELL_WIDTH for value in point))
-    cells, cell_count = materialize_counted(patients.groupBy(cell.alias("cell")).count().orderBy("cell"))
-    if cell_count < 2:
-        return [[0.0] * len(point)]
+    cells, cell_count = materialize_counted(
+        patients.groupBy(cell.alias("cell")).count().orderBy("cell")
+    )
+    if cell_count <= count:
+        return sorted((row.cell for row in cells.collect()), key=sum) or [[0.0] * len(point)]
     weighted = cells.withColumn("features", array_to_vector("cell"))
-    runs = (KMeans(k=count, seed=seed, weightCol="count").fit(weighted) for seed in range(_RESTARTS))
+    k_means = KMeans(k=count, weightCol="count", tol=_CELL_WIDTH / 2)
+    runs = (k_means.setSeed(seed).fit(weighted) for seed in range(_RESTARTS))
     best = min(runs, key=lambda model: model.summary.trainingCost)
     return sorted((centre.tolist() for centre in best.clusterCenters()), key=sum)

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from careframe.functions.columns import filled
 from careframe.operators.skew import lookup
-from careframe.sources.storage import materialize, materialize_counted
+from careframe.sources.storage import materialize
+
+_JUMPS_PER_STEP = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,15 +26,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     pseudo-random order, which shrinks the graph by a constant factor on average (Bögeholz, Brand
     and Todor, "In-database connected component analysis", ICDE 2020).
     """
-    edges, edge_count = materialize_counted(_simple(edges.toDF("a", "b")))
+    edges = materialize(_simple(edges.toDF("a", "b")))
     moves = []
-    while edge_count or not moves:
-        moves.append(materialize(_first_neighbours(edges, step=len(moves))))
-        edges, edge_count = materialize_counted(_simple(_moved(edges, moves[-1], "a", "b")))
+    while not (moves and edges.isEmpty()):
+        moves.append(_first_neighbours(edges, step=len(moves)))
+        edges = materialize(_simple(_moved(edges, moves[-1], "a", "b")))
 
     # Composing from the last and smallest step backwards joins the largest table only once.
-    homes = reduce(lambda later, earlier: _moved(earlier, later, "home"), reversed(moves))
-    homes = materialize(homes) if len(moves) > 1 else homes
+    homes = materialize(reduce(lambda later, moved: _moved(moved, later, "home"), reversed(moves)))
     components = homes.groupBy("home").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
@@ -64,22 +65,19 @@ def follow_chains(links: DataFrame) -> DataFrame:
     Returns node, chain_end and hops for each given node. The last two are null if the chain runs
     into a loop.
 
-    Each step doubles the distance that a node has looked ahead. A step in which no chain ends
+    Each step multiplies the distance that a node has looked ahead. A step in which no chain ends
     proves that the rest never will, for a longer chain would have a node that ends in it.
     """
-    links = links.toDF("node", "ahead")
-    reach, open_count = materialize_counted(
-        links.select("*", F.lit(1).cast("long").alias("hops"), F.lit(False).alias("ended"))
-    )
+    start = {"hops": F.lit(1).cast("long"), "ended": F.lit(False)}
+    reach = materialize(links.toDF("node", "ahead").withColumns(start))
     settled = []
-    while open_count:
+    while not (settled and settled[-1].isEmpty()):
         known = reduce(DataFrame.unionByName, settled, reach)
-        advanced = materialize(_look_further(reach, known))
-        settled.append(advanced.where(F.col("ended")))
-        reach = advanced.where(~F.col("ended"))
-        open_count, open_before = reach.count(), open_count
-        if open_count == open_before:
-            break
+        for _ in range(_JUMPS_PER_STEP):
+            reach = _look_further(reach, known)
+        reach = materialize(reach)
+        settled.append(reach.where("ended"))
+        reach = reach.where(~F.col("ended"))
     return reduce(DataFrame.unionByName, settled, reach).select(
         "node",
         F.when(F.col("ended"), F.col("ahead")).alias("chain_end"),

@@ -6,21 +6,22 @@ another route: they are folded into their distinct date ranges, whose number the
 and ranges meet only in the short calendar bins that they share. Both routes give the same rows.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from careframe.functions.columns import aliased
+from careframe.functions.columns import aliased, filled
 from careframe.functions.dates import Span
-from careframe.operators.skew import HotKeys, find_hot_keys, lookup, with_presence
+from careframe.operators.skew import HotKeys, find_hot_keys, join_exploded, lookup
 
 # Bins wrap around like a clock, so a range of any length lies in at most _BIN_COUNT of them.
 _BIN_DAYS = 8
 _BIN_COUNT = 128
 
 _BIN = "_bin"
+_DAY = "_day"
 
 
 @dataclass(frozen=True)
@@ -57,7 +58,7 @@ def join_overlapping(left: Ranges, *others: Ranges, key: str, hot: HotKeys | Non
     def crowded(left: Ranges, *others: Ranges) -> DataFrame:
         # Inner joins, because Spark can split both of their sides when one bin is heavy.
         sides = {f"_matches_{number}": other for number, other in enumerate(others)}
-        rows = _flag_by_range(left, sides, key)
+        rows = _flag_by_day(left, sides, key)
         for flag, other in sides.items():
             pairs = _binned_pairs(Ranges(rows.where(flag), left.span), other, key)
             rows = pairs.unionByName(rows.where(~F.col(flag)), allowMissingColumns=True)
@@ -69,7 +70,11 @@ def join_overlapping(left: Ranges, *others: Ranges, key: str, hot: HotKeys | Non
 def flag_overlapping(
     left: Ranges, others: Mapping[str, Ranges], *, key: str, hot: HotKeys | None = None
 ) -> DataFrame:
-    """Add one boolean column per entry of ``others``: whether any of its rows overlaps the row."""
+    """Add one boolean column per entry of ``others``: whether any of its rows overlaps the row.
+
+    No pairs are formed. A row is overlapped exactly if, among the ranges that start by its last
+    day, the latest end reaches its first day; one running maximum settles that for all rows.
+    """
     if hot is None:
         hot = find_hot_keys([key], left.rows, *(other.rows for other in others.values()))
 
@@ -77,7 +82,7 @@ def flag_overlapping(
         return _flag_by_row(left, dict(zip(others, sides)), key)
 
     def crowded(left: Ranges, *sides: Ranges) -> DataFrame:
-        return _flag_by_range(left, dict(zip(others, sides)), key)
+        return _flag_by_day(left, dict(zip(others, sides)), key)
 
     return _by_route(hot, ordinary, crowded, left, *others.values())
 
@@ -140,31 +145,45 @@ def _left_join(left: Ranges, right: Ranges, key: str) -> DataFrame:
 
 
 def _flag_by_row(left: Ranges, others: Mapping[str, Ranges], key: str) -> DataFrame:
-    # A subquery resolves names against its own table first, so the outer ones must be unique.
-    probe = {"_outer_key": F.col(key), "_from": left.span.first_day, "_until": left.span.last_day}
-    outer_key, first_day, last_day = (F.col(name).outer() for name in probe)
-    flags = {
-        flag: other.rows.where(F.col(key).isNotNull())
-        .where(F.col(key) == outer_key)
-        .where((first_day <= other.span.last_day) & (other.span.first_day <= last_day))
-        .exists()
+    questions = left.rows.withColumn(_DAY, left.span.last_day)
+    starts = [_as_reach(other, key, flag) for flag, other in others.items()]
+    return _reach_to_flags(_with_reach(questions, starts, key, others), left.span, others)
+
+
+def _flag_by_day(left: Ranges, others: Mapping[str, Ranges], key: str) -> DataFrame:
+    questions = left.rows.withColumn(_DAY, left.span.last_day)
+    starts = [
+        _as_reach(other, key, flag).groupBy(key, _DAY).agg(F.max(flag).alias(flag))
         for flag, other in others.items()
-    }
-    return left.rows.withColumns(probe).withColumns(flags).drop(*probe)
+    ]
+    answers = _with_reach(questions.select(key, _DAY).distinct(), starts, key, others)
+    return _reach_to_flags(lookup(questions, answers, [key, _DAY]), left.span, others)
+
+
+def _as_reach(side: Ranges, key: str, flag: str) -> DataFrame:
+    ranges = side.rows.select(key, side.span.first_day.alias(_DAY), side.span.last_day.alias(flag))
+    return ranges.where(filled(key, _DAY, flag))
+
+
+def _with_reach(
+    questions: DataFrame, starts: list[DataFrame], key: str, flags: Iterable[str]
+) -> DataFrame:
+    """Add, per flag, the latest end among the ranges that have started by each question's day."""
+    timeline = questions.withColumn("_is_question", F.lit(True))
+    for ranges in starts:
+        timeline = timeline.unionByName(ranges, allowMissingColumns=True)
+    so_far = (
+        Window.partitionBy(key)
+        .orderBy(_DAY, F.asc_nulls_first("_is_question"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    reached = timeline.withColumns({flag: F.max(flag).over(so_far) for flag in flags})
+    return reached.where("_is_question").drop("_is_question")
 
 
-def _flag_by_range(left: Ranges, others: Mapping[str, Ranges], key: str) -> DataFrame:
-    rows = left.rows.withColumn("_last_day", left.span.last_day)
-    span = Span(left.span.start, "_last_day")
-    binned = _binned(_folded(Ranges(rows, span), key))
-    for flag, other in others.items():
-        ends = {"_from": other.span.first_day, "_until": other.span.last_day}
-        ranges = Ranges(other.rows.select(key, *aliased(ends)), Span(*ends))
-        partners = _binned(_folded(ranges, key)).withColumnsRenamed({key: "_key", _BIN: "_in_bin"})
-        same_bin = (F.col(key) == F.col("_key")) & (F.col(_BIN) == F.col("_in_bin"))
-        matched = binned.join(partners, same_bin & span.overlaps(ranges.span), "left_semi")
-        rows = with_presence(rows, matched, [key, *span.columns], flag)
-    return rows.drop("_last_day")
+def _reach_to_flags(rows: DataFrame, span: Span, flags: Iterable[str]) -> DataFrame:
+    overlaps = {flag: (F.col(flag) >= span.first_day).eqNullSafe(True) for flag in flags}
+    return rows.withColumns(overlaps).drop(_DAY)
 
 
 def _folded(side: Ranges, key: str, fold: dict[str, Column] | None = None) -> Ranges:
@@ -198,5 +217,5 @@ def _binned_pairs(left: Ranges, right: Ranges, key: str, spread: bool = False) -
         left_rows = left_rows.repartition(tasks, key, _BIN)
     later_start = F.greatest(left.span.first_day, right.span.first_day)
     counts_here = F.col(_BIN) == F.pmod(_bin_number(later_start), F.lit(_BIN_COUNT))
-    candidates = left_rows.join(_binned(right), [key, _BIN])
-    return candidates.where(left.span.overlaps(right.span) & counts_here)
+    candidates = join_exploded(left_rows, _binned(right), [key, _BIN])
+    return candidates.where(left.span.overlaps(right.span) & counts_here).drop(_BIN)

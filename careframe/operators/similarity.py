@@ -9,7 +9,7 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careframe.operators.skew import find_hot_keys
+from careframe.operators.skew import find_hot_keys, join_exploded
 from careframe.sources.storage import materialize
 
 MAX_EDITS = 2
@@ -61,10 +61,11 @@ def one_keying_error_apart(typed: DataFrame, known: DataFrame, length: int) -> D
             .withColumn("signature", F.overlay(code, patch, position))
         )
 
-    pairs = signatures(typed, "typed").join(
-        signatures(known, "known"), ["signature", "is_swap", "position"]
+    error = ["is_swap", "position"]
+    pairs = join_exploded(
+        signatures(typed, "typed"), signatures(known, "known"), ["signature", *error]
     )
-    return pairs.where(F.col("typed") != F.col("known")).select("typed", "known", "is_swap", "position")
+    return pairs.where(F.col("typed") != F.col("known")).select("typed", "known", *error)
 
 
 def _sharing_a_signature(queries: DataFrame, known: DataFrame) -> DataFrame:
@@ -77,9 +78,9 @@ def _sharing_a_signature(queries: DataFrame, known: DataFrame) -> DataFrame:
     known = _signed(known, "known", _possible_damage(growth=(0,)))
     hot = find_hot_keys(["signature"], known.where(F.col("divisible")))
     if not hot:
-        return queries.join(known, "signature").select("query", "known")
+        return join_exploded(queries, known, ["signature"]).select("query", "known")
     crowded = hot.matches & F.col("divisible")
-    ordinary = queries.where(~crowded).join(known.where(~crowded), "signature")
+    ordinary = join_exploded(queries.where(~crowded), known.where(~crowded), ["signature"])
     refined = _sharing_a_signature(
         materialize(queries.where(crowded).distinct()), materialize(known.where(crowded))
     )

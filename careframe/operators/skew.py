@@ -1,9 +1,10 @@
 """Finding keys with very many rows, and joins that such keys do not stall."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,8 +39,9 @@ class HotKeys:
     @property
     def matches(self) -> Column:
         """True for the rows of a hot key, false for all others; never null."""
-        keys = [F.col(name).cast(data_type) for name, data_type in self.key_types]
-        return F.xxhash64(*keys).isin(*self.fingerprints)
+        # Parsed in one call, where ``isin`` would make a call to the JVM for every value.
+        keys = ", ".join(f"CAST(`{name}` AS {data_type})" for name, data_type in self.key_types)
+        return F.expr(f"xxhash64({keys}) IN ({', '.join(map(str, self.fingerprints))})")
 
 
 def find_hot_keys(keys: Sequence[str], *tables: DataFrame) -> HotKeys:
@@ -108,11 +110,34 @@ def left_join_many(rows: DataFrame, details: DataFrame, keys: Sequence[str]) ->
     return ordinary.unionByName(crowded).drop("_crowded")
 
 
+def join_exploded(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join of tables whose rows were multiplied by ``explode``.
+
+    Spark estimates such a table at its size before the explosion, and would broadcast one that is
+    many times too large for it. The hint rules that out.
+    """
+    return left.join(right.hint("merge"), list(keys))
+
+
 def fold_copies(rows: DataFrame, copies: str) -> DataFrame:
     """Keep one of each set of identical rows, with their number in the column ``copies``."""
     return rows.groupBy(*rows.columns).agg(F.count("*").alias(copies))
 
 
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop copies of a row that lie close together, without a shuffle. Some copies may remain.
+
+    This is for streams, where ``dropDuplicates`` sends every copy of a row to the same task.
+    """
+
+    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grouped = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from grouped.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_per_batch, rows.schema)
+
+
 def repeat_rows(
     rows: DataFrame, copies: ColumnOrName, order: Sequence[ColumnOrName] = ()
 ) -> DataFrame:
@@ -130,7 +155,11 @@ def repeat_rows(
     return unfolded.drop("_chunk", "_copy")
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute a narrow table once, and have it broadcast only if its row count allows that."""
-    stored, row_count = materialize_counted(rows)
-    return F.broadcast(stored) if row_count <= BROADCAST_ROWS.value(rows.sparkSession) else stored
+def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFrame:
+    """Have a narrow table broadcast if it has at most ``broadcastRows`` rows.
+
+    Unless its ``row_count`` is given, the table is computed once and counted.
+    """
+    if row_count is None:
+        rows, row_count = materialize_counted(rows)
+    return F.broadcast(rows) if row_count <= BROADCAST_ROWS.value(rows.sparkSession) else rows

@@ -12,8 +12,9 @@ SELECT
     count(*) AS discharges,
     count(*) FILTER (gap <= 30) AS readmits,
     count(*) FILTER (gap <= 0) AS transfers,
-    ((2000 * readmits + discharges) // (2 * discharges)) / 10 AS readmit_pct,
-    ((2000 * (readmits - transfers) + discharges) // (2 * discharges)) / 10 AS net_readmit_pct
+    ((2000 * readmits + discharges) // nullif(2 * discharges, 0)) / 10 AS readmit_pct,
+    ((2000 * (readmits - transfers) + discharges) // nullif(2 * discharges, 0)) / 10
+        AS net_readmit_pct
 FROM stays
 WHERE discharge_date IS NOT NULL
 GROUP BY ROLLUP (region, office_name)

@@ -1,11 +1,13 @@
-"""Stays that are followed by another one soon after discharge."""
+"""What follows a discharge: a readmission, or the visit meant to prevent one."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careframe.functions.columns import filled
+from careframe.functions.columns import aliased, filled
+from careframe.functions.dates import Span
 from careframe.functions.numbers import percent
 from careframe.operators.ordering import Next, OrderedGroups, Position
+from careframe.operators.overlap import Ranges, flag_overlapping
 from careframe.operators.skew import lookup
 from careframe.operators.subtotals import subtotals
 from careframe.plans.definitions import OFFICE, PATIENT, READMISSION_DAYS, STAY, office_level
@@ -72,6 +74,30 @@ def readmission_rate_rollup(
     )
 
 
+def post_discharge_follow_up(spark: SparkSession, source: str, *, within_days: int = 14) -> DataFrame:
+    """Report by office, region and company how many discharges were followed by an outpatient visit.
+
+    A timely visit is the usual way to prevent a readmission. It counts if it is in the clinical
+    events, at any office, 1 to ``within_days`` days after the discharge.
+    """
+    window = {
+        "follow_up_start": F.date_add("discharge_date", 1),
+        "follow_up_end": F.date_add("discharge_date", within_days),
+    }
+    discharges = (
+        read_extract(spark, source, "admissions")
+        .where(filled(PATIENT, "discharge_date"))
+        .select(PATIENT, *OFFICE, *aliased(window))
+    )
+    events = read_extract(spark, source, "clinical_events")
+    visits = Ranges(events.where(F.col("event_type") == "OUTPATIENT"), Span.day("admit_date"))
+    flagged = flag_overlapping(Ranges(discharges, Span(*window)), {"seen": visits}, key=PATIENT)
+    counts = {"discharges": F.count("*"), "followed_up": F.count_if("seen")}
+    return subtotals(flagged, OFFICE, counts).select(
+        *OFFICE, office_level(), *counts, percent("followed_up", "discharges").alias("follow_up_pct")
+    )
+
+
 def index_admissions(
     spark: SparkSession, source: str, *, within_days: int = READMISSION_DAYS
 ) -> DataFrame:

@@ -1,14 +1,16 @@
 """How long claims take to arrive after the service."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from careframe.functions.columns import filled
-from careframe.functions.dates import month_label, month_start, months_apart
+from careframe.functions.dates import midnight, month_label, month_start, months_apart
 from careframe.functions.numbers import MONEY_TOTAL, percent, sum_or_zero
 from careframe.operators.percentiles import histogram_percentiles
 from careframe.operators.subtotals import ROLLED_UP
-from careframe.plans.definitions import claim_lag_days, distinct_claims
+from careframe.plans.definitions import EXTRACT_DATE, claim_lag_days, distinct_claims
 from careframe.sources.extracts import read_extract
 
 
@@ -41,6 +43,53 @@ def approx_claim_lag_percentiles(spark: SparkSession, source: str) -> DataFrame:
     return report.drop(ROLLED_UP).withColumnRenamed("value_count", "claim_count")
 
 
+def outstanding_claims_estimate(
+    spark: SparkSession, source: str, *, run_date: dt.date = EXTRACT_DATE
+) -> DataFrame:
+    """Estimate per payer and service month the amount of the claims that have not arrived yet.
+
+    This is the chain-ladder method on the lag triangle: a month is expected to keep growing as
+    the payer's older months did at the same age. Only calendar months that ended before
+    ``run_date`` are used, and claims that arrived ahead of their service count at age 0.
+    """
+    cutoff = run_date.replace(day=1)
+    claims = read_extract(spark, source, "claims").where(
+        (F.col("received_at") < midnight(cutoff)) & (F.col("service_date") < cutoff)
+    )
+    age = months_apart(F.lit(cutoff), "month") - 1
+    # A cell stays in its month's amount from the age at which it arrived until the present one.
+    triangle = (
+        lag_cells(claims)
+        .withColumn("age", F.explode(F.sequence(F.greatest("lag_months", F.lit(0)), age)))
+        .groupBy("payer", "month", "age")
+        .agg(F.sum("amount").alias("received"))
+        .withColumn("later", F.lead("received").over(Window.partitionBy("payer", "month").orderBy("age")))
+    )
+    is_current = F.col("later").isNull()
+    ages = triangle.groupBy("payer", "age").agg(
+        F.max(F.when(is_current, F.col("month"))).alias("month"),
+        F.max(F.when(is_current, F.col("received"))).cast(MONEY_TOTAL).alias("received_amount"),
+        F.sum(F.when(~is_current, F.col("received"))).cast("double").alias("before"),
+        F.sum("later").cast("double").alias("after"),
+    )
+    # The logarithm is null unless both amounts are positive, and such an age adds no growth.
+    log_growth = F.coalesce(F.log("after") - F.log("before"), F.lit(0.0))
+    oldest_first = Window.partitionBy("payer").orderBy(F.desc("age"))
+    return (
+        ages.withColumn("growth_factor", F.exp(F.sum(log_growth).over(oldest_first)))
+        .where(filled("month"))
+        .select(
+            "payer",
+            month_label("month").alias("service_month"),
+            "received_amount",
+            "growth_factor",
+            (F.col("received_amount") * (F.col("growth_factor") - 1))
+            .cast(MONEY_TOTAL)
+            .alias("outstanding_amount"),
+        )
+    )
+
+
 def lag_cells(claims: DataFrame) -> DataFrame:
     """claim_count and amount per payer, service month (its first day) and months until arrival."""
     placed = claims.where(filled("service_date")).withColumns(

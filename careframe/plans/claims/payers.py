@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from careframe.functions.columns import filled
 from careframe.functions.text import joined_set
+from careframe.operators.skew import broadcast_if_small
 from careframe.plans.definitions import PATIENT, distinct_claims
 from careframe.sources.extracts import read_extract
 from careframe.sources.storage import materialize
@@ -21,7 +22,7 @@ def cross_payer_duplicate_claims(spark: SparkSession, source: str) -> DataFrame:
     claims = read_extract(spark, source, "claims").where(filled(*SERVICE))
     is_paid = F.col("claim_status") == "PAID"
     return (
-        distinct_claims(claims, *SERVICE, "payer", "amount", "claim_status")
+        distinct_claims(_possibly_shared(claims), *SERVICE, "payer", "amount", "claim_status")
         .groupBy(*SERVICE)
         .agg(
             F.count("*").alias("claim_count"),
@@ -61,3 +62,12 @@ def approx_payer_overlap(spark: SparkSession, source: str) -> DataFrame:
     }
     sizes = (F.theta_sketch_estimate(sketch).alias(name) for name, sketch in sets.items())
     return pairs.select("first_payer", "second_payer", *sizes)
+
+
+def _possibly_shared(claims: DataFrame) -> DataFrame:
+    """Drop the bulk of the claims, whose service has one payer, by shuffling only fingerprints."""
+    claims = claims.withColumn("fingerprint", F.xxhash64(*SERVICE))
+    payer = F.xxhash64("payer")
+    shared = claims.groupBy("fingerprint").agg((F.min(payer) != F.max(payer)).alias("shared"))
+    suspects = broadcast_if_small(shared.where("shared").select("fingerprint"))
+    return claims.join(suspects, "fingerprint", "left_semi")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careframe.functions.columns import aliased
 from careframe.functions.dates import parse_iso_date
 from careframe.functions.identifiers import is_ten_digits
 from careframe.functions.labels import first_label
@@ -42,25 +43,30 @@ def eligibility_file_load(spark: SparkSession, source: str, output: str | None =
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add each line's outcome, "ok" or the reason to reject it, and the fields of the good lines."""
-    fields = F.col("_fields")
-    member_id, npi, provider_name, date_text = (
-        trim_to_null(F.get(fields, position)) for position in range(len(LINE_FIELDS))
+    texts = {name: F.trim(F.get("_fields", place)) for place, name in enumerate(LINE_FIELDS)}
+    texts["_field_count"] = F.size("_fields")
+    # Filters stop at a generator, so one on the outcome cannot make each rule split the line again.
+    split = lines.withColumn("_fields", F.split("raw_line", r"\|")).select(
+        *lines.columns, F.inline(F.array(F.struct(*aliased(texts))))
+    )
+    typed = split.withColumns(
+        {
+            "provider_name": F.nullif("provider_name", F.lit("")),
+            "effective_date": parse_iso_date("effective_date"),
+        }
     )
-    effective_date = parse_iso_date(date_text)
     rejections = {
         "blank": trim_to_null("raw_line").isNull(),
-        "header": (member_id == LINE_FIELDS[0]) & (npi == LINE_FIELDS[1]),
-        "bad_field_count": F.size(fields) != len(LINE_FIELDS),
-        "no_member": member_id.isNull(),
-        "bad_npi": npi.isNull() | ~is_ten_digits(npi),
-        "bad_date": effective_date.isNull(),
+        "header": (F.col("member_id") == "member_id") & (F.col("npi") == "npi"),
+        "bad_field_count": F.col("_field_count") != len(LINE_FIELDS),
+        "no_member": F.col("member_id") == "",
+        "bad_npi": ~is_ten_digits("npi"),
+        "bad_date": F.col("effective_date").isNull(),
     }
-    values = zip(LINE_FIELDS, (member_id, npi, provider_name, effective_date))
     return (
-        lines.withColumn("_fields", F.split("raw_line", r"\|"))
-        .withColumn("outcome", first_label(rejections, default="ok"))
-        .withColumns({name: F.when(F.col("outcome") == "ok", value) for name, value in values})
-        .drop("_fields")
+        typed.withColumn("outcome", first_label(rejections, default="ok"))
+        .withColumns({name: F.when(F.col("outcome") == "ok", F.col(name)) for name in LINE_FIELDS})
+        .drop("_field_count")
     )
 
 

@@ -124,10 +124,16 @@ def count_matches(
 ) -> DataFrame:
     """The rows of the table patient_events."""
     notices = weigh_once_per_id(Ranges(encounters, ENCOUNTER), PATIENT, "hie_encounter_id")
-    approvals = weigh_once_per_id(Ranges(authorizations, APPROVAL), PATIENT, "authorization_id")
-    evidence = notices.rows.withColumnRenamed("weight", "notices").unionByName(
-        approvals.rows.withColumnRenamed("weight", "approvals"), allowMissingColumns=True
+    # The rows of one authorization are copies, so each distinct row weighs 1.
+    approvals = patient_ranges(authorizations, APPROVAL, "authorization_id").rows.distinct()
+    approvals = approvals.select(
+        PATIENT,
+        APPROVAL.first_day.alias(notices.span.start),
+        APPROVAL.last_day.alias(notices.span.end),
+        F.lit(1).alias("approvals"),
     )
+    evidence = notices.rows.withColumnRenamed("weight", "notices")
+    evidence = evidence.unionByName(approvals, allowMissingColumns=True)
     overlaps = aggregate_overlapping(
         patient_ranges(events, STAY, "event_id", *OFFICE, "cost"),
         Ranges(evidence, notices.span),

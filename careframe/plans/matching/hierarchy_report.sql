@@ -37,5 +37,5 @@ SELECT
     ifnull(office_name, 'ALL OFFICES') AS office_name,
     ifnull(match_type, 'ALL TYPES') AS match_type,
     event_count,
-    ((2000 * claimed + event_count) // (2 * event_count)) / 10 AS claims_pct
+    ((2000 * claimed + event_count) // nullif(2 * event_count, 0)) / 10 AS claims_pct
 FROM levels

@@ -19,3 +19,4 @@ SELECT
     median(lag_days)::DOUBLE AS median_lag
 FROM lags
 GROUP BY ROLLUP (region, office_name)
+HAVING count(*) > 0

@@ -7,6 +7,7 @@ from careframe.functions.columns import filled
 from careframe.functions.labels import first_label
 from careframe.functions.numbers import percent, sum_or_zero
 from careframe.operators.overlap import aggregate_overlapping
+from careframe.operators.percentiles import histogram_percentiles
 from careframe.operators.subtotals import ROLLED_UP
 from careframe.plans.definitions import ENCOUNTER, OFFICE, PATIENT, STAY, office_level, patient_ranges
 from careframe.sources.extracts import read_extract
@@ -53,6 +54,23 @@ def notification_scorecard(spark: SparkSession, source: str, *, timely_days: int
     )
 
 
+def facility_notification_lag(spark: SparkSession, source: str) -> DataFrame:
+    """Report per sending facility, and overall, how many days its first notices take.
+
+    The office scorecard shows who hears late; this shows who sends late. Each encounter counts
+    once per facility, from its start to the facility's earliest notice of it.
+    """
+    notices = read_extract(spark, source, "hie_encounters")
+    lag = F.datediff(F.col("notified_at").cast("date"), ENCOUNTER.first_day)
+    first_notices = (
+        notices.where(filled("facility", "notified_at", ENCOUNTER.start))
+        .groupBy("facility", "hie_encounter_id")
+        .agg(F.min(F.struct("notified_at", lag.alias("lag")))["lag"].alias("lag"))
+    )
+    report = histogram_percentiles(first_notices, ["facility"], "lag", (50, 90, 100))
+    return report.drop(ROLLED_UP).toDF("facility", "encounters", "p50_lag", "p90_lag", "max_lag")
+
+
 def with_notice_lag(events: DataFrame, encounters: DataFrame, *columns: str) -> DataFrame:
     """Each event's id, patient, dates and given columns, with first_notified_date and lag_days."""
     notified = aggregate_overlapping(

@@ -22,11 +22,10 @@ def npi_validity_audit(spark: SparkSession, source: str) -> DataFrame:
     The problem is missing, padded, bad_check_digit or bad_format.
     """
     tables = {name: read_extract(spark, source, name) for name in TABLES_WITH_NPIS}
-    return (
-        fold_copies(stack(tables, "source", "npi"), "row_count")
-        .select("source", "npi", npi_problem("npi").alias("problem"), "row_count")
-        .where(filled("problem"))
-    )
+    counts = fold_copies(stack(tables, "source", "npi"), "row_count")
+    # Tying the check to the count keeps it after the aggregation: once per NPI, not once per claim.
+    problem = F.when(F.col("row_count") > 0, npi_problem("npi")).alias("problem")
+    return counts.select("source", "npi", problem, "row_count").where(filled("problem"))
 
 
 def npi_field_differences(spark: SparkSession, source: str) -> DataFrame:

@@ -15,6 +15,6 @@ lines (line_item, events, with_claims, sort_order) AS (
 )
 SELECT
     line_item, events, with_claims,
-    ((2000 * with_claims + events) // (2 * events)) / 10 AS claims_pct,
+    ((2000 * with_claims + events) // nullif(2 * events, 0)) / 10 AS claims_pct,
     sort_order
 FROM lines

@@ -4,11 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Lookups count on adaptive execution to split the partition of a frequent key.
 SESSION_SETTINGS = {
+    # Lookups count on adaptive execution to split the partition of a frequent key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A join whose smaller side turns out to fit in memory, partition by partition, skips sorting.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

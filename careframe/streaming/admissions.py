@@ -34,7 +34,7 @@ def stream_admission_notice_match(
         return F.floor(F.unix_date(moment.cast("date")) / (2 * within_days + 1))
 
     def complete(extract: str, *columns: str) -> DataFrame:
-        return job.feed(extract).select(PATIENT, *columns).where(filled(PATIENT, *columns))
+        return job.feed(extract, PATIENT, *columns).where(filled(PATIENT, *columns))
 
     # Joining on the period of arrival too spreads a frequent patient; a stay can reach two periods.
     stays = complete("admissions", "admission_id", "recorded_at", *STAY.columns).withColumn(
@@ -76,8 +76,8 @@ def stream_readmission_alerts(
             history = materialize(stays.read(matching=patients))
             alerts.replace_matching(readmission_alerts(history, within_days), patients, batch)
 
-    feed = job.feed("admissions").where(filled(PATIENT, "admit_date"))
-    job.for_each_batch(feed.select("admission_id", PATIENT, *STAY.columns), revise_alerts)
+    feed = job.feed("admissions", "admission_id", PATIENT, *STAY.columns)
+    job.for_each_batch(feed.where(filled(PATIENT, "admit_date")), revise_alerts)
     return alerts.read()
 
 

@@ -20,12 +20,14 @@ def stream_claim_event_match(
     that matches none gets a row with a null event.
     """
     job = StreamJob(spark, source, output, "claim_matches", interval)
-    events = (
-        read_extract(spark, source, "clinical_events")
-        .select("event_id", "office_name", PATIENT, F.col("admit_date").alias("service_date"))
+    events = read_extract(spark, source, "clinical_events").select(
+        "event_id", "office_name", PATIENT, F.col("admit_date").alias("service_date")
+    )
+    claims = job.feed("claims", "claim_id", PATIENT, "service_date", "received_at", "amount")
+    matches = _first_deliveries(claims).join(events, [PATIENT, "service_date"], "left")
+    return job.append(
+        matches.select("claim_id", "event_id", "office_name", "received_at", "amount")
     )
-    matches = _first_deliveries(job.feed("claims")).join(events, [PATIENT, "service_date"], "left")
-    return job.append(matches.select("claim_id", "event_id", "office_name", "received_at", "amount"))
 
 
 def stream_daily_claim_totals(
@@ -39,8 +41,9 @@ def stream_daily_claim_totals(
     """Keep the table daily_claim_totals, per payer and day of service, up to date as claims arrive."""
     job = StreamJob(spark, source, output, "daily_claim_totals", interval)
     keys = ["payer", "service_date"]
+    claims = job.feed("claims", "claim_id", *keys, "received_at", "amount")
     totals = (
-        _first_deliveries(job.feed("claims").where(filled("service_date")))
+        _first_deliveries(claims.where(filled("service_date")))
         .groupBy(*keys)
         .agg(
             F.count("*").alias("claim_count"),
@@ -58,7 +61,7 @@ def stream_unknown_npis(
     job = StreamJob(spark, source, output, "onboarding_queue", interval)
     reference = read_extract(spark, source, "reference_providers")
     known, known_count = materialize_counted(reference.select("npi").distinct())
-    claims = job.feed("claims").where(filled("npi"))
+    claims = job.feed("claims", "claim_id", "npi", "received_at", "amount").where(filled("npi"))
     if known_count <= BROADCAST_ROWS.value(spark):
         # Known providers' claims are dropped on arrival, and never take up any state.
         unknown = claims.join(F.broadcast(known), "npi", "left_anti")

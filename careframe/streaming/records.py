@@ -19,9 +19,8 @@ def stream_latest_record(
     # Inverting the bits reverses the order of the ids and, unlike negation, cannot overflow.
     recency = F.struct("created_timestamp", F.bitwise_not("record_id"))
     current = (
-        job.feed("source_events")
+        job.feed("source_events", *RECORD_KEY, *VERSION_COLUMNS)
         .where(is_usable())
-        .select(*RECORD_KEY, *VERSION_COLUMNS)
         .dropDuplicates(["record_id"])
         .groupBy(*RECORD_KEY)
         .agg(

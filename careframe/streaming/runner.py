@@ -7,14 +7,16 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from careframe.operators.skew import find_hot_keys, thin_copies
 from careframe.settings import FILES_PER_BATCH
 from careframe.sources.extracts import extract_path, read_extract
 from careframe.sources.merged_table import MergedTable
 from careframe.sources.schemas import schema_ddl
 from careframe.sources.storage import child_path, finished_folders, output_folder
 
-# A backlog is worked off in at least this many batches, so that a stop loses only part of the work.
-MIN_BATCHES = 3
+# A backlog is worked off in several batches, so that a stop loses only part of the work.
+BACKLOG_BATCHES = 3
+_COPIED_FILES_PER_BATCH = 4
 
 # Applied to a stream unless the session has its own values.
 STATE_SETTINGS = {
@@ -44,27 +46,19 @@ class StreamJob:
         self.table_path = child_path(output, table)
         self.work_folder = child_path(output, "streams", table)
 
-    def feed(self, extract: str) -> DataFrame:
-        """Read an extract as a stream with its declared schema.
+    def feed(self, extract: str, *columns: str) -> DataFrame:
+        """Read some columns of an extract as a stream, with the extract's declared schema.
 
-        A folder is watched in place. An extract that is a single file or a catalog table cannot
-        be read in parts, so it is first copied, once, into several files.
+        Jobs count a repeated row once, so some of its copies may be dropped on reading: if one row
+        floods the backlog, and always in a continuous run, whose rows cannot be seen in advance.
         """
-        rows = read_extract(self.spark, self.source, extract)
-        folder = extract_path(self.source, extract)
-        files = rows.inputFiles()
-        if not any(f"/{extract}.parquet/" in file for file in files):
-            folder = child_path(self.work_folder, extract)
-            if extract not in finished_folders(self.spark, self.work_folder):
-                parts = MIN_BATCHES * max(rows.rdd.getNumPartitions(), 1)
-                rows.repartition(parts).write.mode("overwrite").parquet(folder)
-            files = self.spark.read.schema(rows.schema).parquet(folder).inputFiles()
-        files_per_batch = min(math.ceil(len(files) / MIN_BATCHES), FILES_PER_BATCH.value(self.spark))
-        return (
-            self.spark.readStream.schema(schema_ddl(extract))
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder)
-        )
+        backlog = read_extract(self.spark, self.source, extract).select(*columns)
+        folder = self._feed_folder(extract, backlog)
+        files = len(self.spark.read.schema(backlog.schema).parquet(folder).inputFiles())
+        batch_files = min(math.ceil(files / BACKLOG_BATCHES), FILES_PER_BATCH.value(self.spark))
+        reader = self.spark.readStream.schema(schema_ddl(extract))
+        stream = reader.option("maxFilesPerTrigger", batch_files).parquet(folder).select(*columns)
+        return thin_copies(stream) if self.interval or find_hot_keys(columns, backlog) else stream
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Append a stream to the result table, each row exactly once, and return the table."""
@@ -97,6 +91,16 @@ class StreamJob:
         """Pass each batch and its number to ``process``, which must tolerate a replay."""
         self._run(rows.writeStream.outputMode("update").foreachBatch(process))
 
+    def _feed_folder(self, extract: str, backlog: DataFrame) -> str:
+        """The extract's own folder; for a single file or a catalog table, a copy in parts."""
+        if any(f"/{extract}.parquet/" in file for file in backlog.inputFiles()):
+            return extract_path(self.source, extract)
+        folder = child_path(self.work_folder, extract)
+        if extract not in finished_folders(self.spark, self.work_folder):
+            file_rows = math.ceil(backlog.count() / (BACKLOG_BATCHES * _COPIED_FILES_PER_BATCH))
+            backlog.write.option("maxRecordsPerFile", file_rows).mode("overwrite").parquet(folder)
+        return folder
+
     def _run(self, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = child_path(self.work_folder, "checkpoint")
