@@ -7,12 +7,12 @@ import sys
 import typing
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from careframe.catalog import JOBS, Job
 from careframe.session import build_session
 from careframe.sources.schemas import SchemaError
-from careframe.sources.storage import publish
+from careframe.sources.storage import publish, temporary_steps
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -27,11 +27,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def run_job(spark: SparkSession, job: Job, source: str, output: str, **options) -> DataFrame:
+def run_job(spark: SparkSession, job: Job, source: str, output: str, **options) -> None:
     """Run a job. One that stores no tables of its own has its result stored under its name."""
-    if "output" in inspect.signature(job).parameters:
-        return job(spark, source, output, **options)
-    return publish(job(spark, source, **options), output, job.__name__)
+    with temporary_steps(spark):
+        if "output" in inspect.signature(job).parameters:
+            job(spark, source, output, **options)
+        else:
+            publish(job(spark, source, **options), output, job.__name__)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -40,7 +42,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--input", required=True, help="a folder, or catalog:<schema>")
         command.add_argument("--output", required=True, help="the folder for the job's tables")
         for parameter in inspect.signature(job).parameters.values():

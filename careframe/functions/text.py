@@ -1,10 +1,16 @@
 """Normalising free text before it is compared."""
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from careframe.functions.columns import ColumnOrName
 
+# The accented letters of the Latin-1 and Latin Extended blocks, and each without its accent.
+_ACCENTED = "".join(map(chr, range(0xC0, 0x250)))
+_UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
+
 
 def trim_to_null(text: ColumnOrName) -> Column:
     """The text without outer spaces; null if nothing is left."""
@@ -21,6 +27,11 @@ def squash(text: ColumnOrName) -> Column:
     return F.replace(F.lower(text), F.lit(" "))
 
 
+def strip_accents(text: ColumnOrName) -> Column:
+    """The text without accents, whether they are part of a letter or follow it as marks."""
+    return F.regexp_replace(F.translate(text, _ACCENTED, _UNACCENTED), r"\p{M}", "")
+
+
 def joined_set(value: ColumnOrName, separator: str = ",") -> Column:
     """Aggregate: the distinct values in ascending order as one string; null if there are none."""
     values = F.sort_array(F.collect_set(value))

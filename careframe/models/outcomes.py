@@ -80,7 +80,9 @@ def readmission_risk_model(
     return _with_risk(examples, list(features), "readmitted")
 
 
-def claim_denial_model(spark: SparkSession, source: str, *, test_from: dt.date = TEST_FROM) -> DataFrame:
+def claim_denial_model(
+    spark: SparkSession, source: str, *, test_from: dt.date = TEST_FROM
+) -> DataFrame:
     """Score every claim with its risk of denial.
 
     The model sees the payer, how late the claim was filed, and whether the reference list, the
@@ -110,7 +112,9 @@ def claim_denial_model(spark: SparkSession, source: str, *, test_from: dt.date =
     return _with_risk(examples.distinct(), list(features), "denied")
 
 
-def event_cost_model(spark: SparkSession, source: str, *, test_from: dt.date = TEST_FROM) -> DataFrame:
+def event_cost_model(
+    spark: SparkSession, source: str, *, test_from: dt.date = TEST_FROM
+) -> DataFrame:
     """Estimate the typical cost of every event, to fill in the costs that are missing.
 
     The model is linear in the logarithm of the cost, so it estimates the median. Events without a

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from careframe.functions.columns import aliased, filled
 from careframe.functions.dates import midnight
 from careframe.functions.labels import first_label
-from careframe.functions.text import fold
+from careframe.functions.text import fold, strip_accents
 from careframe.models.outcomes import TEST_FROM
 from careframe.models.regression import band, with_probability
 from careframe.operators.groups import first_per_group
@@ -32,7 +32,8 @@ def provider_link_model(
     """
     reference, crm = read_systems(spark, source, "reference", "crm").values()
     splits = {"unlinked": ~F.col("linked"), "train": F.col("updated_at") < midnight(test_from)}
-    records = with_presence(crm.where(filled("provider_name")), reference, ["npi"], "linked").select(
+    named = with_presence(crm.where(filled("provider_name")), reference, ["npi"], "linked")
+    records = named.select(
         "crm_id", "npi", first_label(splits, default="test").alias("split"), _profile().alias("own")
     )
     providers = reference.where(filled("npi", "provider_name")).select(
@@ -69,10 +70,15 @@ def candidate_pairs(records: DataFrame, providers: DataFrame) -> DataFrame:
     index = (
         _with_clues(providers.distinct().repartition(tasks), "listed")
         .groupBy("clue")
-        .agg(F.min(F.struct("predicted_npi", "listed")).alias("provider"), F.count("*").alias("sharing"))
+        .agg(
+            F.min(F.struct("predicted_npi", "listed")).alias("provider"),
+            F.count("*").alias("sharing"),
+        )
     )
+    asked = _with_clues(records.repartition(tasks), "own")
     return (
-        lookup(_with_clues(records.repartition(tasks), "own"), index, ["clue"], "inner")
+        # Both sides are exploded and far larger than Spark estimates, so neither may be broadcast.
+        lookup(asked, index.hint("merge"), ["clue"], "inner")
         .groupBy(*records.columns, "provider.predicted_npi", "provider.listed")
         .agg(F.min("sharing").alias("rivals"), F.count("*").alias("clues"))
         .withColumn("most_clues", F.max("clues").over(Window.partitionBy("crm_id")))
@@ -81,8 +87,9 @@ def candidate_pairs(records: DataFrame, providers: DataFrame) -> DataFrame:
 
 def _profile() -> Column:
     """Name, specialty and city in the form in which they are compared."""
-    given_name_first = F.regexp_replace(fold("provider_name"), r"^([^\s,]+),\s*([^\s,]+)", "$2 $1")
-    words = F.regexp_extract_all(given_name_first, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    plain = strip_accents(fold("provider_name"))
+    given_name_first = F.regexp_replace(plain, r"^([^\s,]+),\s*([^\s,]+)", "$2 $1")
+    words = F.regexp_extract_all(given_name_first, F.lit(r"[\p{L}\p{N}]+"), 0)
     name = F.array_join(F.array_except(words, F.lit(list(CREDENTIALS))), " ")
     return F.struct(*aliased(dict(zip(PROFILE, (name, fold("specialty"), fold("city"))))))
 
@@ -101,7 +108,8 @@ def _with_clues(rows: DataFrame, profile: str) -> DataFrame:
         rows.select("*", F.posexplode(name_parts).alias("part_kind", "part"))
         .select("*", F.posexplode(contexts).alias("context_kind", "context"))
         .where(filled("part", "context"))
-        .select(*rows.columns, F.xxhash64("part_kind", "part", "context_kind", "context").alias("clue"))
+        .withColumn("clue", F.xxhash64("part_kind", "part", "context_kind", "context"))
+        .select(*rows.columns, "clue")
     )
 
 

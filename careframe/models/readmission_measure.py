@@ -7,6 +7,7 @@ intercept on top, and its rate is the overall rate times predicted over expected
 
 import datetime as dt
 import math
+from collections.abc import Callable
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,7 +35,7 @@ from careframe.sources.storage import materialize
 
 _LOOK_BACK_DAYS = 365
 
-# The spread of the office effects, in log odds, is weighed at these values under a half-normal prior.
+# The values, in log odds, at which the spread between offices is weighed under a half-normal prior.
 _SPREAD_GRID = [step / 100 for step in range(1, 151)]
 _SPREAD_PRIOR_SCALE = 0.5
 
@@ -89,9 +90,9 @@ def measured_discharges(admissions: DataFrame, run_date: dt.date) -> DataFrame:
 
 def standardize(discharges: DataFrame, confidence: float = 0.95) -> DataFrame:
     """The measure per office, from discharges with their outcome readmitted and their risk."""
-    odds = F.least(F.greatest("risk", F.lit(1e-6)), F.lit(1 - 1e-6))
+    risk = F.least(F.greatest("risk", F.lit(1e-6)), F.lit(1 - 1e-6))
     offices = materialize(
-        discharges.groupBy(*OFFICE, F.round(F.log(odds / (1 - odds)), 2).alias("log_odds"))
+        discharges.groupBy(*OFFICE, F.round(F.log(risk / (1 - risk)), 2).alias("log_odds"))
         .agg(F.count("*").alias("stays"), F.sum("readmitted").alias("readmissions"))
         .groupBy(*OFFICE)
         .agg(
@@ -103,6 +104,7 @@ def standardize(discharges: DataFrame, confidence: float = 0.95) -> DataFrame:
     variance = _effect_variance(offices)
     effect, error = F.col("effect"), F.col("error")
     margin = error * NormalDist().inv_cdf((1 + confidence) / 2)
+    pooled_pct = 100 * F.sum("readmissions") / F.sum("discharges")
     overall = F.col("overall_pct")
 
     def rate_at(office_effect: Column) -> Column:
@@ -114,7 +116,7 @@ def standardize(discharges: DataFrame, confidence: float = 0.95) -> DataFrame:
             {
                 "effect": _office_effect(variance),
                 "expected_readmissions": _readmissions_at(F.lit(0.0)),
-                "overall_pct": offices.agg(100 * F.sum("readmissions") / F.sum("discharges")).scalar(),
+                "overall_pct": offices.agg(pooled_pct).scalar(),
             }
         )
         .withColumn("error", 1 / F.sqrt(_information_at(effect) + 1 / variance))
@@ -138,7 +140,9 @@ def _with_prior_claims(stays: DataFrame, claims: DataFrame) -> DataFrame:
         "look_back_start": F.date_sub("admit_date", _LOOK_BACK_DAYS),
         "look_back_end": F.date_sub("admit_date", 1),
     }
-    claim_days = claims.groupBy(PATIENT, "service_date").agg(F.count_distinct("claim_id").alias("claims"))
+    claim_days = claims.groupBy(PATIENT, "service_date").agg(
+        F.count_distinct("claim_id").alias("claims")
+    )
     return aggregate_overlapping(
         Ranges(stays.withColumns(year_before), Span(*year_before)),
         Ranges(claim_days, SERVICE_DAY),
@@ -149,7 +153,7 @@ def _with_prior_claims(stays: DataFrame, claims: DataFrame) -> DataFrame:
     )
 
 
-def _band_sum(effect: Column, of_risk) -> Column:
+def _band_sum(effect: Column, of_risk: Callable[[Column], Column]) -> Column:
     """Sum a function of each discharge's risk, once the office's effect is added to its odds."""
 
     def add(total: Column, risk_band: Column) -> Column:

@@ -46,7 +46,8 @@ def with_probability(
     weights = F.array(F.col("_rows") - F.col("_total"), F.col("_total"))
     outcomes = cells.select("features", F.posexplode(weights).alias("label", "_weight"))
     model = LogisticRegression(**_ridge_options(totals.rows)).fit(outcomes.where("_weight > 0"))
-    scores = model.transform(cells).select(*features, vector_to_array("probability")[1].alias(column))
+    probability = vector_to_array("probability")[1]
+    scores = model.transform(cells).select(*features, probability.alias(column))
     return lookup(rows, broadcast_if_small(scores, totals.cells), features)
 
 

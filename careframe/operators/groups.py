@@ -37,7 +37,8 @@ def most_visited(visits: DataFrame, keys: Sequence[str], target: str, day: str)
         .groupBy(*keys, target)
         .agg(F.count("*").alias("visit_count"), F.max(day).alias("last_visit_date"))
     )
-    return first_per_group(tallies, keys, [F.desc("visit_count"), F.desc("last_visit_date"), target])
+    preference = [F.desc("visit_count"), F.desc("last_visit_date"), target]
+    return first_per_group(tallies, keys, preference)
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:

@@ -40,7 +40,9 @@ class Ranges:
         return Ranges(self.rows.distinct(), self.span)
 
 
-def join_overlapping(left: Ranges, *others: Ranges, key: str, hot: HotKeys | None = None) -> DataFrame:
+def join_overlapping(
+    left: Ranges, *others: Ranges, key: str, hot: HotKeys | None = None
+) -> DataFrame:
     """Left join: one row per left row and combination of the rows that overlap it in ``others``.
 
     A side without a match contributes nulls once. To match only some rows of a side, filter that

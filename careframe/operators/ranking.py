@@ -76,7 +76,9 @@ def _descending(value: str) -> dict[str, Column]:
     return {"_is_null": F.col(value).isNull(), "_negated": -F.col(value)}
 
 
-def _ranked(rows: DataFrame, value: str, tie_break: Sequence[str], keys: Sequence[str]) -> DataFrame:
+def _ranked(
+    rows: DataFrame, value: str, tie_break: Sequence[str], keys: Sequence[str]
+) -> DataFrame:
     descending = _descending(value)
     rows = rows.withColumns(descending)
     order = OrderedGroups.of(rows, keys, [*descending, *tie_break])

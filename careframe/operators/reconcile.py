@@ -48,7 +48,9 @@ def combinations_of(names: Sequence[str]) -> Column:
     return math.prod((F.greatest(F.col(name), F.lit(1)) for name in names), start=F.lit(1))
 
 
-def presence_columns(key: str, names: Sequence[str], marks: tuple[str, str] = TICKS) -> list[Column]:
+def presence_columns(
+    key: str, names: Sequence[str], marks: tuple[str, str] = TICKS
+) -> list[Column]:
     """For a counted key: a mark ``in_<name>`` per system, and system_count. Null is in none."""
     held = {name: filled(key) & (F.col(name) > 0) for name in names}
     return [
@@ -84,7 +86,8 @@ def with_system_counts(rows: DataFrame, systems: Systems, key: str) -> DataFrame
 
 def missing_from_any(rows: DataFrame, systems: Systems, key: str) -> DataFrame:
     """Keep the rows whose key some system lacks, with the columns of :func:`with_system_counts`."""
-    return with_system_counts(rows, systems, key).where(any_of(F.col(name) == 0 for name in systems))
+    is_missing = any_of(F.col(name) == 0 for name in systems)
+    return with_system_counts(rows, systems, key).where(is_missing)
 
 
 def attribute_mismatches(
@@ -101,8 +104,8 @@ def attribute_mismatches(
     """
 
     def differs(first: str, second: str) -> Column:
-        same = F.col(first).eqNullSafe(F.col(second)) if null_safe else F.col(first) == F.col(second)
-        return ~same
+        one, other = F.col(first), F.col(second)
+        return ~one.eqNullSafe(other) if null_safe else one != other
 
     differences = {issue: differs(*columns) for issue, columns in issues.items()}
     pairs = (

@@ -98,7 +98,7 @@ def _possible_damage(growth: tuple[int, ...]) -> list[_Damage]:
 
 
 def _signed(texts: DataFrame, name: str, damage: list[_Damage]) -> DataFrame:
-    """One row per text and damage: a signature of the intact parts, and the damaged ones as rest."""
+    """One row per text and damage: a signature of the intact parts, and the others as rest."""
     cases = ", ".join(f"struct{case}" for case in damage)
     columns = ["first", "second", "first_growth", "second_growth"]
     rows = texts.withColumn("size", F.length("rest")).select(

@@ -12,9 +12,9 @@ from careframe.functions.columns import ColumnOrName, all_of, as_column, filled
 from careframe.settings import BROADCAST_ROWS, HOT_KEY_ROWS
 from careframe.sources.storage import materialize_counted
 
-# Only the heaviest keys get special treatment. Any key beyond them holds less than a thousandth
-# of the rows, and takes the ordinary route to the same result.
-MAX_HOT_KEYS = 1000
+# Only the heaviest keys get special treatment. Any key beyond them holds less than 0.01% of the
+# rows, and takes the ordinary route to the same result.
+MAX_HOT_KEYS = 10_000
 
 # A key that is just hot has this many rows in the sample.
 _SAMPLED_ROWS_PER_HOT_KEY = 100

@@ -24,7 +24,8 @@ def attribution_shift(spark: SparkSession, source: str) -> DataFrame:
     Attribution here goes by all clinical events of a year. Patients who stay are counted too, and
     share_pct is of those who had from_office in the year before.
     """
-    events = read_extract(spark, source, "clinical_events").withColumn("to_year", F.year("admit_date"))
+    events = read_extract(spark, source, "clinical_events")
+    events = events.withColumn("to_year", F.year("admit_date"))
     yearly = most_visited(events, [PATIENT, "to_year"], "office_name", "admit_date")
     year_before = Window.partitionBy(PATIENT).orderBy("to_year").rangeBetween(-1, -1)
     flows = (

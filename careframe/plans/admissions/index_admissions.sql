@@ -4,7 +4,9 @@ WITH RECURSIVE stays AS (
     FROM admissions
     WHERE patient_id IS NOT NULL AND admit_date <= discharge_date
 ),
-walk (admission_id, patient_id, index_admission_id, index_number, readmit_number, place, closes) AS (
+walk (
+    admission_id, patient_id, index_admission_id, index_number, readmit_number, place, closes
+) AS (
     SELECT admission_id, patient_id, admission_id, 1::BIGINT, 0::BIGINT, place, discharge_date + 30
     FROM stays
     WHERE place = 1

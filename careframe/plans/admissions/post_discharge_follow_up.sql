@@ -12,7 +12,9 @@ WITH checked AS (
 SELECT
     region,
     office_name,
-    ['DETAIL', 'REGION SUBTOTAL', NULL, 'GRAND TOTAL'][grouping(region, office_name) + 1] AS row_level,
+    CASE grouping(region, office_name)
+        WHEN 0 THEN 'DETAIL' WHEN 1 THEN 'REGION SUBTOTAL' ELSE 'GRAND TOTAL'
+    END AS row_level,
     count(*) AS discharges,
     count(*) FILTER (seen) AS followed_up,
     ((2000 * followed_up + discharges) // nullif(2 * discharges, 0)) / 10 AS follow_up_pct

@@ -20,7 +20,7 @@ def stay_order(stays: DataFrame) -> OrderedGroups:
 
 
 def with_next_stay(stays: DataFrame, order: OrderedGroups | None = None) -> DataFrame:
-    """Add next_admission_id, next_admit_date and days_to_readmit, negative for overlapping stays."""
+    """Add next_admission_id, next_admit_date and days_to_readmit, negative if the stays overlap."""
     linked = (order or stay_order(stays)).annotate(
         stays, next_admission_id=Next("admission_id"), next_admit_date=Next("admit_date")
     )
@@ -74,8 +74,10 @@ def readmission_rate_rollup(
     )
 
 
-def post_discharge_follow_up(spark: SparkSession, source: str, *, within_days: int = 14) -> DataFrame:
-    """Report by office, region and company how many discharges were followed by an outpatient visit.
+def post_discharge_follow_up(
+    spark: SparkSession, source: str, *, within_days: int = 14
+) -> DataFrame:
+    """Report by office, region and company how many discharges an outpatient visit followed.
 
     A timely visit is the usual way to prevent a readmission. It counts if it is in the clinical
     events, at any office, 1 to ``within_days`` days after the discharge.
@@ -94,7 +96,10 @@ def post_discharge_follow_up(spark: SparkSession, source: str, *, within_days: i
     flagged = flag_overlapping(Ranges(discharges, Span(*window)), {"seen": visits}, key=PATIENT)
     counts = {"discharges": F.count("*"), "followed_up": F.count_if("seen")}
     return subtotals(flagged, OFFICE, counts).select(
-        *OFFICE, office_level(), *counts, percent("followed_up", "discharges").alias("follow_up_pct")
+        *OFFICE,
+        office_level(),
+        *counts,
+        percent("followed_up", "discharges").alias("follow_up_pct"),
     )
 
 
@@ -155,8 +160,9 @@ def _index_windows(days: Column) -> Column:
         index_stay = F.struct(
             day["first_id"].alias("admission_id"), (state["stays"] + 1).alias("position")
         )
+        one_more = F.array_append(state["windows"], index_stay)
         return F.struct(
-            F.when(is_inside, state["windows"]).otherwise(F.array_append(state["windows"], index_stay)),
+            F.when(is_inside, state["windows"]).otherwise(one_more),
             F.when(is_inside, state["open_until"]).otherwise(day["window_end"]),
             state["stays"] + day["stays"],
         ).cast(state_type)

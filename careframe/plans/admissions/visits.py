@@ -24,7 +24,7 @@ def last_admission(spark: SparkSession, source: str) -> DataFrame:
 
 
 def new_patient_cohorts(spark: SparkSession, source: str) -> DataFrame:
-    """Group patients by the month of their first stay, and count who returns in each later month."""
+    """Group patients by the month of their first stay, and count who returns in later months."""
     active_months = (
         read_extract(spark, source, "admissions")
         .where(filled(PATIENT, "admit_date"))

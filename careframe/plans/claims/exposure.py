@@ -85,7 +85,9 @@ def with_network_status(claims: DataFrame, rosters: DataFrame) -> DataFrame:
         .agg(F.collect_set(F.struct("payer", *MERGED_SPAN.columns)).alias("listings"))
     )
     day = F.col("service_date")
-    covering = F.filter("listings", lambda row: day.between(row[MERGED_SPAN.start], row[MERGED_SPAN.end]))
+    covering = F.filter(
+        "listings", lambda period: day.between(period[MERGED_SPAN.start], period[MERGED_SPAN.end])
+    )
     status = {
         "ever_listed": F.array_contains("listings.payer", F.col("payer")),
         "in_network": F.array_contains("covering.payer", F.col("payer")),

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from careframe.functions.columns import filled
@@ -56,21 +56,23 @@ def outstanding_claims_estimate(
     claims = read_extract(spark, source, "claims").where(
         (F.col("received_at") < midnight(cutoff)) & (F.col("service_date") < cutoff)
     )
-    age = months_apart(F.lit(cutoff), "month") - 1
-    # A cell stays in its month's amount from the age at which it arrived until the present one.
-    triangle = (
+    age, lag = F.col("age"), F.col("lag_months")
+    present_age = months_apart(F.lit(cutoff), "month") - 1
+
+    def amount_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("amount")))
+
+    # Each age gets the one month that has it now, and the growth of the months that have passed it.
+    ages = (
         lag_cells(claims)
-        .withColumn("age", F.explode(F.sequence(F.greatest("lag_months", F.lit(0)), age)))
-        .groupBy("payer", "month", "age")
-        .agg(F.sum("amount").alias("received"))
-        .withColumn("later", F.lead("received").over(Window.partitionBy("payer", "month").orderBy("age")))
-    )
-    is_current = F.col("later").isNull()
-    ages = triangle.groupBy("payer", "age").agg(
-        F.max(F.when(is_current, F.col("month"))).alias("month"),
-        F.max(F.when(is_current, F.col("received"))).cast(MONEY_TOTAL).alias("received_amount"),
-        F.sum(F.when(~is_current, F.col("received"))).cast("double").alias("before"),
-        F.sum("later").cast("double").alias("after"),
+        .withColumn("age", F.explode(F.sequence(F.lit(0), present_age)))
+        .groupBy("payer", "age")
+        .agg(
+            F.max(F.when(age == present_age, F.col("month"))).alias("month"),
+            amount_where(age == present_age).cast(MONEY_TOTAL).alias("received_amount"),
+            amount_where((age < present_age) & (lag <= age)).alias("before"),
+            amount_where((age < present_age) & (lag <= age + 1)).alias("after"),
+        )
     )
     # The logarithm is null unless both amounts are positive, and such an age adds no growth.
     log_growth = F.coalesce(F.log("after") - F.log("before"), F.lit(0.0))

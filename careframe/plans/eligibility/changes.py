@@ -31,8 +31,9 @@ def eligibility_npi_merge(spark: SparkSession, source: str, output: str | None =
 def refreshed_providers(stored: DataFrame, members: DataFrame) -> DataFrame:
     """The new rows of eligibility_providers for the NPIs on the given lines.
 
-    member_count is taken from an NPI's latest file date, over all payers. counted_on remembers
-    that date, so that an older file merged afterwards does not set the count back.
+    member_count is taken from an NPI's latest file date, over all payers, whose files of one date
+    must therefore be merged together. counted_on remembers that date, so that an older file
+    merged afterwards does not set the count back.
     """
     sent = (
         members.groupBy("npi", "file_date")

@@ -42,7 +42,7 @@ def eligibility_file_load(spark: SparkSession, source: str, output: str | None =
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's outcome, "ok" or the reason to reject it, and the fields of the good lines."""
+    """Add each line's outcome, "ok" or the reason to reject it, and the fields of good lines."""
     texts = {name: F.trim(F.get("_fields", place)) for place, name in enumerate(LINE_FIELDS)}
     texts["_field_count"] = F.size("_fields")
     # Filters stop at a generator, so one on the outcome cannot make each rule split the line again.

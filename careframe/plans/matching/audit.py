@@ -33,7 +33,9 @@ def match_source_audit(spark: SparkSession, source: str) -> DataFrame:
     return reduce(DataFrame.unionByName, audits)
 
 
-def audit_source(rows: DataFrame, identifier: str, span: Span, known_patients: DataFrame) -> DataFrame:
+def audit_source(
+    rows: DataFrame, identifier: str, span: Span, known_patients: DataFrame
+) -> DataFrame:
     """One row of defect counts for a table; a row can have several defects."""
     per_patient = (
         rows.groupBy(PATIENT)

@@ -24,5 +24,6 @@ spans AS (
 )
 SELECT
     *,
-    (span_start - lag(span_end) OVER (PARTITION BY patient_id ORDER BY span_start) - 1)::INT AS gap_days
+    (span_start - lag(span_end) OVER (PARTITION BY patient_id ORDER BY span_start) - 1)::INT
+        AS gap_days
 FROM spans

@@ -102,7 +102,7 @@ def best_match(spark: SparkSession, source: str) -> DataFrame:
 
 
 def authorization_spans(spark: SparkSession, source: str) -> DataFrame:
-    """Join each patient's overlapping and adjoining authorizations into periods of approved care."""
+    """Join each patient's overlapping and adjoining authorizations into continuous periods."""
     authorizations = read_extract(spark, source, "authorizations")
     approvals = patient_ranges(authorizations, APPROVAL, "authorization_id").distinct()
     return merge_spans(approvals, [PATIENT]).withColumnRenamed("range_count", "authorization_count")
@@ -113,7 +113,7 @@ def unauthorized_stay_days(
 ) -> DataFrame:
     """Count for each completed admission the days that no inpatient authorization covers."""
     events, authorizations = _read_of_type(spark, source, event_type, auth_type)
-    # Merged periods neither overlap nor touch: their days add up, and the day after one is uncovered.
+    # Merged periods never touch, so their days add up and the day after one is uncovered.
     periods = merge_spans(patient_ranges(authorizations, APPROVAL), [PATIENT])
     covers_admission = MERGED_SPAN.first_day <= STAY.first_day
     stays = aggregate_overlapping(

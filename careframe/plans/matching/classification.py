@@ -60,7 +60,7 @@ def classify_events(
     authorizations: DataFrame,
     classes: MatchClasses = MATCH_CLASSES,
 ) -> DataFrame:
-    """Add has_claim, has_hie, has_auth and match_type to each event, without listing its matches."""
+    """Add has_claim, has_hie, has_auth and match_type to each event, without listing matches."""
     sources = {
         "has_hie": Ranges(encounters, ENCOUNTER),
         "has_auth": Ranges(authorizations, APPROVAL),

@@ -37,7 +37,7 @@ class IncompleteTableError(RuntimeError):
 def hierarchy_report(
     spark: SparkSession, source: str, *, label_by: LabelBy = "null", totals_last: bool = False
 ) -> DataFrame:
-    """Count events and the percent with a claim by region, office and match type, with subtotals."""
+    """Count events and the percent claimed by region, office and match type, with subtotals."""
     events = classify_events(*read_match_sources(spark, source))
     counts = {"event_count": F.count("*"), "claimed": F.count_if("has_claim")}
     report = subtotals(events, list(COVERAGE_LABELS), counts)
@@ -70,7 +70,11 @@ def patient_events_build(spark: SparkSession, source: str, output: str | None =
 
 
 def late_claim_rematch(
-    spark: SparkSession, source: str, output: str | None = None, *, cutoff: dt.date = LATE_CLAIM_CUTOFF
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    cutoff: dt.date = LATE_CLAIM_CUTOFF,
 ) -> DataFrame:
     """Merge late claims into the stored match classes, and list the events whose class changed.
 

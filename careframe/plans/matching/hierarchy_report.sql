@@ -28,7 +28,10 @@ classified AS (
     FROM flagged
 ),
 levels AS (
-    SELECT region, office_name, match_type, count(*) AS event_count, count(*) FILTER (has_claim) AS claimed
+    SELECT
+        region, office_name, match_type,
+        count(*) AS event_count,
+        count(*) FILTER (has_claim) AS claimed
     FROM classified
     GROUP BY ROLLUP (region, office_name, match_type)
 )

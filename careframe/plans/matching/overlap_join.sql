@@ -1,5 +1,7 @@
 -- Each event with every authorization row that overlaps it.
-SELECT event_id, e.patient_id, admit_date, discharge_date, a.* EXCLUDE (patient_id, auth_type, payer)
+SELECT
+    event_id, e.patient_id, admit_date, discharge_date,
+    a.* EXCLUDE (patient_id, auth_type, payer)
 FROM authorizations a
 RIGHT JOIN clinical_events e
     ON a.patient_id = e.patient_id

@@ -3,7 +3,8 @@ SELECT DISTINCT
     event_id,
     e.patient_id,
     authorization_id,
-    if(authorization_id IS NULL, NULL, discharge_date IS NULL OR auth_end_date IS NULL) AS open_ended
+    if(authorization_id IS NULL, NULL, discharge_date IS NULL OR auth_end_date IS NULL)
+        AS open_ended
 FROM clinical_events e
 LEFT JOIN authorizations a
     ON a.patient_id = e.patient_id

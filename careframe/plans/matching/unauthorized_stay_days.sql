@@ -1,6 +1,6 @@
 -- The covered and uncovered days of each admission, checked day by day.
 WITH stay_days AS (
-    SELECT event_id, patient_id, admit_date + unnest(range(discharge_date - admit_date + 1))::INT AS day
+    SELECT *, admit_date + unnest(range(discharge_date - admit_date + 1))::INT AS day
     FROM clinical_events
     WHERE event_type = 'ADMISSION' AND admit_date <= discharge_date
 ),

@@ -12,7 +12,9 @@ lags AS (SELECT *, (first_notified_date - admit_date)::INT AS lag_days FROM noti
 SELECT
     region,
     office_name,
-    ['DETAIL', 'REGION SUBTOTAL', NULL, 'GRAND TOTAL'][grouping(region, office_name) + 1] AS row_level,
+    CASE grouping(region, office_name)
+        WHEN 0 THEN 'DETAIL' WHEN 1 THEN 'REGION SUBTOTAL' ELSE 'GRAND TOTAL'
+    END AS row_level,
     count(*) AS event_count,
     count(lag_days) AS notified_count,
     ((2000 * count(*) FILTER (lag_days <= 2) + count(*)) // (2 * count(*))) / 10 AS timely_pct,

@@ -9,7 +9,14 @@ from careframe.functions.numbers import percent, sum_or_zero
 from careframe.operators.overlap import aggregate_overlapping
 from careframe.operators.percentiles import histogram_percentiles
 from careframe.operators.subtotals import ROLLED_UP
-from careframe.plans.definitions import ENCOUNTER, OFFICE, PATIENT, STAY, office_level, patient_ranges
+from careframe.plans.definitions import (
+    ENCOUNTER,
+    OFFICE,
+    PATIENT,
+    STAY,
+    office_level,
+    patient_ranges,
+)
 from careframe.sources.extracts import read_extract
 
 

@@ -2,7 +2,8 @@
 WITH notices AS (
     SELECT
         *,
-        patient_id IS NOT NULL AND encounter_start IS NOT NULL AND encounter_end IS NOT NULL AS whole,
+        patient_id IS NOT NULL AND encounter_start IS NOT NULL AND encounter_end IS NOT NULL
+            AS whole,
         EXISTS (FROM clinical_events e WHERE h.patient_id = e.patient_id) AS known,
         EXISTS (
             FROM clinical_events e

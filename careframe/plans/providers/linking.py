@@ -69,7 +69,8 @@ def crm_duplicate_clusters(spark: SparkSession, source: str) -> DataFrame:
         "crm_id", F.when(is_ten_digits(npi), npi).alias("npi"), fold("email").alias("email")
     )
     contacts = records.unpivot("crm_id", ["npi", "email"], "kind", "contact")
-    clustered = with_components(records, "crm_id", star_edges(contacts, "crm_id", "kind", "contact"))
+    edges = star_edges(contacts, "crm_id", "kind", "contact")
+    clustered = with_components(records, "crm_id", edges)
     return with_group_totals(clustered, ["component"], npi_count=F.count_distinct("npi")).select(
         "crm_id",
         F.col("component").alias("cluster_id"),

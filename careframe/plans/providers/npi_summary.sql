@@ -16,7 +16,9 @@ UNPIVOT (
         ) AS "Missing from CRM",
         (
             SELECT count(*)
-            FROM eligibility_npis JOIN reference_providers USING (npi) JOIN crm_providers USING (npi)
+            FROM eligibility_npis
+            JOIN reference_providers USING (npi)
+            JOIN crm_providers USING (npi)
         ) AS "Fully Reconciled"
 )
 ON COLUMNS(*) INTO NAME metric VALUE value

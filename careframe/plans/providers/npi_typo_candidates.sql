@@ -4,7 +4,9 @@ WITH strangers AS (
     EXCEPT SELECT npi FROM reference_providers
 ),
 places AS (
-    SELECT npi, unnest(range(1, 11))::INT AS i FROM strangers WHERE regexp_full_match(npi, '[0-9]{10}')
+    SELECT npi, unnest(range(1, 11))::INT AS i
+    FROM strangers
+    WHERE regexp_full_match(npi, '[0-9]{10}')
 ),
 variants (unknown_npi, candidate_npi, error_kind, error_position) AS (
     SELECT npi, left(npi, i - 1) || unnest(range(10)) || substr(npi, i + 1), 'digit', i FROM places

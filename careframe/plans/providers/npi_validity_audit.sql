@@ -7,7 +7,9 @@ WITH held (source, npi) AS (
     UNION ALL SELECT 'payer_rosters', npi FROM payer_rosters
     UNION ALL SELECT 'claims', npi FROM claims
 ),
-counted AS (SELECT source, npi, trim(npi, ' ') AS bare, count(*) AS row_count FROM held GROUP BY ALL),
+counted AS (
+    SELECT source, npi, trim(npi, ' ') AS bare, count(*) AS row_count FROM held GROUP BY ALL
+),
 checked AS (
     SELECT
         *,

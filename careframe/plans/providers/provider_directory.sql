@@ -1,6 +1,7 @@
 -- One entry per NPI, each field from the most trusted system that has it.
 WITH held (trust, source, npi, name, specialty, dated) AS (
-    SELECT 1, 'reference_providers', npi, provider_name, specialty, added_date FROM reference_providers
+    SELECT 1, 'reference_providers', npi, provider_name, specialty, added_date
+    FROM reference_providers
     UNION ALL
     SELECT 2, 'crm_providers', npi, provider_name, specialty, updated_at FROM crm_providers
     UNION ALL
@@ -9,7 +10,8 @@ WITH held (trust, source, npi, name, specialty, dated) AS (
     SELECT 4, 'claims_providers', npi, provider_name, NULL, NULL FROM claims_providers
 ),
 entries AS (
-    SELECT trust, source, dated, nullif(trim(COLUMNS(['npi', 'name', 'specialty']), ' '), '') FROM held
+    SELECT trust, source, dated, nullif(trim(COLUMNS(['npi', 'name', 'specialty']), ' '), '')
+    FROM held
 )
 SELECT
     npi,

@@ -15,6 +15,8 @@ WITH issues (npi, issue) AS (
     SELECT npi, 'specialty_mismatch' FROM reference_providers r JOIN crm_providers c USING (npi)
     WHERE r.specialty <> c.specialty
 )
-SELECT *, (SELECT max(member_count) FROM eligibility_npis e WHERE e.npi = issues.npi) AS member_count
+SELECT
+    *,
+    (SELECT max(member_count) FROM eligibility_npis e WHERE e.npi = issues.npi) AS member_count
 FROM issues
 WHERE npi IS NOT NULL

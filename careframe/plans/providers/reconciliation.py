@@ -27,7 +27,7 @@ from careframe.operators.skew import absent_from, fold_copies, repeat_rows
 from careframe.plans.definitions import EXTRACT_DATE
 from careframe.plans.providers.systems import is_active, read_systems
 from careframe.sources.extracts import read_extract
-from careframe.sources.storage import child_path, output_folder, publish
+from careframe.sources.storage import child_path, output_folder, publish_all
 
 PAYERS = ("payer_a", "payer_b", "payer_c", "payer_d", "payer_e")
 
@@ -45,22 +45,12 @@ def npi_gaps(spark: SparkSession, source: str) -> DataFrame:
 
     A provider that one of the two holds several times appears once for each of those rows.
     """
-    eligibility = read_extract(spark, source, "eligibility_npis")
-    systems = read_systems(spark, source, "reference", "crm")
-    statuses = {"Missing from CRM": F.col("reference") > 0, "Missing from Reference": F.col("crm") > 0}
-    listed = fold_copies(eligibility.select("npi", "provider_name"), "eligibility")
-    gaps = missing_from_any(listed, systems, "npi").select(
-        "npi",
-        "provider_name",
-        *presence_columns("npi", list(systems), YES_NO),
-        first_label(statuses, default="Missing from BOTH").alias("status"),
-        combinations_of(["eligibility", *systems]).alias("copies"),
-    )
-    report = repeat_rows(gaps, "copies", order=["status", "provider_name", "npi"])
-    return report.drop("system_count", "copies")
+    return gap_report(read_systems(spark, source, "eligibility", "reference", "crm"))
 
 
-def npi_presence_matrix(spark: SparkSession, source: str, *, distinct_keys: bool = False) -> DataFrame:
+def npi_presence_matrix(
+    spark: SparkSession, source: str, *, distinct_keys: bool = False
+) -> DataFrame:
     """Show for every NPI which of the four systems hold it, those in the fewest first."""
     return presence_matrix(read_systems(spark, source), "npi", distinct_keys=distinct_keys)
 
@@ -68,50 +58,23 @@ def npi_presence_matrix(spark: SparkSession, source: str, *, distinct_keys: bool
 def npi_not_onboarded(
     spark: SparkSession, source: str, *, run_date: dt.date = EXTRACT_DATE
 ) -> DataFrame:
-    """List the eligibility providers not yet in the reference list, those with most members first."""
-    eligibility, reference = read_systems(spark, source, "eligibility", "reference").values()
-    waiting = eligibility.select(
-        "npi",
-        "provider_name",
-        "first_seen_date",
-        "member_count",
-        F.datediff(F.lit(run_date), "first_seen_date").alias("days_waiting"),
-    )
-    return _sorted_absentees(waiting, reference, F.desc("member_count"))
+    """List the eligibility providers not yet in the reference list, most members first."""
+    return onboarding_report(read_systems(spark, source, "eligibility", "reference"), run_date)
 
 
-def npi_orphaned(spark: SparkSession, source: str, *, run_date: dt.date = EXTRACT_DATE) -> DataFrame:
+def npi_orphaned(
+    spark: SparkSession, source: str, *, run_date: dt.date = EXTRACT_DATE
+) -> DataFrame:
     """List the active reference providers that have left eligibility, latest claim first."""
-    eligibility, reference = read_systems(spark, source, "eligibility", "reference").values()
-    active = reference.where(is_active()).select(
-        "npi",
-        "provider_name",
-        "added_date",
-        "last_claim_date",
-        F.datediff(F.lit(run_date), "last_claim_date").alias("days_since_claim"),
-    )
-    return _sorted_absentees(active, eligibility, F.desc("last_claim_date"))
+    return orphan_report(read_systems(spark, source, "eligibility", "reference"), run_date)
 
 
 def npi_mismatches(spark: SparkSession, source: str, *, null_safe: bool = False) -> DataFrame:
     """Pair the reference and CRM rows of an NPI whose names or specialties differ.
 
-    A differing name is reported in preference. A missing value is a difference only if ``null_safe``.
+    If both differ, the name is reported. A missing value is a difference only if ``null_safe``.
     """
-    reference, crm = read_systems(spark, source, "reference", "crm").values()
-    compared = ["npi", "provider_name", "specialty"]
-    issues = {
-        "Name Mismatch": ("ref_name", "crm_name"),
-        "Specialty Mismatch": ("ref_specialty", "crm_specialty"),
-    }
-    pairs = attribute_mismatches(
-        reference.select(compared).toDF("npi", "ref_name", "ref_specialty"),
-        crm.select(compared).toDF("npi", "crm_name", "crm_specialty"),
-        "npi",
-        issues,
-        null_safe,
-    )
-    return pairs.select("npi", *(name for pair in issues.values() for name in pair), "issue_type")
+    return mismatch_report(read_systems(spark, source, "reference", "crm"), null_safe)
 
 
 def npi_summary(spark: SparkSession, source: str, *, distinct_keys: bool = False) -> DataFrame:
@@ -121,8 +84,7 @@ def npi_summary(spark: SparkSession, source: str, *, distinct_keys: bool = False
     unless ``distinct_keys`` has every NPI count once.
     """
     systems = read_systems(spark, source, "eligibility", "reference", "crm")
-    totals = reconciliation_totals(systems, "npi", "eligibility", distinct_keys)
-    return totals.withColumnsRenamed(SUMMARY_CAPTIONS).unpivot([], None, "metric", "value")
+    return summary_report(systems, distinct_keys)
 
 
 def payer_reconciliation(
@@ -140,21 +102,88 @@ def provider_reconciliation_run(
     """Publish the six reconciliation reports and a worklist of problems, and return the worklist.
 
     The tables go to ``<output>/run_date=<date>``, replacing those of an earlier run for that date.
-    All four systems are checked before anything is written, and the worklist is written last.
+    All four systems are checked before anything is written.
     """
     systems = read_systems(spark, source)
+    tables = {
+        "npi_gaps": gap_report(systems),
+        "npi_presence_matrix": presence_matrix(systems, "npi"),
+        "npi_not_onboarded": onboarding_report(systems, run_date),
+        "npi_orphaned": orphan_report(systems, run_date),
+        "npi_mismatches": mismatch_report(systems),
+        "npi_summary": summary_report(systems),
+        "worklist": worklist(systems),
+    }
     folder = child_path(output_folder(spark, output), f"run_date={run_date.isoformat()}")
-    reports = {
-        "npi_gaps": npi_gaps(spark, source),
-        "npi_presence_matrix": npi_presence_matrix(spark, source),
-        "npi_not_onboarded": npi_not_onboarded(spark, source, run_date=run_date),
-        "npi_orphaned": npi_orphaned(spark, source, run_date=run_date),
-        "npi_mismatches": npi_mismatches(spark, source),
-        "npi_summary": npi_summary(spark, source),
+    return publish_all(tables, folder)["worklist"]
+
+
+def gap_report(systems: Systems) -> DataFrame:
+    """The report of :func:`npi_gaps`."""
+    others = {name: systems[name] for name in ("reference", "crm")}
+    eligible = fold_copies(systems["eligibility"].select("npi", "provider_name"), "eligibility")
+    statuses = {
+        "Missing from CRM": F.col("reference") > 0,
+        "Missing from Reference": F.col("crm") > 0,
+    }
+    gaps = missing_from_any(eligible, others, "npi").select(
+        "npi",
+        "provider_name",
+        *presence_columns("npi", list(others), YES_NO),
+        first_label(statuses, default="Missing from BOTH").alias("status"),
+        combinations_of(["eligibility", *others]).alias("copies"),
+    )
+    report = repeat_rows(gaps, "copies", order=["status", "provider_name", "npi"])
+    return report.drop("system_count", "copies")
+
+
+def onboarding_report(systems: Systems, run_date: dt.date) -> DataFrame:
+    """The report of :func:`npi_not_onboarded`."""
+    waiting = systems["eligibility"].select(
+        "npi",
+        "provider_name",
+        "first_seen_date",
+        "member_count",
+        F.datediff(F.lit(run_date), "first_seen_date").alias("days_waiting"),
+    )
+    return _sorted_absentees(waiting, systems["reference"], F.desc("member_count"))
+
+
+def orphan_report(systems: Systems, run_date: dt.date) -> DataFrame:
+    """The report of :func:`npi_orphaned`."""
+    active = systems["reference"].where(is_active())
+    idle = active.select(
+        "npi",
+        "provider_name",
+        "added_date",
+        "last_claim_date",
+        F.datediff(F.lit(run_date), "last_claim_date").alias("days_since_claim"),
+    )
+    return _sorted_absentees(idle, systems["eligibility"], F.desc("last_claim_date"))
+
+
+def mismatch_report(systems: Systems, null_safe: bool = False) -> DataFrame:
+    """The report of :func:`npi_mismatches`."""
+    compared = ["npi", "provider_name", "specialty"]
+    issues = {
+        "Name Mismatch": ("ref_name", "crm_name"),
+        "Specialty Mismatch": ("ref_specialty", "crm_specialty"),
     }
-    for name, report in reports.items():
-        publish(report, folder, name)
-    return publish(worklist(systems), folder, "worklist")
+    pairs = attribute_mismatches(
+        systems["reference"].select(compared).toDF("npi", "ref_name", "ref_specialty"),
+        systems["crm"].select(compared).toDF("npi", "crm_name", "crm_specialty"),
+        "npi",
+        issues,
+        null_safe,
+    )
+    return pairs.select("npi", *(name for pair in issues.values() for name in pair), "issue_type")
+
+
+def summary_report(systems: Systems, distinct_keys: bool = False) -> DataFrame:
+    """The report of :func:`npi_summary`. The claims system plays no part in it."""
+    compared = {name: systems[name] for name in ("eligibility", "reference", "crm")}
+    totals = reconciliation_totals(compared, "npi", "eligibility", distinct_keys)
+    return totals.withColumnsRenamed(SUMMARY_CAPTIONS).unpivot([], None, "metric", "value")
 
 
 def worklist(systems: Systems) -> DataFrame:
@@ -193,4 +222,4 @@ def worklist(systems: Systems) -> DataFrame:
 def _sorted_absentees(rows: DataFrame, other: DataFrame, order: Column) -> DataFrame:
     """The rows whose NPI ``other`` lacks, sorted with their copies folded together."""
     absentees = fold_copies(absent_from(rows, other, ["npi"]), "copies")
-    return repeat_rows(absentees, "copies", [order, "npi", "provider_name"]).drop("copies")
+    return repeat_rows(absentees, "copies", [order, *rows.columns]).drop("copies")

@@ -17,7 +17,7 @@ MEMBERSHIP = ["payer", "npi"]
 
 
 def roster_lapses(spark: SparkSession, source: str) -> DataFrame:
-    """List the gaps between a provider's periods in a payer's network, with what was billed in them.
+    """List the gaps in a provider's membership of a payer's network, and the claims in them.
 
     A gap with claims in it is usually a late renewal, which the payer can be asked to backdate.
     """

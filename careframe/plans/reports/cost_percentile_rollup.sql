@@ -3,7 +3,9 @@ WITH levels AS (
     SELECT
         region,
         office_name,
-        ['DETAIL', 'REGION SUBTOTAL', NULL, 'GRAND TOTAL'][grouping(region, office_name) + 1] AS row_level,
+        CASE grouping(region, office_name)
+            WHEN 0 THEN 'DETAIL' WHEN 1 THEN 'REGION SUBTOTAL' ELSE 'GRAND TOTAL'
+        END AS row_level,
         count(*) AS cost_count,
         list_sort(list(cost)) AS costs
     FROM clinical_events

@@ -6,7 +6,8 @@ WITH claimed AS (
     FROM clinical_events e
 ),
 lines (line_item, events, with_claims, sort_order) AS (
-    SELECT office_name, count(*), count(*) FILTER (has_claim), 2 FROM claimed GROUP BY region, office_name
+    SELECT office_name, count(*), count(*) FILTER (has_claim), 2
+    FROM claimed GROUP BY region, office_name
     UNION ALL
     SELECT '>> ' || region || ' TOTAL', count(*), count(*) FILTER (has_claim), 1
     FROM claimed GROUP BY region

@@ -19,7 +19,8 @@ SELECT
     this.event_count,
     this.tenths / 10 AS capture_rate,
     (this.tenths - earlier.tenths) / 10 AS rate_change,
-    (rank() OVER (PARTITION BY this.region, this.month ORDER BY this.tenths DESC))::INT AS region_rank
+    (rank() OVER (PARTITION BY this.region, this.month ORDER BY this.tenths DESC))::INT
+        AS region_rank
 FROM rates this
 LEFT JOIN rates earlier
     ON earlier.region IS NOT DISTINCT FROM this.region

@@ -1,6 +1,10 @@
 -- Events and cost per office name and overall. The mean is rounded in whole cents.
 WITH levels AS (
-    SELECT office_name, count(*) AS event_count, sum(cost) AS total, nullif(count(cost), 0) AS costed
+    SELECT
+        office_name,
+        count(*) AS event_count,
+        sum(cost) AS total,
+        nullif(count(cost), 0) AS costed
     FROM clinical_events
     GROUP BY ROLLUP (office_name)
 )

@@ -1,4 +1,4 @@
-"""Comparing offices with each other. The capture rate is the percent of events that have a claim."""
+"""Comparing offices with each other. The capture rate is the percent of events with a claim."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1,5 +1,7 @@
 """The daily, monthly and office summaries that the trend and ranking reports are built on."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from careframe.operators.reconcile import stack
 from careframe.operators.subtotals import ROLLED_UP, level_bits, subtotals
 from careframe.plans.definitions import OFFICE
 from careframe.plans.matching.classification import read_claimed_events
-from careframe.sources.storage import materialize, output_folder, publish
+from careframe.sources.storage import materialize, output_folder, publish_all
 
 # Each stored summary with its key columns.
 SUMMARY_KEYS = {
@@ -55,18 +57,24 @@ def summary_tables_build(spark: SparkSession, source: str, output: str | None =
         {"event_date": F.col("admit_date"), "month_year": month_start("admit_date")}
     )
     dimensions = [*_PERIODS, *OFFICE]
-    measures = {"event_count": F.count("*"), "cost": F.sum("cost"), "claimed": F.count_if("has_claim")}
+    measures = {
+        "event_count": F.count("*"),
+        "total_cost": F.sum("cost"),
+        "claimed": F.count_if("has_claim"),
+    }
     levels = subtotals(events, dimensions, measures, list(SUMMARY_KEYS.values()))
-    levels = materialize(levels.withColumn("month_year", month_label("month_year")))
+    shown = {
+        "month_year": month_label("month_year"),
+        "total_cost": F.col("total_cost").cast(MONEY_TOTAL),
+        "capture_rate": percent("claimed", "event_count"),
+    }
+    levels = materialize(levels.withColumns(shown))
+    figures = ["event_count", "total_cost", "capture_rate"]
 
-    stored = {}
-    for name, keys in SUMMARY_KEYS.items():
+    def summary(keys: Sequence[str]) -> DataFrame:
+        at_level = F.col(ROLLED_UP) == level_bits(keys, dimensions)
         is_dated = filled(*(key for key in keys if key in _PERIODS))
-        summary = levels.where((F.col(ROLLED_UP) == level_bits(keys, dimensions)) & is_dated).select(
-            *keys,
-            "event_count",
-            F.col("cost").cast(MONEY_TOTAL).alias("total_cost"),
-            percent("claimed", "event_count").alias("capture_rate"),
-        )
-        stored[name] = publish(summary, output, name)
-    return stack(stored, "summary", *dimensions, "event_count", "total_cost", "capture_rate")
+        return levels.where(at_level & is_dated).select(*keys, *figures)
+
+    stored = publish_all({name: summary(keys) for name, keys in SUMMARY_KEYS.items()}, output)
+    return stack(stored, "summary", *dimensions, *figures)

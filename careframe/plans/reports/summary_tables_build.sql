@@ -9,7 +9,8 @@ entries AS (
     SELECT 'daily_summary' AS summary, admit_date AS event_date, cost, has_claim
     FROM claimed WHERE admit_date IS NOT NULL
     UNION ALL BY NAME
-    SELECT 'monthly_summary' AS summary, strftime(admit_date, '%Y-%m') AS month_year, cost, has_claim
+    SELECT
+        'monthly_summary' AS summary, strftime(admit_date, '%Y-%m') AS month_year, cost, has_claim
     FROM claimed WHERE admit_date IS NOT NULL
     UNION ALL BY NAME
     SELECT 'office_summary' AS summary, office_name, cost, has_claim FROM claimed

@@ -2,6 +2,7 @@
 
 import datetime as dt
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,12 +82,13 @@ def source_event_upsert(
 ) -> DataFrame:
     """Merge the feed, delivery by delivery, into the table event_records, and return that table.
 
-    Deliveries are numbered from 1 and cut by arrival time. Those already merged are skipped, so a
-    stopped run resumes where it was, and a later run can bring further deliveries.
+    Deliveries are numbered from 1 and cut by arrival time. Each is merged once and then skipped,
+    so a stopped run resumes where it was; rows that arrive afterwards need a delivery of their own.
     """
     feed = read_extract(spark, source, "source_events")
-    table = MergedTable(spark, child_path(output_folder(spark, output), "event_records"), RECORD_KEY)
-    for number, (start, end) in enumerate(zip([None, *delivery_starts], [*delivery_starts, None]), 1):
+    path = child_path(output_folder(spark, output), "event_records")
+    table = MergedTable(spark, path, RECORD_KEY)
+    for number, (start, end) in enumerate(pairwise([None, *delivery_starts, None]), 1):
         delivery = feed.where(F.col("received_at") >= midnight(start)) if start else feed
         delivery = delivery.where(F.col("received_at") < midnight(end)) if end else delivery
         merge_delivery(table, delivery, number)
@@ -94,7 +96,7 @@ def source_event_upsert(
 
 
 def merge_delivery(table: MergedTable, delivery: DataFrame, number: int) -> None:
-    """Commit the records of a delivery that are newer than the stored ones, whenever they arrive."""
+    """Commit the records of a delivery that were written later than the stored ones."""
     if table.has_commit(number):
         return
     columns = [*RECORD_KEY, *VERSION_COLUMNS]

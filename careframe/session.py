@@ -18,7 +18,9 @@ SESSION_SETTINGS = {
 }
 
 
-def build_session(name: str = "careframe", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "careframe", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or join a session. The master and its resources are left to ``spark-submit``."""
     options = {**SESSION_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()
@@ -33,5 +35,7 @@ def local_session(
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
             "spark.sql.shuffle.partitions": str(shuffle_partitions),
+            # On small inputs compiling a plan takes longer than running it.
+            "spark.sql.codegen.cache.maxEntries": "4000",
         }
     )

@@ -1,14 +1,15 @@
 """A stored table into which changes are merged without rewriting what stays the same."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careframe.operators.groups import first_per_group
 from careframe.operators.skew import lookup
-from careframe.sources.storage import child_path, finished_folders
+from careframe.sources.storage import child_path, is_finished, subfolders
 
+_SNAPSHOTS = "snapshots"
 _COMMIT = "commit"
 _WITHDRAWN = "_withdrawn"
 
@@ -16,12 +17,13 @@ _WITHDRAWN = "_withdrawn"
 class MergedTable:
     """A Parquet table with one row per key, changed by numbered commits.
 
-    A commit is a folder: ``changes/commit=N`` holds only the rows that commit N added, replaced
-    or withdrew, and ``snapshots/commit=N`` the whole table as of N. Readers combine the newest
-    snapshot with the changes after it. A folder counts once Spark has marked it complete, so a
-    job that is stopped leaves the table as it was, and a finished commit is never written again.
+    A commit is a folder. ``snapshots/commit=N`` holds the whole table as of commit N, and
+    ``changes-from-M/commit=N`` only the rows that N added, replaced or withdrew. Readers combine
+    the newest snapshot with the changes after it. A folder counts once Spark has marked it
+    complete, so a stopped job leaves the table as it was; a finished one is never written again.
 
-    Keys must not be null, and a table must have one writer at a time.
+    Keys must not be null. A table without keys may repeat rows, and merging appends to it. There
+    must be one writer at a time.
     """
 
     def __init__(
@@ -34,7 +36,8 @@ class MergedTable:
 
     def last_commit(self) -> int | None:
         """The number of the newest finished commit; None while the table does not exist."""
-        return max(self._commits("snapshots") + self._commits("changes"), default=None)
+        snapshot = self._snapshot()
+        return next(self._finished(_changes_after(snapshot)), snapshot)
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -42,7 +45,7 @@ class MergedTable:
 
     def has_commit(self, commit: int) -> bool:
         """Whether the table has already reached the given commit."""
-        return commit < self._next_commit()
+        return commit < _following(self.last_commit())
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """Return the current rows.
@@ -50,20 +53,26 @@ class MergedTable:
         ``matching`` narrows them, before older versions are weeded out, to those that equal one
         of its rows. Its columns must be ones that never change for a key.
         """
-        snapshot, changes = self._live_folders()
-        if not snapshot and not changes:
+        snapshot = self._snapshot()
+        commits = list(self._finished(_changes_after(snapshot)))
+        if snapshot is None and not commits:
             raise FileNotFoundError(f"No table has been committed at {self.path}")
-        rows = self._latest(changes or snapshot, matching)
-        if snapshot and changes:
+        base = None if snapshot is None else self._scan(_SNAPSHOTS, [snapshot], matching)
+        if not commits:
+            return base.drop(_COMMIT)
+
+        changes = self._scan(_changes_after(snapshot), commits, matching)
+        if self.keys and base is not None:
             # The snapshot is the bulk of the table; few enough changes spare it any shuffle.
-            changed_keys = self._scan(changes, matching).select(*self.keys)
-            unchanged = self._latest(snapshot, matching).join(changed_keys, self.keys, "left_anti")
-            rows = rows.unionByName(unchanged)
-        return rows.where(~F.col(_WITHDRAWN)).drop(_WITHDRAWN)
+            base = base.join(changes.select(*self.keys), self.keys, "left_anti")
+        if self.keys and len(commits) > 1:
+            changes = first_per_group(changes, self.keys, [F.desc(_COMMIT)])
+        rows = changes.where(~F.col(_WITHDRAWN)).drop(_WITHDRAWN)
+        return (rows if base is None else rows.unionByName(base)).drop(_COMMIT)
 
     def replace(self, rows: DataFrame) -> None:
         """Commit ``rows`` as the whole table. They may be derived from the table itself."""
-        self._write(rows.withColumn(_WITHDRAWN, F.lit(False)), "snapshots", self._next_commit())
+        self._write(rows, _SNAPSHOTS, _following(self.last_commit()))
 
     def merge(
         self, rows: DataFrame, commit: int | None = None, withdrawn: DataFrame | None = None
@@ -73,59 +82,57 @@ class MergedTable:
         Give ``commit`` the number of the batch being merged, and a replayed batch is skipped.
         """
         if commit is None:
-            commit = self._next_commit()
+            commit = _following(self.last_commit())
         elif self.has_commit(commit):
             return
         changes = rows.withColumn(_WITHDRAWN, F.lit(False))
         if withdrawn is not None:
             removals = withdrawn.select(*self.keys, F.lit(True).alias(_WITHDRAWN))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._write(changes, "changes", commit)
-        _, change_folders = self._live_folders()
-        if len(change_folders) >= self.compact_after:
+        series = _changes_after(self._snapshot())
+        self._write(changes, series, commit)
+        if len(list(self._finished(series))) >= self.compact_after:
             self.compact()
 
-    def replace_matching(self, rows: DataFrame, matching: DataFrame, commit: int | None = None) -> None:
+    def replace_matching(
+        self, rows: DataFrame, matching: DataFrame, commit: int | None = None
+    ) -> None:
         """Merge ``rows`` in place of all stored rows that ``read(matching)`` would return."""
         outdated = self.read(matching).join(rows, self.keys, "left_anti") if self.exists() else None
         self.merge(rows, commit, withdrawn=outdated)
 
     def compact(self) -> None:
         """Write a snapshot, after which readers no longer open any earlier folder."""
-        _, change_folders = self._live_folders()
-        if change_folders:
-            current = self.read().withColumn(_WITHDRAWN, F.lit(False))
-            self._write(current, "snapshots", self.last_commit())
-
-    def _next_commit(self) -> int:
-        last = self.last_commit()
-        return 0 if last is None else last + 1
-
-    def _folder(self, kind: str, commit: int) -> str:
-        return child_path(self.path, kind, f"{_COMMIT}={commit}")
-
-    def _commits(self, kind: str) -> list[int]:
-        names = finished_folders(self.spark, child_path(self.path, kind))
-        return [int(name.removeprefix(f"{_COMMIT}=")) for name in names]
-
-    def _live_folders(self) -> tuple[list[str], list[str]]:
-        """The newest snapshot, if there is one, and the changes after it."""
-        newest = max(self._commits("snapshots"), default=-1)
-        snapshot = [self._folder("snapshots", newest)] if newest >= 0 else []
-        return snapshot, [self._folder("changes", n) for n in self._commits("changes") if n > newest]
-
-    def _scan(self, folders: list[str], matching: DataFrame | None) -> DataFrame:
-        parent, _ = folders[0].rsplit("/", 1)
-        rows = self.spark.read.option("basePath", parent).parquet(*folders)
+        commit = self.last_commit()
+        if commit != self._snapshot():
+            self._write(self.read(), _SNAPSHOTS, commit)
+
+    def _snapshot(self) -> int | None:
+        return next(self._finished(_SNAPSHOTS), None)
+
+    def _finished(self, series: str) -> Iterator[int]:
+        """The finished commits in one of the table's folders, newest first."""
+        names = subfolders(self.spark, child_path(self.path, series))
+        commits = sorted((int(name.removeprefix(f"{_COMMIT}=")) for name in names), reverse=True)
+        return (n for n in commits if is_finished(self.spark, self._folder(series, n)))
+
+    def _folder(self, series: str, commit: int) -> str:
+        return child_path(self.path, series, f"{_COMMIT}={commit}")
+
+    def _scan(self, series: str, commits: list[int], matching: DataFrame | None) -> DataFrame:
+        reader = self.spark.read.option("basePath", child_path(self.path, series))
+        rows = reader.parquet(*(self._folder(series, commit) for commit in commits))
         if matching is None:
             return rows
         return lookup(rows, matching.distinct(), matching.columns, "left_semi")
 
-    def _latest(self, folders: list[str], matching: DataFrame | None) -> DataFrame:
-        rows = self._scan(folders, matching)
-        if len(folders) > 1:
-            rows = first_per_group(rows, self.keys, [F.desc(_COMMIT)])
-        return rows.drop(_COMMIT)
+    def _write(self, rows: DataFrame, series: str, commit: int) -> None:
+        rows.write.mode("overwrite").parquet(self._folder(series, commit))
+
+
+def _following(commit: int | None) -> int:
+    return 0 if commit is None else commit + 1
+
 
-    def _write(self, rows: DataFrame, kind: str, commit: int) -> None:
-        rows.write.mode("overwrite").parquet(self._folder(kind, commit))
+def _changes_after(snapshot: int | None) -> str:
+    return f"changes-from-{_following(snapshot)}"

@@ -3,11 +3,20 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 
+from py4j.java_gateway import JavaObject
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The intermediate tables written inside the innermost ``temporary_steps`` block.
+_temporary_paths: ContextVar[list[str]] = ContextVar("temporary_paths")
+
 
 def child_path(folder: str, *names: str) -> str:
     """Join names onto a local path or a file system URI."""
@@ -46,6 +55,16 @@ def publish(rows: DataFrame, output: str, table: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def publish_all(tables: Mapping[str, DataFrame], output: str) -> dict[str, DataFrame]:
+    """:func:`publish` several tables at the same time, so that small ones share the cluster."""
+    writes = {}
+    with ThreadPoolExecutor(len(tables)) as pool:
+        for name, rows in tables.items():
+            in_session = inheritable_thread_target(rows.sparkSession)
+            writes[name] = pool.submit(in_session(publish), rows, output, name)
+    return {name: write.result() for name, write in writes.items()}
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and continue from a copy that survives the loss of executors.
 
@@ -53,24 +72,49 @@ def materialize(rows: DataFrame) -> DataFrame:
     estimates do not compound over the steps of an iteration.
     """
     path = scratch_folder(rows.sparkSession, "step")
+    _temporary_paths.get([]).append(path)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """:func:`materialize`, also returning the number of rows, which the file footers give cheaply."""
+    """:func:`materialize`, also returning the number of rows, which the file footers give."""
     stored = materialize(rows)
     return stored, stored.count()
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The names of the folders in ``parent`` that a Spark write has completed, in order."""
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    root = hadoop_path(parent)
-    file_system = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not file_system.exists(root):
-        return []
-    folders = (entry.getPath() for entry in file_system.listStatus(root) if entry.isDirectory())
-    return sorted(
-        folder.getName() for folder in folders if file_system.exists(hadoop_path(folder, "_SUCCESS"))
-    )
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving the block, the intermediate tables that :func:`materialize` made in it.
+
+    A job's result may read from them, so store or collect it inside the block.
+    """
+    made: list[str] = []
+    outer = _temporary_paths.set(made)
+    try:
+        yield
+    finally:
+        _temporary_paths.reset(outer)
+        for path in made:
+            file_system, location = _locate(spark, path)
+            file_system.delete(location, True)
+
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to the folder has completed."""
+    file_system, marker = _locate(spark, child_path(folder, "_SUCCESS"))
+    return file_system.exists(marker)
+
+
+def subfolders(spark: SparkSession, parent: str) -> list[str]:
+    """The names of the folders in ``parent``; none if it does not exist."""
+    file_system, location = _locate(spark, parent)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path in its terms."""
+    context = spark.sparkContext
+    location = context._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(context._jsc.hadoopConfiguration()), location

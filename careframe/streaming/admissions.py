@@ -66,7 +66,7 @@ def stream_readmission_alerts(
     re-reads the stored stays of its patients.
     """
     job = StreamJob(spark, source, output, "readmission_alerts", interval)
-    stays = MergedTable(spark, child_path(job.work_folder, "stays"), ["admission_id"])
+    stays = MergedTable(spark, child_path(job.work_folder, "stays"), keys=())
     alerts = MergedTable(spark, job.table_path, ["admission_id"])
 
     def revise_alerts(arrivals: DataFrame, batch: int) -> None:

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careframe.functions.columns import filled
+from careframe.operators.skew import absent_from, broadcast_if_small
 from careframe.plans.definitions import PATIENT, claim_lag_days
 from careframe.settings import BROADCAST_ROWS
 from careframe.sources.extracts import read_extract
-from careframe.sources.storage import materialize_counted
+from careframe.sources.storage import materialize, materialize_counted
 from careframe.streaming.runner import StreamJob
 
 
@@ -23,11 +24,17 @@ def stream_claim_event_match(
     events = read_extract(spark, source, "clinical_events").select(
         "event_id", "office_name", PATIENT, F.col("admit_date").alias("service_date")
     )
-    claims = job.feed("claims", "claim_id", PATIENT, "service_date", "received_at", "amount")
-    matches = _first_deliveries(claims).join(events, [PATIENT, "service_date"], "left")
-    return job.append(
-        matches.select("claim_id", "event_id", "office_name", "received_at", "amount")
-    )
+
+    def match(batch: DataFrame) -> DataFrame:
+        # An inner join lets a small batch be broadcast, where a left join would shuffle all events.
+        claims, claim_count = materialize_counted(batch)
+        arrivals = broadcast_if_small(claims, claim_count)
+        pairs = materialize(events.join(arrivals, [PATIENT, "service_date"]))
+        rows = pairs.unionByName(absent_from(claims, pairs, ["claim_id"]), allowMissingColumns=True)
+        return rows.select("claim_id", "event_id", "office_name", "received_at", "amount")
+
+    feed = job.feed("claims", "claim_id", PATIENT, "service_date", "received_at", "amount")
+    return job.merge(_first_deliveries(feed), keys=(), finish=match)
 
 
 def stream_daily_claim_totals(
@@ -38,7 +45,7 @@ def stream_daily_claim_totals(
     late_after_days: int = 30,
     interval: str | None = None,
 ) -> DataFrame:
-    """Keep the table daily_claim_totals, per payer and day of service, up to date as claims arrive."""
+    """Keep the table daily_claim_totals, per payer and day of service, up to date."""
     job = StreamJob(spark, source, output, "daily_claim_totals", interval)
     keys = ["payer", "service_date"]
     claims = job.feed("claims", "claim_id", *keys, "received_at", "amount")
@@ -51,7 +58,7 @@ def stream_daily_claim_totals(
             F.count_if(claim_lag_days() > late_after_days).alias("late_count"),
         )
     )
-    return job.upsert(totals, keys)
+    return job.merge(totals, keys)
 
 
 def stream_unknown_npis(
@@ -65,9 +72,9 @@ def stream_unknown_npis(
     if known_count <= BROADCAST_ROWS.value(spark):
         # Known providers' claims are dropped on arrival, and never take up any state.
         unknown = claims.join(F.broadcast(known), "npi", "left_anti")
-        return job.upsert(_provider_totals(unknown), ["npi"])
+        return job.merge(_provider_totals(unknown), ["npi"])
     # A longer list has to be shuffled, so it meets the totals, in which no provider is frequent.
-    return job.upsert(
+    return job.merge(
         _provider_totals(claims), ["npi"], lambda totals: totals.join(known, "npi", "left_anti")
     )
 

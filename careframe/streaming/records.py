@@ -28,4 +28,4 @@ def stream_latest_record(
             F.count("*").alias("version_count"),
         )
     )
-    return job.upsert(current.select(*RECORD_KEY, "newest.*", "version_count"), RECORD_KEY)
+    return job.merge(current.select(*RECORD_KEY, "newest.*", "version_count"), RECORD_KEY)

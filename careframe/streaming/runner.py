@@ -12,7 +12,13 @@ from careframe.settings import FILES_PER_BATCH
 from careframe.sources.extracts import extract_path, read_extract
 from careframe.sources.merged_table import MergedTable
 from careframe.sources.schemas import schema_ddl
-from careframe.sources.storage import child_path, finished_folders, output_folder
+from careframe.sources.storage import (
+    child_path,
+    is_finished,
+    output_folder,
+    subfolders,
+    temporary_steps,
+)
 
 # A backlog is worked off in several batches, so that a stop loses only part of the work.
 BACKLOG_BATCHES = 3
@@ -45,12 +51,13 @@ class StreamJob:
         self.interval = interval
         self.table_path = child_path(output, table)
         self.work_folder = child_path(output, "streams", table)
+        self.checkpoint = child_path(self.work_folder, "checkpoint")
 
     def feed(self, extract: str, *columns: str) -> DataFrame:
         """Read some columns of an extract as a stream, with the extract's declared schema.
 
-        Jobs count a repeated row once, so some of its copies may be dropped on reading: if one row
-        floods the backlog, and always in a continuous run, whose rows cannot be seen in advance.
+        Jobs count a repeated row once, so copies are thinned out on reading. A first run over a
+        known backlog skips that if a sample shows that no row floods it.
         """
         backlog = read_extract(self.spark, self.source, extract).select(*columns)
         folder = self._feed_folder(extract, backlog)
@@ -58,54 +65,63 @@ class StreamJob:
         batch_files = min(math.ceil(files / BACKLOG_BATCHES), FILES_PER_BATCH.value(self.spark))
         reader = self.spark.readStream.schema(schema_ddl(extract))
         stream = reader.option("maxFilesPerTrigger", batch_files).parquet(folder).select(*columns)
-        return thin_copies(stream) if self.interval or find_hot_keys(columns, backlog) else stream
+        is_backfill = not self.interval and not subfolders(self.spark, self.checkpoint)
+        if is_backfill and not find_hot_keys(columns, backlog):
+            return stream
+        return thin_copies(stream)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Append a stream to the result table, each row exactly once, and return the table."""
         self._run(rows.writeStream.format("parquet").option("path", self.table_path))
         return self.spark.read.schema(rows.schema).parquet(self.table_path)
 
-    def upsert(
+    def merge(
         self,
-        aggregates: DataFrame,
+        changes: DataFrame,
         keys: Sequence[str],
         finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
-        """Merge the changed rows of a streaming aggregate into the result table, and return it.
+        """Merge the new and changed rows of a stream into the result table, and return the table.
 
-        ``finish`` is applied to each batch of changes before it is stored.
+        ``finish`` turns each batch into the rows to store, and may use any batch operator.
         """
         table = MergedTable(self.spark, self.table_path, keys)
 
-        def store(changes: DataFrame, batch: int) -> None:
+        def store(rows: DataFrame, batch: int) -> None:
             if table.has_commit(batch):
                 # A replayed batch is stored already, but must still run to bring the state along.
-                changes.write.format("noop").mode("overwrite").save()
+                rows.write.format("noop").mode("overwrite").save()
             else:
-                table.merge(finish(changes), commit=batch)
+                table.merge(finish(rows), commit=batch)
 
-        self.for_each_batch(aggregates, store)
+        self.for_each_batch(changes, store)
         return table.read()
 
     def for_each_batch(self, rows: DataFrame, process: Callable[[DataFrame, int], None]) -> None:
         """Pass each batch and its number to ``process``, which must tolerate a replay."""
-        self._run(rows.writeStream.outputMode("update").foreachBatch(process))
+
+        def process_and_tidy(batch_rows: DataFrame, batch: int) -> None:
+            with temporary_steps(self.spark):
+                process(batch_rows, batch)
+
+        self._run(rows.writeStream.outputMode("update").foreachBatch(process_and_tidy))
 
     def _feed_folder(self, extract: str, backlog: DataFrame) -> str:
         """The extract's own folder; for a single file or a catalog table, a copy in parts."""
         if any(f"/{extract}.parquet/" in file for file in backlog.inputFiles()):
             return extract_path(self.source, extract)
         folder = child_path(self.work_folder, extract)
-        if extract not in finished_folders(self.spark, self.work_folder):
+        if not is_finished(self.spark, folder):
             file_rows = math.ceil(backlog.count() / (BACKLOG_BATCHES * _COPIED_FILES_PER_BATCH))
             backlog.write.option("maxRecordsPerFile", file_rows).mode("overwrite").parquet(folder)
         return folder
 
     def _run(self, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        checkpoint = child_path(self.work_folder, "checkpoint")
-        with _session_defaults(self.spark, STATE_SETTINGS):
-            query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        # Every partition has a state store of its own, and they are not coalesced while running.
+        partitions = {"spark.sql.shuffle.partitions": self.spark.sparkContext.defaultParallelism}
+        with _session_defaults(self.spark, STATE_SETTINGS | partitions):
+            query = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
         try:
             query.awaitTermination()
         finally:
@@ -113,7 +129,7 @@ class StreamJob:
 
 
 @contextmanager
-def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+def _session_defaults(spark: SparkSession, defaults: dict[str, str | int]) -> Iterator[None]:
     """Fill in unset settings for a moment. A stream keeps the settings that it starts with."""
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:

@@ -1,12 +1,14 @@
 """Approximate jobs against exact counts."""
 
+import datetime as dt
 import math
+from decimal import Decimal
 from itertools import combinations
 
 import pytest
 
 from careframe.catalog import JOBS
-from tests.support import database, noon, records
+from tests.support import bag, database, day, noon, records
 
 
 @pytest.fixture(params=["sample_source", "odd_source"])
@@ -52,7 +54,7 @@ def test_lag_percentiles_stand_at_their_positions(spark, source):
 
 
 def assert_overlaps_are_close(spark, source):
-    listed = "SELECT payer, list(patient_id) FROM claims WHERE patient_id IS NOT NULL GROUP BY payer"
+    listed = "SELECT payer, list(patient_id) FROM claims WHERE patient_id IS NOT NULL GROUP BY ALL"
     patients = {payer: set(ids) for payer, ids in database(source).sql(listed).fetchall()}
     rows = JOBS["approx_payer_overlap"](spark, source).collect()
     assert sorted(row[:2] for row in rows) == list(combinations(sorted(patients), 2))
@@ -74,3 +76,16 @@ def test_payer_overlap_beyond_what_a_sketch_holds_exactly(spark, source_of):
     claims = [(number, *pair, noon(1)) for number, pair in enumerate(pairs)]
     source = source_of(claims=records("claim_id payer patient_id received_at", *claims))
     assert_overlaps_are_close(spark, source)
+
+
+def test_outstanding_claims_count_a_month_whose_first_claim_came_late(spark, source_of):
+    january, february, march = 1, 32, 61
+    arrivals = [(january, january, 100), (february, march, 50), (march, march, 40)]
+    claims = [
+        (number, "a", day(service), noon(arrival), Decimal(amount))
+        for number, (service, arrival, amount) in enumerate(arrivals)
+    ]
+    source = source_of(claims=records("claim_id payer service_date received_at amount", *claims))
+    estimate = JOBS["outstanding_claims_estimate"](spark, source, run_date=dt.date(2024, 4, 15))
+    outstanding = estimate.select("service_month", "outstanding_amount")
+    assert bag(outstanding) == bag([("2024-01", 0), ("2024-02", 0), ("2024-03", 20)])

@@ -142,7 +142,8 @@ def test_provider_links_ignore_the_npi_the_case_and_outer_spaces(spark, source_o
 @pytest.mark.parametrize("costs", [[None, -5, 0], [None, 0, 50, 50]])
 def test_segments_of_fewer_kinds_of_patient_than_segments(spark, source_of, costs):
     events = [(number, number, cost and Decimal(cost)) for number, cost in enumerate(costs)]
-    source = source_of(clinical_events=records("event_id patient_id cost", *events, (9, None, None)))
+    events.append((9, None, None))
+    source = source_of(clinical_events=records("event_id patient_id cost", *events))
     assert list(run(spark, "patient_segments", source).segment) == [int(c == 50) for c in costs]
 
 
@@ -186,7 +187,8 @@ def test_the_readmission_measure_sees_through_case_mix_and_small_numbers(spark,
             for number in range(discharges):
                 patient = len(stays)
                 for start in (1, 10) if number < readmissions else (1,):
-                    stays.append((len(stays), patient, day(start), day(start + 2), office, diagnosis))
+                    dates = day(start), day(start + 2)
+                    stays.append((len(stays), patient, *dates, office, diagnosis))
     columns = "admission_id patient_id admit_date discharge_date office_name diagnosis"
     source = source_of(admissions=records(columns, *stays))
     rates = run(spark, "risk_standardized_readmissions", source).set_index("office_name")

@@ -22,7 +22,8 @@ JOINING_JOBS = [
 
 @pytest.fixture
 def plan_of(spark, odd_source, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 999})
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    configure({"spark.sql.maxMetadataStringLength": 999})
     return lambda name: physical_plan(JOBS[name](spark, odd_source))
 
 
@@ -38,7 +39,8 @@ def test_filters_and_column_choices_reach_the_scans(plan_of):
 
 
 def test_classifying_reads_only_patients_and_dates_from_the_sources(plan_of):
-    assert not re.search("claim_id|amount|facility|auth_type|diagnosis", plan_of("hierarchy_report"))
+    plan = plan_of("hierarchy_report")
+    assert not re.search("claim_id|amount|facility|auth_type|diagnosis", plan)
 
 
 @pytest.mark.parametrize("name", ["latest_record", "first_admission", "provider_attribution"])

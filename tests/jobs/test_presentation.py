@@ -122,7 +122,9 @@ def test_days_waiting_follow_the_run_date(spark, source_of):
 def test_which_gaps_are_readmissions(spark, source_of, options, flagged_gaps):
     stays = []
     for patient, gap in enumerate([-2, 0, 7, 30, 31]):
-        stays += [(2 * patient, patient, day(1), day(5)), (2 * patient + 1, patient, day(5 + gap), None)]
-    source = source_of(admissions=records("admission_id patient_id admit_date discharge_date", *stays))
+        stays.append((2 * patient, patient, day(1), day(5)))
+        stays.append((2 * patient + 1, patient, day(5 + gap), None))
+    columns = "admission_id patient_id admit_date discharge_date"
+    source = source_of(admissions=records(columns, *stays))
     flagged = JOBS["readmissions"](spark, source, **options).where("readmit_flag != 'OK'")
     assert bag(flagged.select("days_to_readmit")) == bag((gap,) for gap in flagged_gaps)

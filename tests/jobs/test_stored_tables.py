@@ -117,7 +117,8 @@ def test_history_of_a_record_with_very_many_versions(spark, source_of, hot_keys,
         for number, cost in enumerate(chance.choices([None, None, Decimal(1)], k=120))
     ]
     columns = "record_id patient_id event_date created_timestamp cost"
-    source, job = source_of(source_events=records(columns, *versions)), JOBS["event_version_history"]
+    source = source_of(source_events=records(columns, *versions))
+    job = JOBS["event_version_history"]
     job(spark, source, tmp_path)
     assert_as_specified(spark.read.parquet(str(tmp_path / "event_history")), job, source)
 
@@ -157,7 +158,8 @@ def test_an_older_file_does_not_set_the_member_count_back(spark, source_of, tmp_
     npi = "9048150673"
     newer = eligibility_lines((1, "a", 32, "M1", npi), (2, "b", 32, "M2", npi))
     for lines in (newer, eligibility_lines((3, "a", 1, "M1", npi))):
-        providers = JOBS["eligibility_npi_merge"](spark, source_of(eligibility_files=lines), tmp_path)
+        source = source_of(eligibility_files=lines)
+        providers = JOBS["eligibility_npi_merge"](spark, source, tmp_path)
     assert bag(providers) == bag([(npi, "Ada Quill", day(1), 2, "insert")])
 
 
@@ -169,7 +171,8 @@ def test_a_second_sync_inserts_and_deactivates_nothing(spark, source_of, tmp_pat
     first = JOBS["reference_provider_sync"](spark, source, tmp_path)
     assert bag(first.select("action")) == bag([("deactivate",), ("insert",)])
     JOBS["reference_provider_sync"](spark, source, tmp_path)
-    listed = merged(spark, tmp_path / "reference_providers").select("npi", "status", "city", "action")
+    listed = merged(spark, tmp_path / "reference_providers")
+    listed = listed.select("npi", "status", "city", "action")
     expected = [("1111111111", "INACTIVE", "Lund", "keep"), ("2222222222", "PENDING", None, "keep")]
     assert bag(listed) == bag(expected)
     rejected = stored(tmp_path / "quarantined_providers", "npi", "reason")

@@ -1,6 +1,8 @@
 """Streaming jobs that are stopped, crash, or get more files later."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -16,7 +18,7 @@ FEEDS = ("claims", "source_events", "admissions", "hie_encounters")
 
 
 def deliver(source: Path, part: int) -> None:
-    """Add one of two parts of the odd extracts, in no particular order, to folders of feed files."""
+    """Add one of two parts of the odd extracts, in no particular order, to the feed folders."""
     for table, rows in odd_extracts(seed=0).items():
         if table in FEEDS:
             random.Random(0).shuffle(rows)
@@ -40,6 +42,7 @@ def test_a_second_run_takes_in_only_the_new_files(spark, odd_source, tmp_path, n
     [
         ("stream_daily_claim_totals", True),
         ("stream_latest_record", False),
+        ("stream_claim_event_match", False),
         ("stream_readmission_alerts", True),
     ],
 )
@@ -71,3 +74,22 @@ def test_a_flood_of_copies_counts_once(spark, source_of, hot_keys):
     claims = odd_extracts(seed=0)["claims"]
     source, job = source_of(claims=claims + claims[:3] * 200), JOBS["stream_daily_claim_totals"]
     assert_as_specified(job(spark, source), job, source)
+
+
+def test_a_continuous_run_picks_up_files_as_they_land(spark, odd_source, tmp_path):
+    source, job = tmp_path / "source", JOBS["stream_daily_claim_totals"]
+    claims = odd_extracts(seed=0)["claims"]
+    write_rows(source / "claims.parquet" / "first.parquet", "claims", claims[::2])
+    write_rows(tmp_path / "second.parquet", "claims", claims[1::2])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job, spark, source, tmp_path / "output", interval="1 second")
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            (tmp_path / "second.parquet").rename(source / "claims.parquet" / "second.parquet")
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_as_specified(running.result(), job, odd_source)

@@ -23,8 +23,9 @@ def rows(spark):
     chance = random.Random(0)
     keys = ["hot"] * 12 + [None] * 5 + ['"quoted", \\ and ü'] * 5 + list("abcdefghij")
     values = [None, None, None, -5, 0, 3, 3, 8]
+    days = [None, 1, 1, 1, 2, 9]
     made = [
-        (chance.choice(keys), day(chance.choice([None, 1, 1, 1, 2, 9])), number, chance.choice(values))
+        (chance.choice(keys), day(chance.choice(days)), number, chance.choice(values))
         for number in range(200)
     ]
     return spark.createDataFrame(made, "key string, day date, id int, value int")

@@ -26,13 +26,15 @@ def random_ranges(seed, count=70):
         start = chance.choice([0, 0, 1024, -20_000]) + chance.randrange(40)
         end = start + chance.choice([0, 0, 1, 7, 8, 20, -1, -9, 1100, 30_000])
         start, end = (None if chance.random() < 0.12 else day(value) for value in (start, end))
-        rows.append((number, chance.choice([1, 1, 1, 1, None, None, 2, 3, *range(4, 9)]), start, end))
+        key = chance.choice([1, 1, 1, 1, None, None, *range(2, 9)])
+        rows.append((number, key, start, end))
     return rows
 
 
 def side(spark, name, rows, null_end="never", key_type="long"):
     schema = f"{name}_id int, key {key_type}, {name}_start date, {name}_end date"
-    return Ranges(spark.createDataFrame(rows, schema), Span(f"{name}_start", f"{name}_end", null_end))
+    span = Span(f"{name}_start", f"{name}_end", null_end)
+    return Ranges(spark.createDataFrame(rows, schema), span)
 
 
 def matches(row, others, null_end="never", other_null_end="never"):
@@ -55,7 +57,9 @@ def test_join_keeps_unmatched_and_repeated_rows(spark, both_routes, readings):
         side(spark, "b", right, readings[1], key_type="int"),
         key="key",
     )
-    expected = [(row[0], found) for row in left for found in matches(row, right, *readings) or [None]]
+    expected = [
+        (row[0], found) for row in left for found in matches(row, right, *readings) or [None]
+    ]
     assert bag(joined.select("a_id", "b_id")) == bag(expected)
 
 
@@ -116,7 +120,11 @@ def test_a_key_that_is_hot_on_both_sides_is_not_compared_pair_by_pair(spark):
         return Ranges(rows.withColumn("key", F.lit(1)), Span.day(name))
 
     lowest = aggregate_overlapping(
-        crowd("a"), crowd("b"), key="key", measures={"low": F.min("b_id")}, fold={"b_id": F.min("b_id")}
+        crowd("a"),
+        crowd("b"),
+        key="key",
+        measures={"low": F.min("b_id")},
+        fold={"b_id": F.min("b_id")},
     )
     assert lowest.where(F.col("low") == F.col("a_id") % 500).count() == 100_000
 

@@ -26,7 +26,8 @@ def visits(spark):
 def test_levels_equal_rollup_and_cube(visits):
     counts = {"n": F.count("*")}
     built_in = F.grouping_id(), F.count("*")
-    assert bag(subtotals(visits, DIMENSIONS, counts)) == bag(visits.rollup(DIMENSIONS).agg(*built_in))
+    rollup = subtotals(visits, DIMENSIONS, counts)
+    assert bag(rollup) == bag(visits.rollup(DIMENSIONS).agg(*built_in))
     cube = subtotals(visits, DIMENSIONS, counts, cube_levels(DIMENSIONS))
     assert bag(cube) == bag(visits.cube(DIMENSIONS).agg(*built_in))
 

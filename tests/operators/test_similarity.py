@@ -1,4 +1,4 @@
-"""The similarity joins against a comparison of all pairs. Texts are made up and garbled on purpose."""
+"""The similarity joins against all pairs. Texts are made up for the tests, and garbled by them."""
 
 import random
 from itertools import product
@@ -33,7 +33,8 @@ def column_of(spark, texts):
 
 
 def assert_finds_all_pairs(spark, queries, known):
-    close = (pair for pair in product(set(queries), set(known)) if abs(len(pair[0]) - len(pair[1])) < 3)
+    pairs = product(set(queries), set(known))
+    close = (pair for pair in pairs if abs(len(pair[0]) - len(pair[1])) <= 2)
     expected = [(*pair, distance) for pair in close if (distance := edit_distance(*pair)) <= 2]
     found = within_two_edits(column_of(spark, [*queries, None]), column_of(spark, known * 2))
     assert bag(found) == bag(expected)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from careframe.functions.dates import Span, months_apart, parse_iso_date
 from careframe.functions.identifiers import is_valid_npi, npi_problem
 from careframe.functions.numbers import mean_money, percent
+from careframe.functions.text import strip_accents
 from careframe.plans.matching.classification import match_type
 from tests.support import day
 
@@ -36,7 +37,8 @@ def test_mean_money_is_not_rounded_twice(spark):
         (Decimal("49999.99"), 10_000_000): Decimal("0.00"),
         (None, 0): None,
     }
-    assert evaluate(spark, "total decimal(28,2), n long", expected, mean_money("total", "n")) == expected
+    mean = mean_money("total", "n")
+    assert evaluate(spark, "total decimal(28,2), n long", expected, mean) == expected
 
 
 def test_check_digit_agrees_with_the_luhn_algorithm(spark):
@@ -71,6 +73,11 @@ def test_only_real_dates_in_the_exact_format_are_parsed(spark):
     assert evaluate(spark, "text string", expected, parse_iso_date("text")) == expected
 
 
+def test_accents_are_stripped_in_either_unicode_form(spark):
+    expected = {("Zo\u00eb",): "Zoe", ("Zoe\u0308",): "Zoe", ("Øst",): "Øst", (None,): None}
+    assert evaluate(spark, "name string", expected, strip_accents("name")) == expected
+
+
 def test_months_apart_ignores_days(spark):
     expected = {(day(32), day(31)): 1, (day(31), day(1)): 0, (day(0), day(32)): -2}
     assert evaluate(spark, "a date, b date", expected, months_apart("a", "b")) == expected
@@ -80,7 +87,8 @@ def test_months_apart_ignores_days(spark):
     ("null_end", "unended_starts"), [("never", set()), ("point", {12}), ("open", {5, 12})]
 )
 def test_ranges_that_overlap_the_10th_to_the_15th(spark, null_end, unended_starts):
-    ranges = [(5, 10), (15, 20), (5, 9), (16, 20), (14, 11), (20, 5), (None, 20), (5, None), (12, None)]
+    ranges = [(5, 10), (15, 20), (5, 9), (16, 20), (14, 11), (20, 5)]
+    ranges += [(None, 20), (5, None), (12, None)]
     cases = {(day(10), day(15), day(start), day(end)): (start, end) for start, end in ranges}
     overlaps = Span("a", "b").overlaps(Span("c", "d", null_end))
     found = evaluate(spark, "a date, b date, c date, d date", cases, overlaps)

@@ -1,17 +1,25 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from careframe.sources.extracts import read_extract
 from careframe.sources.merged_table import MergedTable
 from careframe.sources.schemas import SchemaError, check_schema
-from careframe.sources.storage import CHECKPOINT_SETTING, materialize, publish, shared_folder
+from careframe.sources.storage import (
+    CHECKPOINT_SETTING,
+    materialize,
+    publish,
+    shared_folder,
+    temporary_steps,
+)
 from tests.support import bag
 
 
 def test_schema_check_names_every_problem_and_allows_extra_columns(spark):
-    with pytest.raises(SchemaError, match="npi is bigint, expected string; provider_name is missing"):
+    problems = "npi is bigint, expected string; provider_name is missing"
+    with pytest.raises(SchemaError, match=problems):
         check_schema(spark.createDataFrame([], "npi long"), "claims_providers")
     wider = spark.createDataFrame([], "npi string, provider_name string, extra int")
     check_schema(wider, "claims_providers")
@@ -29,6 +37,16 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in stored.inputFiles())
 
 
+def test_a_block_removes_the_intermediate_tables_it_made_and_nothing_else(spark, tmp_path):
+    earlier = materialize(spark.range(3))
+    with temporary_steps(spark):
+        step = materialize(earlier)
+        result = publish(step, tmp_path, "numbers")
+    assert earlier.count() == result.count() == 3
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        spark.read.parquet(*step.inputFiles())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
@@ -52,7 +70,8 @@ class TestMergedTable:
 
     @pytest.fixture
     def rows(self, spark):
-        return lambda *values: spark.createDataFrame(list(values), "key int, part string, value int")
+        schema = "key int, part string, value int"
+        return lambda *values: spark.createDataFrame(list(values), schema)
 
     def test_a_missing_table_cannot_be_read(self, table):
         assert not table.exists()
@@ -86,6 +105,12 @@ class TestMergedTable:
         assert bag(table.read()) == bag([(1, "a", 11)])
         assert all("/snapshots/" in file for file in table.read().inputFiles())
 
+    def test_a_table_without_keys_is_appended_to(self, spark, tmp_path, rows):
+        log = MergedTable(spark, str(tmp_path), keys=(), compact_after=2)
+        for _ in range(3):
+            log.merge(rows((None, "a", 10)))
+        assert bag(log.read()) == bag([(None, "a", 10)] * 3)
+
     def test_one_part_can_be_replaced(self, table, rows):
         table.merge(rows((1, "a", 10), (2, "a", 20), (3, "b", 30)))
         replacement = rows((2, "a", 21))
