@@ -95,6 +95,7 @@ JOBS: dict[str, Job] = {
         exposure.claims_at_risk,
         exposure.out_of_network_claims,
         payers.cross_payer_duplicate_claims,
+        payers.authorization_payer_mismatch,
         payers.approx_payer_overlap,
         spend.patient_running_spend,
         spend.patient_cost_tiers,

@@ -9,9 +9,8 @@ from careframe.functions.text import trim_to_null
 
 NPI_LENGTH = 10
 
-# The Luhn check doubles every second digit and adds up the digits of the result.
-_DIGITS = "0123456789"
-_DOUBLED_DIGITS = "0246813579"
+# What the digits 0 to 9 count in the positions that the Luhn check doubles.
+_DOUBLED_DIGITS = [0, 2, 4, 6, 8, 1, 3, 5, 7, 9]
 # What the issuer prefix 80840, implied before every NPI, adds to the Luhn sum.
 _ISSUER_PREFIX_SUM = 24
 
@@ -23,12 +22,11 @@ def is_ten_digits(npi: ColumnOrName) -> Column:
 
 def is_valid_npi(npi: ColumnOrName) -> Column:
     """True if the text is ten ASCII digits of which the last is the right check digit."""
-    doubled = F.translate(npi, _DIGITS, _DOUBLED_DIGITS)
-    digit_values = (
-        F.ascii(F.substring(doubled if position % 2 else npi, position, 1)) - ord("0")
-        for position in range(1, NPI_LENGTH + 1)
-    )
-    return is_ten_digits(npi) & (sum(digit_values, F.lit(_ISSUER_PREFIX_SUM)) % 10 == 0)
+    places = range(1, NPI_LENGTH + 1)
+    digits = [F.ascii(F.substring(npi, place, 1)) - ord("0") for place in places]
+    doubled = [F.get(F.lit(_DOUBLED_DIGITS), digit) for digit in digits[0::2]]
+    luhn_sum = sum(doubled + digits[1::2], F.lit(_ISSUER_PREFIX_SUM))
+    return is_ten_digits(npi) & (luhn_sum % 10 == 0)
 
 
 def npi_problem(npi: ColumnOrName) -> Column:

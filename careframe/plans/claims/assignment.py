@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from careframe.functions.columns import filled
 from careframe.operators.overlap import Ranges, aggregate_overlapping
-from careframe.operators.skew import absent_from, find_hot_keys, lookup
+from careframe.operators.skew import absent_from, broadcast_if_small, find_hot_keys, lookup
 from careframe.plans.definitions import PATIENT, SERVICE_DAY, STAY, distinct_claims, patient_ranges
 from careframe.plans.matching.classification import PATIENT_DAY, by_patient_day
 from careframe.sources.extracts import read_extract
+from careframe.sources.storage import materialize_counted
 
 
 def claims_to_events(spark: SparkSession, source: str) -> DataFrame:
@@ -56,10 +57,12 @@ def near_miss_claims(spark: SparkSession, source: str, *, max_days: int = 3) ->
         .withColumn("admit_date", F.date_add("admit_date", "day_offset"))
     )
     nearest_first = Window.partitionBy("event_id").orderBy(F.abs("day_offset"))
-    return (
+    nearest, nearest_count = materialize_counted(
         lookup(shifted, claims.select(*PATIENT_DAY).distinct(), PATIENT_DAY, "left_semi")
         .withColumn("nearness", F.rank().over(nearest_first))
         .where(F.col("nearness") == 1)
-        .join(claims.distinct(), list(PATIENT_DAY))
-        .select("event_id", "claim_id", "day_offset", "amount")
     )
+    nearest_days = broadcast_if_small(nearest.select(*PATIENT_DAY).distinct(), nearest_count)
+    near_claims = lookup(claims, nearest_days, PATIENT_DAY, "left_semi").distinct()
+    pairs = nearest.join(near_claims, list(PATIENT_DAY))
+    return pairs.select("event_id", "claim_id", "day_offset", "amount")

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from careframe.functions.columns import filled
 from careframe.functions.text import joined_set
+from careframe.operators.overlap import aggregate_overlapping
 from careframe.operators.skew import broadcast_if_small
-from careframe.plans.definitions import PATIENT, distinct_claims
+from careframe.plans.definitions import APPROVAL, PATIENT, STAY, distinct_claims, patient_ranges
+from careframe.plans.matching.classification import PATIENT_DAY, by_patient_day
 from careframe.sources.extracts import read_extract
 from careframe.sources.storage import materialize
 
@@ -35,6 +37,31 @@ def cross_payer_duplicate_claims(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def authorization_payer_mismatch(spark: SparkSession, source: str) -> DataFrame:
+    """Find the claims for an authorized event that went to a payer who did not authorize it.
+
+    Such a claim is likely to be denied, and can be billed again to one of authorizing_payers.
+    """
+    events = read_extract(spark, source, "clinical_events")
+    authorizations = read_extract(spark, source, "authorizations")
+    claims = by_patient_day(read_extract(spark, source, "claims"), "claim_id", "payer", "amount")
+    payers = F.array_distinct(F.flatten(F.collect_set("payers")))
+    authorized = aggregate_overlapping(
+        patient_ranges(events, STAY, "event_id"),
+        patient_ranges(authorizations.withColumn("payers", F.array("payer")), APPROVAL, "payers"),
+        key=PATIENT,
+        measures={"authorizers": payers},
+        fold={"payers": F.sort_array(payers)},
+    )
+    return (
+        authorized.where(F.array_size("authorizers") > 0)
+        .join(claims.distinct(), list(PATIENT_DAY))
+        .where(~F.array_contains("authorizers", F.col("payer")))
+        .withColumn("authorizing_payers", F.array_join(F.sort_array("authorizers"), ","))
+        .select("event_id", "claim_id", "payer", "amount", "authorizing_payers")
+    )
+
+
 def approx_payer_overlap(spark: SparkSession, source: str) -> DataFrame:
     """Estimate for each pair of payers how many patients they have, together and in common.
 

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careframe.functions.columns import filled
+from careframe.operators.groups import with_group_totals
+from careframe.operators.skew import lookup
 from careframe.plans.admissions.readmissions import with_next_stay
 from careframe.plans.definitions import ENCOUNTER, PATIENT, READMISSION_DAYS, STAY
 from careframe.sources.merged_table import MergedTable
@@ -62,8 +64,8 @@ def stream_readmission_alerts(
 ) -> DataFrame:
     """Keep the table readmission_alerts of stays followed by another within ``within_days`` days.
 
-    A stay that is entered late can raise, change or withdraw the alerts around it, so each batch
-    re-reads the stored stays of its patients.
+    A stay that is entered late can raise, change or withdraw the alerts around it, so the job also
+    stores the stays, and each batch reviews those that it may affect.
     """
     job = StreamJob(spark, source, output, "readmission_alerts", interval)
     stays = MergedTable(spark, child_path(job.work_folder, "stays"), keys=())
@@ -72,9 +74,9 @@ def stream_readmission_alerts(
     def revise_alerts(arrivals: DataFrame, batch: int) -> None:
         stays.merge(arrivals, commit=batch)
         if not alerts.has_commit(batch):
-            patients = arrivals.select(PATIENT)
-            history = materialize(stays.read(matching=patients))
-            alerts.replace_matching(readmission_alerts(history, within_days), patients, batch)
+            affected = materialize(_affected_stays(stays.read(), arrivals))
+            standing = readmission_alerts(affected, within_days)
+            alerts.replace_matching(standing, affected.select("admission_id"), batch)
 
     feed = job.feed("admissions", "admission_id", PATIENT, *STAY.columns)
     job.for_each_batch(feed.where(filled(PATIENT, "admit_date")), revise_alerts)
@@ -82,9 +84,22 @@ def stream_readmission_alerts(
 
 
 def readmission_alerts(stays: DataFrame, within_days: int) -> DataFrame:
-    """The alerts of the patients whose complete history ``stays`` holds."""
+    """The alerts for ``stays``, which must hold every later stay of the same patients."""
     return (
         with_next_stay(stays)
         .where(F.col("days_to_readmit") <= within_days)
         .select("admission_id", PATIENT, "next_admission_id", "days_to_readmit")
     )
+
+
+def _affected_stays(stays: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Each arriving patient's stays, from the last admit date before their earliest new stay."""
+    earliest = arrivals.groupBy(PATIENT).agg(F.min("admit_date").alias("earliest_new"))
+    admitted = F.col("admit_date")
+    history = with_group_totals(
+        lookup(stays, earliest, [PATIENT], "inner"),
+        [PATIENT],
+        last_before=F.max(F.when(admitted < F.col("earliest_new"), admitted)),
+    )
+    is_affected = admitted >= F.coalesce("last_before", "earliest_new")
+    return history.where(is_affected).select(*stays.columns)

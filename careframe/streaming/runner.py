@@ -52,6 +52,10 @@ class StreamJob:
         self.table_path = child_path(output, table)
         self.work_folder = child_path(output, "streams", table)
         self.checkpoint = child_path(self.work_folder, "checkpoint")
+        self.is_first_run = not subfolders(spark, self.checkpoint)
+        if self.is_first_run and subfolders(spark, self.table_path):
+            # Batches would be numbered from 0 again, and be mistaken for ones already stored.
+            raise FileExistsError(f"{self.table_path} exists without {self.checkpoint}")
 
     def feed(self, extract: str, *columns: str) -> DataFrame:
         """Read some columns of an extract as a stream, with the extract's declared schema.
@@ -65,8 +69,7 @@ class StreamJob:
         batch_files = min(math.ceil(files / BACKLOG_BATCHES), FILES_PER_BATCH.value(self.spark))
         reader = self.spark.readStream.schema(schema_ddl(extract))
         stream = reader.option("maxFilesPerTrigger", batch_files).parquet(folder).select(*columns)
-        is_backfill = not self.interval and not subfolders(self.spark, self.checkpoint)
-        if is_backfill and not find_hot_keys(columns, backlog):
+        if self.is_first_run and not self.interval and not find_hot_keys(columns, backlog):
             return stream
         return thin_copies(stream)
 

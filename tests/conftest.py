@@ -6,9 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from careframe.session import local_session
-from careframe.settings import HOT_KEY_ROWS, SLICE_ROWS
 from tests.odd_rows import odd_extracts
-from tests.support import write_extracts
+from tests.support import HOT_KEY_SETTINGS, write_extracts
 
 
 @pytest.fixture(scope="session")
@@ -57,7 +56,7 @@ def configure(spark) -> Iterator[Callable[[dict], None]]:
 @pytest.fixture
 def hot_keys(configure) -> None:
     """Make the frequent keys of a small table count as hot."""
-    configure({HOT_KEY_ROWS.name: 12, SLICE_ROWS.name: 3})
+    configure(HOT_KEY_SETTINGS)
 
 
 @pytest.fixture(params=["ordinary keys", "hot keys"])

@@ -1,9 +1,11 @@
 """Every job with an exact result must return what its SQL specification does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from careframe.catalog import JOBS, specification
-from tests.support import assert_as_specified
+from tests.support import HOT_KEY_SETTINGS, assert_as_specified
 
 EXACT_JOBS = [name for name, job in JOBS.items() if specification(job)]
 
@@ -22,23 +24,45 @@ SKEW_AWARE_JOBS = [
     "readmissions",
     "index_admissions",
     "claims_to_events",
+    "authorization_payer_mismatch",
     "patient_running_spend",
     "patient_cost_tiers",
     "provider_spend_concentration",
 ]
 
+# Each scenario with its extracts, its session settings and its jobs.
+SCENARIOS = {
+    "sample": ("sample_source", {}, EXACT_JOBS),
+    "odd_rows": ("odd_source", {"spark.sql.session.timeZone": "Pacific/Auckland"}, EXACT_JOBS),
+    "hot_keys": ("odd_source", HOT_KEY_SETTINGS, SKEW_AWARE_JOBS),
+}
+CASES = [(scenario, name) for scenario, (_, _, names) in SCENARIOS.items() for name in names]
+
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_sample_extracts(spark, sample_source, name):
-    assert_as_specified(JOBS[name](spark, sample_source), JOBS[name], sample_source)
+def compare(spark, source, settings, job):
+    session = spark.newSession()
+    for setting, value in settings.items():
+        session.conf.set(setting, value)
+    assert_as_specified(job(session, source), job, source)
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_odd_rows_in_another_time_zone(spark, odd_source, configure, name):
-    configure({"spark.sql.session.timeZone": "Pacific/Auckland"})
-    assert_as_specified(JOBS[name](spark, odd_source), JOBS[name], odd_source)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Start the selected cases side by side, as small jobs spend most of their time on one core."""
+    batch_pool, stream_pool = ThreadPoolExecutor(4), ThreadPoolExecutor(1)
+    started = {}
+    for test in request.session.items:
+        if test.module is request.module:
+            scenario, name = test.callspec.params["scenario"], test.callspec.params["name"]
+            source_fixture, settings, _ = SCENARIOS[scenario]
+            source = request.getfixturevalue(source_fixture)
+            pool = stream_pool if name.startswith("stream_") else batch_pool
+            started[scenario, name] = pool.submit(compare, spark, source, settings, JOBS[name])
+    yield started
+    for pool in (batch_pool, stream_pool):
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", SKEW_AWARE_JOBS)
-def test_odd_rows_with_hot_keys(spark, odd_source, hot_keys, name):
-    assert_as_specified(JOBS[name](spark, odd_source), JOBS[name], odd_source)
+@pytest.mark.parametrize(("scenario", "name"), CASES)
+def test_job_returns_what_its_sql_does(comparisons, scenario, name):
+    comparisons[scenario, name].result()

@@ -12,7 +12,7 @@ from careframe.catalog import JOBS
 from careframe.settings import BROADCAST_ROWS
 from careframe.sources.merged_table import MergedTable
 from tests.odd_rows import odd_extracts
-from tests.support import assert_as_specified, write_rows
+from tests.support import assert_as_specified, bag, day, noon, records, write_rows
 
 FEEDS = ("claims", "source_events", "admissions", "hie_encounters")
 
@@ -64,6 +64,24 @@ def test_a_crash_in_a_batch_loses_and_doubles_nothing(
     assert_as_specified(JOBS[name](spark, odd_source, tmp_path), JOBS[name], odd_source)
 
 
+def test_a_late_stay_moves_an_alert_to_itself(spark, tmp_path):
+    def enter(*stays):
+        rows = [(number, 1, day(start), day(end), noon(99)) for number, start, end in stays]
+        columns = "admission_id patient_id admit_date discharge_date recorded_at"
+        file = tmp_path / "admissions.parquet" / f"{stays[0][0]}.parquet"
+        write_rows(file, "admissions", records(columns, *rows))
+        return bag(JOBS["stream_readmission_alerts"](spark, tmp_path, tmp_path / "output"))
+
+    assert enter((1, 1, 2), (2, 5, 6), (3, 30, 31)) == bag([(1, 1, 2, 3), (2, 1, 3, 24)])
+    assert enter((4, 10, 12)) == bag([(1, 1, 2, 3), (2, 1, 4, 4), (4, 1, 3, 18)])
+
+
+def test_a_table_that_has_lost_its_checkpoint_is_not_continued(spark, odd_source, tmp_path):
+    MergedTable(spark, tmp_path / "daily_claim_totals", ["id"]).merge(spark.range(1))
+    with pytest.raises(FileExistsError, match="checkpoint"):
+        JOBS["stream_daily_claim_totals"](spark, odd_source, tmp_path)
+
+
 def test_a_reference_list_too_long_to_broadcast_gives_the_same_queue(spark, odd_source, configure):
     configure({BROADCAST_ROWS.name: 1})
     job = JOBS["stream_unknown_npis"]

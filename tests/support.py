@@ -11,8 +11,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from careframe.catalog import Job, specification
+from careframe.settings import HOT_KEY_ROWS, SLICE_ROWS
 from careframe.sources.schemas import SCHEMAS
 
+# Under these settings the frequent keys of a small table count as hot.
+HOT_KEY_SETTINGS = {HOT_KEY_ROWS.name: 12, SLICE_ROWS.name: 3}
+
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
