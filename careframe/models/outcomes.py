@@ -15,9 +15,10 @@ from careframe.functions.labels import first_label
 from careframe.functions.text import fold
 from careframe.models.regression import band, with_estimate, with_probability
 from careframe.operators.ordering import Next, Position, Previous
-from careframe.operators.reconcile import with_system_counts
+from careframe.operators.reconcile import count_by_system
+from careframe.operators.skew import find_hot_keys, salted_lookup
 from careframe.plans.admissions.readmissions import stay_order
-from careframe.plans.claims.exposure import with_network_status
+from careframe.plans.claims.exposure import network_listings, with_network_status
 from careframe.plans.definitions import (
     EXTRACT_DATE,
     PATIENT,
@@ -89,8 +90,12 @@ def claim_denial_model(
     claims system and the payer's roster know the provider.
     """
     claims = read_extract(spark, source, "claims")
-    claims = with_system_counts(claims, read_systems(spark, source, "reference", "claims"), "npi")
-    claims = with_network_status(claims, read_extract(spark, source, "payer_rosters"))
+    systems = count_by_system(read_systems(spark, source, "reference", "claims"), "npi")
+    listings = network_listings(read_extract(spark, source, "payer_rosters"))
+    providers = systems.where(filled("npi")).join(listings, "npi", "full")
+    hot = find_hot_keys(["npi"], claims)
+    claims = with_network_status(salted_lookup(claims, providers, hot, "claim_id"))
+    claims = claims.fillna(0, subset=["reference", "claims"])
     features = {
         "payer": F.col("payer"),
         "has_npi": filled("npi"),

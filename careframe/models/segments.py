@@ -16,6 +16,7 @@ USE_MEASURES = ("event_count", "admission_count", "total_cost")
 # Centres are fitted on the number of patients in each cell of a grid this fine, in standard
 # deviations, so that the iterations do not depend on the number of patients.
 _CELL_WIDTH = 0.1
+_PORTIONS = 10_000
 _RESTARTS = 3
 
 
@@ -59,8 +60,15 @@ def _fit_centres(patients: DataFrame, point: list[Column], count: int) -> list[l
     )
     if cell_count <= count:
         return sorted((row.cell for row in cells.collect()), key=sum) or [[0.0] * len(point)]
-    weighted = cells.withColumn("features", array_to_vector("cell"))
-    k_means = KMeans(k=count, weightCol="count", tol=_CELL_WIDTH / 2)
+    # MLlib picks its starting centres without regard to weights, so full cells are split into
+    # portions of similar weight; otherwise a few extreme patients would claim centres of their own.
+    patient_count = cells.agg(F.sum("count")).scalar()
+    portions = F.ceil(F.col("count") * _PORTIONS / patient_count).cast("int")
+    weights = F.explode(F.array_repeat(F.col("count") / portions, portions))
+    weighted = materialize(
+        cells.select(array_to_vector("cell").alias("features"), weights.alias("weight"))
+    )
+    k_means = KMeans(k=count, weightCol="weight", tol=_CELL_WIDTH / 2)
     runs = (k_means.setSeed(seed).fit(weighted) for seed in range(_RESTARTS))
     best = min(runs, key=lambda model: model.summary.trainingCost)
     return sorted((centre.tolist() for centre in best.clusterCenters()), key=sum)

@@ -41,14 +41,18 @@ def most_visited(visits: DataFrame, keys: Sequence[str], target: str, day: str)
     return first_per_group(tallies, keys, preference)
 
 
-def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], over: DataFrame | None = None, **totals: Column
+) -> DataFrame:
     """Add aggregates over each row's group, or over all rows if there are no keys.
 
     The groups are aggregated and joined back, where a window would move each into one task.
+    ``over`` is a table with the same groups that is cheaper to read a second time than ``rows``.
     """
+    over = rows if over is None else over
     if keys:
-        return lookup(rows, rows.groupBy(*keys).agg(*aliased(totals)), keys)
-    return rows.withColumns({name: rows.agg(total).scalar() for name, total in totals.items()})
+        return lookup(rows, over.groupBy(*keys).agg(*aliased(totals)), keys)
+    return rows.withColumns({name: over.agg(total).scalar() for name, total in totals.items()})
 
 
 def share_of_total(

@@ -16,11 +16,14 @@ from pyspark.sql.types import ArrayType
 
 from careframe.functions.columns import ColumnOrName, aliased, as_column
 from careframe.operators.skew import HotKeys, find_hot_keys, lookup
-from careframe.settings import SLICE_ROWS
+from careframe.settings import SLICE_ROWS, shuffle_partitions
 
 MAX_CUTS = 16_384
 _SLICES_PER_PARTITION = 8
 
+# Cutting at every sampled row would leave some slices ten times as long as the average.
+_SAMPLED_ROWS_PER_CUT = 8
+
 _SLICE = "_slice"
 
 
@@ -74,22 +77,6 @@ class RunningSum(Measure):
         return F.coalesce(within + carry, within, carry)
 
 
-@dataclass(frozen=True)
-class RunningMax(Measure):
-    """The greatest non-null value up to and including the row."""
-
-    value: ColumnOrName
-
-    def summary(self, place: Column) -> Column:
-        return F.max(self.value)
-
-    def carry(self, summary: Column, slices: WindowSpec) -> Column:
-        return F.max(summary).over(_up_to(slices, -1))
-
-    def compute(self, rows: WindowSpec, carry: Column) -> Column:
-        return F.greatest(F.max(self.value).over(_up_to(rows, Window.currentRow)), carry)
-
-
 @dataclass(frozen=True)
 class Previous(Measure):
     """The value in the row before; null in the first row."""
@@ -127,7 +114,7 @@ class OrderedGroups:
     """Groups of rows in ascending order, nulls first, with the places at which to cut long ones.
 
     ``order`` must tell all rows of a group apart. Null is a key like any other, and without keys
-    the whole table is one group.
+    the whole table is one group. Each of ``cuts`` is a row's keys and order columns as JSON.
     """
 
     keys: tuple[str, ...]
@@ -148,14 +135,21 @@ class OrderedGroups:
         long_rows = hot.estimated_rows if keys else places.count()
         wanted = min(
             long_rows // SLICE_ROWS.value(spark),
-            _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")),
+            _SLICES_PER_PARTITION * shuffle_partitions(spark),
             MAX_CUTS // 2,
         )
         if not wanted:
-            return cls(tuple(keys), tuple(order))
-        sample = (places.where(hot.matches) if keys else places).sample(wanted / long_rows, seed=0)
-        cuts = sample.orderBy(*keys, *order).select(F.to_json(F.struct("*"))).take(MAX_CUTS)
-        return cls(tuple(keys), tuple(order), hot, tuple(cut for (cut,) in cuts))
+            return cls(tuple(keys), tuple(order), hot)
+        fraction = min(1.0, wanted * _SAMPLED_ROWS_PER_CUT / long_rows)
+        sample = (
+            (places.where(hot.matches) if keys else places)
+            .sample(fraction, seed=0)
+            .orderBy(*keys, *order)
+            .select(F.to_json(F.struct("*")))
+            .take(MAX_CUTS * _SAMPLED_ROWS_PER_CUT)
+        )
+        cuts = tuple(cut for (cut,) in sample[::_SAMPLED_ROWS_PER_CUT])
+        return cls(tuple(keys), tuple(order), hot, cuts)
 
     def annotate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure."""

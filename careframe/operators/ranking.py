@@ -6,11 +6,11 @@ divide the order among tasks.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careframe.operators.groups import with_group_totals
-from careframe.operators.ordering import OrderedGroups, Position, Previous, RunningMax, RunningSum
+from careframe.operators.ordering import Measure, OrderedGroups, Position, RunningSum
 from careframe.operators.skew import lookup
 from careframe.sources.storage import materialize
 
@@ -39,11 +39,12 @@ def assign_tiers(
 
     Tiers differ in size by at most one row, larger ones first, so equal values can be parted.
     """
-    counted = with_group_totals(materialize(rows), keys, _group_rows=F.count("*"))
+    rows = materialize(rows)
+    ranked = _ranked(rows, value, tie_break, keys)
+    sized = with_group_totals(ranked, keys, over=rows, _group_rows=F.count("*"))
     tier = _tile(F.col("unique_position"), F.col("_group_rows"), len(labels))
     return (
-        _ranked(counted, value, tie_break, keys)
-        .withColumn("tier_number", tier)
+        sized.withColumn("tier_number", tier)
         .withColumn("tier", F.element_at(F.lit(list(labels)), F.col("tier_number")))
         .drop("_group_rows")
     )
@@ -55,20 +56,36 @@ def cumulative_share(rows: DataFrame, value: str) -> DataFrame:
     The percent is of the sum over all rows, unrounded, and null if that sum is 0.
     """
     rows = materialize(rows)
-    descending = _descending(value)
-    levels = rows.groupBy(value).agg(F.count("*").alias("_ties"), F.sum(value).alias("_sum"))
-    order = OrderedGroups.of(rows.withColumns(descending), (), list(descending))
-    levels = order.annotate(
-        levels.withColumns(descending), _reached=RunningSum("_ties"), cumulative=RunningSum("_sum")
-    )
+    levels = _levels(rows, value, _value_order(rows, value, ()), cumulative=RunningSum("_sum"))
     total = rows.agg(F.sum(value).cast("double")).scalar()
-    shares = levels.select(
-        value,
-        (F.col("_reached") - F.col("_ties") + 1).alias("rank_with_gaps"),
-        "cumulative",
-        F.try_divide((F.col("cumulative") * 100).cast("double"), total).alias("cumulative_pct"),
+    share = F.try_divide((F.col("cumulative") * 100).cast("double"), total).alias("cumulative_pct")
+    return lookup(rows, levels.select(value, "rank_with_gaps", "cumulative", share), [value])
+
+
+def _ranked(
+    rows: DataFrame, value: str, tie_break: Sequence[str], keys: Sequence[str]
+) -> DataFrame:
+    order = _value_order(rows, value, keys)
+    if not order.cuts:
+        group = Window.partitionBy(*keys)
+        return rows.withColumns(
+            {
+                "rank_with_gaps": F.rank().over(group.orderBy(F.desc(value))).cast("long"),
+                "rank_no_gaps": F.dense_rank().over(group.orderBy(F.desc(value))).cast("long"),
+                "unique_position": (
+                    F.row_number().over(group.orderBy(F.desc(value), *tie_break)).cast("long")
+                ),
+            }
+        )
+    # Rank the distinct values, and then number the rows that share each one.
+    level_keys = [*keys, value]
+    ranks = _levels(rows, value, order, rank_no_gaps=Position())
+    tied = OrderedGroups.of(rows, level_keys, tie_break).annotate(rows, _among_ties=Position())
+    return (
+        lookup(tied, ranks.select(*level_keys, "rank_with_gaps", "rank_no_gaps"), level_keys)
+        .withColumn("unique_position", F.col("rank_with_gaps") + F.col("_among_ties") - 1)
+        .drop("_among_ties")
     )
-    return lookup(rows, shares, [value])
 
 
 def _descending(value: str) -> dict[str, Column]:
@@ -76,21 +93,20 @@ def _descending(value: str) -> dict[str, Column]:
     return {"_is_null": F.col(value).isNull(), "_negated": -F.col(value)}
 
 
-def _ranked(
-    rows: DataFrame, value: str, tie_break: Sequence[str], keys: Sequence[str]
-) -> DataFrame:
+def _value_order(rows: DataFrame, value: str, keys: Sequence[str]) -> OrderedGroups:
     descending = _descending(value)
-    rows = rows.withColumns(descending)
-    order = OrderedGroups.of(rows, keys, [*descending, *tie_break])
-    placed = order.annotate(rows, _position=Position(), _above=Previous(value))
-    opens_rank = (F.col("_position") == 1) | ~F.col(value).eqNullSafe(F.col("_above"))
-    ranked = order.annotate(
-        placed,
-        rank_with_gaps=RunningMax(F.when(opens_rank, F.col("_position"))),
-        rank_no_gaps=RunningSum(opens_rank.cast("int")),
+    return OrderedGroups.of(rows.withColumns(descending), keys, list(descending))
+
+
+def _levels(rows: DataFrame, value: str, order: OrderedGroups, **measures: Measure) -> DataFrame:
+    """One row per distinct value, with its _ties, their _sum, rank_with_gaps and ``measures``."""
+    levels = (
+        rows.groupBy(*order.keys, value)
+        .agg(F.count("*").alias("_ties"), F.sum(value).alias("_sum"))
+        .withColumns(_descending(value))
     )
-    ranked = ranked.withColumn("unique_position", F.col("_position"))
-    return ranked.drop(*descending, "_position", "_above")
+    ranked = order.annotate(levels, _reached=RunningSum("_ties"), **measures)
+    return ranked.withColumn("rank_with_gaps", F.col("_reached") - F.col("_ties") + 1)
 
 
 def _tile(position: Column, row_count: Column, tiles: int) -> Column:

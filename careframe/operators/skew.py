@@ -1,5 +1,6 @@
 """Finding keys with very many rows, and joins that such keys do not stall."""
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careframe.functions.columns import ColumnOrName, all_of, as_column, filled
-from careframe.settings import BROADCAST_ROWS, HOT_KEY_ROWS
+from careframe.settings import BROADCAST_ROWS, HOT_KEY_ROWS, shuffle_partitions
 from careframe.sources.storage import materialize_counted
 
 # Only the heaviest keys get special treatment. Any key beyond them holds less than 0.01% of the
@@ -19,6 +20,9 @@ MAX_HOT_KEYS = 10_000
 # A key that is just hot has this many rows in the sample.
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
+_ROWS_PER_SALT = 100
+_SALTS_PER_PARTITION = 8
+
 _COPIES_PER_CHUNK = 1000
 
 
@@ -82,6 +86,25 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, hot: HotKeys, spread_by: str, how: str = "left"
+) -> DataFrame:
+    """:func:`lookup` on the keys of ``hot``, spreading hot ones by the column ``spread_by``.
+
+    This does not wait for a partition to grow large enough for Spark to split it. The table's row
+    for a hot key is copied once per salt, in all at most once per hundred hot rows.
+    """
+    keys = [name for name, _ in hot.key_types]
+    if not hot:
+        return lookup(rows, table, keys, how)
+    affordable = math.ceil(hot.estimated_rows / len(hot.fingerprints) / _ROWS_PER_SALT)
+    useful = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    salts = F.when(hot.matches, min(affordable, useful)).otherwise(1).cast("long")
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(salted, copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def with_presence(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add the boolean ``flag``: whether ``other`` has a row with the same, non-null keys."""
     held = other.where(filled(*keys)).select(*keys).distinct().withColumn(flag, F.lit(True))

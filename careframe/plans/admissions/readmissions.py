@@ -8,7 +8,7 @@ from careframe.functions.dates import Span
 from careframe.functions.numbers import percent
 from careframe.operators.ordering import Next, OrderedGroups, Position
 from careframe.operators.overlap import Ranges, flag_overlapping
-from careframe.operators.skew import lookup
+from careframe.operators.skew import salted_lookup
 from careframe.operators.subtotals import subtotals
 from careframe.plans.definitions import OFFICE, PATIENT, READMISSION_DAYS, STAY, office_level
 from careframe.sources.extracts import read_extract
@@ -132,7 +132,9 @@ def with_index_stay(admissions: DataFrame, within_days: int = READMISSION_DAYS)
     calendar = F.collect_list(F.struct("admit_date", "first_id", "window_end", "stays"))
     windows = days.groupBy(PATIENT).agg(_index_windows(F.sort_array(calendar)).alias("windows"))
 
-    placed = lookup(stay_order(stays).annotate(stays, position=Position()), windows, [PATIENT])
+    order = stay_order(stays)
+    numbered = order.annotate(stays, position=Position())
+    placed = salted_lookup(numbered, windows, order.hot, "admission_id")
     opened = F.filter("windows", lambda window: window["position"] <= F.col("position"))
     latest = F.element_at("opened", -1)
     return (

@@ -8,7 +8,7 @@ from careframe.functions.labels import first_label
 from careframe.functions.numbers import MONEY_TOTAL, percent
 from careframe.operators.overlap import Ranges
 from careframe.operators.reconcile import with_system_counts
-from careframe.operators.skew import lookup
+from careframe.operators.skew import find_hot_keys, salted_lookup
 from careframe.operators.spans import MERGED_SPAN, merge_spans
 from careframe.operators.subtotals import subtotals
 from careframe.plans.definitions import NETWORK_PERIOD, distinct_claims
@@ -59,31 +59,40 @@ def out_of_network_claims(spark: SparkSession, source: str) -> DataFrame:
     other_payer_count is the number of payers in whose network the provider was on that day.
     """
     claims = read_extract(spark, source, "claims").where(filled("npi", "service_date"))
-    checked = with_network_status(claims, read_extract(spark, source, "payer_rosters"))
+    providers = network_listings(read_extract(spark, source, "payer_rosters"))
+    listed = salted_lookup(claims, providers, find_hot_keys(["npi"], claims), "claim_id")
     reason = F.when(F.col("ever_listed"), "outside_period").otherwise("never_listed")
-    outside = checked.where(~F.col("in_network")).withColumns(
-        {"reason": reason, "other_payer_count": F.col("network_count")}
+    outside = (
+        with_network_status(listed)
+        .where(~F.col("in_network"))
+        .withColumns({"reason": reason, "other_payer_count": F.col("network_count")})
     )
     return distinct_claims(
         outside, "payer", "npi", "service_date", "amount", "reason", "other_payer_count"
     )
 
 
-def with_network_status(claims: DataFrame, rosters: DataFrame) -> DataFrame:
-    """Add what the rosters say on each claim's provider, in a single join.
+def network_listings(rosters: DataFrame) -> DataFrame:
+    """One row per NPI with its listings: each payer's periods, with null dates for unusable ones.
 
-    ever_listed and in_network concern the claim's own payer, at any time and on the day of
-    service. network_count is the number of payers that had the provider on that day.
+    Periods are merged, so they are few, and a payer has at most one that covers a given day.
     """
     rosters = rosters.where(filled("npi"))
-    # Merged, a provider's periods are few, and a payer has at most one that covers a given day.
     periods = merge_spans(Ranges(rosters, NETWORK_PERIOD), ["npi", "payer"])
     undated = rosters.where(~NETWORK_PERIOD.is_forward().eqNullSafe(True)).select("npi", "payer")
-    listings = (
+    return (
         periods.unionByName(undated, allowMissingColumns=True)
         .groupBy("npi")
         .agg(F.collect_set(F.struct("payer", *MERGED_SPAN.columns)).alias("listings"))
     )
+
+
+def with_network_status(claims: DataFrame) -> DataFrame:
+    """Read the listings of each claim's provider, once they have been joined to it.
+
+    ever_listed and in_network concern the claim's own payer, at any time and on the day of
+    service. network_count is the number of payers that had the provider on that day.
+    """
     day = F.col("service_date")
     covering = F.filter(
         "listings", lambda period: day.between(period[MERGED_SPAN.start], period[MERGED_SPAN.end])
@@ -94,8 +103,7 @@ def with_network_status(claims: DataFrame, rosters: DataFrame) -> DataFrame:
         "network_count": F.array_size("covering"),
     }
     return (
-        lookup(claims, listings, ["npi"])
-        .withColumn("covering", covering)
+        claims.withColumn("covering", covering)
         .withColumns(status)
         .fillna({"ever_listed": False, "in_network": False, "network_count": 0})
         .drop("listings", "covering")

@@ -53,10 +53,13 @@ def authorization_payer_mismatch(spark: SparkSession, source: str) -> DataFrame:
         measures={"authorizers": payers},
         fold={"payers": F.sort_array(payers)},
     )
+    # Events meet the payers billed on their day first, and single claims only where one is wrong.
+    billing = [*PATIENT_DAY, "payer"]
     return (
         authorized.where(F.array_size("authorizers") > 0)
-        .join(claims.distinct(), list(PATIENT_DAY))
+        .join(claims.select(*billing).distinct(), list(PATIENT_DAY))
         .where(~F.array_contains("authorizers", F.col("payer")))
+        .join(claims.distinct(), billing)
         .withColumn("authorizing_payers", F.array_join(F.sort_array("authorizers"), ","))
         .select("event_id", "claim_id", "payer", "amount", "authorizing_payers")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from careframe.functions.columns import filled
 from careframe.functions.labels import first_label
 from careframe.operators.overlap import Ranges, flag_overlapping
-from careframe.operators.skew import with_presence
+from careframe.operators.skew import find_hot_keys, salted_lookup
 from careframe.plans.definitions import ENCOUNTER, PATIENT, STAY
 from careframe.sources.extracts import read_extract
 
@@ -19,16 +19,18 @@ def unmatched_hie_encounters(spark: SparkSession, source: str) -> DataFrame:
     """
     encounters = read_extract(spark, source, "hie_encounters")
     events = read_extract(spark, source, "clinical_events")
+    hot = find_hot_keys([PATIENT], encounters, events)
     notices = flag_overlapping(
-        Ranges(encounters, ENCOUNTER), {"has_event": Ranges(events, STAY)}, key=PATIENT
+        Ranges(encounters, ENCOUNTER), {"has_event": Ranges(events, STAY)}, key=PATIENT, hot=hot
     )
+    patients = events.select(PATIENT).distinct().withColumn("known_patient", F.lit(True))
     complete = filled(PATIENT, *ENCOUNTER.columns)
     reasons = {
         "incomplete": ~F.bool_or(complete),
-        "unknown_patient": ~F.bool_or(complete & F.col("known_patient")),
+        "unknown_patient": ~F.bool_or(complete & filled("known_patient")),
     }
     return (
-        with_presence(notices, events, [PATIENT], "known_patient")
+        salted_lookup(notices, patients, hot, "hie_encounter_id")
         .groupBy("hie_encounter_id")
         .agg(
             F.bool_or("has_event").alias("matched"),

@@ -7,7 +7,7 @@ from careframe.functions.columns import filled
 from careframe.functions.dates import Span
 from careframe.functions.numbers import MONEY_TOTAL, sum_or_zero
 from careframe.operators.overlap import Ranges
-from careframe.operators.skew import lookup
+from careframe.operators.skew import find_hot_keys, salted_lookup
 from careframe.operators.spans import MERGED_SPAN, merge_spans
 from careframe.plans.definitions import NETWORK_PERIOD, SERVICE_DAY, distinct_claims
 from careframe.sources.extracts import read_extract
@@ -33,7 +33,9 @@ def roster_lapses(spark: SparkSession, source: str) -> DataFrame:
         )
     )
     claims = read_extract(spark, source, "claims")
-    affected = lookup(claims, lapses.select(*MEMBERSHIP).distinct(), MEMBERSHIP, "left_semi")
+    lapsed = lapses.select(*MEMBERSHIP).distinct()
+    hot = find_hot_keys(MEMBERSHIP, claims)
+    affected = salted_lookup(claims, lapsed, hot, "claim_id", "left_semi")
     # Summed by day first, even the busiest provider brings only a calendar's worth of rows.
     claim_days = (
         distinct_claims(affected, *MEMBERSHIP, "service_date", "amount")

@@ -35,6 +35,7 @@ def local_session(
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
             "spark.sql.shuffle.partitions": str(shuffle_partitions),
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
             # On small inputs compiling a plan takes longer than running it.
             "spark.sql.codegen.cache.maxEntries": "4000",
         }

@@ -28,3 +28,8 @@ BROADCAST_ROWS = Setting("spark.careframe.broadcastRows", 1_000_000)
 
 # The most files that a streaming job takes into one batch.
 FILES_PER_BATCH = Setting("spark.careframe.filesPerBatch", 1000)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -24,6 +24,8 @@ SKEW_AWARE_JOBS = [
     "readmissions",
     "index_admissions",
     "claims_to_events",
+    "out_of_network_claims",
+    "roster_lapses",
     "authorization_payer_mismatch",
     "patient_running_spend",
     "patient_cost_tiers",

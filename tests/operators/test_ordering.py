@@ -6,14 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from careframe.operators.ordering import (
-    Next,
-    OrderedGroups,
-    Position,
-    Previous,
-    RunningMax,
-    RunningSum,
-)
+from careframe.operators.ordering import Next, OrderedGroups, Position, Previous, RunningSum
 from careframe.operators.ranking import assign_tiers, cumulative_share, rank_rows
 from tests.support import bag, day
 
@@ -40,12 +33,11 @@ def test_sliced_measures_equal_plain_windows(rows, hot_keys, keys):
         rows,
         position=Position(),
         total=RunningSum("value"),
-        peak=RunningMax("value"),
         before=Previous("value"),
         after=Next("value"),
     )
     window = Window.partitionBy(*keys).orderBy(*order)
-    measures = F.row_number(), F.sum("value"), F.max("value"), F.lag("value"), F.lead("value")
+    measures = F.row_number(), F.sum("value"), F.lag("value"), F.lead("value")
     assert bag(sliced) == bag(rows.select("*", *(measure.over(window) for measure in measures)))
 
 

@@ -7,6 +7,7 @@ from careframe.operators.skew import (
     left_join_many,
     lookup,
     repeat_rows,
+    salted_lookup,
     thin_copies,
     with_presence,
 )
@@ -44,6 +45,17 @@ def test_a_lookup_in_an_aggregate_has_its_hot_partition_split(spark, configure):
     assert "skew=true" in physical_plan(total)
 
 
+def test_a_salted_lookup_spreads_a_hot_key_and_changes_no_row(spark, configure):
+    configure(NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"})
+    configure({"spark.sql.shuffle.partitions": 8})
+    rows = one_third_on_key_zero(spark)
+    table = spark.createDataFrame([(0, "hot"), (1, "rare")], "key long, name string")
+    salted = salted_lookup(rows, table, find_hot_keys(["key"], rows), "id")
+    assert bag(salted) == bag(lookup(rows, table, ["key"]))
+    sizes = salted.groupBy(F.spark_partition_id()).count().collect()
+    assert max(size for _, size in sizes) < 12_000
+
+
 def test_null_is_a_key_in_lookups_but_is_never_present(spark):
     rows = spark.createDataFrame([(1,), (2,), (None,)], "key int")
     table = spark.createDataFrame([(1, "one"), (None, "none")], "key int, name string")
