@@ -7,8 +7,8 @@ balance of the work, never the result.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -169,6 +169,20 @@ class OrderedGroups:
         }
         return carried.withColumns(values).drop(_SLICE, *(f"_carry_{name}" for name in measures))
 
+    def run_steps(
+        self, rows: DataFrame, steps: Callable[[DataFrame, "OrderedGroups"], DataFrame]
+    ) -> DataFrame:
+        """Run several steps that each work within a key, such as deduplicating and annotating.
+
+        Short groups are brought together once, and no step shuffles them again. Long groups go
+        through the steps separately and as they lie, so that each step can spread them.
+        """
+        if not self.hot:
+            return steps(rows.repartition(*self.keys), self)
+        short_groups = rows.where(~self.hot.matches).repartition(*self.keys)
+        long_groups = rows.where(self.hot.matches)
+        return steps(short_groups, replace(self, cuts=())).unionByName(steps(long_groups, self))
+
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         """Number the rows of long groups by the cuts at or before them; other rows get null."""
         columns = [*self.keys, *self.order]

@@ -96,12 +96,14 @@ def aggregate_overlapping(
     key: str,
     measures: dict[str, Column],
     fold: dict[str, Column] | None = None,
+    drop_copies: bool = False,
     hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add ``measures``, aggregates over the right rows that overlap each left row.
 
-    The left rows must be distinct. Measures may use the right side's columns and the left side's
-    dates, and must be null without a match, as ``sum``, ``min`` and ``max`` are.
+    The left rows must be distinct, or be made so by ``drop_copies``, which takes no shuffle of its
+    own. Measures may use the right side's columns and the left side's dates, and must be null or
+    empty without a match, as ``sum``, ``min`` and ``collect_set`` are.
 
     ``fold`` names each right column that the measures use besides the dates, with the aggregate
     that merges its values among rows of equal dates without changing the measures.
@@ -111,12 +113,15 @@ def aggregate_overlapping(
         hot = find_hot_keys([key], left.rows, right.rows)
 
     def ordinary(left: Ranges, right: Ranges) -> DataFrame:
+        if drop_copies:
+            left = Ranges(left.rows.repartition(key), left.span).distinct()
         return _left_join(left, right, key).groupBy(*left.rows.columns).agg(*aliased(measures))
 
     def crowded(left: Ranges, right: Ranges) -> DataFrame:
         range_keys = [key, *left.span.columns]
         pairs = _binned_pairs(_folded(left, key), _folded(right, key, fold), key, spread=True)
-        return lookup(left.rows, pairs.groupBy(*range_keys).agg(*aliased(measures)), range_keys)
+        rows = left.rows.distinct() if drop_copies else left.rows
+        return lookup(rows, pairs.groupBy(*range_keys).agg(*aliased(measures)), range_keys)
 
     return _by_route(hot, ordinary, crowded, left, right)
 

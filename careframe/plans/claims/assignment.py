@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from careframe.functions.columns import filled
-from careframe.operators.overlap import Ranges, aggregate_overlapping
-from careframe.operators.skew import absent_from, broadcast_if_small, find_hot_keys, lookup
-from careframe.plans.definitions import PATIENT, SERVICE_DAY, STAY, distinct_claims, patient_ranges
+from careframe.operators.overlap import aggregate_overlapping
+from careframe.operators.skew import absent_from, broadcast_if_small, lookup
+from careframe.plans.definitions import PATIENT, SERVICE_DAY, STAY, patient_ranges
 from careframe.plans.matching.classification import PATIENT_DAY, by_patient_day
 from careframe.sources.extracts import read_extract
 from careframe.sources.storage import materialize_counted
@@ -21,7 +21,7 @@ def claims_to_events(spark: SparkSession, source: str) -> DataFrame:
     events = read_extract(spark, source, "clinical_events")
     day_of_stay = F.datediff("service_date", "admit_date") + 1
     assigned = aggregate_overlapping(
-        Ranges(distinct_claims(claims, PATIENT, "service_date", "amount"), SERVICE_DAY),
+        patient_ranges(claims, SERVICE_DAY, "claim_id", "amount"),
         patient_ranges(events.withColumn("events", F.lit(1)), STAY, "event_id", "events"),
         key=PATIENT,
         measures={
@@ -29,7 +29,7 @@ def claims_to_events(spark: SparkSession, source: str) -> DataFrame:
             "candidates": F.sum("events"),
         },
         fold={"event_id": F.min("event_id"), "events": F.sum("events")},
-        hot=find_hot_keys([PATIENT], claims, events),
+        drop_copies=True,
     )
     return assigned.select(
         "claim_id",

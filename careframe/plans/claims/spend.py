@@ -14,17 +14,9 @@ from careframe.sources.extracts import read_extract
 def patient_running_spend(spark: SparkSession, source: str) -> DataFrame:
     """Track each patient's cumulative billed amount claim by claim, by service date and then id."""
     claims = read_extract(spark, source, "claims").where(filled(PATIENT, "service_date"))
-    ledger = OrderedGroups.of(claims, [PATIENT], ["service_date", "claim_id"]).annotate(
-        distinct_claims(claims, PATIENT, "service_date", "amount"),
-        running_total=RunningSum("amount"),
-        running_count=Position(),
-        previous_date=Previous("service_date"),
-    )
-    return (
-        ledger.withColumn("running_total", F.col("running_total").cast(MONEY_TOTAL))
-        .withColumn("days_since_previous", F.datediff("service_date", "previous_date"))
-        .drop("previous_date")
-    )
+    claims = claims.select("claim_id", PATIENT, "service_date", "amount")
+    order = OrderedGroups.of(claims, [PATIENT], ["service_date", "claim_id"])
+    return order.run_steps(claims, _ledger)
 
 
 def patient_cost_tiers(spark: SparkSession, source: str) -> DataFrame:
@@ -50,3 +42,17 @@ def billed_totals(claims: DataFrame, key: str) -> DataFrame:
     """total_amount for each non-null key; 0 if none of its claims has an amount."""
     once = distinct_claims(claims.where(filled(key)), key, "amount")
     return once.groupBy(key).agg(sum_or_zero("amount").alias("total_amount"))
+
+
+def _ledger(claims: DataFrame, order: OrderedGroups) -> DataFrame:
+    ledger = order.annotate(
+        claims.distinct(),
+        running_total=RunningSum("amount"),
+        running_count=Position(),
+        previous_date=Previous("service_date"),
+    )
+    return (
+        ledger.withColumn("running_total", F.col("running_total").cast(MONEY_TOTAL))
+        .withColumn("days_since_previous", F.datediff("service_date", "previous_date"))
+        .drop("previous_date")
+    )

@@ -40,11 +40,12 @@ def episode_edges(events: DataFrame, authorizations: DataFrame, encounters: Data
         _as_links(authorizations, APPROVAL), allowMissingColumns=True
     )
     anchored = aggregate_overlapping(
-        Ranges(links, _LINK).distinct(),
+        Ranges(links, _LINK),
         stays,
         key=PATIENT,
         measures={"anchor": F.min("event_id")},
         fold={"event_id": F.min("event_id")},
+        drop_copies=True,
         hot=hot,
     )
     anchored = materialize(anchored.where(filled("anchor")))

@@ -13,16 +13,17 @@ from careframe.sources.storage import output_folder, publish
 def event_version_history(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store the table event_history: each version of a record, and when it was the valid one.
 
-    A resubmission that changes neither the event type nor the cost does not open a version.
+    A resubmission that changes neither the event type nor the cost does not open a version. The
+    periods of a record have no gaps and no overlaps.
     """
-    history = version_periods(read_extract(spark, source, "source_events"))
+    feed = read_extract(spark, source, "source_events")
+    usable = feed.where(is_usable()).select(*RECORD_KEY, *VERSION_COLUMNS)
+    timeline = OrderedGroups.of(usable, RECORD_KEY, ["created_timestamp"])
+    history = timeline.run_steps(usable, _version_periods)
     return publish(history, output_folder(spark, output), "event_history")
 
 
-def version_periods(feed: DataFrame) -> DataFrame:
-    """The rows of the table event_history. The periods of a key have no gaps and no overlaps."""
-    usable = feed.where(is_usable()).select(*RECORD_KEY, *VERSION_COLUMNS)
-    timeline = OrderedGroups.of(usable, RECORD_KEY, ["created_timestamp"])
+def _version_periods(usable: DataFrame, timeline: OrderedGroups) -> DataFrame:
     records = first_per_group(usable, [*RECORD_KEY, "created_timestamp"], ["record_id"])
     content = F.struct("event_type", "cost")
     changes = timeline.annotate(records, earlier_content=Previous(content)).where(
