@@ -10,13 +10,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careframe.operators.skew import find_hot_keys, join_exploded
+from careframe.settings import HOT_KEY_ROWS
 from careframe.sources.storage import materialize
 
 MAX_EDITS = 2
 
+# What ``levenshtein`` returns beyond its threshold.
+_TOO_FAR = -1
+
 # Two edits damage at most two of a text's segments; the other four make its signature.
 _SEGMENTS = 6
 
+# Texts under one signature are compared pairwise, so it is subdivided well before it is a hot key.
+_CROWD_SIZE = 300
+
 # (first damaged segment, second damaged segment, growth of the first, growth of the second)
 _Damage = tuple[int, int, int, int]
 
@@ -35,9 +42,9 @@ def within_two_edits(queries: DataFrame, known: DataFrame) -> DataFrame:
 
     return (
         _sharing_a_signature(whole(queries, "query"), whole(known, "known"))
+        .withColumn("distance", F.levenshtein("query", "known", MAX_EDITS))
+        .where(F.col("distance") != _TOO_FAR)
         .distinct()
-        .withColumn("distance", F.levenshtein("query", "known"))
-        .where(F.col("distance") <= MAX_EDITS)
     )
 
 
@@ -76,7 +83,8 @@ def _sharing_a_signature(queries: DataFrame, known: DataFrame) -> DataFrame:
     """
     queries = _signed(queries, "query", _possible_damage(growth=(-1, 0, 1)))
     known = _signed(known, "known", _possible_damage(growth=(0,)))
-    hot = find_hot_keys(["signature"], known.where(F.col("divisible")))
+    crowd_size = min(_CROWD_SIZE, HOT_KEY_ROWS.value(known.sparkSession))
+    hot = find_hot_keys(["signature"], known.where("divisible"), hot_rows=crowd_size)
     if not hot:
         return join_exploded(queries, known, ["signature"]).select("query", "known")
     crowded = hot.matches & F.col("divisible")

@@ -48,14 +48,15 @@ class HotKeys:
         return F.expr(f"xxhash64({keys}) IN ({', '.join(map(str, self.fingerprints))})")
 
 
-def find_hot_keys(keys: Sequence[str], *tables: DataFrame) -> HotKeys:
-    """Estimate which values of ``keys`` have at least ``hotKeyRows`` rows in the tables together.
+def find_hot_keys(keys: Sequence[str], *tables: DataFrame, hot_rows: int | None = None) -> HotKeys:
+    """Estimate which values of ``keys`` have at least ``hot_rows`` rows in the tables together.
 
-    This scans the key columns once and shuffles a small sample of them. Pass tables as they
-    were read rather than the result of a join, which would be computed an extra time.
+    The default is the setting ``hotKeyRows``. This scans the key columns once and shuffles a small
+    sample of them. Pass tables as they were read rather than the result of a join, which would be
+    computed an extra time.
     """
     key_rows = reduce(DataFrame.unionByName, (table.select(*keys) for table in tables))
-    hot_rows = HOT_KEY_ROWS.value(key_rows.sparkSession)
+    hot_rows = hot_rows or HOT_KEY_ROWS.value(key_rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     heaviest = (
         key_rows.sample(fraction, seed=0)
