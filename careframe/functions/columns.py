@@ -4,7 +4,7 @@ import operator
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -33,3 +33,11 @@ def filled(*columns: ColumnOrName) -> Column:
 def aliased(expressions: dict[str, Column]) -> list[Column]:
     """Give each expression the name under which it is listed."""
     return [expression.alias(name) for name, expression in expressions.items()]
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that ``rows`` do not have."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -3,9 +3,9 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
 from py4j.java_gateway import JavaObject
@@ -71,10 +71,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     A written table, unlike a checkpointed plan, also gives the optimizer its true size, so
     estimates do not compound over the steps of an iteration.
     """
-    path = scratch_folder(rows.sparkSession, "step")
-    _temporary_paths.get([]).append(path)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return materialize_all([rows])
+
+
+def materialize_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """:func:`materialize` one or more tables of one schema in turn, and read them as one."""
+    paths = []
+    for rows in parts:
+        paths.append(scratch_folder(rows.sparkSession, "step"))
+        _temporary_paths.get([]).append(paths[-1])
+        rows.write.parquet(paths[-1])
+    return rows.sparkSession.read.schema(rows.schema).parquet(*paths)
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -100,10 +107,28 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
             file_system.delete(location, True)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to the folder has completed."""
-    file_system, marker = _locate(spark, child_path(folder, "_SUCCESS"))
-    return file_system.exists(marker)
+    return exists(spark, child_path(folder, "_SUCCESS"))
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The URI that a path stands for in this session, which means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file, which must not exist yet."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
 
 
 def subfolders(spark: SparkSession, parent: str) -> list[str]:
