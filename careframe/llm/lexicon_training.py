@@ -21,11 +21,12 @@ STEM_LETTERS = (4, 5, 6)
 # The fit holds one number for each occurrence of a candidate in a document, and at most this many.
 MAX_OCCURRENCES = 5_000_000
 
-# A candidate is in this many toxic documents, and this many times as frequent there as elsewhere.
-_MIN_DOCUMENTS = 2
+# A candidate is this many times as frequent in toxic documents as elsewhere, and the logarithm of
+# the likelihood ratio against mere chance is this high.
 _MIN_LIFT = 4
+_MIN_SURPRISE = 6
 
-_SPARSITY, _SHRINKAGE = 0.002, 0.00002
+_SPARSITY, _SHRINKAGE = 3e-4, 2e-5
 _SWEEPS = 30
 
 _EXAMPLE = pa.struct({"family": pa.int64(), "folded": pa.string()})
@@ -92,12 +93,6 @@ def _examples(documents: DataFrame, labels: DataFrame, max_labelled: int) -> Dat
 
 def _candidates(examples: DataFrame, toxic: int, harmless: int, max_terms: int) -> list[str]:
     """The words and stems that lean most clearly towards toxic examples, clearest first."""
-    word = F.col("word")
-    stems = (
-        F.when(F.length(word) > size, F.concat(F.left(word, F.lit(size)), F.lit("*")))
-        for size in STEM_LETTERS
-    )
-    words = F.array_distinct(F.split(F.trim("folded"), " "))
     in_toxic, in_harmless = F.col("in_toxic"), F.col("in_any") - F.col("in_toxic")
 
     def surprise(found: Column, size: int) -> Column:
@@ -105,20 +100,43 @@ def _candidates(examples: DataFrame, toxic: int, harmless: int, max_terms: int)
         return F.zeroifnull(found * F.log(found / expected))
 
     ranked = (
-        examples.select("family", "toxic", F.explode(words).alias("word"))
-        .select("family", "toxic", F.explode(F.array(word, *stems)).alias("term"))
-        .where(F.col("term") != "")
-        .groupBy("term")
-        .agg(F.count_if("toxic").alias("in_toxic"), F.count("*").alias("in_any"))
-        .where(in_toxic >= _MIN_DOCUMENTS)
+        _term_counts(examples)
+        .withColumn("surprise", surprise(in_toxic, toxic) + surprise(in_harmless, harmless))
+        .where(F.col("surprise") >= _MIN_SURPRISE)
         .where(in_toxic / toxic >= _MIN_LIFT * in_harmless / harmless)
-        .orderBy(-surprise(in_toxic, toxic) - surprise(in_harmless, harmless), "term")
+        .orderBy(F.desc("surprise"), "term")
         .take(max_terms)
     )
     affordable = np.cumsum([row.in_any for row in ranked]) <= MAX_OCCURRENCES
     return [row.term for row in ranked[: affordable.sum()]]
 
 
+def _term_counts(examples: DataFrame) -> DataFrame:
+    """In how many examples, toxic or any, each word stands; for a stem, the sums over its words.
+
+    A stem that owes most of its count to one word is left out, as it would only widen that word.
+    """
+    word = F.col("word")
+    stems = (
+        F.when(F.length(word) > size, F.concat(F.left(word, F.lit(size)), F.lit("*")))
+        for size in STEM_LETTERS
+    )
+    return (
+        examples.select("toxic", F.explode(F.array_distinct(F.split("folded", " "))).alias("word"))
+        .groupBy("word")
+        .agg(F.count_if("toxic").alias("in_toxic"), F.count("*").alias("in_any"))
+        .withColumn("term", F.explode(F.array(word, *stems)))
+        .where(F.col("term") != "")
+        .groupBy("term")
+        .agg(
+            F.sum("in_toxic").alias("in_toxic"),
+            F.sum("in_any").alias("in_any"),
+            F.max("in_toxic").alias("main_word"),
+        )
+        .where(~F.col("term").endswith("*") | (2 * F.col("main_word") <= F.col("in_toxic")))
+    )
+
+
 def _fit(examples: pa.Table, terms: int) -> tuple[np.ndarray, float]:
     """Non-negative weights and a bias, by coordinate descent on an elastic-net logistic loss."""
     labels = examples["toxic"].to_numpy().astype(float)
