@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careframe.functions.columns import filled
-from careframe.operators.skew import lookup
-from careframe.sources.storage import materialize
+from careframe.operators.skew import broadcast_if_small, lookup
+from careframe.sources.storage import materialize, materialize_counted
 
 _JUMPS_PER_STEP = 3
 
@@ -26,18 +26,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     pseudo-random order, which shrinks the graph by a constant factor on average (Bögeholz, Brand
     and Todor, "In-database connected component analysis", ICDE 2020).
     """
-    edges = materialize(_simple(edges.toDF("a", "b")))
-    moves = []
-    while not (moves and edges.isEmpty()):
-        moves.append(_first_neighbours(edges, step=len(moves)))
-        edges = materialize(_simple(_moved(edges, moves[-1], "a", "b")))
+    edges, edge_count = materialize_counted(_simple(edges.toDF("a", "b")))
+    most_nodes, moves = 2 * edge_count, []
+    while edge_count or not moves:
+        moves.append(materialize(_first_neighbours(edges, step=len(moves))))
+        homes = broadcast_if_small(moves[-1], 2 * edge_count)
+        edges, edge_count = materialize_counted(_simple(_moved(edges, homes, "a", "b")))
+
+    def composed(later: DataFrame, earlier: DataFrame) -> DataFrame:
+        return _moved(earlier, broadcast_if_small(later, most_nodes), "home")
 
     # Composing from the last and smallest step backwards joins the largest table only once.
-    homes = materialize(reduce(lambda later, moved: _moved(moved, later, "home"), reversed(moves)))
+    homes = materialize(reduce(composed, reversed(moves)))
     components = homes.groupBy("home").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
-    return lookup(homes, components, ["home"]).drop("home")
+    return lookup(homes, broadcast_if_small(components, most_nodes), ["home"]).drop("home")
 
 
 def with_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
