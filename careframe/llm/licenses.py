@@ -93,7 +93,7 @@ def _template_grams(
 
 
 def _votes(documents: DataFrame, grams: DataFrame, gram_sizes: set[int]) -> DataFrame:
-    """The matches of the texts' grams. Each text's first gram stays even without one."""
+    """The matches of the texts' grams, and a row without template that keeps each text listed."""
     lowered = F.translate(F.coalesce("text", F.lit("")), ascii_uppercase, ascii_lowercase)
     texts = documents.select(
         "doc_id",
@@ -108,14 +108,16 @@ def _votes(documents: DataFrame, grams: DataFrame, gram_sizes: set[int]) -> Data
         F.arrays_zip(*shifted).alias("windows"),
     ).select(*_DOCUMENT, F.posexplode_outer("windows").alias("position", "window"))
     words = [F.col("window")[word] for word in _WORDS]
-    hashes = F.array(*(F.xxhash64(*words[:size]) for size in sorted(gram_sizes)))
+    hashes = [F.xxhash64(*words[:size]) for size in sorted(gram_sizes)]
+    with_blank = F.array(*hashes, F.lit(None))
+    probes = F.when(F.col("position") > 0, F.array(*hashes)).otherwise(with_blank)
     same_words = all_of(
         F.get("gram", at).isNull() | (F.get("gram", at) == word) for at, word in enumerate(words)
     )
     return (
-        windows.withColumn("window_hash", F.explode(hashes))
+        windows.withColumn("window_hash", F.explode(probes))
         .join(F.broadcast(grams), (F.col("window_hash") == F.col("gram_hash")) & same_words, "left")
-        .where(F.col("template").isNotNull() | (F.coalesce("position", F.lit(0)) == 0))
+        .where(F.col("template").isNotNull() | F.col("window_hash").isNull())
         .withColumn("diagonal", F.col("position") - F.col("template_position"))
     )
 
