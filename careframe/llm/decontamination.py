@@ -186,7 +186,7 @@ def _without(text: bytes, spans: list[tuple[int, int]]) -> str:
     """The text less everything from the first to the last word of each span."""
     firsts, lasts = {start for start, _ in spans}, {stop - 1 for _, stop in spans}
     kept, resume = [], 0
-    for number, word in enumerate(_WORD.finditer(text)):
+    for number, word in enumerate(_WORD.finditer(text.lower())):
         if number in firsts:
             kept.append(text[resume : word.start()])
         if number in lasts:
