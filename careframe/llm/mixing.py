@@ -99,7 +99,7 @@ def _stepped(rates: DataFrame, steps: list[list[float]], max_rate: float) -> Dat
     """Take the steps in turn, projecting the rates onto their bounds after each."""
     gain = " + ".join(f"posterior[{d}] * step[{d}]" for d in range(len(steps[0])))
     clipped = f"least(greatest(r + {gain}, 0D), double('{max_rate}'))"
-    taken = F.expr(f"aggregate(steps, rate, (r, step) -> {clipped})")
+    taken = F.expr(f"if(n_tokens > 0, aggregate(steps, rate, (r, step) -> {clipped}), rate)")
     listed = F.from_json(F.lit(str(steps)), "array<array<double>>")
     return rates.withColumn("steps", listed).withColumn("rate", taken).drop("steps")
 

@@ -67,7 +67,7 @@ def top_k_search(
     among, sought = _extent(candidates), _extent(queries)
     search = _Search(
         k=k,
-        width=min(among.width, sought.width),
+        width=max(min(among.width, sought.width), 1),
         score_bound=math.ceil(math.sqrt(among.squared_norm * sought.squared_norm) * (1 + 1e-9)),
         first_id=among.first_id,
         last_id=among.last_id,

@@ -71,7 +71,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     - ``unreadable``: the row stands for the rest of a file that is damaged from there on.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc{,.gz}").load(folder)
-    paths = files.select("path")
+    paths = files.select(F.col("_metadata.file_path").alias("path"))
     whole = map_batches(paths, _whole_records, _RECORDS)
     segments = (
         map_batches(paths, _segments, _SEGMENTS)
