@@ -8,12 +8,19 @@ from pyspark.sql import DataFrame
 
 from careframe.models import outcomes, provider_links, readmission_measure, segments
 from careframe.plans.admissions import attribution, readmissions, visits
-from careframe.plans.claims import assignment, exposure, lag, payers, spend
-from careframe.plans.eligibility import changes, loading
-from careframe.plans.matching import audit, authorizations, classification, coverage, episodes
+from careframe.plans.claims import assignment, exposure, lag, payers, repair, spend
+from careframe.plans.eligibility import changes, loading, membership
+from careframe.plans.matching import (
+    audit,
+    authorizations,
+    classification,
+    coverage,
+    episodes,
+    rematch,
+)
 from careframe.plans.notifications import timing, unmatched
-from careframe.plans.providers import directory, linking, quality, reconciliation, rosters
-from careframe.plans.reports import offices, rollups, summaries, trends
+from careframe.plans.providers import backlog, directory, linking, quality, reconciliation, rosters
+from careframe.plans.reports import management, offices, rollups, summaries, trends
 from careframe.plans.versions import current, history
 from careframe.streaming import admissions, claims, records
 
@@ -25,7 +32,7 @@ JOBS: dict[str, Job] = {
         coverage.hierarchy_report,
         coverage.match_coverage_report,
         coverage.patient_events_build,
-        coverage.late_claim_rematch,
+        rematch.late_claim_rematch,
         classification.three_way_match,
         authorizations.overlap_join,
         authorizations.overlap_join_filtered,
@@ -56,6 +63,7 @@ JOBS: dict[str, Job] = {
         trends.period_offsets,
         trends.office_capture_trend,
         summaries.summary_tables_build,
+        management.management_reporting_run,
         visits.first_admission,
         visits.last_admission,
         visits.new_patient_cohorts,
@@ -78,6 +86,7 @@ JOBS: dict[str, Job] = {
         reconciliation.npi_summary,
         reconciliation.payer_reconciliation,
         reconciliation.provider_reconciliation_run,
+        backlog.onboarding_backlog_run,
         quality.npi_validity_audit,
         quality.npi_field_differences,
         directory.provider_directory,
@@ -90,10 +99,13 @@ JOBS: dict[str, Job] = {
         loading.eligibility_file_load,
         changes.eligibility_npi_merge,
         changes.eligibility_member_changes,
+        membership.claim_coverage_check,
+        membership.member_month_costs,
         assignment.claims_to_events,
         assignment.near_miss_claims,
         exposure.claims_at_risk,
         exposure.out_of_network_claims,
+        repair.claim_npi_repair,
         payers.cross_payer_duplicate_claims,
         payers.authorization_payer_mismatch,
         payers.approx_payer_overlap,
@@ -115,9 +127,13 @@ JOBS: dict[str, Job] = {
         segments.patient_segments,
         provider_links.provider_link_model,
         readmission_measure.risk_standardized_readmissions,
+        readmission_measure.unplanned_readmission_measure,
     )
 }
 
+# Jobs whose input is the output of another one, and not the extracts.
+FOLLOW_ON_JOBS: dict[str, Job] = {"management_reports": management.management_reports}
+
 # Jobs that store the result of another one.
 _SAME_RESULT_AS = {coverage.match_coverage_report: coverage.hierarchy_report}
 

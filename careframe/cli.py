@@ -9,25 +9,30 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from careframe.catalog import JOBS, Job
+from careframe.catalog import FOLLOW_ON_JOBS, JOBS, Job
 from careframe.session import build_session
-from careframe.sources.schemas import SchemaError
+from careframe.sources.extracts import Relocated, Source
+from careframe.sources.schemas import SCHEMAS, SchemaError
 from careframe.sources.storage import publish, temporary_steps
 
+COMMANDS = JOBS | FOLLOW_ON_JOBS
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the job that the arguments name, and return the exit status."""
     options = vars(build_parser().parse_args(arguments))
     name, source, output = options.pop("job"), options.pop("input"), options.pop("output")
+    if locations := options.pop("locate", None):
+        source = Relocated(source, dict(locations))
     try:
-        run_job(build_session(f"careframe {name}"), JOBS[name], source, output, **options)
+        run_job(build_session(f"careframe {name}"), COMMANDS[name], source, output, **options)
     except SchemaError as error:
         print(f"careframe: {error}", file=sys.stderr)
         return 1
     return 0
 
 
-def run_job(spark: SparkSession, job: Job, source: str, output: str, **options) -> None:
+def run_job(spark: SparkSession, job: Job, source: Source, output: str, **options) -> None:
     """Run a job. One that stores no tables of its own has its result stored under its name."""
     with temporary_steps(spark):
         if "output" in inspect.signature(job).parameters:
@@ -40,23 +45,37 @@ def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, with the job's keyword-only parameters as options."""
     parser = argparse.ArgumentParser(prog="careframe", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in COMMANDS.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--input", required=True, help="a folder, or catalog:<schema>")
         command.add_argument("--output", required=True, help="the folder for the job's tables")
+        if name in JOBS:
+            command.add_argument(
+                "--locate",
+                action="append",
+                type=_located_extract,
+                metavar="EXTRACT=LOCATION",
+                help="read one extract from another path, or from catalog:<table>",
+            )
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
     return parser
 
 
+def _located_extract(argument: str) -> tuple[str, str]:
+    extract, _, location = argument.partition("=")
+    if extract not in SCHEMAS or not location:
+        raise argparse.ArgumentTypeError(f"expected one of {', '.join(SCHEMAS)}, then =LOCATION")
+    return extract, location
+
+
 def _option(parameter: inspect.Parameter) -> dict:
     """The settings of ``add_argument`` for a job parameter, derived from its annotation."""
     if parameter.name == "run_date":
-        # A scheduled run must not fall back on a fixed date.
-        return {"type": dt.date.fromisoformat, "required": True, "help": "today, as yyyy-mm-dd"}
+        return {"type": dt.date.fromisoformat, "help": "yyyy-mm-dd; default: today"}
     option = {"default": parameter.default, "help": "default: %(default)s"}
     if parameter.annotation is bool:
         return option | {"action": argparse.BooleanOptionalAction}

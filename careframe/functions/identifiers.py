@@ -20,6 +20,11 @@ def is_ten_digits(npi: ColumnOrName) -> Column:
     return as_column(npi).rlike(rf"\A[0-9]{{{NPI_LENGTH}}}\z")
 
 
+def cleaned_npi(npi: ColumnOrName) -> Column:
+    """The text with ASCII digits, and without spaces, hyphens and a spreadsheet's final ``.0``."""
+    return F.regexp_replace(F.translate(npi, "０１２３４５６７８９ -", "0123456789"), r"\.0\z", "")
+
+
 def is_valid_npi(npi: ColumnOrName) -> Column:
     """True if the text is ten ASCII digits of which the last is the right check digit."""
     places = range(1, NPI_LENGTH + 1)

@@ -24,12 +24,23 @@ def percent(part: ColumnOrName, whole: ColumnOrName, places: int = 1) -> Column:
     return exact_percent(part, whole, places).cast("double")
 
 
-def mean_money(total: ColumnOrName, count: ColumnOrName) -> Column:
-    """The mean amount, rounded to cents with halves away from zero; null if ``count`` is 0."""
-    mean = F.try_divide(as_column(total).cast(_OPERAND), as_column(count).cast(_OPERAND))
-    return F.round(mean, 2).cast(MONEY)
+def mean(total: ColumnOrName, count: ColumnOrName, places: int) -> Column:
+    """A decimal mean, rounded with halves away from zero; null if ``count`` is 0."""
+    quotient = F.try_divide(as_column(total).cast(_OPERAND), as_column(count).cast(_OPERAND))
+    return F.round(quotient, places)
+
+
+def mean_money(total: ColumnOrName, count: ColumnOrName, data_type: str = MONEY) -> Column:
+    """The :func:`mean` amount, in whole cents."""
+    return mean(total, count, places=2).cast(data_type)
 
 
 def sum_or_zero(value: ColumnOrName) -> Column:
     """Aggregate: the sum of the non-null values, 0 if there are none."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def checksum(*columns: ColumnOrName) -> Column:
+    """Aggregate: a short text that depends on the rows' values, but not on their order."""
+    total = F.sum(F.xxhash64(*columns).cast("decimal(28,0)"))
+    return F.md5(F.concat_ws(" ", F.count("*"), total))

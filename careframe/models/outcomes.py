@@ -19,13 +19,7 @@ from careframe.operators.reconcile import count_by_system
 from careframe.operators.skew import find_hot_keys, salted_lookup
 from careframe.plans.admissions.readmissions import stay_order
 from careframe.plans.claims.exposure import network_listings, with_network_status
-from careframe.plans.definitions import (
-    EXTRACT_DATE,
-    PATIENT,
-    READMISSION_DAYS,
-    STAY,
-    claim_lag_days,
-)
+from careframe.plans.definitions import PATIENT, READMISSION_DAYS, STAY, claim_lag_days, today
 from careframe.plans.providers.systems import read_systems
 from careframe.sources.extracts import read_extract
 from careframe.sources.storage import materialize
@@ -46,7 +40,7 @@ def readmission_risk_model(
     source: str,
     *,
     test_from: dt.date = TEST_FROM,
-    run_date: dt.date = EXTRACT_DATE,
+    run_date: dt.date | None = None,
 ) -> DataFrame:
     """Score every discharge with its risk of a readmission within 30 days.
 
@@ -69,7 +63,7 @@ def readmission_risk_model(
     discharged = F.col("discharge_date")
     splits = {
         "train": discharged < test_from,
-        "test": discharged < run_date - dt.timedelta(days=READMISSION_DAYS),
+        "test": discharged < (run_date or today()) - dt.timedelta(days=READMISSION_DAYS),
     }
     is_readmitted = F.datediff("next_admit_date", discharged) <= READMISSION_DAYS
     examples = stays.where(filled(discharged)).select(

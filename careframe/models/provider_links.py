@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careframe.functions.columns import aliased, filled
@@ -11,8 +11,9 @@ from careframe.functions.labels import first_label
 from careframe.functions.text import fold, strip_accents
 from careframe.models.outcomes import TEST_FROM
 from careframe.models.regression import band, with_probability
-from careframe.operators.groups import first_per_group
-from careframe.operators.skew import lookup, with_presence
+from careframe.operators.groups import first_per_group, with_group_totals
+from careframe.operators.similarity import within_two_edits
+from careframe.operators.skew import join_exploded, lookup, with_presence
 from careframe.plans.providers.systems import read_systems
 from careframe.sources.storage import materialize
 
@@ -33,55 +34,52 @@ def provider_link_model(
     reference, crm = read_systems(spark, source, "reference", "crm").values()
     splits = {"unlinked": ~F.col("linked"), "train": F.col("updated_at") < midnight(test_from)}
     named = with_presence(crm.where(filled("provider_name")), reference, ["npi"], "linked")
-    records = named.select(
-        "crm_id", "npi", first_label(splits, default="test").alias("split"), _profile().alias("own")
-    )
-    providers = reference.where(filled("npi", "provider_name")).select(
-        F.col("npi").alias("predicted_npi"), _profile().alias("listed")
-    )
+    split = first_label(splits, default="test").alias("split")
+    records = materialize(named.select("crm_id", "npi", split, _profile().alias("own")))
+    listed = reference.where(filled("npi", "provider_name"))
+    providers = materialize(listed.select("npi", _profile().alias("listed")).distinct())
+
     features = _comparison()
     pairs = candidate_pairs(records, providers).select(
-        "crm_id",
-        "split",
-        "predicted_npi",
-        F.col("npi").eqNullSafe(F.col("predicted_npi")).cast("int").alias("same"),
-        *aliased(features),
-    )
-    scored = with_probability(
-        materialize(pairs), list(features), "same", F.col("split") == "train", "score"
-    )
-    best = first_per_group(
-        scored.where(F.col("score") >= min_score), ["crm_id"], [F.desc("score"), "predicted_npi"]
+        "own", "listed", "predicted_npi", "namesakes", *aliased(features)
     )
-    return records.select("crm_id", "split").join(
-        best.select("crm_id", "predicted_npi", "score"), "crm_id", "left"
+    examples = _labelled(materialize(pairs), records.where(F.col("split") == "train"), providers)
+    scored = with_probability(materialize(examples), list(features), "same", F.lit(True), "chance")
+    plausible = scored.withColumn("score", F.col("chance") / F.col("namesakes")).where(
+        F.col("score") >= min_score
     )
+    best = first_per_group(plausible, ["own"], [F.desc("score"), "name_edits", "predicted_npi"])
+    return lookup(records, best, ["own"]).select("crm_id", "split", "predicted_npi", "score")
 
 
 def candidate_pairs(records: DataFrame, providers: DataFrame) -> DataFrame:
-    """Pair each record with the providers that its clues point to.
+    """Pair each distinct profile among the records with every listed profile that resembles it.
 
-    A clue is a part of the name, alone or with the specialty, the city or both. Providers who
-    share a clue are counted instead of being paired one by one, and the lowest stands for them:
-    any that agrees with the record in more is reached through the narrower clue. rivals is the
-    size of the smallest such group that led to the provider.
+    Two profiles resemble each other if their names are at most two edits apart, if they have the
+    same letters or begin with the same two words, or if they share a given name or surname together
+    with specialty and city. No candidate is left out, however many there are. Providers with one
+    and the same profile cannot be told apart: they are counted as namesakes, under the lowest NPI.
     """
-    tasks = records.sparkSession.sparkContext.defaultParallelism
-    index = (
-        _with_clues(providers.distinct().repartition(tasks), "listed")
-        .groupBy("clue")
-        .agg(
-            F.min(F.struct("predicted_npi", "listed")).alias("provider"),
-            F.count("*").alias("sharing"),
-        )
+    asked = records.select("own").distinct()
+    offered = providers.groupBy("listed").agg(
+        F.min("npi").alias("predicted_npi"), F.count("*").alias("namesakes")
     )
-    asked = _with_clues(records.repartition(tasks), "own")
-    return (
-        # Both sides are exploded and far larger than Spark estimates, so neither may be broadcast.
-        lookup(asked, index.hint("merge"), ["clue"], "inner")
-        .groupBy(*records.columns, "provider.predicted_npi", "provider.listed")
-        .agg(F.min("sharing").alias("rivals"), F.count("*").alias("clues"))
-        .withColumn("most_clues", F.max("clues").over(Window.partitionBy("crm_id")))
+    queries = asked.withColumn("query", _letters(F.col("own.name")))
+    known = offered.withColumn("known", _letters(F.col("listed.name")))
+    spellings = within_two_edits(queries.select("query"), known.select("known"))
+    by_spelling = spellings.join(queries, "query").join(known, "known")
+    by_clue = join_exploded(_with_clues(asked, "own"), _with_clues(offered, "listed"), ["clue"])
+    columns = ["own", *offered.columns]
+    pairs = materialize(by_spelling.select(columns).union(by_clue.select(columns)).distinct())
+    return with_group_totals(pairs, ["own"], rivals=F.count("*"), closest=F.min(_differences()))
+
+
+def _labelled(pairs: DataFrame, training: DataFrame, providers: DataFrame) -> DataFrame:
+    """Add ``same``: whether the two profiles share an NPI; null unless ``own`` is in training."""
+    truths = training.select("npi", "own").distinct().join(providers, "npi")
+    marked = with_presence(pairs, truths, ["own", "listed"], "same")
+    return with_presence(marked, training, ["own"], "is_known").withColumn(
+        "same", F.when(F.col("is_known"), F.col("same").cast("int"))
     )
 
 
@@ -98,19 +96,27 @@ def _word(name: Column, number: int) -> Column:
     return F.nullif(F.split_part(name, F.lit(" "), F.lit(number)), F.lit(""))
 
 
+def _letters(name: Column) -> Column:
+    return F.nullif(F.replace(name, F.lit(" ")), F.lit(""))
+
+
 def _with_clues(rows: DataFrame, profile: str) -> DataFrame:
     name, specialty, city = (F.col(profile)[field] for field in PROFILE)
-    # The sorted letters survive misplaced spaces, swapped letters and swapped words.
-    letters = F.array_join(F.sort_array(F.split(F.replace(name, F.lit(" ")), "")), "")
-    name_parts = F.array(F.nullif(letters, F.lit("")), _word(name, 1), _word(name, 2))
-    contexts = F.array(F.lit(""), specialty, city, F.concat(specialty, F.lit("|"), city))
-    return (
-        rows.select("*", F.posexplode(name_parts).alias("part_kind", "part"))
-        .select("*", F.posexplode(contexts).alias("context_kind", "context"))
-        .where(filled("part", "context"))
-        .withColumn("clue", F.xxhash64("part_kind", "part", "context_kind", "context"))
-        .select(*rows.columns, "clue")
-    )
+    clues = [
+        # The sorted letters survive misplaced spaces, swapped letters and swapped words.
+        [F.array_join(F.sort_array(F.split(_letters(name), "")), "")],
+        [_word(name, 1), _word(name, 2)],
+        [_word(name, 1), specialty, city],
+        [_word(name, 2), specialty, city],
+    ]
+    hashes = (F.when(filled(*clue), F.xxhash64(F.lit(n), *clue)) for n, clue in enumerate(clues))
+    return rows.withColumn("clue", F.explode(F.array(*hashes))).where(filled("clue"))
+
+
+def _differences() -> Column:
+    """In how many of name, specialty and city a pair does not agree."""
+    agree = (F.col("own")[field] == F.col("listed")[field] for field in PROFILE)
+    return sum(F.when(agrees, 0).otherwise(1) for agrees in agree)
 
 
 def _comparison() -> dict[str, Column]:
@@ -127,5 +133,5 @@ def _comparison() -> dict[str, Column]:
         "same_specialty": own["specialty"] == listed["specialty"],
         "same_city": own["city"] == listed["city"],
         "rival_band": band("rivals", 1, 2, 5),
-        "leads": F.col("clues") == F.col("most_clues"),
+        "leads": _differences() == F.col("closest"),
     }

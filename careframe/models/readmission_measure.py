@@ -22,19 +22,15 @@ from careframe.models.regression import band, with_probability
 from careframe.operators.overlap import Ranges, aggregate_overlapping, flag_overlapping
 from careframe.operators.skew import find_hot_keys
 from careframe.plans.admissions.readmissions import with_index_stay
-from careframe.plans.definitions import (
-    EXTRACT_DATE,
-    OFFICE,
-    PATIENT,
-    READMISSION_DAYS,
-    SERVICE_DAY,
-    STAY,
-)
+from careframe.plans.definitions import OFFICE, PATIENT, READMISSION_DAYS, SERVICE_DAY, STAY, today
 from careframe.sources.extracts import read_extract
 from careframe.sources.storage import materialize
 
 _LOOK_BACK_DAYS = 365
 
+# The dispositions after which a return says nothing about the care given.
+_UNMEASURED = ["died", "left_early", "transfer"]
+
 # The values, in log odds, at which the spread between offices is weighed under a half-normal prior.
 _SPREAD_GRID = [step / 100 for step in range(1, 151)]
 _SPREAD_PRIOR_SCALE = 0.5
@@ -43,7 +39,7 @@ _NEWTON_STEPS = 25
 
 
 def risk_standardized_readmissions(
-    spark: SparkSession, source: str, *, run_date: dt.date = EXTRACT_DATE, confidence: float = 0.95
+    spark: SparkSession, source: str, *, run_date: dt.date | None = None, confidence: float = 0.95
 ) -> DataFrame:
     """Compare offices on readmissions, adjusted for case mix and small numbers, with intervals.
 
@@ -51,20 +47,34 @@ def risk_standardized_readmissions(
     rate. Case mix is age, diagnosis and the patient's claims in the year before admission; length
     of stay and destination are the office's own doing, and are not adjusted for.
     """
-    discharges = measured_discharges(read_extract(spark, source, "admissions"), run_date)
-    discharges = _with_prior_claims(materialize(discharges), read_extract(spark, source, "claims"))
-    features = case_mix() | {"prior_use": band("prior_claims", 2, 5, 10, 20, 50)}
-    cohort = materialize(discharges.select(*OFFICE, "readmitted", *aliased(features)))
-    scored = with_probability(cohort, list(features), "readmitted", F.lit(True), "risk")
-    return standardize(scored, confidence)
+    discharges = measured_discharges(read_extract(spark, source, "admissions"), run_date or today())
+    return _adjusted(discharges, read_extract(spark, source, "claims"), confidence)
 
 
-def measured_discharges(admissions: DataFrame, run_date: dt.date) -> DataFrame:
+def unplanned_readmission_measure(
+    spark: SparkSession, source: str, *, run_date: dt.date | None = None, confidence: float = 0.95
+) -> DataFrame:
+    """Compare offices on unplanned readmissions, from the partner hospitals' discharge abstracts.
+
+    This is :func:`risk_standardized_readmissions` with the exclusions that only the abstracts
+    allow: a return that was booked ahead is no readmission, and a death is no discharge.
+    """
+    abstracts = read_extract(spark, source, "discharge_abstracts")
+    stays = abstracts.withColumnRenamed("abstract_id", "admission_id")
+    unplanned = stays.where(~F.col("planned").eqNullSafe(True))
+    discharges = measured_discharges(stays, run_date or today(), returns=unplanned)
+    return _adjusted(discharges, read_extract(spark, source, "claims"), confidence)
+
+
+def measured_discharges(
+    admissions: DataFrame, run_date: dt.date, returns: DataFrame | None = None
+) -> DataFrame:
     """The index discharges that the measure counts, with the 0/1 outcome readmitted.
 
     Of a chain of transfers only the last stay counts, and a readmission is not an index stay
-    itself. Left out are patients who left early, stays without an office, and discharges too
-    recent to have been followed up. The outcome is any admission 1 to 30 days after discharge.
+    itself. Left out are patients who died, left early or were sent elsewhere, stays without an
+    office, and discharges too recent to have been followed up. The outcome is an admission among
+    ``returns``, by default any, 1 to 30 days after discharge.
     """
     hot = find_hot_keys([PATIENT], admissions)
     stays = admissions.where(filled(PATIENT) & STAY.is_forward()).withColumns(
@@ -77,12 +87,12 @@ def measured_discharges(admissions: DataFrame, run_date: dt.date) -> DataFrame:
     night_after = Ranges(stays, Span("day_after", "discharge_date"))
     stays = flag_overlapping(night_after, {"moved": Ranges(admissions, STAY)}, key=PATIENT, hot=hot)
     follow_up = Ranges(stays.where(~F.col("moved")), Span("day_after", "follow_up_end"))
-    admitted = Ranges(admissions, Span.day("admit_date"))
+    admitted = Ranges(admissions if returns is None else returns, Span.day("admit_date"))
     stays = materialize(flag_overlapping(follow_up, {"returned": admitted}, key=PATIENT, hot=hot))
     return (
         with_index_stay(stays)
         .where((F.col("readmit_number") == 0) & (F.col("follow_up_end") < run_date))
-        .where(filled("office_name") & ~fold("disposition").eqNullSafe("left_early"))
+        .where(filled("office_name") & ~fold("disposition").isin(_UNMEASURED).eqNullSafe(True))
         .withColumn("readmitted", F.col("returned").cast("int"))
         .select(*admissions.columns, "readmitted")
     )
@@ -135,6 +145,14 @@ def standardize(discharges: DataFrame, confidence: float = 0.95) -> DataFrame:
     )
 
 
+def _adjusted(discharges: DataFrame, claims: DataFrame, confidence: float) -> DataFrame:
+    discharges = _with_prior_claims(materialize(discharges), claims)
+    features = case_mix() | {"prior_use": band("prior_claims", 2, 5, 10, 20, 50)}
+    cohort = materialize(discharges.select(*OFFICE, "readmitted", *aliased(features)))
+    scored = with_probability(cohort, list(features), "readmitted", F.lit(True), "risk")
+    return standardize(scored, confidence)
+
+
 def _with_prior_claims(stays: DataFrame, claims: DataFrame) -> DataFrame:
     year_before = {
         "look_back_start": F.date_sub("admit_date", _LOOK_BACK_DAYS),

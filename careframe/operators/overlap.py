@@ -6,7 +6,7 @@ another route: they are folded into their distinct date ranges, whose number the
 and ranges meet only in the short calendar bins that they share. Both routes give the same rows.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from careframe.functions.columns import aliased, filled
 from careframe.functions.dates import Span
 from careframe.operators.skew import HotKeys, find_hot_keys, join_exploded, lookup
+from careframe.settings import spread_tasks
 
 # Bins wrap around like a clock, so a range of any length lies in at most _BIN_COUNT of them.
 _BIN_DAYS = 8
@@ -62,7 +63,7 @@ def join_overlapping(
         sides = {f"_matches_{number}": other for number, other in enumerate(others)}
         rows = _flag_by_day(left, sides, key)
         for flag, other in sides.items():
-            pairs = _binned_pairs(Ranges(rows.where(flag), left.span), other, key)
+            pairs = overlapping_pairs(Ranges(rows.where(flag), left.span), other, [key])
             rows = pairs.unionByName(rows.where(~F.col(flag)), allowMissingColumns=True)
         return rows.drop(*sides)
 
@@ -119,13 +120,30 @@ def aggregate_overlapping(
 
     def crowded(left: Ranges, right: Ranges) -> DataFrame:
         range_keys = [key, *left.span.columns]
-        pairs = _binned_pairs(_folded(left, key), _folded(right, key, fold), key, spread=True)
+        pairs = overlapping_pairs(_folded(left, key), _folded(right, key, fold), [key], spread=True)
         rows = left.rows.distinct() if drop_copies else left.rows
         return lookup(rows, pairs.groupBy(*range_keys).agg(*aliased(measures)), range_keys)
 
     return _by_route(hot, ordinary, crowded, left, right)
 
 
+def overlapping_pairs(
+    left: Ranges, right: Ranges, keys: Sequence[str], spread: bool = False
+) -> DataFrame:
+    """Inner join by bin. A pair counts only in the bin of its later start, which both touch.
+
+    ``spread`` fixes the number of tasks, for inputs so small that Spark would use one task
+    although they yield many pairs.
+    """
+    left_rows = _binned(left)
+    if spread:
+        left_rows = left_rows.repartition(spread_tasks(left_rows.sparkSession), *keys, _BIN)
+    later_start = F.greatest(left.span.first_day, right.span.first_day)
+    counts_here = F.col(_BIN) == F.pmod(_bin_number(later_start), F.lit(_BIN_COUNT))
+    candidates = join_exploded(left_rows, _binned(right), [*keys, _BIN])
+    return candidates.where(left.span.overlaps(right.span) & counts_here).drop(_BIN)
+
+
 def _by_route(
     hot: HotKeys,
     ordinary: Callable[..., DataFrame],
@@ -210,19 +228,3 @@ def _binned(side: Ranges) -> DataFrame:
     last = F.least(F.greatest(_bin_number(side.span.last_day), first), first + (_BIN_COUNT - 1))
     copies = side.rows.withColumn(_BIN, F.explode(F.sequence(first, last)))
     return copies.withColumn(_BIN, F.pmod(_BIN, F.lit(_BIN_COUNT)))
-
-
-def _binned_pairs(left: Ranges, right: Ranges, key: str, spread: bool = False) -> DataFrame:
-    """Inner join by bin. A pair counts only in the bin of its later start, which both touch.
-
-    ``spread`` fixes the number of tasks, for inputs so small that Spark would use one task
-    although they yield many pairs.
-    """
-    left_rows = _binned(left)
-    if spread:
-        tasks = left_rows.sparkSession.sparkContext.defaultParallelism
-        left_rows = left_rows.repartition(tasks, key, _BIN)
-    later_start = F.greatest(left.span.first_day, right.span.first_day)
-    counts_here = F.col(_BIN) == F.pmod(_bin_number(later_start), F.lit(_BIN_COUNT))
-    candidates = join_exploded(left_rows, _binned(right), [key, _BIN])
-    return candidates.where(left.span.overlaps(right.span) & counts_here).drop(_BIN)

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from careframe.functions.columns import any_of, filled
 from careframe.operators.skew import broadcast_if_small, lookup
-from careframe.operators.subtotals import ROLLED_UP, is_rolled_up, level_bits, rollup_levels
+from careframe.operators.subtotals import (
+    ROLLED_UP,
+    is_rolled_up,
+    level_bits,
+    rollup_levels,
+    with_grand_total,
+)
 
 # Each band spans half a percent of magnitude, so all 64-bit numbers fit into 18,000 of them.
 _BANDS_PER_LOG_UNIT = 200
@@ -88,6 +94,7 @@ def _holds(percent: int) -> Column:
 def _read_off(
     histogram: DataFrame, dimensions: Sequence[str], value: str, percents: Sequence[int]
 ) -> DataFrame:
-    return histogram.groupBy(*dimensions, ROLLED_UP, "value_count").agg(
+    report = histogram.groupBy(*dimensions, ROLLED_UP, "value_count").agg(
         *(F.max(F.when(_holds(percent), F.col(value))).alias(f"p{percent}") for percent in percents)
     )
+    return with_grand_total(report, dimensions, "value_count")

@@ -1,7 +1,7 @@
 """Exact ranks, tiers and cumulative shares, highest value first, for any number of rows.
 
 Each operator stores its input once, since it has to see the spread of the values before it can
-divide the order among tasks.
+divide the order among tasks. ``few`` skips that for rows known to be few, such as one per office.
 """
 
 from collections.abc import Sequence
@@ -19,12 +19,18 @@ QUARTILE_LABELS = ("Top 25%", "Above Average", "Below Average", "Bottom 25%")
 
 
 def rank_rows(
-    rows: DataFrame, value: str, tie_break: Sequence[str], keys: Sequence[str] = ()
+    rows: DataFrame,
+    value: str,
+    tie_break: Sequence[str],
+    keys: Sequence[str] = (),
+    few: bool = False,
 ) -> DataFrame:
     """Add rank_with_gaps, rank_no_gaps and unique_position by descending value, nulls last.
 
     Equal values share the first two; ``tie_break`` orders them for the third.
     """
+    if few:
+        return _ranked_in_window(rows, value, tie_break, keys)
     return _ranked(materialize(rows), value, tie_break, keys)
 
 
@@ -34,14 +40,19 @@ def assign_tiers(
     tie_break: Sequence[str],
     keys: Sequence[str] = (),
     labels: Sequence[str] = QUARTILE_LABELS,
+    few: bool = False,
 ) -> DataFrame:
     """Rank as :func:`rank_rows` does, and add tier_number and its label as tier.
 
     Tiers differ in size by at most one row, larger ones first, so equal values can be parted.
     """
-    rows = materialize(rows)
-    ranked = _ranked(rows, value, tie_break, keys)
-    sized = with_group_totals(ranked, keys, over=rows, _group_rows=F.count("*"))
+    if few:
+        ranked = _ranked_in_window(rows, value, tie_break, keys)
+        sized = ranked.withColumn("_group_rows", F.count("*").over(Window.partitionBy(*keys)))
+    else:
+        rows = materialize(rows)
+        ranked = _ranked(rows, value, tie_break, keys)
+        sized = with_group_totals(ranked, keys, over=rows, _group_rows=F.count("*"))
     tier = _tile(F.col("unique_position"), F.col("_group_rows"), len(labels))
     return (
         sized.withColumn("tier_number", tier)
@@ -67,16 +78,7 @@ def _ranked(
 ) -> DataFrame:
     order = _value_order(rows, value, keys)
     if not order.cuts:
-        group = Window.partitionBy(*keys)
-        return rows.withColumns(
-            {
-                "rank_with_gaps": F.rank().over(group.orderBy(F.desc(value))).cast("long"),
-                "rank_no_gaps": F.dense_rank().over(group.orderBy(F.desc(value))).cast("long"),
-                "unique_position": (
-                    F.row_number().over(group.orderBy(F.desc(value), *tie_break)).cast("long")
-                ),
-            }
-        )
+        return _ranked_in_window(rows, value, tie_break, keys)
     # Rank the distinct values, and then number the rows that share each one.
     level_keys = [*keys, value]
     ranks = _levels(rows, value, order, rank_no_gaps=Position())
@@ -88,6 +90,18 @@ def _ranked(
     )
 
 
+def _ranked_in_window(
+    rows: DataFrame, value: str, tie_break: Sequence[str], keys: Sequence[str]
+) -> DataFrame:
+    group = Window.partitionBy(*keys)
+    ranks = {
+        "rank_with_gaps": F.rank().over(group.orderBy(F.desc(value))),
+        "rank_no_gaps": F.dense_rank().over(group.orderBy(F.desc(value))),
+        "unique_position": F.row_number().over(group.orderBy(F.desc(value), *tie_break)),
+    }
+    return rows.withColumns({name: rank.cast("long") for name, rank in ranks.items()})
+
+
 def _descending(value: str) -> dict[str, Column]:
     """Columns whose ascending order is the descending order of ``value``, nulls last."""
     return {"_is_null": F.col(value).isNull(), "_negated": -F.col(value)}

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careframe.operators.skew import find_hot_keys, join_exploded
-from careframe.settings import HOT_KEY_ROWS
+from careframe.settings import HOT_KEY_ROWS, spread_tasks
 from careframe.sources.storage import materialize
 
 MAX_EDITS = 2
@@ -34,7 +34,7 @@ def within_two_edits(queries: DataFrame, known: DataFrame) -> DataFrame:
     Returns each distinct pair as query, known and distance. An edit inserts, deletes or replaces
     one code point. Queries get more signatures than known texts, so pass the smaller table first.
     """
-    tasks = queries.sparkSession.sparkContext.defaultParallelism
+    tasks = spread_tasks(queries.sparkSession)
 
     def whole(texts: DataFrame, name: str) -> DataFrame:
         distinct = materialize(texts.toDF(name).dropna().distinct()).repartition(tasks)

@@ -1,11 +1,10 @@
 """Finding keys with very many rows, and joins that such keys do not stall."""
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +46,10 @@ class HotKeys:
         keys = ", ".join(f"CAST(`{name}` AS {data_type})" for name, data_type in self.key_types)
         return F.expr(f"xxhash64({keys}) IN ({', '.join(map(str, self.fingerprints))})")
 
+    def on_first_key(self) -> "HotKeys":
+        """For a sample in which the other keys were null, the hot values of the first key alone."""
+        return replace(self, key_types=self.key_types[:1])
+
 
 def find_hot_keys(keys: Sequence[str], *tables: DataFrame, hot_rows: int | None = None) -> HotKeys:
     """Estimate which values of ``keys`` have at least ``hot_rows`` rows in the tables together.
@@ -106,10 +109,23 @@ def salted_lookup(
     return lookup(salted, copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def with_presence(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
-    """Add the boolean ``flag``: whether ``other`` has a row with the same, non-null keys."""
+def with_presence(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str, hot: HotKeys | None = None
+) -> DataFrame:
+    """Add the boolean ``flag``: whether ``other`` has a row with the same, non-null keys.
+
+    Given the ``hot`` keys of ``rows``, only these take a :func:`lookup`. The others take a plain
+    join, for which ``other`` is shuffled once instead of twice.
+    """
     held = other.where(filled(*keys)).select(*keys).distinct().withColumn(flag, F.lit(True))
-    return lookup(rows, held, keys).withColumn(flag, F.col(flag).isNotNull())
+    if hot is None:
+        joined = lookup(rows, held, keys)
+    elif hot:
+        crowded = lookup(rows.where(hot.matches), held.where(hot.matches), keys)
+        joined = rows.where(~hot.matches).join(held, list(keys), "left").unionByName(crowded)
+    else:
+        joined = rows.join(held, list(keys), "left")
+    return joined.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 
 
 def absent_from(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -117,7 +133,9 @@ def absent_from(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataF
     return lookup(rows, other.where(filled(*keys)).select(*keys).distinct(), keys, "left_anti")
 
 
-def left_join_many(rows: DataFrame, details: DataFrame, keys: Sequence[str]) -> DataFrame:
+def left_join_many(
+    rows: DataFrame, details: DataFrame, keys: Sequence[str], hot: HotKeys | None = None
+) -> DataFrame:
     """Left join to a table that may have any number of rows per key. Null keys match nothing.
 
     Spark cannot split the right side of a left join. A key that is hot on the right certainly has
@@ -125,7 +143,8 @@ def left_join_many(rows: DataFrame, details: DataFrame, keys: Sequence[str]) ->
     """
     keys = list(keys)
     details = details.where(filled(*keys))
-    hot = find_hot_keys(keys, details)
+    if hot is None:
+        hot = find_hot_keys(keys, details)
     if not hot:
         return rows.join(details, keys, "left")
     rows = with_presence(rows, details.where(hot.matches), keys, "_crowded")
@@ -148,20 +167,6 @@ def fold_copies(rows: DataFrame, copies: str) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias(copies))
 
 
-def thin_copies(rows: DataFrame) -> DataFrame:
-    """Drop copies of a row that lie close together, without a shuffle. Some copies may remain.
-
-    This is for streams, where ``dropDuplicates`` sends every copy of a row to the same task.
-    """
-
-    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            grouped = pa.table(batch).group_by(batch.column_names, use_threads=False)
-            yield from grouped.aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct_per_batch, rows.schema)
-
-
 def repeat_rows(
     rows: DataFrame, copies: ColumnOrName, order: Sequence[ColumnOrName] = ()
 ) -> DataFrame:

@@ -60,6 +60,16 @@ def subtotals(
     )
 
 
+def with_grand_total(report: DataFrame, dimensions: Sequence[str], *counts: str) -> DataFrame:
+    """Give a report on no rows its grand total, with 0 for ``counts`` and null for the rest."""
+    keys = [*dimensions, ROLLED_UP]
+    blank = report.sparkSession.range(0, 1, 1, 1).select(
+        F.lit(level_bits((), dimensions)).alias(ROLLED_UP), *(F.lit(0).alias(c) for c in counts)
+    )
+    figures = (F.max(name).alias(name) for name in report.columns if name not in keys)
+    return report.unionByName(blank, allowMissingColumns=True).groupBy(*keys).agg(*figures)
+
+
 def level_bits(level: Sequence[str], dimensions: Sequence[str]) -> int:
     """The value of ``rolled_up`` in the rows that are grouped by ``level``."""
     return sum(1 << bit for bit, name in enumerate(reversed(dimensions)) if name not in level)

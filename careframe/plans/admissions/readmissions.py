@@ -1,5 +1,7 @@
 """What follows a discharge: a readmission, or the visit meant to prevent one."""
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from careframe.operators.ordering import Next, OrderedGroups, Position
 from careframe.operators.overlap import Ranges, flag_overlapping
 from careframe.operators.skew import salted_lookup
 from careframe.operators.subtotals import subtotals
-from careframe.plans.definitions import OFFICE, PATIENT, READMISSION_DAYS, STAY, office_level
+from careframe.plans.definitions import OFFICE, PATIENT, READMISSION_DAYS, STAY, office_level, today
 from careframe.sources.extracts import read_extract
 
 
@@ -75,12 +77,13 @@ def readmission_rate_rollup(
 
 
 def post_discharge_follow_up(
-    spark: SparkSession, source: str, *, within_days: int = 14
+    spark: SparkSession, source: str, *, within_days: int = 14, run_date: dt.date | None = None
 ) -> DataFrame:
     """Report by office, region and company how many discharges an outpatient visit followed.
 
     A timely visit is the usual way to prevent a readmission. It counts if it is in the clinical
-    events, at any office, 1 to ``within_days`` days after the discharge.
+    events, at any office, 1 to ``within_days`` days after the discharge. Discharges for which these
+    days have not all passed by ``run_date`` are counted as pending, and in no other column.
     """
     window = {
         "follow_up_start": F.date_add("discharge_date", 1),
@@ -94,7 +97,12 @@ def post_discharge_follow_up(
     events = read_extract(spark, source, "clinical_events")
     visits = Ranges(events.where(F.col("event_type") == "OUTPATIENT"), Span.day("admit_date"))
     flagged = flag_overlapping(Ranges(discharges, Span(*window)), {"seen": visits}, key=PATIENT)
-    counts = {"discharges": F.count("*"), "followed_up": F.count_if("seen")}
+    is_due = F.col("follow_up_end") < (run_date or today())
+    counts = {
+        "discharges": F.count_if(is_due),
+        "followed_up": F.count_if(is_due & F.col("seen")),
+        "pending": F.count_if(~is_due),
+    }
     return subtotals(flagged, OFFICE, counts).select(
         *OFFICE,
         office_level(),

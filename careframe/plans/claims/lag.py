@@ -10,7 +10,7 @@ from careframe.functions.dates import midnight, month_label, month_start, months
 from careframe.functions.numbers import MONEY_TOTAL, percent, sum_or_zero
 from careframe.operators.percentiles import histogram_percentiles
 from careframe.operators.subtotals import ROLLED_UP
-from careframe.plans.definitions import EXTRACT_DATE, claim_lag_days, distinct_claims
+from careframe.plans.definitions import claim_lag_days, distinct_claims, today
 from careframe.sources.extracts import read_extract
 
 
@@ -44,7 +44,7 @@ def approx_claim_lag_percentiles(spark: SparkSession, source: str) -> DataFrame:
 
 
 def outstanding_claims_estimate(
-    spark: SparkSession, source: str, *, run_date: dt.date = EXTRACT_DATE
+    spark: SparkSession, source: str, *, run_date: dt.date | None = None
 ) -> DataFrame:
     """Estimate per payer and service month the amount of the claims that have not arrived yet.
 
@@ -52,7 +52,7 @@ def outstanding_claims_estimate(
     the payer's older months did at the same age. Only calendar months that ended before
     ``run_date`` are used, and claims that arrived ahead of their service count at age 0.
     """
-    cutoff = run_date.replace(day=1)
+    cutoff = (run_date or today()).replace(day=1)
     claims = read_extract(spark, source, "claims").where(
         (F.col("received_at") < midnight(cutoff)) & (F.col("service_date") < cutoff)
     )

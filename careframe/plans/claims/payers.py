@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from careframe.functions.columns import filled
 from careframe.functions.text import joined_set
 from careframe.operators.overlap import aggregate_overlapping
-from careframe.operators.skew import broadcast_if_small
+from careframe.operators.skew import broadcast_if_small, find_hot_keys, salted_lookup
 from careframe.plans.definitions import APPROVAL, PATIENT, STAY, distinct_claims, patient_ranges
 from careframe.plans.matching.classification import PATIENT_DAY, by_patient_day
 from careframe.sources.extracts import read_extract
@@ -38,30 +38,32 @@ def cross_payer_duplicate_claims(spark: SparkSession, source: str) -> DataFrame:
 
 
 def authorization_payer_mismatch(spark: SparkSession, source: str) -> DataFrame:
-    """Find the claims for an authorized event that went to a payer who did not authorize it.
+    """Find the claims for authorized care that went to a payer who did not authorize it.
 
-    Such a claim is likely to be denied, and can be billed again to one of authorizing_payers.
+    Such a claim is likely to be denied, and can be billed again to one of authorizing_payers: those
+    who authorized any event of its patient that began on the day of service. Each claim is one row.
     """
     events = read_extract(spark, source, "clinical_events")
     authorizations = read_extract(spark, source, "authorizations")
     claims = by_patient_day(read_extract(spark, source, "claims"), "claim_id", "payer", "amount")
-    payers = F.array_distinct(F.flatten(F.collect_set("payers")))
+    # Of the events that begin on one day, the longest overlaps whatever any of them does.
+    days = events.groupBy(*PATIENT_DAY).agg(F.max(STAY.end).alias(STAY.end))
+    payers = F.sort_array(F.array_distinct(F.flatten(F.collect_set("payers"))))
     authorized = aggregate_overlapping(
-        patient_ranges(events, STAY, "event_id"),
+        patient_ranges(days, STAY),
         patient_ranges(authorizations.withColumn("payers", F.array("payer")), APPROVAL, "payers"),
         key=PATIENT,
         measures={"authorizers": payers},
-        fold={"payers": F.sort_array(payers)},
-    )
-    # Events meet the payers billed on their day first, and single claims only where one is wrong.
-    billing = [*PATIENT_DAY, "payer"]
+        fold={"payers": payers},
+        hot=find_hot_keys([PATIENT], events, authorizations),
+    ).where(F.array_size("authorizers") > 0)
+    listed = F.array_join("authorizers", ",").alias("authorizing_payers")
     return (
-        authorized.where(F.array_size("authorizers") > 0)
-        .join(claims.select(*billing).distinct(), list(PATIENT_DAY))
+        salted_lookup(claims, authorized, find_hot_keys(PATIENT_DAY, claims), "claim_id", "inner")
         .where(~F.array_contains("authorizers", F.col("payer")))
-        .join(claims.distinct(), billing)
-        .withColumn("authorizing_payers", F.array_join(F.sort_array("authorizers"), ","))
-        .select("event_id", "claim_id", "payer", "amount", "authorizing_payers")
+        .withColumnRenamed("admit_date", "service_date")
+        .select("claim_id", PATIENT, "service_date", "payer", "amount", listed)
+        .distinct()
     )
 
 

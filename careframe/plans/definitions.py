@@ -1,6 +1,7 @@
 """Terms that several jobs must understand in the same way."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +25,14 @@ OFFICE_LEVELS = ("DETAIL", "REGION SUBTOTAL", "GRAND TOTAL")
 
 READMISSION_DAYS = 30
 
-# The "today" of jobs that are given no run date: the day on which the extracts were taken.
-EXTRACT_DATE = dt.date(2024, 7, 1)
+# A scheduler that reruns a past day can name it here, as yyyy-mm-dd, for all jobs at once.
+RUN_DATE_VARIABLE = "CAREFRAME_RUN_DATE"
+
+
+def today() -> dt.date:
+    """The run date of a job that is given none."""
+    stated = os.environ.get(RUN_DATE_VARIABLE)
+    return dt.date.fromisoformat(stated) if stated else dt.date.today()
 
 
 def patient_ranges(rows: DataFrame, span: Span, *columns: str) -> Ranges:

@@ -18,43 +18,59 @@ def eligibility_npi_merge(spark: SparkSession, source: str, output: str | None =
 
     The table starts as the extract eligibility_npis with one row per NPI. The column action says
     whether an NPI came from a file (insert), was refreshed by one (update) or is untouched (keep).
+    Files may come in any order and over any number of runs, as the table provider_members keeps
+    the last date on which each member was listed with each NPI.
     """
-    path = child_path(output_folder(spark, output), "eligibility_providers")
-    table = MergedTable(spark, path, ["npi"])
-    members = read_members(spark, source)
-    if not table.exists():
-        table.replace(_one_row_per_npi(read_extract(spark, source, "eligibility_npis")))
-    table.merge(refreshed_providers(table.read(), members))
-    return table.read().drop("counted_on")
+    output = output_folder(spark, output)
+    providers = MergedTable(spark, child_path(output, "eligibility_providers"), ["npi"])
+    members = MergedTable(spark, child_path(output, "provider_members"), ["npi", "member_id"])
+    listed = _one_row_per_npi(read_extract(spark, source, "eligibility_npis"))
+    lines = materialize(read_members(spark, source))
+    if not providers.exists():
+        providers.replace(listed)
+
+    sightings = lines.select(*members.keys, "file_date")
+    known = members.read(matching=lines.select("npi")) if members.exists() else sightings.limit(0)
+    latest = materialize(
+        sightings.union(known).groupBy(members.keys).agg(F.max("file_date").alias("file_date"))
+    )
+    members.merge(latest.subtract(known))
+    providers.synchronize(refreshed_providers(providers.read().union(listed), lines, latest))
+    return providers.read().drop("name_is_listed")
 
 
-def refreshed_providers(stored: DataFrame, members: DataFrame) -> DataFrame:
-    """The new rows of eligibility_providers for the NPIs on the given lines.
+def refreshed_providers(stored: DataFrame, lines: DataFrame, sightings: DataFrame) -> DataFrame:
+    """All rows of eligibility_providers, given the last sightings of the members of NPIs on lines.
 
-    member_count is taken from an NPI's latest file date, over all payers, whose files of one date
-    must therefore be merged together. counted_on remembers that date, so that an older file
-    merged afterwards does not set the count back.
+    member_count is taken from an NPI's latest file date, over all payers.
     """
-    sent = (
-        members.groupBy("npi", "file_date")
-        .agg(F.count_distinct("member_id").alias("members"), F.min("provider_name").alias("name"))
+    counts = (
+        sightings.groupBy("npi", "file_date")
+        .count()
         .groupBy("npi")
-        .agg(
-            F.min("name").alias("sent_name"),
-            F.min("file_date").alias("first_file"),
-            F.max("file_date").alias("last_file"),
-            F.max_by("members", "file_date").alias("members"),
-        )
+        .agg(F.max_by("count", "file_date").alias("recount"))
     )
-    is_stale = F.col("last_file") < F.col("counted_on")
-    was_in_extract = F.col("action") != "insert"
-    return sent.join(stored, "npi", "left").select(
+    sent = lines.select(
         "npi",
-        F.coalesce("provider_name", "sent_name").alias("provider_name"),
-        F.least("first_seen_date", "first_file").alias("first_seen_date"),
-        F.when(is_stale, F.col("member_count")).otherwise(F.col("members")).alias("member_count"),
-        F.when(was_in_extract, "update").otherwise("insert").alias("action"),
-        F.greatest("counted_on", "last_file").alias("counted_on"),
+        "provider_name",
+        F.col("file_date").alias("first_seen_date"),
+        F.lit("insert").alias("action"),
+    )
+    was_sent, was_listed = F.col("action") != "keep", F.col("action") != "insert"
+    listed_name = F.max(F.when(F.col("name_is_listed"), F.col("provider_name")))
+    last_count = F.max(F.when(was_sent, F.col("member_count")))
+    actions = {"keep": ~F.bool_or(was_sent), "update": F.bool_or(was_listed)}
+    return (
+        stored.unionByName(sent, allowMissingColumns=True)
+        .unionByName(counts, allowMissingColumns=True)
+        .groupBy("npi")
+        .agg(
+            F.coalesce(listed_name, F.min("provider_name")).alias("provider_name"),
+            F.min("first_seen_date").alias("first_seen_date"),
+            F.coalesce(F.max("recount"), last_count, F.max("member_count")).alias("member_count"),
+            first_label(actions, default="insert").alias("action"),
+            listed_name.isNotNull().alias("name_is_listed"),
+        )
     )
 
 
@@ -102,6 +118,6 @@ def _one_row_per_npi(providers: DataFrame) -> DataFrame:
             F.min("first_seen_date").alias("first_seen_date"),
             F.max("member_count").cast("long").alias("member_count"),
             F.lit("keep").alias("action"),
-            F.lit(None).cast("date").alias("counted_on"),
         )
+        .withColumn("name_is_listed", filled("provider_name"))
     )

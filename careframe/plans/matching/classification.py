@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from careframe.functions.columns import all_of, filled
 from careframe.functions.labels import first_label
 from careframe.operators.overlap import Ranges, flag_overlapping, join_overlapping
-from careframe.operators.skew import left_join_many, with_presence
+from careframe.operators.skew import HotKeys, find_hot_keys, left_join_many, with_presence
 from careframe.plans.definitions import APPROVAL, ENCOUNTER, PATIENT, STAY, patient_ranges
 from careframe.sources.extracts import read_extract
 
@@ -48,9 +48,9 @@ def by_patient_day(claims: DataFrame, *columns: str) -> DataFrame:
     return keyed.where(filled(*PATIENT_DAY))
 
 
-def with_claim_flag(events: DataFrame, claims: DataFrame) -> DataFrame:
+def with_claim_flag(events: DataFrame, claims: DataFrame, hot: HotKeys) -> DataFrame:
     """Add has_claim: whether some claim matches the event."""
-    return with_presence(events, by_patient_day(claims), PATIENT_DAY, "has_claim")
+    return with_presence(events, by_patient_day(claims), PATIENT_DAY, "has_claim", hot)
 
 
 def classify_events(
@@ -65,8 +65,9 @@ def classify_events(
         "has_hie": Ranges(encounters, ENCOUNTER),
         "has_auth": Ranges(authorizations, APPROVAL),
     }
-    flagged = with_claim_flag(flag_overlapping(Ranges(events, STAY), sources, key=PATIENT), claims)
-    return flagged.withColumn(
+    hot = find_hot_keys([PATIENT], events, encounters, authorizations)
+    flagged = flag_overlapping(Ranges(events, STAY), sources, key=PATIENT, hot=hot)
+    return with_claim_flag(flagged, claims, hot).withColumn(
         "match_type", match_type(F.col("has_claim"), F.col("has_hie"), F.col("has_auth"), classes)
     )
 
@@ -82,7 +83,8 @@ def read_match_sources(
 def read_claimed_events(spark: SparkSession, source: str) -> DataFrame:
     """Read the clinical events with the flag has_claim."""
     events = read_extract(spark, source, "clinical_events")
-    return with_claim_flag(events, read_extract(spark, source, "claims"))
+    claims = read_extract(spark, source, "claims")
+    return with_claim_flag(events, claims, find_hot_keys(PATIENT_DAY, events))
 
 
 def three_way_match(spark: SparkSession, source: str) -> DataFrame:
@@ -92,13 +94,29 @@ def three_way_match(spark: SparkSession, source: str) -> DataFrame:
     null id for a source that has none.
     """
     events, claims, encounters, authorizations = read_match_sources(spark, source)
-    overlapping = join_overlapping(
-        patient_ranges(events, STAY, "event_id"),
+    claims = by_patient_day(claims, "claim_id")
+    # One sample finds both the days with very many claims and the patients with very many ranges.
+    undated = (
+        table.withColumn("admit_date", F.lit(None).cast("date"))
+        for table in (events, encounters, authorizations)
+    )
+    hot = find_hot_keys(PATIENT_DAY, claims, *undated)
+    stays = patient_ranges(events, STAY, "event_id")
+    ranges = [
         patient_ranges(encounters, ENCOUNTER, "hie_encounter_id"),
         patient_ranges(authorizations, APPROVAL, "authorization_id"),
-        key=PATIENT,
-    )
-    linked = left_join_many(overlapping, by_patient_day(claims, "claim_id"), PATIENT_DAY)
+    ]
+
+    def with_ranges(rows: DataFrame) -> DataFrame:
+        return join_overlapping(Ranges(rows, STAY), *ranges, key=PATIENT, hot=hot.on_first_key())
+
+    # Claims come before the fan-out, except on days on which they are the larger fan-out.
+    is_busy_day = hot.matches if hot else F.lit(False)
+    ordinary = stays.rows.where(~is_busy_day)
+    linked = with_ranges(ordinary.join(claims.where(~is_busy_day), list(PATIENT_DAY), "left"))
+    if hot:
+        busy = with_ranges(stays.rows.where(is_busy_day))
+        linked = linked.unionByName(left_join_many(busy, claims.where(is_busy_day), PATIENT_DAY, hot))
     ids = ["claim_id", "hie_encounter_id", "authorization_id"]
     return linked.select(
         "event_id", *PATIENT_DAY, *ids, match_type(*map(filled, ids)).alias("match_type")

@@ -1,12 +1,10 @@
-"""The stored results of matching: the coverage report and the classified event tables."""
+"""The stored results of matching: the coverage report and the classified event table."""
 
-import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careframe.functions.columns import filled
-from careframe.functions.dates import midnight
 from careframe.functions.numbers import percent
 from careframe.operators.overlap import Ranges, aggregate_overlapping
 from careframe.operators.reconcile import count_by_system
@@ -21,14 +19,11 @@ from careframe.plans.matching.classification import (
     match_type,
     read_match_sources,
 )
-from careframe.sources.merged_table import MergedTable
-from careframe.sources.storage import child_path, output_folder, publish
+from careframe.sources.storage import output_folder, publish
 
 # What the report shows for each dimension in the rows that total over it.
 COVERAGE_LABELS = {"region": "ALL REGIONS", "office_name": "ALL OFFICES", "match_type": "ALL TYPES"}
 
-LATE_CLAIM_CUTOFF = dt.date(2024, 4, 1)
-
 
 class IncompleteTableError(RuntimeError):
     """A stored table does not hold every event exactly once."""
@@ -38,7 +33,13 @@ def hierarchy_report(
     spark: SparkSession, source: str, *, label_by: LabelBy = "null", totals_last: bool = False
 ) -> DataFrame:
     """Count events and the percent claimed by region, office and match type, with subtotals."""
-    events = classify_events(*read_match_sources(spark, source))
+    return hierarchy_of(classify_events(*read_match_sources(spark, source)), label_by, totals_last)
+
+
+def hierarchy_of(
+    events: DataFrame, label_by: LabelBy = "null", totals_last: bool = False
+) -> DataFrame:
+    """:func:`hierarchy_report` for events that already have has_claim and match_type."""
     counts = {"event_count": F.count("*"), "claimed": F.count_if("has_claim")}
     report = subtotals(events, list(COVERAGE_LABELS), counts)
     report = report.withColumn("claims_pct", percent("claimed", "event_count")).drop("claimed")
@@ -60,67 +61,12 @@ def patient_events_build(spark: SparkSession, source: str, output: str | None =
     """Store the table patient_events: each event with its match class and the evidence for it.
 
     The evidence is the number of distinct matching ids per source, and the lowest claim id. The
-    job fails if the stored table does not hold every event exactly once.
+    job fails, leaving any earlier table in place, unless it has written every event exactly once.
     """
     events, claims, encounters, authorizations = read_match_sources(spark, source)
     table = count_matches(events, claims, encounters, authorizations)
-    stored = publish(table, output_folder(spark, output), "patient_events")
-    check_each_event_once(stored, events)
-    return stored
-
-
-def late_claim_rematch(
-    spark: SparkSession,
-    source: str,
-    output: str | None = None,
-    *,
-    cutoff: dt.date = LATE_CLAIM_CUTOFF,
-) -> DataFrame:
-    """Merge late claims into the stored match classes, and list the events whose class changed.
-
-    The table event_classes is first built, if it is missing, from the claims received before
-    ``cutoff``. After that only claims and the stored table are read.
-    """
-    events, claims, encounters, authorizations = read_match_sources(spark, source)
-    path = child_path(output_folder(spark, output), "event_classes")
-    classes = MergedTable(spark, path, ["event_id"])
-    is_late = F.col("received_at") >= midnight(cutoff)
-    if not classes.exists():
-        classified = classify_events(events, claims.where(~is_late), encounters, authorizations)
-        classes.replace(
-            classified.select(
-                "event_id",
-                *PATIENT_DAY,
-                "has_claim",
-                "has_hie",
-                "has_auth",
-                "match_type",
-                F.lit(None).cast("string").alias("old_match_type"),
-                F.lit(None).cast("timestamp_ntz").alias("first_claim_at"),
-            )
-        )
-    classes.merge(reclassify(classes.read(), claims.where(is_late)))
-    return (
-        classes.read()
-        .where(filled("old_match_type"))
-        .select("event_id", "old_match_type", "match_type", "first_claim_at")
-        .withColumnRenamed("match_type", "new_match_type")
-    )
-
-
-def reclassify(classes: DataFrame, new_claims: DataFrame) -> DataFrame:
-    """The new rows of event_classes for the events that get their first claim."""
-    arrivals = (
-        by_patient_day(new_claims, "received_at")
-        .groupBy(*PATIENT_DAY)
-        .agg(F.min("received_at").alias("first_claim_at"))
-    )
-    unclaimed = classes.where(~F.col("has_claim")).drop("first_claim_at")
-    return (
-        lookup(unclaimed, arrivals, PATIENT_DAY, "inner")
-        .withColumns({"old_match_type": F.col("match_type"), "has_claim": F.lit(True)})
-        .withColumn("match_type", match_type(F.lit(True), F.col("has_hie"), F.col("has_auth")))
-    )
+    check = partial(check_each_event_once, events=events)
+    return publish(table, output_folder(spark, output), "patient_events", check)
 
 
 def count_matches(

@@ -17,8 +17,8 @@ SELECT
     END AS row_level,
     count(*) AS event_count,
     count(lag_days) AS notified_count,
-    ((2000 * count(*) FILTER (lag_days <= 2) + count(*)) // (2 * count(*))) / 10 AS timely_pct,
+    ((2000 * count(*) FILTER (lag_days <= 2) + count(*)) // nullif(2 * count(*), 0)) / 10
+        AS timely_pct,
     median(lag_days)::DOUBLE AS median_lag
 FROM lags
 GROUP BY ROLLUP (region, office_name)
-HAVING count(*) > 0

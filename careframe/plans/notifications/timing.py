@@ -8,7 +8,7 @@ from careframe.functions.labels import first_label
 from careframe.functions.numbers import percent, sum_or_zero
 from careframe.operators.overlap import aggregate_overlapping
 from careframe.operators.percentiles import histogram_percentiles
-from careframe.operators.subtotals import ROLLED_UP
+from careframe.operators.subtotals import ROLLED_UP, level_name, with_grand_total
 from careframe.plans.definitions import (
     ENCOUNTER,
     OFFICE,
@@ -56,7 +56,7 @@ def notification_scorecard(spark: SparkSession, source: str, *, timely_days: int
         percent(sum_or_zero(F.when(lag <= timely_days, events)), F.sum(events)).alias("timely_pct"),
         F.percentile(lag, 0.5, events).alias("median_lag"),
     )
-    return scorecard.select(
+    return with_grand_total(scorecard, OFFICE, "event_count", "notified_count").select(
         *OFFICE, office_level(), "event_count", "notified_count", "timely_pct", "median_lag"
     )
 
@@ -65,17 +65,19 @@ def facility_notification_lag(spark: SparkSession, source: str) -> DataFrame:
     """Report per sending facility, and overall, how many days its first notices take.
 
     The office scorecard shows who hears late; this shows who sends late. Each encounter counts
-    once per facility, from its start to the facility's earliest notice of it.
+    once per facility, from its start to the facility's earliest notice of it. Notices that name no
+    facility form a group of their own, which row_level tells from the overall row.
     """
     notices = read_extract(spark, source, "hie_encounters")
     lag = F.datediff(F.col("notified_at").cast("date"), ENCOUNTER.first_day)
     first_notices = (
-        notices.where(filled("facility", "notified_at", ENCOUNTER.start))
+        notices.where(filled("notified_at", ENCOUNTER.start))
         .groupBy("facility", "hie_encounter_id")
         .agg(F.min(F.struct("notified_at", lag.alias("lag")))["lag"].alias("lag"))
     )
     report = histogram_percentiles(first_notices, ["facility"], "lag", (50, 90, 100))
-    return report.drop(ROLLED_UP).toDF("facility", "encounters", "p50_lag", "p90_lag", "max_lag")
+    named = report.withColumn(ROLLED_UP, level_name(("DETAIL", "GRAND TOTAL")))
+    return named.toDF("facility", "row_level", "encounters", "p50_lag", "p90_lag", "max_lag")
 
 
 def with_notice_lag(events: DataFrame, encounters: DataFrame, *columns: str) -> DataFrame:

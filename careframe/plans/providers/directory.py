@@ -11,7 +11,7 @@ from careframe.functions.identifiers import is_ten_digits
 from careframe.functions.text import trim_to_null
 from careframe.operators.reconcile import stack
 from careframe.operators.skew import absent_from, with_presence
-from careframe.plans.definitions import EXTRACT_DATE
+from careframe.plans.definitions import today
 from careframe.plans.providers.systems import is_active, read_systems
 from careframe.sources.extracts import read_extract
 from careframe.sources.merged_table import MergedTable
@@ -58,7 +58,7 @@ def provider_directory(spark: SparkSession, source: str, output: str | None = No
 
 
 def reference_provider_sync(
-    spark: SparkSession, source: str, output: str | None = None, *, run_date: dt.date = EXTRACT_DATE
+    spark: SparkSession, source: str, output: str | None = None, *, run_date: dt.date | None = None
 ) -> DataFrame:
     """Add new eligibility providers to the reference list, and deactivate those who have left.
 
@@ -77,7 +77,7 @@ def reference_provider_sync(
     rejected = unlisted.where(~filled("npi") | ~is_ten_digits("npi")).withColumn("reason", reason)
     publish(rejected, output, "quarantined_providers")
 
-    newcomers = _newcomers(unlisted.where(is_ten_digits("npi")), run_date)
+    newcomers = _newcomers(unlisted.where(is_ten_digits("npi")), run_date or today())
     table.replace(_reviewed(listed, eligibility).unionByName(newcomers, allowMissingColumns=True))
     return table.read().select("npi", "provider_name", "status", "added_date", "action")
 
@@ -87,7 +87,7 @@ def _directory_entries(rows: DataFrame, trust: int, dated_by: str | None) -> Dat
     entries = {column: trim_to_null(column) for column in texts} | {"trust": F.lit(trust)}
     if dated_by:
         # Any fixed origin will do: the age only has to sort newer rows first.
-        entries["age"] = midnight(EXTRACT_DATE) - F.col(dated_by).cast("timestamp_ntz")
+        entries["age"] = midnight(dt.date(2000, 1, 1)) - F.col(dated_by).cast("timestamp_ntz")
     return rows.select(*aliased(entries))
 
 

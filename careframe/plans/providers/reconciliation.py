@@ -24,7 +24,7 @@ from careframe.operators.reconcile import (
     stack,
 )
 from careframe.operators.skew import absent_from, fold_copies, repeat_rows
-from careframe.plans.definitions import EXTRACT_DATE
+from careframe.plans.definitions import today
 from careframe.plans.providers.systems import is_active, read_systems
 from careframe.sources.extracts import read_extract
 from careframe.sources.storage import child_path, output_folder, publish_all
@@ -56,17 +56,17 @@ def npi_presence_matrix(
 
 
 def npi_not_onboarded(
-    spark: SparkSession, source: str, *, run_date: dt.date = EXTRACT_DATE
+    spark: SparkSession, source: str, *, run_date: dt.date | None = None
 ) -> DataFrame:
     """List the eligibility providers not yet in the reference list, most members first."""
-    return onboarding_report(read_systems(spark, source, "eligibility", "reference"), run_date)
+    systems = read_systems(spark, source, "eligibility", "reference")
+    return onboarding_report(systems, run_date or today())
 
 
-def npi_orphaned(
-    spark: SparkSession, source: str, *, run_date: dt.date = EXTRACT_DATE
-) -> DataFrame:
+def npi_orphaned(spark: SparkSession, source: str, *, run_date: dt.date | None = None) -> DataFrame:
     """List the active reference providers that have left eligibility, latest claim first."""
-    return orphan_report(read_systems(spark, source, "eligibility", "reference"), run_date)
+    systems = read_systems(spark, source, "eligibility", "reference")
+    return orphan_report(systems, run_date or today())
 
 
 def npi_mismatches(spark: SparkSession, source: str, *, null_safe: bool = False) -> DataFrame:
@@ -97,14 +97,14 @@ def payer_reconciliation(
 
 
 def provider_reconciliation_run(
-    spark: SparkSession, source: str, output: str | None = None, *, run_date: dt.date = EXTRACT_DATE
+    spark: SparkSession, source: str, output: str | None = None, *, run_date: dt.date | None = None
 ) -> DataFrame:
     """Publish the six reconciliation reports and a worklist of problems, and return the worklist.
 
     The tables go to ``<output>/run_date=<date>``, replacing those of an earlier run for that date.
     All four systems are checked before anything is written.
     """
-    systems = read_systems(spark, source)
+    systems, run_date = read_systems(spark, source), run_date or today()
     tables = {
         "npi_gaps": gap_report(systems),
         "npi_presence_matrix": presence_matrix(systems, "npi"),

@@ -19,4 +19,3 @@ SELECT
     costs[(75 * cost_count + 99) // 100] AS p75,
     costs[(95 * cost_count + 99) // 100] AS p95
 FROM levels
-WHERE cost_count > 0

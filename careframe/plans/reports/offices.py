@@ -13,8 +13,29 @@ from careframe.sources.extracts import read_extract
 
 def vs_group_average(spark: SparkSession, source: str) -> DataFrame:
     """Compare each office's capture rate with the unweighted mean of the offices of its region."""
-    offices = capture_rates(read_claimed_events(spark, source), *OFFICE)
-    return compare_to_group(offices, ["region"], "capture_rate").select(
+    return region_comparison_of(capture_rates(read_claimed_events(spark, source), *OFFICE))
+
+
+def percent_of_total(spark: SparkSession, source: str) -> DataFrame:
+    """Show each office name's share of all events, largest first."""
+    events = read_extract(spark, source, "clinical_events")
+    return shares_of(events.groupBy("office_name").agg(F.count("*").alias("event_count")))
+
+
+def rankings(spark: SparkSession, source: str) -> DataFrame:
+    """Rank office names by capture rate: with gaps after ties, without gaps, and without ties."""
+    return rankings_of(capture_rates(read_claimed_events(spark, source), "office_name"))
+
+
+def quartile_tiers(spark: SparkSession, source: str) -> DataFrame:
+    """Split office names into four tiers of nearly equal size by capture rate, then by name."""
+    return tiers_of(capture_rates(read_claimed_events(spark, source), "office_name"))
+
+
+def region_comparison_of(offices: DataFrame) -> DataFrame:
+    """:func:`vs_group_average` for a summary with one row per region and office."""
+    exact = offices.withColumn("capture_rate", F.col("capture_rate").cast("decimal(18,1)"))
+    return compare_to_group(exact, ["region"], "capture_rate").select(
         *OFFICE,
         shown_capture_rate(),
         F.col("group_avg").alias("region_avg"),
@@ -23,26 +44,23 @@ def vs_group_average(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def percent_of_total(spark: SparkSession, source: str) -> DataFrame:
-    """Show each office name's share of all events, largest first."""
-    events = read_extract(spark, source, "clinical_events")
-    offices = events.groupBy("office_name").agg(F.count("*").alias("event_count"))
-    shares = share_of_total(offices, "event_count", total_column="company_total")
+def shares_of(offices: DataFrame) -> DataFrame:
+    """:func:`percent_of_total` for a summary with one row per office name."""
+    counts = offices.select("office_name", "event_count")
+    shares = share_of_total(counts, "event_count", total_column="company_total")
     return shares.orderBy(F.desc("event_count"), "office_name")
 
 
-def rankings(spark: SparkSession, source: str) -> DataFrame:
-    """Rank office names by capture rate: with gaps after ties, without gaps, and without ties."""
-    offices = capture_rates(read_claimed_events(spark, source), "office_name")
+def rankings_of(offices: DataFrame) -> DataFrame:
+    """:func:`rankings` for a summary with one row per office name."""
     ranks = ("rank_with_gaps", "rank_no_gaps", "unique_position")
-    return rank_rows(offices, "capture_rate", ["office_name"]).select(
+    return rank_rows(offices, "capture_rate", ["office_name"], few=True).select(
         "office_name", shown_capture_rate(), *(F.col(rank).cast("int") for rank in ranks)
     )
 
 
-def quartile_tiers(spark: SparkSession, source: str) -> DataFrame:
-    """Split office names into four tiers of nearly equal size by capture rate, then by name."""
-    offices = capture_rates(read_claimed_events(spark, source), "office_name")
-    return assign_tiers(offices, "capture_rate", ["office_name"]).select(
+def tiers_of(offices: DataFrame) -> DataFrame:
+    """:func:`quartile_tiers` for a summary with one row per office name."""
+    return assign_tiers(offices, "capture_rate", ["office_name"], few=True).select(
         "office_name", shown_capture_rate(), F.col("tier_number").alias("quartile"), "tier"
     )

@@ -40,7 +40,13 @@ def office_totals(
     spark: SparkSession, source: str, *, label_by: LabelBy = "null", totals_last: bool = False
 ) -> DataFrame:
     """Report event count, total cost and mean cost per office name, with a company total."""
-    events = read_extract(spark, source, "clinical_events")
+    return office_totals_of(read_extract(spark, source, "clinical_events"), label_by, totals_last)
+
+
+def office_totals_of(
+    events: DataFrame, label_by: LabelBy = "null", totals_last: bool = False
+) -> DataFrame:
+    """:func:`office_totals` for the given events."""
     measures = {"event_count": F.count("*"), "total_cost": F.sum("cost"), "costed": F.count("cost")}
     report = subtotals(events, ["office_name"], measures).select(
         "office_name",
@@ -57,7 +63,11 @@ def grouping_levels(spark: SparkSession, source: str) -> DataFrame:
 
     The tag tells a subtotal from the group of events that really lack an office or a region.
     """
-    events = read_extract(spark, source, "clinical_events")
+    return grouping_levels_of(read_extract(spark, source, "clinical_events"))
+
+
+def grouping_levels_of(events: DataFrame) -> DataFrame:
+    """:func:`grouping_levels` for the given events."""
     report = subtotals(events, OFFICE, {"event_count": F.count("*")})
     return report.orderBy(*details_first(OFFICE)).select(*OFFICE, "event_count", office_level())
 
@@ -66,7 +76,11 @@ def rollup_report(
     spark: SparkSession, source: str, *, label_by: LabelBy = "null", totals_last: bool = False
 ) -> DataFrame:
     """Roll event counts up from office to region to company, with labelled subtotals."""
-    events = read_extract(spark, source, "clinical_events")
+    return rollup_of(read_extract(spark, source, "clinical_events"), label_by, totals_last)
+
+
+def rollup_of(events: DataFrame, label_by: LabelBy = "null", totals_last: bool = False) -> DataFrame:
+    """:func:`rollup_report` for the given events."""
     report = subtotals(events, OFFICE, {"event_count": F.count("*")})
     return label_totals(report, ROLLUP_LABELS, label_by, totals_last)
 
@@ -75,7 +89,11 @@ def cube_report(
     spark: SparkSession, source: str, *, label_by: LabelBy = "null", totals_last: bool = False
 ) -> DataFrame:
     """Cross-tabulate events by region and match type, with totals along both."""
-    events = classify_events(*read_match_sources(spark, source))
+    return cube_of(classify_events(*read_match_sources(spark, source)), label_by, totals_last)
+
+
+def cube_of(events: DataFrame, label_by: LabelBy = "null", totals_last: bool = False) -> DataFrame:
+    """:func:`cube_report` for events that already have their match_type."""
     dimensions = list(CUBE_LABELS)
     report = subtotals(events, dimensions, {"event_count": F.count("*")}, cube_levels(dimensions))
     return label_totals(report, CUBE_LABELS, label_by, totals_last)
@@ -87,8 +105,13 @@ def executive_report(spark: SparkSession, source: str, *, totals_last: bool = Fa
     A region's total heads its offices, or follows them with ``totals_last``. sort_order is the
     depth of a line: 0 for the company, 1 for a region and 2 for an office.
     """
+    return executive_lines_of(read_claimed_events(spark, source), totals_last)
+
+
+def executive_lines_of(events: DataFrame, totals_last: bool = False) -> DataFrame:
+    """:func:`executive_report` for events that already have the flag has_claim."""
     measures = {"events": F.count("*"), "with_claims": F.count_if("has_claim")}
-    report = subtotals(read_claimed_events(spark, source), OFFICE, measures)
+    report = subtotals(events, OFFICE, measures)
     report = report.withColumn("sort_order", len(OFFICE) - F.bit_count(ROLLED_UP))
     caption_by_depth = F.array(
         F.lit("=== COMPANY TOTAL ==="),

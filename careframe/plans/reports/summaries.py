@@ -52,8 +52,12 @@ def summary_tables_build(spark: SparkSession, source: str, output: str | None =
 
     Each table replaces its earlier version. Returns the four stacked, named in the column summary.
     """
-    output = output_folder(spark, output)
-    events = read_claimed_events(spark, source).withColumns(
+    return store_summaries(read_claimed_events(spark, source), output_folder(spark, output))
+
+
+def store_summaries(claimed_events: DataFrame, output: str) -> DataFrame:
+    """:func:`summary_tables_build` for events that already have the flag has_claim."""
+    events = claimed_events.withColumns(
         {"event_date": F.col("admit_date"), "month_year": month_start("admit_date")}
     )
     dimensions = [*_PERIODS, *OFFICE]

@@ -15,12 +15,17 @@ from careframe.sources.extracts import read_extract
 
 def running_totals(spark: SparkSession, source: str) -> DataFrame:
     """Track daily and cumulative cost. running_count counts the days that had events."""
-    days = (
+    return running_totals_of(
         read_extract(spark, source, "clinical_events")
         .where(filled("admit_date"))
         .groupBy(F.col("admit_date").alias("event_date"))
-        .agg(F.sum("cost").alias("daily_cost"))
+        .agg(F.sum("cost").alias("total_cost"))
     )
+
+
+def running_totals_of(summary: DataFrame) -> DataFrame:
+    """:func:`running_totals` for a summary with one row per day."""
+    days = summary.select("event_date", F.col("total_cost").alias("daily_cost"))
     return (
         with_running_total(days, "event_date", "daily_cost")
         .withColumn("running_total", F.col("running_total").cast(MONEY_TOTAL))
@@ -30,9 +35,13 @@ def running_totals(spark: SparkSession, source: str) -> DataFrame:
 
 def period_change(spark: SparkSession, source: str) -> DataFrame:
     """Compare each month's event count with that of the last earlier month that had events."""
-    months = monthly_counts(read_extract(spark, source, "clinical_events"))
+    return period_change_of(monthly_counts(read_extract(spark, source, "clinical_events")))
+
+
+def period_change_of(summary: DataFrame) -> DataFrame:
+    """:func:`period_change` for a summary with one row per month."""
     return (
-        with_change(months, "month_year", "event_count")
+        with_change(summary.select("month_year", "event_count"), "month_year", "event_count")
         .withColumnsRenamed({"value_before": "prev_month", "change": "month_change"})
         .orderBy("month_year")
     )

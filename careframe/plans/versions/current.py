@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from careframe.functions.columns import filled
 from careframe.functions.dates import midnight
 from careframe.functions.labels import first_label
+from careframe.functions.numbers import checksum
 from careframe.operators.groups import first_per_group
 from careframe.plans.definitions import PATIENT
 from careframe.sources.extracts import read_extract
 from careframe.sources.merged_table import MergedTable
-from careframe.sources.storage import child_path, output_folder, publish
+from careframe.sources.storage import child_path, exists, output_folder, publish, write_new_file
 
 RECORD_KEY = (PATIENT, "event_date")
 VERSION_COLUMNS = ("record_id", "created_timestamp", "event_type", "cost")
@@ -82,8 +83,9 @@ def source_event_upsert(
 ) -> DataFrame:
     """Merge the feed, delivery by delivery, into the table event_records, and return that table.
 
-    Deliveries are numbered from 1 and cut by arrival time. Each is merged once and then skipped,
-    so a stopped run resumes where it was; rows that arrive afterwards need a delivery of their own.
+    Deliveries are numbered from 1 and cut by arrival time. One is skipped if exactly its records
+    have been merged before, so a stopped run resumes where it was, and one that has gained records
+    since is merged again.
     """
     feed = read_extract(spark, source, "source_events")
     path = child_path(output_folder(spark, output), "event_records")
@@ -91,28 +93,31 @@ def source_event_upsert(
     for number, (start, end) in enumerate(pairwise([None, *delivery_starts, None]), 1):
         delivery = feed.where(F.col("received_at") >= midnight(start)) if start else feed
         delivery = delivery.where(F.col("received_at") < midnight(end)) if end else delivery
-        merge_delivery(table, delivery, number)
+        contents = delivery.agg(checksum("record_id")).first()[0]
+        receipt = child_path(path, "_receipts", f"{number}-{contents}")
+        if not exists(spark, receipt):
+            merge_delivery(table, delivery, number)
+            write_new_file(spark, receipt, b"")
     return table.read()
 
 
 def merge_delivery(table: MergedTable, delivery: DataFrame, number: int) -> None:
-    """Commit the records of a delivery that were written later than the stored ones."""
-    if table.has_commit(number):
-        return
-    columns = [*RECORD_KEY, *VERSION_COLUMNS]
-    changes = newest_versions(delivery.where(is_usable()).select(*columns))
-    inserted_batch = F.lit(number)
+    """Commit what a delivery changes. Neither the order of deliveries nor a repeat matters."""
+    versions = newest_versions(delivery.where(is_usable()).select(*RECORD_KEY, *VERSION_COLUMNS))
+    changes = versions.withColumns(dict.fromkeys(["inserted_batch", "updated_batch"], F.lit(number)))
     if table.exists():
         stored = table.read().select(*RECORD_KEY, F.struct("*").alias("stored"))
         written, stored_written = F.col("created_timestamp"), F.col("stored.created_timestamp")
-        wins_tie = (written == stored_written) & (F.col("record_id") < F.col("stored.record_id"))
-        changes = changes.join(stored, list(RECORD_KEY), "left").where(
-            stored_written.isNull() | (written > stored_written) | wins_tie
+        loses_tie = (written == stored_written) & (F.col("record_id") >= F.col("stored.record_id"))
+        merged = (
+            F.when((written < stored_written) | loses_tie, F.col("stored"))
+            .otherwise(F.struct(*changes.columns))
+            .withField("inserted_batch", F.least("inserted_batch", "stored.inserted_batch"))
         )
-        inserted_batch = F.coalesce("stored.inserted_batch", inserted_batch)
-    table.merge(
-        changes.select(
-            *columns, inserted_batch.alias("inserted_batch"), F.lit(number).alias("updated_batch")
-        ),
-        commit=number,
-    )
+        changes = (
+            changes.join(stored, list(RECORD_KEY), "left")
+            .withColumn("merged", merged)
+            .where(~F.col("merged").eqNullSafe(F.col("stored")))
+            .select("merged.*")
+        )
+    table.merge(changes, commit=(table.last_commit() or 0) + 1)

@@ -33,3 +33,8 @@ FILES_PER_BATCH = Setting("spark.careframe.filesPerBatch", 1000)
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread_tasks(spark: SparkSession) -> int:
+    """The number of tasks for rows that are few but about to be multiplied."""
+    return max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)

@@ -1,28 +1,61 @@
-"""Reading source extracts from a folder or a catalog."""
+"""Reading source extracts from folders and catalogs."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from careframe.functions.numbers import checksum
 from careframe.sources.schemas import check_schema
-from careframe.sources.storage import child_path
+from careframe.sources.storage import child_path, path_of_uri
 
 CATALOG_PREFIX = "catalog:"
 
 
-def extract_path(source: str, table: str) -> str:
-    """Where an extract lies in the folder ``source``: one Parquet file, or a folder of them."""
+@dataclass(frozen=True)
+class Relocated:
+    """A source of which some extracts lie elsewhere: at a path, or at ``catalog:<table name>``."""
+
+    rest: "Source"
+    locations: Mapping[str, str]
+
+
+# A folder that holds ``<extract>.parquet``, or ``catalog:<schema>`` for tables in a catalog.
+Source = str | Relocated
+
+
+def extract_location(source: Source, table: str) -> str:
+    """Where an extract lies: a Parquet file, a folder of them, or ``catalog:<table name>``."""
+    if isinstance(source, Relocated):
+        return str(source.locations.get(table) or extract_location(source.rest, table))
+    if str(source).startswith(CATALOG_PREFIX):
+        return f"{source}.{table}"
     return child_path(source, f"{table}.parquet")
 
 
-def read_extract(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """Read one extract, stopping at once if a column is missing or mistyped.
+def catalog_name(location: str) -> str | None:
+    """The name of the table at a location; None if the location is a path."""
+    return location.removeprefix(CATALOG_PREFIX) if location.startswith(CATALOG_PREFIX) else None
 
-    ``source`` is a folder that holds ``<table>.parquet``, or ``catalog:<schema>`` for tables
-    registered in the session's catalog.
-    """
-    source = str(source)
-    if source.startswith(CATALOG_PREFIX):
-        rows = spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{table}")
-    else:
-        rows = spark.read.parquet(extract_path(source, table))
+
+def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
+    """Read a table of the source, whatever its columns."""
+    location = extract_location(source, table)
+    return spark.table(name) if (name := catalog_name(location)) else spark.read.parquet(location)
+
+
+def read_extract(spark: SparkSession, source: Source, table: str) -> DataFrame:
+    """Read one extract, stopping at once if a column is missing or mistyped."""
+    rows = read_table(spark, source, table)
     check_schema(rows, table)
     return rows
+
+
+def files_version(rows: DataFrame) -> str | None:
+    """A name that changes whenever a file behind ``rows`` does; None if they have no files."""
+    paths = [path_of_uri(file) for file in rows.inputFiles()]
+    if not paths:
+        return None
+    files = rows.sparkSession.read.format("binaryFile").load(paths)
+    return files.agg(checksum("path", "length", F.unix_millis("modificationTime"))).first()[0]

@@ -1,16 +1,21 @@
 """A stored table into which changes are merged without rewriting what stays the same."""
 
-from collections.abc import Iterator, Sequence
+import json
+from collections.abc import Collection, Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from careframe.operators.groups import first_per_group
 from careframe.operators.skew import lookup
-from careframe.sources.storage import child_path, is_finished, subfolders
+from careframe.sources import storage
+from careframe.sources.storage import child_path, is_finished, materialize, subfolders
 
+_DESCRIPTION = "_table.json"
 _SNAPSHOTS = "snapshots"
 _COMMIT = "commit"
+_PART = "stored_part"
 _WITHDRAWN = "_withdrawn"
 
 
@@ -22,17 +27,30 @@ class MergedTable:
     the newest snapshot with the changes after it. A folder counts once Spark has marked it
     complete, so a stopped job leaves the table as it was; a finished one is never written again.
 
-    Keys must not be null. A table without keys may repeat rows, and merging appends to it. There
-    must be one writer at a time.
+    Keys must not be null. A table without keys may repeat rows, and merging appends to it. ``part``
+    is a whole number that never changes for a key, by which the files are partitioned. There must
+    be one writer at a time.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        compact_after: int = 32,
+        part: Column | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.compact_after = compact_after
+        self.part = part
+        self._written: set[str] = set()
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "MergedTable":
+        """An existing table, for reading, with the keys that it was written with."""
+        return cls(spark, path, _description(spark, path)["keys"])
 
     def last_commit(self) -> int | None:
         """The number of the newest finished commit; None while the table does not exist."""
@@ -47,8 +65,10 @@ class MergedTable:
         """Whether the table has already reached the given commit."""
         return commit < _following(self.last_commit())
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """Return the current rows.
+    def read(
+        self, matching: DataFrame | None = None, parts: Collection[int] | None = None
+    ) -> DataFrame:
+        """Return the current rows, opening only the files of ``parts`` if any are named.
 
         ``matching`` narrows them, before older versions are weeded out, to those that equal one
         of its rows. Its columns must be ones that never change for a key.
@@ -57,18 +77,29 @@ class MergedTable:
         commits = list(self._finished(_changes_after(snapshot)))
         if snapshot is None and not commits:
             raise FileNotFoundError(f"No table has been committed at {self.path}")
-        base = None if snapshot is None else self._scan(_SNAPSHOTS, [snapshot], matching)
-        if not commits:
-            return base.drop(_COMMIT)
+        schema = StructType.fromJson(_description(self.spark, self.path)["schema"])
+
+        def scan(series: str, numbers: list[int]) -> DataFrame:
+            stored = f"{schema.toDDL()}, {_WITHDRAWN} boolean, {_COMMIT} long, {_PART} long"
+            reader = self.spark.read.schema(stored).option("basePath", child_path(self.path, series))
+            rows = reader.parquet(*(self._folder(series, number) for number in numbers))
+            if parts is not None:
+                rows = rows.where(F.col(_PART).isin(*parts))
+            if matching is not None:
+                rows = lookup(rows, matching.distinct(), matching.columns, "left_semi")
+            return rows
 
-        changes = self._scan(_changes_after(snapshot), commits, matching)
+        base = None if snapshot is None else scan(_SNAPSHOTS, [snapshot])
+        if not commits:
+            return base.select(schema.names)
+        changes = scan(_changes_after(snapshot), commits)
         if self.keys and base is not None:
             # The snapshot is the bulk of the table; few enough changes spare it any shuffle.
             base = base.join(changes.select(*self.keys), self.keys, "left_anti")
         if self.keys and len(commits) > 1:
             changes = first_per_group(changes, self.keys, [F.desc(_COMMIT)])
-        rows = changes.where(~F.col(_WITHDRAWN)).drop(_WITHDRAWN)
-        return (rows if base is None else rows.unionByName(base)).drop(_COMMIT)
+        rows = changes.where(~F.col(_WITHDRAWN))
+        return (rows if base is None else rows.unionByName(base)).select(schema.names)
 
     def replace(self, rows: DataFrame) -> None:
         """Commit ``rows`` as the whole table. They may be derived from the table itself."""
@@ -77,7 +108,7 @@ class MergedTable:
     def merge(
         self, rows: DataFrame, commit: int | None = None, withdrawn: DataFrame | None = None
     ) -> None:
-        """Add or replace ``rows``, at most one per key, and take out the ``withdrawn`` keys.
+        """Add or replace ``rows``, at most one per key, and take out the ``withdrawn`` rows.
 
         Give ``commit`` the number of the batch being merged, and a replayed batch is skipped.
         """
@@ -87,19 +118,32 @@ class MergedTable:
             return
         changes = rows.withColumn(_WITHDRAWN, F.lit(False))
         if withdrawn is not None:
-            removals = withdrawn.select(*self.keys, F.lit(True).alias(_WITHDRAWN))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
+            changes = changes.unionByName(withdrawn.withColumn(_WITHDRAWN, F.lit(True)))
         series = _changes_after(self._snapshot())
         self._write(changes, series, commit)
         if len(list(self._finished(series))) >= self.compact_after:
+            # Pruning first leaves the folders that are still being read for another cycle.
+            self.prune()
             self.compact()
 
     def replace_matching(
-        self, rows: DataFrame, matching: DataFrame, commit: int | None = None
+        self,
+        rows: DataFrame,
+        matching: DataFrame,
+        commit: int | None = None,
+        parts: Collection[int] | None = None,
     ) -> None:
-        """Merge ``rows`` in place of all stored rows that ``read(matching)`` would return."""
-        outdated = self.read(matching).join(rows, self.keys, "left_anti") if self.exists() else None
-        self.merge(rows, commit, withdrawn=outdated)
+        """Merge ``rows`` in place of all stored rows that ``read(matching, parts)`` would return."""
+        stored = self.read(matching, parts) if self.exists() else rows.limit(0)
+        self.merge(rows, commit, withdrawn=stored.join(rows, self.keys, "left_anti"))
+
+    def synchronize(self, rows: DataFrame) -> None:
+        """Make the table equal to ``rows``, committing only the differences."""
+        if not self.exists():
+            self.replace(rows)
+            return
+        rows, stored = materialize(rows), self.read()
+        self.merge(rows.subtract(stored), withdrawn=stored.join(rows, self.keys, "left_anti"))
 
     def compact(self) -> None:
         """Write a snapshot, after which readers no longer open any earlier folder."""
@@ -107,6 +151,22 @@ class MergedTable:
         if commit != self._snapshot():
             self._write(self.read(), _SNAPSHOTS, commit)
 
+    def prune(self) -> list[str]:
+        """Remove the folders that this object wrote and that readers no longer open.
+
+        Returns the other such folders, which earlier runs wrote, for a retention job to remove.
+        """
+        snapshot = self._snapshot()
+        obsolete = {
+            self._folder(series, commit)
+            for series in subfolders(self.spark, self.path)
+            for commit in self._finished(series)
+            if commit < _following(snapshot) and (series, commit) != (_SNAPSHOTS, snapshot)
+        }
+        for folder in obsolete & self._written:
+            storage.remove_own(self.spark, folder)
+        return sorted(obsolete - self._written)
+
     def _snapshot(self) -> int | None:
         return next(self._finished(_SNAPSHOTS), None)
 
@@ -119,15 +179,30 @@ class MergedTable:
     def _folder(self, series: str, commit: int) -> str:
         return child_path(self.path, series, f"{_COMMIT}={commit}")
 
-    def _scan(self, series: str, commits: list[int], matching: DataFrame | None) -> DataFrame:
-        reader = self.spark.read.option("basePath", child_path(self.path, series))
-        rows = reader.parquet(*(self._folder(series, commit) for commit in commits))
-        if matching is None:
-            return rows
-        return lookup(rows, matching.distinct(), matching.columns, "left_semi")
-
     def _write(self, rows: DataFrame, series: str, commit: int) -> None:
-        rows.write.mode("overwrite").parquet(self._folder(series, commit))
+        description, folder = child_path(self.path, _DESCRIPTION), self._folder(series, commit)
+        if not self.exists():
+            about = {"keys": self.keys, "schema": rows.drop(_WITHDRAWN).schema.jsonValue()}
+            storage.set_aside(self.spark, description)
+            storage.write_new_file(self.spark, description, json.dumps(about).encode())
+        storage.set_aside(self.spark, folder)
+        if self.part is None:
+            rows.write.parquet(folder)
+        else:
+            parted = rows.withColumn(_PART, self.part).hint("rebalance", _PART)
+            parted.write.partitionBy(_PART).parquet(folder)
+        self._written.add(folder)
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any table that a job has stored, whether merged or plain."""
+    if storage.exists(spark, child_path(path, _DESCRIPTION)):
+        return MergedTable.open(spark, path).read()
+    return spark.read.parquet(str(path))
+
+
+def _description(spark: SparkSession, path: str) -> dict:
+    return json.loads(storage.read_file(spark, child_path(path, _DESCRIPTION)))
 
 
 def _following(commit: int | None) -> int:

@@ -104,6 +104,25 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "file_date": "date",
         "raw_line": "string",
     },
+    "member_crosswalk": {
+        "link_id": "bigint",
+        "payer": "string",
+        "member_id": "string",
+        "patient_id": "bigint",
+        "linked_at": "timestamp_ntz",
+    },
+    "discharge_abstracts": {
+        "abstract_id": "bigint",
+        "patient_id": "bigint",
+        "admit_date": "date",
+        "discharge_date": "date",
+        "diagnosis": "string",
+        "region": "string",
+        "office_name": "string",
+        "patient_age": "int",
+        "planned": "boolean",
+        "disposition": "string",
+    },
 }
 
 

@@ -1,12 +1,14 @@
 """Writing result tables, and keeping intermediate ones on shared storage."""
 
+import datetime as dt
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
@@ -14,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The hidden folder, beside a table, in which its earlier versions are kept.
+SUPERSEDED = "_superseded"
+
 # The intermediate tables written inside the innermost ``temporary_steps`` block.
 _temporary_paths: ContextVar[list[str]] = ContextVar("temporary_paths")
 
@@ -23,6 +28,11 @@ def child_path(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -31,7 +41,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="careframe-"))
     return spark.sparkContext.getCheckpointDir()
@@ -48,11 +58,29 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return str(output) if output else scratch_folder(spark, "output")
 
 
-def publish(rows: DataFrame, output: str, table: str) -> DataFrame:
-    """Store ``rows`` as the Parquet table ``<output>/<table>``, replacing it, and read it back."""
-    path = child_path(output, table)
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def publish(
+    rows: DataFrame,
+    output: str,
+    table: str,
+    check: Callable[[DataFrame], None] | None = None,
+    parts: Sequence[str] = (),
+) -> DataFrame:
+    """Store the Parquet table ``<output>/<table>``, in folders by ``parts``, and read it back.
+
+    The rows are written to a hidden folder, which takes the table's place only once it is complete
+    and ``check`` has not raised on it. Until then an earlier table stays; then it is set aside.
+    """
+    spark = rows.sparkSession
+    staged, path = child_path(output, f".{table}-{uuid.uuid4().hex}"), child_path(output, table)
+    try:
+        rows.write.partitionBy(list(parts)).parquet(child_path(staged, table))
+        if check:
+            check(spark.read.schema(rows.schema).parquet(child_path(staged, table)))
+        set_aside(spark, path)
+        _move(spark, child_path(staged, table), path)
+    finally:
+        remove_own(spark, staged)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def publish_all(tables: Mapping[str, DataFrame], output: str) -> dict[str, DataFrame]:
@@ -103,8 +131,21 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
     finally:
         _temporary_paths.reset(outer)
         for path in made:
-            file_system, location = _locate(spark, path)
-            file_system.delete(location, True)
+            remove_own(spark, path)
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself made during this run."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
+def set_aside(spark: SparkSession, path: str) -> None:
+    """Keep what an earlier run left at ``path``, if anything, as a dated version beside it."""
+    if exists(spark, path):
+        parent, _, name = path.rpartition("/")
+        version = f"{name}-{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S.%f}"
+        _move(spark, path, child_path(parent, SUPERSEDED, version))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -113,6 +154,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is that of a single file."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to the folder has completed."""
     return exists(spark, child_path(folder, "_SUCCESS"))
@@ -124,6 +171,18 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def path_of_uri(uri: str) -> str:
+    """The path under which Spark's readers find exactly the file with this URI."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri))
+
+
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """Read one small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Write one small file, which must not exist yet."""
     file_system, location = _locate(spark, path)
@@ -132,10 +191,18 @@ def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 def subfolders(spark: SparkSession, parent: str) -> list[str]:
-    """The names of the folders in ``parent``; none if it does not exist."""
+    """The names of the folders in ``parent`` that are not hidden; none if it does not exist."""
     file_system, location = _locate(spark, parent)
     entries = file_system.listStatus(location) if file_system.exists(location) else []
-    return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+    names = (entry.getPath().getName() for entry in entries if entry.isDirectory())
+    return [name for name in names if not name.startswith(("_", "."))]
+
+
+def _move(spark: SparkSession, path: str, new_path: str) -> None:
+    (file_system, location), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if not file_system.rename(location, target):
+        raise OSError(f"Could not move {path} to {new_path}")
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -1,9 +1,9 @@
-"""Jobs that keep a stored table up to date from feeds of Parquet files.
+"""Jobs that keep a stored table up to date from feeds of Parquet files or catalog tables.
 
 Each job processes the files that it has not seen yet and returns its table. Run again with the
 same ``output``, it resumes from its checkpoint without losing or doubling rows; given an
 ``interval`` such as ``"1 minute"``, it keeps running.
 
 Claims and corrections arrive up to years late and still count, so no job sets a watermark. State
-therefore grows with the history, and is kept on disk in RocksDB.
+therefore grows with the history, and is kept on disk: in RocksDB, or in partitioned tables.
 """

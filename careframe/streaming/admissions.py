@@ -1,4 +1,8 @@
-"""Jobs on the live admissions feed, in which stays can be entered in any order."""
+"""Jobs on the live admissions feed, in which stays can be entered in any order.
+
+Both keep their history in partitioned tables instead of streaming state. A batch then reads only
+the parts that it touches, and its joins can spread a frequent patient over many tasks.
+"""
 
 import datetime as dt
 
@@ -7,12 +11,19 @@ from pyspark.sql import functions as F
 
 from careframe.functions.columns import filled
 from careframe.operators.groups import with_group_totals
+from careframe.operators.overlap import Ranges, overlapping_pairs
 from careframe.operators.skew import lookup
 from careframe.plans.admissions.readmissions import with_next_stay
 from careframe.plans.definitions import ENCOUNTER, PATIENT, READMISSION_DAYS, STAY
 from careframe.sources.merged_table import MergedTable
-from careframe.sources.storage import child_path, materialize
-from careframe.streaming.runner import StreamJob
+from careframe.sources.storage import materialize
+from careframe.streaming.runner import StreamJob, parts_touched
+
+# Stored tables are partitioned by these two, so neither may change under a checkpoint.
+ARRIVAL_PERIOD_DAYS = 32
+PATIENT_BUCKETS = 32
+
+_PAIR_KEY = ["admission_id", "hie_encounter_id", "notified_at"]
 
 
 def stream_admission_notice_match(
@@ -29,29 +40,50 @@ def stream_admission_notice_match(
     ``within_days`` days apart, in either order. Repeated notices count once.
     """
     job = StreamJob(spark, source, output, "admission_notices", interval)
-    reach = F.lit(dt.timedelta(days=within_days))
-    earliest, latest = F.col("recorded_at") - reach, F.col("recorded_at") + reach
-
-    def period(moment: Column) -> Column:
-        return F.floor(F.unix_date(moment.cast("date")) / (2 * within_days + 1))
-
-    def complete(extract: str, *columns: str) -> DataFrame:
-        return job.feed(extract, PATIENT, *columns).where(filled(PATIENT, *columns))
-
-    # Joining on the period of arrival too spreads a frequent patient; a stay can reach two periods.
-    stays = complete("admissions", "admission_id", "recorded_at", *STAY.columns).withColumn(
-        "period", F.explode(F.sequence(period(earliest), period(latest)))
+    history = job.work_table("arrivals", keys=(), part=_period(F.col("arrived_at")))
+    pairs = MergedTable(spark, job.table_path, _PAIR_KEY)
+
+    def arrivals_of(extract: str, *columns: str) -> DataFrame:
+        feed = job.feed(extract, PATIENT, *columns).where(filled(PATIENT, *columns))
+        renamed = feed.toDF(PATIENT, "id", "arrived_at", "first_day", "last_day")
+        return renamed.withColumn("is_stay", F.lit(extract == "admissions"))
+
+    def match(arrivals: DataFrame, batch: int) -> None:
+        new = materialize(arrivals.distinct().withColumn("batch", F.lit(batch).cast("long")))
+        history.merge(new, commit=batch)
+        nearby = history.read(parts=parts_touched(new, _periods_around("arrived_at", within_days)))
+        earlier = nearby.where(F.col("batch") < batch)
+        found = notice_pairs(new, nearby, within_days).union(notice_pairs(earlier, new, within_days))
+        pairs.merge(found.distinct(), commit=batch)
+
+    stays = arrivals_of("admissions", "admission_id", "recorded_at", *STAY.columns)
+    notices = arrivals_of("hie_encounters", "hie_encounter_id", "notified_at", *ENCOUNTER.columns)
+    job.for_each_batch(stays.union(notices), match)
+    return pairs.read()
+
+
+def notice_pairs(stays_among: DataFrame, notices_among: DataFrame, within_days: int) -> DataFrame:
+    """Pair arrivals, which meet only by patient, period of arrival and a few days of care."""
+    columns = [PATIENT, "id", "arrived_at", "first_day", "last_day"]
+    stays = (
+        stays_among.where("is_stay")
+        .select(columns)
+        .toDF(PATIENT, "admission_id", "recorded_at", *STAY.columns)
+        .withColumn("period", _periods_around("recorded_at", within_days))
     )
-    notices = complete("hie_encounters", "hie_encounter_id", "notified_at", *ENCOUNTER.columns)
-    notices = notices.withColumn("period", period(F.col("notified_at")))
-    pair_key = ["admission_id", "hie_encounter_id", "notified_at"]
-    pairs = (
-        stays.join(notices, [PATIENT, "period"])
-        .where(STAY.overlaps(ENCOUNTER) & F.col("notified_at").between(earliest, latest))
-        .select(*pair_key, PATIENT, "recorded_at")
-        .dropDuplicates(pair_key)
+    notices = (
+        notices_among.where("NOT is_stay")
+        .select(columns)
+        .toDF(PATIENT, "hie_encounter_id", "notified_at", *ENCOUNTER.columns)
+        .withColumn("period", _period(F.col("notified_at")))
+    )
+    notified, recorded = F.col("notified_at"), F.col("recorded_at")
+    reach = F.lit(dt.timedelta(days=within_days))
+    return (
+        overlapping_pairs(Ranges(stays, STAY), Ranges(notices, ENCOUNTER), [PATIENT, "period"])
+        .where(notified.between(recorded - reach, recorded + reach))
+        .select(*_PAIR_KEY, PATIENT, recorded, (notified < recorded).alias("notice_first"))
     )
-    return job.append(pairs.withColumn("notice_first", F.col("notified_at") < F.col("recorded_at")))
 
 
 def stream_readmission_alerts(
@@ -68,15 +100,17 @@ def stream_readmission_alerts(
     stores the stays, and each batch reviews those that it may affect.
     """
     job = StreamJob(spark, source, output, "readmission_alerts", interval)
-    stays = MergedTable(spark, child_path(job.work_folder, "stays"), keys=())
-    alerts = MergedTable(spark, job.table_path, ["admission_id"])
+    bucket = F.pmod(F.xxhash64(PATIENT), F.lit(PATIENT_BUCKETS))
+    stays = job.work_table("stays", keys=(), part=bucket)
+    alerts = MergedTable(spark, job.table_path, ["admission_id"], part=bucket)
 
     def revise_alerts(arrivals: DataFrame, batch: int) -> None:
         stays.merge(arrivals, commit=batch)
         if not alerts.has_commit(batch):
-            affected = materialize(_affected_stays(stays.read(), arrivals))
+            buckets = parts_touched(arrivals, bucket)
+            affected = materialize(_affected_stays(stays.read(parts=buckets), arrivals))
             standing = readmission_alerts(affected, within_days)
-            alerts.replace_matching(standing, affected.select("admission_id"), batch)
+            alerts.replace_matching(standing, affected.select("admission_id"), batch, buckets)
 
     feed = job.feed("admissions", "admission_id", PATIENT, *STAY.columns)
     job.for_each_batch(feed.where(filled(PATIENT, "admit_date")), revise_alerts)
@@ -92,6 +126,14 @@ def readmission_alerts(stays: DataFrame, within_days: int) -> DataFrame:
     )
 
 
+def _period(moment: Column, days_later: int = 0) -> Column:
+    return F.floor((F.unix_date(moment.cast("date")) + days_later) / ARRIVAL_PERIOD_DAYS)
+
+
+def _periods_around(moment: str, days: int) -> Column:
+    return F.explode(F.sequence(_period(F.col(moment), -days), _period(F.col(moment), days)))
+
+
 def _affected_stays(stays: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Each arriving patient's stays, from the last admit date before their earliest new stay."""
     earliest = arrivals.groupBy(PATIENT).agg(F.min("admit_date").alias("earliest_new"))

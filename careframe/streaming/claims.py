@@ -1,15 +1,23 @@
 """Jobs on the live claims feed. A claim counts once, however often it is delivered."""
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careframe.functions.columns import filled
 from careframe.operators.skew import absent_from, broadcast_if_small
 from careframe.plans.definitions import PATIENT, claim_lag_days
-from careframe.settings import BROADCAST_ROWS
-from careframe.sources.extracts import read_extract
-from careframe.sources.storage import materialize, materialize_counted
-from careframe.streaming.runner import StreamJob
+from careframe.sources.extracts import files_version
+from careframe.sources.merged_table import MergedTable
+from careframe.sources.storage import (
+    child_path,
+    is_finished,
+    materialize,
+    materialize_counted,
+    set_aside,
+)
+from careframe.streaming.runner import StreamJob, first_deliveries, parts_touched, store_batch
 
 
 def stream_claim_event_match(
@@ -17,24 +25,41 @@ def stream_claim_event_match(
 ) -> DataFrame:
     """Append each arriving claim to the table claim_matches, once per event that it matches.
 
-    A claim matches the stored events of its patient that were admitted on the day of service. One
-    that matches none gets a row with a null event.
+    A claim matches the events of its patient that were admitted on the day of service, as stored
+    when the run began. One that matches none gets a row with a null event.
     """
     job = StreamJob(spark, source, output, "claim_matches", interval)
-    events = read_extract(spark, source, "clinical_events").select(
-        "event_id", "office_name", PATIENT, F.col("admit_date").alias("service_date")
-    )
+    feed = job.feed("claims", "claim_id", PATIENT, "service_date", "received_at", "amount")
+    events = events_by_month(job)
 
     def match(batch: DataFrame) -> DataFrame:
-        # An inner join lets a small batch be broadcast, where a left join would shuffle all events.
         claims, claim_count = materialize_counted(batch)
-        arrivals = broadcast_if_small(claims, claim_count)
-        pairs = materialize(events.join(arrivals, [PATIENT, "service_date"]))
+        pairs = materialize(matched_events(events, claims, claim_count))
         rows = pairs.unionByName(absent_from(claims, pairs, ["claim_id"]), allowMissingColumns=True)
         return rows.select("claim_id", "event_id", "office_name", "received_at", "amount")
 
-    feed = job.feed("claims", "claim_id", PATIENT, "service_date", "received_at", "amount")
-    return job.merge(_first_deliveries(feed), keys=(), finish=match)
+    return job.merge(first_deliveries(feed, "claim_id"), keys=(), finish=match)
+
+
+def events_by_month(job: StreamJob) -> DataFrame:
+    """The events in a copy partitioned by month, which is reused until their files change."""
+    events = job.current("clinical_events").select(
+        "event_id", "office_name", PATIENT, F.col("admit_date").alias("service_date")
+    )
+    events = events.withColumn("month", _service_month())
+    folder = child_path(job.work_folder, "events", files_version(events) or uuid.uuid4().hex)
+    if not is_finished(job.spark, folder):
+        set_aside(job.spark, folder)
+        dated = events.where(filled(PATIENT, "service_date")).hint("rebalance", "month")
+        dated.write.partitionBy("month").parquet(folder)
+    return job.spark.read.schema(events.schema).parquet(folder)
+
+
+def matched_events(events: DataFrame, claims: DataFrame, claim_count: int) -> DataFrame:
+    """Pair a batch of claims with their events, reading only the months that it has claims for."""
+    nearby = events.where(F.col("month").isin(parts_touched(claims, _service_month())))
+    # An inner join lets a small batch be broadcast, where a left join would shuffle the events.
+    return nearby.join(broadcast_if_small(claims, claim_count), [PATIENT, "service_date"])
 
 
 def stream_daily_claim_totals(
@@ -50,7 +75,7 @@ def stream_daily_claim_totals(
     keys = ["payer", "service_date"]
     claims = job.feed("claims", "claim_id", *keys, "received_at", "amount")
     totals = (
-        _first_deliveries(claims.where(filled("service_date")))
+        first_deliveries(claims.where(filled("service_date")), "claim_id")
         .groupBy(*keys)
         .agg(
             F.count("*").alias("claim_count"),
@@ -64,33 +89,38 @@ def stream_daily_claim_totals(
 def stream_unknown_npis(
     spark: SparkSession, source: str, output: str | None = None, *, interval: str | None = None
 ) -> DataFrame:
-    """Keep the table onboarding_queue of providers who bill but are not in the reference list."""
+    """Keep the table onboarding_queue of providers who bill but are not in the reference list.
+
+    Totals are kept for all providers. At the end of a run, and after each batch of a continuous
+    one, the queue is brought in line with the list as it is then: an onboarded provider leaves
+    it, and a delisted one joins it with all their claims.
+    """
     job = StreamJob(spark, source, output, "onboarding_queue", interval)
-    reference = read_extract(spark, source, "reference_providers")
-    known, known_count = materialize_counted(reference.select("npi").distinct())
+    billing = job.work_table("billing", ["npi"])
+    queue = MergedTable(spark, job.table_path, ["npi"])
+
+    def review_queue() -> None:
+        queue.synchronize(absent_from(billing.read(), job.current("reference_providers"), ["npi"]))
+
+    def take_in(totals: DataFrame, batch: int) -> None:
+        store_batch(billing, totals, batch)
+        if interval:
+            review_queue()
+
     claims = job.feed("claims", "claim_id", "npi", "received_at", "amount").where(filled("npi"))
-    if known_count <= BROADCAST_ROWS.value(spark):
-        # Known providers' claims are dropped on arrival, and never take up any state.
-        unknown = claims.join(F.broadcast(known), "npi", "left_anti")
-        return job.merge(_provider_totals(unknown), ["npi"])
-    # A longer list has to be shuffled, so it meets the totals, in which no provider is frequent.
-    return job.merge(
-        _provider_totals(claims), ["npi"], lambda totals: totals.join(known, "npi", "left_anti")
-    )
+    job.for_each_batch(_provider_totals(first_deliveries(claims, "claim_id")), take_in)
+    review_queue()
+    return queue.read()
 
 
-def _first_deliveries(claims: DataFrame) -> DataFrame:
-    return claims.dropDuplicates(["claim_id"])
+def _service_month() -> Column:
+    return F.year("service_date") * 100 + F.month("service_date")
 
 
 def _provider_totals(claims: DataFrame) -> DataFrame:
-    return (
-        _first_deliveries(claims)
-        .groupBy("npi")
-        .agg(
-            F.min("received_at").alias("first_received_at"),
-            F.max("received_at").alias("last_received_at"),
-            F.count("*").alias("claim_count"),
-            F.sum("amount").alias("total_amount"),
-        )
+    return claims.groupBy("npi").agg(
+        F.min("received_at").alias("first_received_at"),
+        F.max("received_at").alias("last_received_at"),
+        F.count("*").alias("claim_count"),
+        F.sum("amount").alias("total_amount"),
     )

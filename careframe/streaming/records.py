@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careframe.plans.versions.current import RECORD_KEY, VERSION_COLUMNS, is_usable
-from careframe.streaming.runner import StreamJob
+from careframe.streaming.runner import StreamJob, first_deliveries
 
 
 def stream_latest_record(
@@ -18,10 +18,9 @@ def stream_latest_record(
     job = StreamJob(spark, source, output, "current_records", interval)
     # Inverting the bits reverses the order of the ids and, unlike negation, cannot overflow.
     recency = F.struct("created_timestamp", F.bitwise_not("record_id"))
+    feed = job.feed("source_events", *RECORD_KEY, *VERSION_COLUMNS)
     current = (
-        job.feed("source_events", *RECORD_KEY, *VERSION_COLUMNS)
-        .where(is_usable())
-        .dropDuplicates(["record_id"])
+        first_deliveries(feed.where(is_usable()), "record_id")
         .groupBy(*RECORD_KEY)
         .agg(
             F.max_by(F.struct(*VERSION_COLUMNS), recency).alias("newest"),

@@ -4,25 +4,33 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from careframe.operators.skew import find_hot_keys, thin_copies
 from careframe.settings import FILES_PER_BATCH
-from careframe.sources.extracts import extract_path, read_extract
+from careframe.sources.extracts import (
+    Source,
+    catalog_name,
+    extract_location,
+    files_version,
+    read_extract,
+)
 from careframe.sources.merged_table import MergedTable
 from careframe.sources.schemas import schema_ddl
 from careframe.sources.storage import (
     child_path,
-    is_finished,
+    exists,
+    is_file,
+    is_local,
     output_folder,
     subfolders,
     temporary_steps,
+    write_new_file,
 )
 
-# A backlog is worked off in several batches, so that a stop loses only part of the work.
-BACKLOG_BATCHES = 3
-_COPIED_FILES_PER_BATCH = 4
+# A single file is cut into parts and taken in several batches, so that a stop loses little work.
+_COPIED_PARTS = 12
+_COPIED_PARTS_PER_BATCH = 4
 
 # Applied to a stream unless the session has its own values.
 STATE_SETTINGS = {
@@ -40,7 +48,7 @@ class StreamJob:
     def __init__(
         self,
         spark: SparkSession,
-        source: str,
+        source: Source,
         output: str | None,
         table: str,
         interval: str | None = None,
@@ -52,31 +60,37 @@ class StreamJob:
         self.table_path = child_path(output, table)
         self.work_folder = child_path(output, "streams", table)
         self.checkpoint = child_path(self.work_folder, "checkpoint")
-        self.is_first_run = not subfolders(spark, self.checkpoint)
-        if self.is_first_run and subfolders(spark, self.table_path):
+        if subfolders(spark, self.table_path) and not subfolders(spark, self.checkpoint):
             # Batches would be numbered from 0 again, and be mistaken for ones already stored.
             raise FileExistsError(f"{self.table_path} exists without {self.checkpoint}")
 
+    def current(self, extract: str) -> DataFrame:
+        """An extract as it is at this moment."""
+        if name := catalog_name(extract_location(self.source, extract)):
+            self.spark.catalog.refreshTable(name)
+        return read_extract(self.spark, self.source, extract)
+
     def feed(self, extract: str, *columns: str) -> DataFrame:
         """Read some columns of an extract as a stream, with the extract's declared schema.
 
-        Jobs count a repeated row once, so copies are thinned out on reading. A first run over a
-        known backlog skips that if a sample shows that no row floods it.
+        A folder or a catalog table is watched itself. A single file cannot be, so each run takes
+        in the rows that it has gained, and a continuous run refuses it.
         """
-        backlog = read_extract(self.spark, self.source, extract).select(*columns)
-        folder = self._feed_folder(extract, backlog)
-        files = len(self.spark.read.schema(backlog.schema).parquet(folder).inputFiles())
-        batch_files = min(math.ceil(files / BACKLOG_BATCHES), FILES_PER_BATCH.value(self.spark))
-        reader = self.spark.readStream.schema(schema_ddl(extract))
-        stream = reader.option("maxFilesPerTrigger", batch_files).parquet(folder).select(*columns)
-        if self.is_first_run and not self.interval and not find_hot_keys(columns, backlog):
-            return stream
-        return thin_copies(stream)
-
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Append a stream to the result table, each row exactly once, and return the table."""
-        self._run(rows.writeStream.format("parquet").option("path", self.table_path))
-        return self.spark.read.schema(rows.schema).parquet(self.table_path)
+        rows = self.current(extract).select(*columns)
+        location = extract_location(self.source, extract)
+        reader = self.spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH.value(self.spark))
+        if name := catalog_name(location):
+            return reader.table(name).select(*columns)
+        if is_file(self.spark, location):
+            if self.interval:
+                raise ValueError(f"{location} is a single file; a live feed must be a folder")
+            location = self._copied_in_parts(extract, rows)
+            reader = reader.option("maxFilesPerTrigger", _COPIED_PARTS_PER_BATCH)
+        return reader.schema(schema_ddl(extract)).parquet(location).select(*columns)
+
+    def work_table(self, name: str, keys: Sequence[str], part: Column | None = None) -> MergedTable:
+        """A table in which the job keeps what later batches need."""
+        return MergedTable(self.spark, child_path(self.work_folder, name), keys, part=part)
 
     def merge(
         self,
@@ -89,15 +103,7 @@ class StreamJob:
         ``finish`` turns each batch into the rows to store, and may use any batch operator.
         """
         table = MergedTable(self.spark, self.table_path, keys)
-
-        def store(rows: DataFrame, batch: int) -> None:
-            if table.has_commit(batch):
-                # A replayed batch is stored already, but must still run to bring the state along.
-                rows.write.format("noop").mode("overwrite").save()
-            else:
-                table.merge(finish(rows), commit=batch)
-
-        self.for_each_batch(changes, store)
+        self.for_each_batch(changes, lambda rows, batch: store_batch(table, rows, batch, finish))
         return table.read()
 
     def for_each_batch(self, rows: DataFrame, process: Callable[[DataFrame, int], None]) -> None:
@@ -107,29 +113,59 @@ class StreamJob:
             with temporary_steps(self.spark):
                 process(batch_rows, batch)
 
-        self._run(rows.writeStream.outputMode("update").foreachBatch(process_and_tidy))
-
-    def _feed_folder(self, extract: str, backlog: DataFrame) -> str:
-        """The extract's own folder; for a single file or a catalog table, a copy in parts."""
-        if any(f"/{extract}.parquet/" in file for file in backlog.inputFiles()):
-            return extract_path(self.source, extract)
-        folder = child_path(self.work_folder, extract)
-        if not is_finished(self.spark, folder):
-            file_rows = math.ceil(backlog.count() / (BACKLOG_BATCHES * _COPIED_FILES_PER_BATCH))
-            backlog.write.option("maxRecordsPerFile", file_rows).mode("overwrite").parquet(folder)
-        return folder
-
-    def _run(self, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        # Every partition has a state store of its own, and they are not coalesced while running.
-        partitions = {"spark.sql.shuffle.partitions": self.spark.sparkContext.defaultParallelism}
-        with _session_defaults(self.spark, STATE_SETTINGS | partitions):
+        writer = rows.writeStream.outputMode("update").foreachBatch(process_and_tidy)
+        defaults = dict(STATE_SETTINGS)
+        if is_local(self.spark):
+            # Every shuffle partition has a state store, of which one machine needs only a few.
+            defaults["spark.sql.shuffle.partitions"] = self.spark.sparkContext.defaultParallelism
+        with _session_defaults(self.spark, defaults):
             query = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
+    def _copied_in_parts(self, extract: str, rows: DataFrame) -> str:
+        """A folder to which each version of a single file adds the rows that it lacks."""
+        folder = child_path(self.work_folder, extract)
+        receipt = child_path(folder, f"_copied-{files_version(rows)}")
+        if not exists(self.spark, receipt):
+            if exists(self.spark, folder):
+                rows = rows.subtract(self.spark.read.schema(rows.schema).parquet(folder))
+            part_rows = math.ceil(rows.count() / _COPIED_PARTS)
+            rows.write.option("maxRecordsPerFile", part_rows).mode("append").parquet(folder)
+            write_new_file(self.spark, receipt, b"")
+        return folder
+
+
+def store_batch(
+    table: MergedTable,
+    rows: DataFrame,
+    batch: int,
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """Merge a batch of a stateful stream into a table, once."""
+    if table.has_commit(batch):
+        # A replayed batch is stored already, but must still run to bring the state along.
+        rows.write.format("noop").mode("append").save()
+    else:
+        table.merge(finish(rows), commit=batch)
+
+
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Keep one row per key, however far apart its copies arrive.
+
+    Copies are first dropped per input partition, so a flood of one row never meets in one task.
+    """
+    salted = stream.withColumn("_origin", F.spark_partition_id())
+    return salted.dropDuplicates([key, "_origin"]).drop("_origin").dropDuplicates([key])
+
+
+def parts_touched(rows: DataFrame, part: Column) -> list[int]:
+    """The distinct values of a partition number, which the calendar or a modulus limits."""
+    return [value for (value,) in rows.select(part).distinct().dropna().collect()]
+
 
 @contextmanager
 def _session_defaults(spark: SparkSession, defaults: dict[str, str | int]) -> Iterator[None]:

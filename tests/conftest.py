@@ -5,11 +5,20 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from careframe.plans.definitions import RUN_DATE_VARIABLE
 from careframe.session import local_session
 from tests.odd_rows import odd_extracts
 from tests.support import HOT_KEY_SETTINGS, write_extracts
 
 
+@pytest.fixture(scope="session", autouse=True)
+def sample_run_date() -> Iterator[None]:
+    """Run jobs as of the day on which the samples were taken, as the SQL specifications do."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(RUN_DATE_VARIABLE, "2024-07-01")
+        yield
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = local_session(cores=4, shuffle_partitions=2)
@@ -20,6 +29,8 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_source() -> str:
     """Realistic extracts of some thousand events."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the samples in sf0.01", False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

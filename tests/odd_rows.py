@@ -40,6 +40,8 @@ POOLS = {
     "office_name": ["Elm", "Elm ", "Oak", "Ash", "Fir", "Ölbaum", "", "COMPANY TOTAL"],
     "diagnosis": ["DX1", "dx1", "DX2"],
     "disposition": ["HOME", "HOME", "SNF", "LEFT_EARLY"],
+    "planned": [False, False, True],
+    "member_id": ["M1", " M1 ", "m1", "M2", "M3", "M4", "M6"],
     "patient_age": [0, 40, 101],
     "payer": ["payer_a", "payer_a", "payer_b", "payer_e", "Payer_A"],
     "procedure_code": ["PR1", "PR1", "PR2"],
@@ -67,8 +69,11 @@ RANGE_STARTS = {
 }
 RANGE_LENGTHS = [0, 0, 0, 1, 1, 2, 3, 5, 31, -1, -3]
 
-NEVER_NULL = {"payer", "received_at", "recorded_at", "file_date"}
-UNIQUE_IDS = {"clinical_events", "admissions", "crm_providers", "eligibility_files"}
+NEVER_NULL = {"payer", "received_at", "recorded_at", "file_date", "linked_at"}
+UNIQUE_IDS = {
+    *("clinical_events", "admissions", "crm_providers", "eligibility_files"),
+    *("member_crosswalk", "discharge_abstracts"),
+}
 
 
 def odd_extracts(seed: int) -> dict[str, list[dict]]:

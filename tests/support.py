@@ -20,6 +20,7 @@ HOT_KEY_SETTINGS = {HOT_KEY_ROWS.name: 12, SLICE_ROWS.name: 3}
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
+    "boolean": pa.bool_(),
     "string": pa.string(),
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
