@@ -1,17 +1,10 @@
-"""The tables of a corpus, and small ones that are stated in the program."""
+"""Small tables that are stated in the program."""
 
 import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careframe.sources.extracts import extract_path
-
-
-def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """Read ``<table>.parquet``, a file or a folder of them, from the folder ``source``."""
-    return spark.read.parquet(extract_path(source, table))
-
 
 def constant_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
     """The given rows as a table that is part of the plan, and so needs no Python worker."""
