@@ -16,7 +16,7 @@ CACHED_PIECES = 1_500_000
 _PIECES_PER_CALL = 256
 _COUNT_BITS = 32
 
-_PROBE = "It's  a test, e.g.\n\n\tof 12,345.6 caf\xe9s\xa0 ; ́x 中 　 END?! "
+_PROBE = "It's  a test, e.g.\n\n\tof 12,345.6 caf\xe9s\xa0 ; \u0301x 中 \u3000 END?! "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
