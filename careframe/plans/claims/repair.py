@@ -21,7 +21,7 @@ def claim_npi_repair(spark: SparkSession, source: str, output: str | None = None
     replaced, or else missing, malformed, unknown, or unresolved if its replacements lead nowhere.
     """
     extract = read_extract(spark, source, "claims").withColumnRenamed("npi", "billed_npi")
-    providers = npi_successor_resolution(spark, source).drop("hops")
+    providers = npi_successor_resolution(spark, source).where(is_ten_digits("npi"))
     cleaned = {"npi": cleaned_npi("billed_npi")}
     hot = find_hot_keys(["npi"], extract.withColumns(cleaned))
     claims = salted_lookup(extract.distinct().withColumns(cleaned), providers, hot, "claim_id")

@@ -116,7 +116,8 @@ def three_way_match(spark: SparkSession, source: str) -> DataFrame:
     linked = with_ranges(ordinary.join(claims.where(~is_busy_day), list(PATIENT_DAY), "left"))
     if hot:
         busy = with_ranges(stays.rows.where(is_busy_day))
-        linked = linked.unionByName(left_join_many(busy, claims.where(is_busy_day), PATIENT_DAY, hot))
+        busy = left_join_many(busy, claims.where(is_busy_day), PATIENT_DAY, hot)
+        linked = linked.unionByName(busy)
     ids = ["claim_id", "hie_encounter_id", "authorization_id"]
     return linked.select(
         "event_id", *PATIENT_DAY, *ids, match_type(*map(filled, ids)).alias("match_type")

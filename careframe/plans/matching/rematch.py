@@ -93,7 +93,7 @@ def _evidence(claims: DataFrame, encounters: DataFrame, authorizations: DataFram
 
 def _classified(events: DataFrame, evidence: DataFrame) -> DataFrame:
     kind = F.col("kind")
-    ranges = {f"has_{name}": Ranges(evidence.where(kind == name), _DAYS) for name in ("hie", "auth")}
+    ranges = {f"has_{k}": Ranges(evidence.where(kind == k), _DAYS) for k in ("hie", "auth")}
     claim_days = (
         evidence.where(kind == "claim")
         .groupBy(PATIENT, _DAYS.first_day.alias("admit_date"))

@@ -79,7 +79,9 @@ def rollup_report(
     return rollup_of(read_extract(spark, source, "clinical_events"), label_by, totals_last)
 
 
-def rollup_of(events: DataFrame, label_by: LabelBy = "null", totals_last: bool = False) -> DataFrame:
+def rollup_of(
+    events: DataFrame, label_by: LabelBy = "null", totals_last: bool = False
+) -> DataFrame:
     """:func:`rollup_report` for the given events."""
     report = subtotals(events, OFFICE, {"event_count": F.count("*")})
     return label_totals(report, ROLLUP_LABELS, label_by, totals_last)

@@ -104,7 +104,8 @@ def source_event_upsert(
 def merge_delivery(table: MergedTable, delivery: DataFrame, number: int) -> None:
     """Commit what a delivery changes. Neither the order of deliveries nor a repeat matters."""
     versions = newest_versions(delivery.where(is_usable()).select(*RECORD_KEY, *VERSION_COLUMNS))
-    changes = versions.withColumns(dict.fromkeys(["inserted_batch", "updated_batch"], F.lit(number)))
+    batch = F.lit(number)
+    changes = versions.withColumns({"inserted_batch": batch, "updated_batch": batch})
     if table.exists():
         stored = table.read().select(*RECORD_KEY, F.struct("*").alias("stored"))
         written, stored_written = F.col("created_timestamp"), F.col("stored.created_timestamp")

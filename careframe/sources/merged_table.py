@@ -81,7 +81,7 @@ class MergedTable:
 
         def scan(series: str, numbers: list[int]) -> DataFrame:
             stored = f"{schema.toDDL()}, {_WITHDRAWN} boolean, {_COMMIT} long, {_PART} long"
-            reader = self.spark.read.schema(stored).option("basePath", child_path(self.path, series))
+            reader = self.spark.read.schema(stored).options(basePath=child_path(self.path, series))
             rows = reader.parquet(*(self._folder(series, number) for number in numbers))
             if parts is not None:
                 rows = rows.where(F.col(_PART).isin(*parts))
@@ -133,7 +133,7 @@ class MergedTable:
         commit: int | None = None,
         parts: Collection[int] | None = None,
     ) -> None:
-        """Merge ``rows`` in place of all stored rows that ``read(matching, parts)`` would return."""
+        """Merge ``rows`` in place of all stored rows that ``read(matching, parts)`` returns."""
         stored = self.read(matching, parts) if self.exists() else rows.limit(0)
         self.merge(rows, commit, withdrawn=stored.join(rows, self.keys, "left_anti"))
 

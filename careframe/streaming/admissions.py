@@ -53,7 +53,8 @@ def stream_admission_notice_match(
         history.merge(new, commit=batch)
         nearby = history.read(parts=parts_touched(new, _periods_around("arrived_at", within_days)))
         earlier = nearby.where(F.col("batch") < batch)
-        found = notice_pairs(new, nearby, within_days).union(notice_pairs(earlier, new, within_days))
+        of_new_stays = notice_pairs(new, nearby, within_days)
+        found = of_new_stays.union(notice_pairs(earlier, new, within_days))
         pairs.merge(found.distinct(), commit=batch)
 
     stays = arrivals_of("admissions", "admission_id", "recorded_at", *STAY.columns)

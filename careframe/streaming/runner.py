@@ -78,7 +78,7 @@ class StreamJob:
         """
         rows = self.current(extract).select(*columns)
         location = extract_location(self.source, extract)
-        reader = self.spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH.value(self.spark))
+        reader = self.spark.readStream.options(maxFilesPerTrigger=FILES_PER_BATCH.value(self.spark))
         if name := catalog_name(location):
             return reader.table(name).select(*columns)
         if is_file(self.spark, location):

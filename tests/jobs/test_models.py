@@ -139,6 +139,23 @@ def test_provider_links_ignore_the_npi_the_case_and_outer_spaces(spark, source_o
     assert originals[["predicted_npi", "score"]].equals(twins[["predicted_npi", "score"]])
 
 
+def test_every_provider_that_shares_a_clue_is_scored(spark, source_of):
+    # Made-up colleagues who share a given name, with the right one under the lower or higher NPI.
+    towns = [f"Town {number}" for number in range(12)]
+    listed = [
+        (f"{number}-{(place + number) % 2}", name, "Oncology", town)
+        for number, town in enumerate(towns)
+        for place, name in enumerate(["Maria Adams", "Maria Gonzalez"])
+    ]
+    edited = [dt.datetime(2023, 1, 1)] * 10 + [None] * 2
+    crm = [(n, row[0], "Maria Gonzales", *row[2:], edited[n]) for n, row in enumerate(listed[1::2])]
+    source = source_of(
+        reference_providers=records("npi provider_name specialty city", *listed),
+        crm_providers=records("crm_id npi provider_name specialty city updated_at", *crm),
+    )
+    assert list(run(spark, "provider_link_model", source).predicted_npi) == [row[1] for row in crm]
+
+
 @pytest.mark.parametrize("costs", [[None, -5, 0], [None, 0, 50, 50]])
 def test_segments_of_fewer_kinds_of_patient_than_segments(spark, source_of, costs):
     events = [(number, number, cost and Decimal(cost)) for number, cost in enumerate(costs)]
@@ -199,3 +216,16 @@ def test_the_readmission_measure_sees_through_case_mix_and_small_numbers(spark,
     assert abs(rates.standardized_pct["Severe cases"] - rates.standardized_pct["Mild cases"]) < 1
     assert rates.standardized_pct.between(rates.lower_pct, rates.upper_pct).all()
     assert (rates.upper_pct - rates.lower_pct).idxmax() == "Tiny"
+
+
+def test_planned_returns_and_deaths_are_no_part_of_the_unplanned_measure(spark, source_of):
+    stays = records(
+        "abstract_id patient_id admit_date discharge_date office_name planned disposition",
+        (1, 1, day(1), day(3), "Elm", False, "HOME"),
+        (2, 1, day(9), day(10), "Elm", True, "HOME"),
+        (3, 2, day(1), day(3), "Elm", True, "HOME"),
+        (4, 2, day(9), day(10), "Elm", None, "DIED"),
+        (5, 3, day(1), day(3), "Elm", False, "DIED"),
+    )
+    rates = run(spark, "unplanned_readmission_measure", source_of(discharge_abstracts=stays))
+    assert rates[["discharges", "readmissions"]].to_numpy().tolist() == [[2, 1]]

@@ -1,6 +1,7 @@
 """Properties of the physical plans that matter on large inputs."""
 
 import re
+from itertools import takewhile
 
 import pytest
 
@@ -52,3 +53,17 @@ def test_one_row_per_group_is_chosen_before_the_shuffle(plan_of, name):
 def test_systems_are_compared_in_one_shuffle_without_a_join(plan_of, name):
     plan = plan_of(name)
     assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+
+
+@pytest.mark.parametrize("name", ["hierarchy_report", "executive_report", "three_way_match"])
+def test_claims_are_shuffled_once(spark, odd_source, configure, name):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"})
+    lines = physical_plan(JOBS[name](spark, odd_source)).splitlines()
+    (scan,) = (n for n, line in enumerate(lines) if re.search("FileScan.*service_date", line))
+    below_join = takewhile(lambda line: not re.search("Join|FileScan", line), lines[scan - 1 :: -1])
+    assert sum("Exchange" in line for line in below_join) == 1
+
+
+@pytest.mark.parametrize("name", ["rankings", "quartile_tiers"])
+def test_offices_are_ranked_without_a_stored_step(spark, odd_source, name):
+    assert all(odd_source in file for file in JOBS[name](spark, odd_source).inputFiles())

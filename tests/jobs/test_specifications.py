@@ -12,7 +12,9 @@ EXACT_JOBS = [name for name, job in JOBS.items() if specification(job)]
 # The jobs that compute hot keys, or long orders, in another way than the rest.
 SKEW_AWARE_JOBS = [
     "hierarchy_report",
+    "executive_report",
     "patient_events_build",
+    "late_claim_rematch",
     "three_way_match",
     "overlap_join_strict",
     "overlap_join_open_ended",
@@ -25,6 +27,8 @@ SKEW_AWARE_JOBS = [
     "index_admissions",
     "claims_to_events",
     "out_of_network_claims",
+    "claim_coverage_check",
+    "claim_npi_repair",
     "roster_lapses",
     "authorization_payer_mismatch",
     "patient_running_spend",

@@ -10,11 +10,13 @@ import pytest
 from careframe.catalog import JOBS
 from careframe.plans.matching.classification import classify_events, read_match_sources
 from careframe.plans.matching.coverage import IncompleteTableError, check_each_event_once
+from careframe.plans.reports.management import REPORTS, management_reports
 from careframe.plans.reports.summaries import SUMMARY_KEYS
 from careframe.plans.versions.current import RECORD_KEY, merge_delivery
 from careframe.sources.extracts import read_extract
 from careframe.sources.merged_table import MergedTable
 from careframe.sources.schemas import SCHEMAS
+from tests.odd_rows import odd_extracts
 from tests.support import assert_as_specified, bag, day, noon, records
 
 
@@ -65,6 +67,47 @@ def test_merged_late_claims_equal_a_full_rematch_and_merge_once(spark, odd_sourc
     assert bag(classes.select(columns)) == bag(rematch.select(columns))
 
 
+@pytest.mark.parametrize(
+    "name", ["source_event_upsert", "eligibility_npi_merge", "late_claim_rematch"]
+)
+def test_two_runs_on_half_the_rows_equal_one_on_all(spark, odd_source, source_of, tmp_path, name):
+    for half in range(2):
+        part = source_of(**{table: rows[half::2] for table, rows in odd_extracts(seed=0).items()})
+        result = JOBS[name](spark, part, tmp_path)
+    assert_as_specified(result, JOBS[name], odd_source)
+
+
+def test_a_rerun_reports_by_its_own_cutoff(spark, source_of, tmp_path):
+    arrivals = [(1, 1, day(1), noon(10)), (2, 2, day(1), noon(20))]
+    source = source_of(
+        clinical_events=records("event_id patient_id admit_date", (1, 1, day(1)), (2, 2, day(1))),
+        claims=records("claim_id patient_id service_date received_at", *arrivals),
+    )
+    assert JOBS["late_claim_rematch"](spark, source, tmp_path, cutoff=day(5)).count() == 2
+    changed = JOBS["late_claim_rematch"](spark, source, tmp_path, cutoff=day(15))
+    assert bag(changed) == bag([(2, "orphan", "claims-only", noon(20))])
+
+
+def test_reports_from_stored_tables_equal_those_from_the_extracts(spark, odd_source, tmp_path):
+    tables = str(tmp_path / "tables")
+    JOBS["patient_events_build"](spark, odd_source, tables)
+    JOBS["summary_tables_build"](spark, odd_source, tables)
+    scorecard = management_reports(spark, tables, tmp_path)
+    assert_as_specified(scorecard, JOBS["management_reporting_run"], odd_source)
+    for name in REPORTS:
+        assert_as_specified(spark.read.parquet(str(tmp_path / name)), JOBS[name], odd_source)
+
+
+def test_a_claim_leaves_the_quarantine_once_its_provider_is_listed(spark, source_of, tmp_path):
+    claims = records("claim_id npi procedure_code", (1, "904-815 0673.0", "PR1"), (2, "x", "PR2"))
+    for listed in ([], records("npi", ["9048150673"])):
+        source = source_of(claims=claims, reference_providers=listed)
+        JOBS["claim_npi_repair"](spark, source, tmp_path)
+    folder, columns = tmp_path / "repaired_claims", ("procedure_code", "current_npi", "outcome")
+    assert stored(folder / "standing=usable", *columns) == [("PR1", "9048150673", "cleaned")]
+    assert stored(folder / "standing=quarantined", *columns) == [("PR2", None, "malformed")]
+
+
 def test_a_reconciliation_run_replaces_only_its_own_date(spark, source_of, tmp_path):
     def run(npi, run_date):
         source = source_of(eligibility_npis=records("npi first_seen_date", (npi, day(1))))

@@ -1,16 +1,21 @@
 """Streaming jobs that are stopped, crash, or get more files later."""
 
 import random
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from careframe.catalog import JOBS
 from careframe.settings import BROADCAST_ROWS
 from careframe.sources.merged_table import MergedTable
+from careframe.streaming.admissions import notice_pairs
+from careframe.streaming.claims import events_by_month, matched_events
+from careframe.streaming.runner import StreamJob
 from tests.odd_rows import odd_extracts
 from tests.support import assert_as_specified, bag, day, noon, records, write_rows
 
@@ -44,6 +49,7 @@ def test_a_second_run_takes_in_only_the_new_files(spark, odd_source, tmp_path, n
         ("stream_latest_record", False),
         ("stream_claim_event_match", False),
         ("stream_readmission_alerts", True),
+        ("stream_admission_notice_match", True),
     ],
 )
 def test_a_crash_in_a_batch_loses_and_doubles_nothing(
@@ -82,10 +88,90 @@ def test_a_table_that_has_lost_its_checkpoint_is_not_continued(spark, odd_source
         JOBS["stream_daily_claim_totals"](spark, odd_source, tmp_path)
 
 
-def test_a_reference_list_too_long_to_broadcast_gives_the_same_queue(spark, odd_source, configure):
-    configure({BROADCAST_ROWS.name: 1})
-    job = JOBS["stream_unknown_npis"]
-    assert_as_specified(job(spark, odd_source), job, odd_source)
+@pytest.mark.parametrize("broadcast_rows", [1, 1000])
+def test_the_queue_follows_the_reference_list(spark, tmp_path, configure, broadcast_rows):
+    configure({BROADCAST_ROWS.name: broadcast_rows})
+
+    def queue(listed, *claims):
+        rows = records("npi", *([npi] for npi in listed))
+        write_rows(tmp_path / "reference_providers.parquet", "reference_providers", rows)
+        if claims:
+            file = tmp_path / "claims.parquet" / f"{claims[0][0]}.parquet"
+            write_rows(file, "claims", records("claim_id npi", *claims))
+        result = JOBS["stream_unknown_npis"](spark, tmp_path, tmp_path / "output")
+        return dict(result.select("npi", "claim_count").collect())
+
+    assert queue("ax", (1, "a"), (2, "b")) == {"b": 1}
+    assert queue("xy", (3, "a")) == {"a": 2, "b": 1}
+    assert queue("bx") == {"a": 2}
+
+
+@pytest.mark.parametrize("in_catalog", [False, True])
+def test_a_single_file_or_a_catalog_table_may_grow_between_runs(spark, tmp_path, in_catalog):
+    claims = records("claim_id payer service_date", *((n, "a", day(1)) for n in range(3)))
+
+    def count_after(file, rows):
+        write_rows(tmp_path / file, "claims", rows)
+        if in_catalog:
+            spark.sql(f"CREATE SCHEMA IF NOT EXISTS feeds LOCATION '{tmp_path}/schema'")
+            location = f"LOCATION '{tmp_path}/table'"
+            spark.sql(f"CREATE TABLE IF NOT EXISTS feeds.claims USING parquet {location}")
+        source = "catalog:feeds" if in_catalog else tmp_path
+        totals = JOBS["stream_daily_claim_totals"](spark, source, tmp_path / "output")
+        return totals.first().claim_count
+
+    if in_catalog:
+        deliveries = [("table/a.parquet", claims[:1]), ("table/b.parquet", claims[1:])]
+    else:
+        deliveries = [("claims.parquet", claims[:1]), ("claims.parquet", claims)]
+    assert [count_after(*delivery) for delivery in deliveries] == [1, 3]
+
+
+def test_a_single_file_cannot_be_watched(spark, odd_source):
+    with pytest.raises(ValueError, match="single file"):
+        JOBS["stream_daily_claim_totals"](spark, odd_source, interval="1 second")
+
+
+def test_a_frequent_patient_is_paired_by_few_days_of_care_in_many_tasks(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": 8})
+    arrivals = spark.range(16_000).selectExpr(
+        "1L AS patient_id",
+        "id",
+        "TIMESTAMP_NTZ '2024-01-01 12:00:00' AS arrived_at",
+        "date_add('2000-01-01', int(id / 2)) AS first_day",
+        "first_day AS last_day",
+        "id % 2 = 0 AS is_stay",
+    )
+    tasks = notice_pairs(arrivals, arrivals, 7).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(pairs for _, pairs in tasks) == 8000 and max(pairs for _, pairs in tasks) < 2000
+
+
+def test_a_small_batch_of_claims_reads_only_its_months_of_events(spark, source_of):
+    stays = records("event_id patient_id admit_date", *((n, 1, day(n)) for n in range(700)))
+    events = events_by_month(StreamJob(spark, source_of(clinical_events=stays), None, "matches"))
+    claim = spark.sql("SELECT 1L AS patient_id, DATE '2024-02-01' AS service_date")
+    pairs = matched_events(events, claim, 1)
+    assert [row.event_id for row in pairs.collect()] == [32]
+    assert re.search(r"PartitionFilters: \[[^\]]*month#\d+ = 202402", physical_plan(pairs))
+
+
+def test_a_small_batch_of_stays_reads_one_bucket_of_stays_and_alerts(spark, tmp_path, monkeypatch):
+    read, plans = MergedTable.read, {}
+
+    def read_and_note(table, *narrowing, **parts):
+        rows = read(table, *narrowing, **parts)
+        plans.setdefault(Path(table.path).name, physical_plan(rows))
+        return rows
+
+    for numbers in (range(200), [200]):
+        stays = ((n, n % 100, day(n // 100), day(n // 100)) for n in numbers)
+        rows = records("admission_id patient_id admit_date discharge_date", *stays)
+        write_rows(tmp_path / "admissions.parquet" / f"{numbers[0]}.parquet", "admissions", rows)
+        alerts = JOBS["stream_readmission_alerts"](spark, tmp_path, tmp_path / "output")
+        monkeypatch.setattr(MergedTable, "read", read_and_note)
+    assert alerts.count() == 101 and set(plans) == {"stays", "readmission_alerts"}
+    one_bucket = r"PartitionFilters: \[[^\]]*stored_part#\d+L = "
+    assert all(re.search(one_bucket, plan) for plan in plans.values())
 
 
 def test_a_flood_of_copies_counts_once(spark, source_of, hot_keys):

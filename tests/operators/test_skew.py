@@ -8,7 +8,6 @@ from careframe.operators.skew import (
     lookup,
     repeat_rows,
     salted_lookup,
-    thin_copies,
     with_presence,
 )
 from careframe.settings import BROADCAST_ROWS
@@ -78,11 +77,11 @@ def test_repeated_rows_are_complete_and_in_order(spark):
     assert in_order(repeated) == [row for row in sorted(counts) for _ in range(row[1])]
 
 
-def test_thinning_drops_most_copies_and_no_distinct_row(spark):
-    rows = one_third_on_key_zero(spark).select("key", F.lit(None).cast("date").alias("day"))
-    thinned = bag(thin_copies(rows))
-    assert len(thinned) == 40_001
-    assert thinned[0, None] < 20
+def test_presence_is_the_same_when_hot_keys_take_a_route_of_their_own(spark):
+    rows = one_third_on_key_zero(spark)
+    other = spark.createDataFrame([(0,), (1,), (1,), (None,)], "key long")
+    flagged = with_presence(rows, other, ["key"], "held", find_hot_keys(["key"], rows))
+    assert bag(flagged.groupBy("held").count()) == bag([(True, 20_001), (False, 39_999)])
 
 
 def test_only_a_table_within_the_limit_is_broadcast(spark, configure):

@@ -24,7 +24,21 @@ def test_options_are_converted_to_what_the_job_takes():
     assert (options["totals_last"], options["label_by"]) == (True, "grouping")
 
 
-@pytest.mark.parametrize("line", ["npi_orphaned", "cube_report --label-by colour", "no_such_job"])
+def test_the_run_date_and_the_places_of_single_extracts_are_optional():
+    assert parse("npi_orphaned")["run_date"] is None
+    located = parse("npi_gaps --locate crm_providers=catalog:crm.providers")["locate"]
+    assert located == [("crm_providers", "catalog:crm.providers")]
+
+
+@pytest.mark.parametrize(
+    "line",
+    [
+        "npi_orphaned --run-date soon",
+        "npi_gaps --locate no_such_extract=/data",
+        "cube_report --label-by colour",
+        "no_such_job",
+    ],
+)
 def test_incomplete_or_wrong_arguments_are_refused(line):
     with pytest.raises(SystemExit):
         parse(line)

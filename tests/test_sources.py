@@ -5,13 +5,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from careframe.sources.extracts import read_extract
-from careframe.sources.merged_table import MergedTable
+from careframe.sources.merged_table import MergedTable, read_stored
 from careframe.sources.schemas import SchemaError, check_schema
 from careframe.sources.storage import (
     CHECKPOINT_SETTING,
+    SUPERSEDED,
     materialize,
     publish,
     shared_folder,
+    subfolders,
     temporary_steps,
 )
 from tests.support import bag
@@ -63,6 +65,25 @@ def test_publishing_replaces_only_its_own_table(spark, tmp_path):
     assert neighbour.read_text() == "keep"
 
 
+def test_a_failed_write_or_check_leaves_the_published_table_readable(spark, tmp_path):
+    def refuse(rows):
+        raise ValueError(f"{rows.count()} rows are too few")
+
+    publish(spark.range(2), tmp_path, "numbers")
+    with pytest.raises(Exception, match="disk full"):
+        publish(spark.range(3).where(F.raise_error("disk full").isNull()), tmp_path, "numbers")
+    with pytest.raises(ValueError, match="1 rows"):
+        publish(spark.range(1), tmp_path, "numbers", refuse)
+    assert bag(read_stored(spark, tmp_path / "numbers")) == bag([(0,), (1,)])
+    assert [path.name for path in tmp_path.iterdir()] == ["numbers"]
+
+
+def test_a_replaced_table_is_kept_as_an_earlier_version(spark, tmp_path):
+    publish(publish(spark.range(2), tmp_path, "numbers").where("id = 1"), tmp_path, "numbers")
+    (earlier,) = (tmp_path / SUPERSEDED).iterdir()
+    assert [read_stored(spark, path).count() for path in (earlier, tmp_path / "numbers")] == [2, 1]
+
+
 class TestMergedTable:
     @pytest.fixture
     def table(self, spark, tmp_path):
@@ -116,3 +137,17 @@ class TestMergedTable:
         replacement = rows((2, "a", 21))
         table.replace_matching(replacement, matching=replacement.select("part"))
         assert bag(table.read()) == bag([(2, "a", 21), (3, "b", 30)])
+
+    def test_a_reader_needs_to_know_nothing_but_the_path(self, spark, table, rows):
+        table.synchronize(rows((1, "a", 10), (2, "a", 20), (3, "b", None)))
+        table.synchronize(rows((1, "a", 11), (3, "b", None)))
+        assert bag(read_stored(spark, table.path)) == bag([(1, "a", 11), (3, "b", None)])
+        assert spark.read.parquet(f"{table.path}/changes-from-1").count() == 2
+
+    def test_pruning_removes_own_folders_and_lists_those_of_earlier_runs(self, spark, table, rows):
+        MergedTable(spark, table.path, ["key"]).merge(rows((1, "a", 10)))
+        table.merge(rows((1, "a", 11)))
+        table.compact()
+        assert table.prune() == [f"{table.path}/changes-from-0/commit=0"]
+        assert subfolders(spark, f"{table.path}/changes-from-0") == ["commit=0"]
+        assert bag(table.read()) == bag([(1, "a", 11)])
