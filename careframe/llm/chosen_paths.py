@@ -13,17 +13,17 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from careframe.functions.columns import filled
 from careframe.llm.shingles import MINHASHES, mixed
 from careframe.llm.words import index_ranges, text_bytes
 from careframe.llm.workers import map_batches
-from careframe.operators.skew import broadcast_if_small, lookup
 from careframe.sources.storage import materialize
 
-_MEMBERS = pa.schema({"node": pa.int64(), "id": pa.int64()})
-_PATHS_PER_BATCH = 1 << 18
+_MEMBERS = pa.schema(dict.fromkeys(["node", "id", "salt", "weight"], pa.int64()))
+_PATHS_PER_BATCH = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -64,26 +64,26 @@ class Forest:
     def grow(self, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Send sets, given by id and minhashes, down the trees.
 
-        Returns the node and id of the members of all leaves that have several, and the ids of the
-        sets that are still in a larger node at the bottom.
+        Returns the ``ids`` in each leaf that has several, and the id of each set that is still in
+        a larger node at the bottom, once for every such node.
         """
         sets = sets.select("id", "minhashes")
         walkers = sets.withColumn("nodes", F.sequence(F.lit(1).cast("long"), F.lit(self.trees())))
         leaves = []
         for levels in self.descents:
-            members = self._descend(walkers, levels)
-            shared = (
-                members.groupBy("node")
-                .count()
-                .where(F.col("count") > 1)
-                .select("node", (F.col("count") <= self.leaf_size).alias("is_leaf"))
+            crowded_id = F.when(F.col("members") > self.leaf_size, F.col("id")).alias("crowded_id")
+            nodes = materialize(
+                self._descend(walkers, levels)
+                .withColumn("members", F.sum("weight").over(Window.partitionBy("node", "salt")))
+                .where(F.col("members") > 1)
+                .groupBy("node", "salt", crowded_id)
+                .agg(F.collect_list("id").alias("ids"))
             )
-            members = materialize(lookup(members, broadcast_if_small(shared), ["node"], "inner"))
-            leaves.append(members.where("is_leaf").select("node", "id"))
-            crowded = members.where(~F.col("is_leaf"))
+            leaves.append(nodes.where(F.col("crowded_id").isNull()).select("ids"))
+            crowded = nodes.select("node", F.col("crowded_id").alias("id")).where(filled("id"))
             walkers = crowded.groupBy("id").agg(F.collect_list("node").alias("nodes"))
             walkers = sets.join(walkers, "id")
-        return reduce(DataFrame.unionByName, leaves), crowded.select("id").distinct()
+        return reduce(DataFrame.union, leaves), crowded.select("id")
 
     def _descend(self, walkers: DataFrame, levels: int) -> DataFrame:
         """The nodes that each set reaches so many levels below its ``nodes``."""
@@ -99,10 +99,22 @@ class Forest:
                     rows = np.repeat(np.arange(len(part)), part["nodes"].value_lengths().to_numpy())
                     for _ in range(levels):
                         nodes, rows = self._children(nodes, rows, tokens)
-                    yield pa.record_batch([nodes.view(np.int64), part["id"].take(rows)], _MEMBERS)
+                    yield self._members(nodes.view(np.int64), part["id"].to_numpy()[rows])
 
         return map_batches(walkers, follow_paths, _MEMBERS)
 
+    def _members(self, nodes: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+        """Rows whose weights, summed by node and salt, tell leaves from larger nodes.
+
+        Of a node that is too large within this batch alone, one member goes on to tell the others.
+        The rest are salted, so that even a huge node sends few rows to any one task.
+        """
+        _, firsts, inverse, counts = np.unique_all(nodes)
+        is_crowded = counts[inverse] > self.leaf_size
+        salts = np.where(is_crowded, ids | 1, 0)
+        salts[firsts] = 0
+        return pa.record_batch([nodes, ids, salts, 1 + self.leaf_size * is_crowded], _MEMBERS)
+
     def _children(
         self, nodes: np.ndarray, rows: np.ndarray, tokens: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:

@@ -1,6 +1,6 @@
 """Grouping documents whose word shingles are nearly the same, by a chosen-path similarity join.
 
-Texts are read twice: all of them for a sketch of 350 bytes, and those with a possible partner for
+Texts are read twice: all of them for a sketch of 280 bytes, and those with a possible partner for
 their full sets. Equal sets are folded into one before the search, so copies cost nothing in it.
 """
 
@@ -49,22 +49,24 @@ def near_duplicate_groups(
         .agg(F.min(F.struct("text_hash", "sketch.*")).alias("row"), F.count("*").alias("n_rows"))
         .select("id", "n_rows", "row.*")
     )
-    copies = materialize(_copies(sketched))
-    distinct = sketched.where(F.col("size") > 0).join(copies, "id", "left_anti")
+    original = F.min(F.struct("id", "text_hash", "minhashes")).alias("original")
+    distinct = sketched.where(F.col("size") > 0).groupBy("fingerprint").agg(original)
+    distinct = materialize(distinct.select("fingerprint", "original.*"))
 
     leaves, crowded = forest.grow(distinct)
-    wanted = sketched.join(leaves.select("id").union(crowded).distinct(), "id")
-    sets = materialize(
-        texts.join(broadcast_if_small(wanted.select("id", "text_hash")), ["id", "text_hash"])
+    candidates = leaves.select(F.explode("ids").alias("id")).union(crowded).distinct()
+    wanted = broadcast_if_small(distinct.join(candidates, "id").select("id", "text_hash"))
+    sets = (
+        texts.join(wanted, ["id", "text_hash"])
+        .select("id", text_function(spark, full_set, shingles.FULL_SET)("text").alias("set"))
+        .select("id", "set.*")
         .dropDuplicates(["id"])
-        .select("id", text_function(spark, full_set, shingles.SHINGLES)("text").alias("shingles"))
-        .join(sketched.select("id", "size", "parity"), "id")
     )
     components = connected_components(Linker(sets, percent).links(leaves, crowded))
 
-    originals = sketched.join(copies, "id", "left").withColumn("node", F.coalesce("original", "id"))
-    component_id = F.coalesce("component", "node")
-    return lookup(originals, components, ["node"]).select(
+    nodes = distinct.select("fingerprint", F.col("id").alias("node"))
+    component_id = F.coalesce("component", "node", "id")
+    return lookup(sketched, nodes.join(components, "node", "left"), ["fingerprint"]).select(
         F.col("id").alias("doc_id"),
         F.col("size").alias("n_shingles"),
         component_id.alias("component_id"),
@@ -91,15 +93,3 @@ def drop_near_duplicates(documents: DataFrame, percent: int = 80, **options) ->
         return kept
     once = keyed.join(repeated, ["doc_id", "text_hash"], "left_semi").dropDuplicates(["doc_id"])
     return kept.union(once.select("document.*"))
-
-
-def _copies(sketched: DataFrame) -> DataFrame:
-    """The id of each document that has the very set of a smaller one, with that ``original``."""
-    members = sketched.where(F.col("size") > 0).select("id", "fingerprint")
-    originals = (
-        members.groupBy("fingerprint")
-        .agg(F.min("id").alias("original"), F.count("*").alias("members"))
-        .where(F.col("members") > 1)
-    )
-    found = lookup(members, originals, ["fingerprint"], "inner")
-    return found.where(F.col("id") != F.col("original")).select("id", "original")

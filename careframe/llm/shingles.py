@@ -12,18 +12,14 @@ from careframe.llm.words import NOT_WHITESPACE, offsets_of, split_words
 MINHASHES = 128
 PARITY_WORDS = 8
 
-# ``fingerprint`` names the set, and ``minhashes`` holds 16 bits of each minimum. A bit of
-# ``parity`` tells whether an odd number of shingles fall on it, so two sets differ in at least as
-# many shingles as their parities do in bits (Sandes, Teodoro and Melo, "Bitmap filter", 2020).
-SKETCH = pa.struct(
-    {
-        "size": pa.int64(),
-        "fingerprint": pa.binary(),
-        "minhashes": pa.binary(),
-        "parity": pa.list_(pa.int64()),
-    }
+# ``fingerprint`` names the set, and ``minhashes`` holds 16 bits of each minimum.
+SKETCH = pa.struct({"size": pa.int64(), "fingerprint": pa.binary(), "minhashes": pa.binary()})
+
+# A bit of ``parity`` tells whether an odd number of shingles fall on it, so two sets differ in at
+# least as many shingles as their parities do in bits (Sandes, Teodoro and Melo, 2020).
+FULL_SET = pa.struct(
+    {"size": pa.int64(), "parity": pa.list_(pa.int64()), "shingles": pa.list_(pa.int64())}
 )
-SHINGLES = pa.list_(pa.int64())
 
 _SHINGLES_PER_TILE = 2048
 _WORD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -62,10 +58,8 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
 
 
 def full_sets(texts: pa.Array, shingle_words: int) -> pa.Array:
-    """:func:`shingle_sets` as a column of type ``SHINGLES``."""
-    sets = list(shingle_sets(texts, shingle_words))
-    offsets = offsets_of(np.array([len(shingles) for shingles in sets])).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, np.concatenate(sets).view(np.int64))
+    """The ``FULL_SET`` of each text."""
+    return pa.array(list(map(_full_set, shingle_sets(texts, shingle_words))), FULL_SET)
 
 
 def sketches(texts: pa.Array, shingle_words: int) -> pa.Array:
@@ -78,11 +72,11 @@ def _sketch(shingles: np.ndarray) -> tuple:
     for start in range(0, len(shingles), _SHINGLES_PER_TILE):
         tile = shingles[start : start + _SHINGLES_PER_TILE].astype(np.uint32) | 1
         np.minimum(minima, np.multiply.outer(_PERMUTATIONS, tile).min(axis=1), out=minima)
+    minhashes = (minima >> 1).astype(np.uint16)
+    return len(shingles), xxhash.xxh3_128_digest(shingles), minhashes.tobytes()
+
+
+def _full_set(shingles: np.ndarray) -> tuple:
     bits = 64 * PARITY_WORDS
     parity = np.bincount((shingles >> 32).astype(np.int64) % bits, minlength=bits) & 1
-    return (
-        len(shingles),
-        xxhash.xxh3_128_digest(shingles),
-        (minima >> 1).astype(np.uint16).tobytes(),
-        np.packbits(parity).view(np.int64),
-    )
+    return len(shingles), np.packbits(parity).view(np.int64), shingles.view(np.int64)

@@ -3,66 +3,43 @@
 A set is given by its id, size, parity and shingles. A link is a row of two ids, ``a`` and ``b``.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careframe.llm.shingles import PARITY_WORDS
-from careframe.operators.skew import join_exploded, lookup
-from careframe.sources.storage import materialize
+from careframe.operators.skew import broadcast_if_small, join_exploded, lookup
+from careframe.sources.storage import materialize, materialize_counted
 
 _BLOCK_MEMBERS = 1000
 
 
-@dataclass(frozen=True)
 class Linker:
-    """Links the ``sets`` whose intersection is at least ``percent`` of their union."""
+    """Links the sets whose intersection is at least ``percent`` of their union."""
 
-    sets: DataFrame
-    percent: int
+    def __init__(self, sets: DataFrame, percent: int) -> None:
+        self._percent = percent
+        self._sets, count = materialize_counted(sets)
+        # A profile is as wide as several of the narrow rows that the broadcast limit counts.
+        profiles = self._sets.select("id", _member(reach=F.col("size")))
+        self._profiles = broadcast_if_small(profiles, PARITY_WORDS * count)
 
     def links(self, leaves: DataFrame, crowded: DataFrame) -> DataFrame:
-        """Enough links to connect the similar sets of each leaf, and all similar crowded sets."""
-        star_links, other_pairs = self._crowd_pairs(self.sets.join(crowded, "id", "left_semi"))
-        return star_links.unionByName(self._confirmed(self._leaf_pairs(leaves).union(other_pairs)))
-
-    def _leaf_pairs(self, leaves: DataFrame) -> DataFrame:
-        """Pair the few members of each leaf exhaustively, once for all leaves that they share."""
-        pairs = (
-            leaves.groupBy("node")
-            .agg(F.collect_set("id").alias("ids"))
-            .select(F.explode("ids").alias("a"), "ids")
+        """Enough links to connect the similar sets of each leaf, and all similar crowded sets.
+
+        The few members of a leaf are compared exhaustively. Those of a node of the crowd are
+        compared with its most typical one, which connects a group of copies in linear time; only
+        the members that fail there meet the others.
+        """
+        members = self._branch_by_rare_shingles(self._sets.join(crowded, "id", "left_semi"))
+        with_pivot = self._screened(members.select("a", "b"))
+        stars, count = materialize_counted(self._confirmed(with_pivot))
+        leaf_pairs = (
+            leaves.select(F.explode("ids").alias("a"), "ids")
             .select("a", F.explode("ids").alias("b"))
             .where(F.col("a") < F.col("b"))
-            .distinct()
         )
-        profiles = self.sets.select("id", _member(reach=F.col("size")))
-        described = pairs.join(profiles.toDF("a", "x"), "a").join(profiles.toDF("b", "y"), "b")
-        return self._plausible(described)
-
-    def _crowd_pairs(self, crowd: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Confirmed links and further pairs that together connect all similar sets of the crowd.
-
-        The members of a node are compared with its most typical one, which connects a group of
-        copies in linear time. Only those that fail meet the others, in blocks.
-        """
-        members = self._branch_by_rare_shingles(crowd)
-        star_links = materialize(
-            self._confirmed(self._plausible(members.select(F.col("pivot").alias("x"), "y")))
-        )
-        members = members.withColumns({"a": F.col("pivot.id"), "b": F.col("y.id")})
-        loose = (
-            members.where(F.col("a") != F.col("b"))
-            .join(star_links, ["a", "b"], "left_anti")
-            .select(
-                "node",
-                F.col("y").alias("x"),
-                F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
-            )
-        )
-        blocked = members.select("node", "y", F.pmod(F.xxhash64("b"), "blocks").alias("block"))
-        return star_links, self._plausible(join_exploded(loose, blocked, ["node", "block"]))
+        loose_pairs = self._loose_pairs(members, broadcast_if_small(stars, count))
+        return stars.union(self._confirmed(self._screened(leaf_pairs).union(loose_pairs)))
 
     def _branch_by_rare_shingles(self, crowd: DataFrame) -> DataFrame:
         """Split up, without losing any link, the sets that random tokens could not.
@@ -70,26 +47,47 @@ class Linker:
         With shingles in order of rarity, the first that two similar sets share must leave enough
         after it (its ``reach``) in both. So a set joins only the nodes of its first few shingles,
         and none for boilerplate if it has enough of its own (Xiao, Wang, Lin and Yu, WWW 2008).
-        Returns each node's members as ``y``, beside its ``pivot`` and its number of ``blocks``.
+        Returns each member ``b`` with its reach, and its node's pivot ``a`` and number of blocks.
         """
         held = crowd.select("id", "size", F.explode("shingles").alias("node"))
-        holders = held.groupBy("node").count().where(F.col("count") > 1)
+        holders = broadcast_if_small(held.groupBy("node").count().where(F.col("count") > 1))
         own = Window.partitionBy("id")
         members = materialize(
-            lookup(held, holders.hint("merge"), ["node"], "inner")
+            lookup(held, holders, ["node"], "inner")
             .withColumn("reach", F.row_number().over(own.orderBy(F.desc("count"), "node")))
             .withColumn("typicality", F.sum("count").over(own) / F.col("size"))
-            .where(100 * F.col("reach").cast("long") >= self.percent * F.col("size"))
-            .join(crowd.select("id", "parity"), "id")
-            .select("node", "typicality", _member(F.col("reach")).alias("y"))
+            .where(100 * F.col("reach").cast("long") >= self._percent * F.col("size"))
+            .drop("count")
         )
         nodes = members.groupBy("node").agg(
-            F.max(F.struct("typicality", "y"))["y"].alias("pivot"),
-            F.min("y.size").alias("smallest"),
-            F.ceil(F.count("*") / _BLOCK_MEMBERS).alias("blocks"),
+            F.max_by("id", "typicality").alias("a"),
+            F.min("size").alias("smallest"),
+            F.ceil((F.count("*") - 1) / _BLOCK_MEMBERS).alias("blocks"),
+        )
+        return (
+            lookup(members, broadcast_if_small(nodes.where("blocks > 0")), ["node"], "inner")
+            .where(self._suffices(F.col("reach"), F.col("size") + F.col("smallest")))
+            .select("node", "blocks", "a", F.col("id").alias("b"), "reach")
         )
-        can_link = self._suffices(F.col("y.reach"), F.col("y.size") + F.col("smallest"))
-        return lookup(members, nodes, ["node"], "inner").where(can_link)
+
+    def _loose_pairs(self, members: DataFrame, stars: DataFrame) -> DataFrame:
+        """The plausible pairs of a member that is not linked to its pivot, block by block."""
+        members = members.join(self._profiles.toDF("b", "y"), "b").withColumn(
+            "y", F.col("y").withField("reach", F.col("reach"))
+        )
+        every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+        loose = (
+            members.where(F.col("a") != F.col("b"))
+            .join(stars, ["a", "b"], "left_anti")
+            .select("node", F.col("y").alias("x"), every_block.alias("block"))
+        )
+        blocked = members.select("node", "y", F.pmod(F.xxhash64("b"), "blocks").alias("block"))
+        return self._plausible(join_exploded(loose, blocked, ["node", "block"]))
+
+    def _screened(self, pairs: DataFrame) -> DataFrame:
+        for end, member in (("b", "y"), ("a", "x")):
+            pairs = pairs.join(self._profiles.toDF(end, member), end)
+        return self._plausible(pairs)
 
     def _plausible(self, pairs: DataFrame) -> DataFrame:
         """The ids of the members ``x`` and ``y``, unless reach or parity rules out their link."""
@@ -102,24 +100,23 @@ class Linker:
         return possible.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
 
     def _confirmed(self, pairs: DataFrame) -> DataFrame:
-        """The pairs whose full sets are similar.
+        """The distinct pairs whose full sets are similar.
 
-        Only ``a`` can be very frequent. It is looked up last, when the rows are large enough for
-        adaptive execution to see how much work its partition holds.
+        A pivot can be very frequent. It is joined last, when the rows are large enough for adaptive
+        execution to see how much work its partition holds, and to split it.
         """
         pairs = pairs.distinct()
         for end in "ba":
-            shingles = self.sets.select("id", "shingles").toDF(end, f"{end}_set")
-            pairs = lookup(pairs, shingles, [end], "inner")
+            pairs = pairs.join(self._sets.select("id", "shingles").toDF(end, f"{end}_set"), end)
         shared = F.size(F.array_intersect("a_set", "b_set"))
         sizes = F.size("a_set").cast("long") + F.size("b_set")
         return pairs.where(self._suffices(shared, sizes)).select("a", "b")
 
     def _suffices(self, shared: Column, sizes: Column) -> Column:
         """Whether so many shared shingles link two sets whose sizes add up to ``sizes``."""
-        return 100 * shared.cast("long") >= self.percent * (sizes - shared)
+        return 100 * shared.cast("long") >= self._percent * (sizes - shared)
 
 
 def _member(reach: Column) -> Column:
     """A set in a node, where it can share at most ``reach`` shingles with another member."""
-    return F.struct("id", "size", "parity", reach.cast("long").alias("reach"))
+    return F.struct("id", "size", "parity", reach.alias("reach"))
