@@ -17,7 +17,7 @@ from careframe.streaming.admissions import notice_pairs
 from careframe.streaming.claims import events_by_month, matched_events
 from careframe.streaming.runner import StreamJob
 from tests.odd_rows import odd_extracts
-from tests.support import assert_as_specified, bag, day, noon, records, write_rows
+from tests.support import assert_as_specified, bag, day, noon, physical_plan, records, write_rows
 
 FEEDS = ("claims", "source_events", "admissions", "hie_encounters")
 
