@@ -40,6 +40,12 @@ def odd_source(tmp_path_factory) -> str:
     return write_extracts(tmp_path_factory.mktemp("odd"), **odd_extracts(seed=0))
 
 
+@pytest.fixture(scope="session")
+def empty_source(tmp_path_factory) -> str:
+    """Extracts without any rows."""
+    return write_extracts(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def source_of(tmp_path_factory) -> Callable[..., str]:
     """Write the given rows as extracts to a new folder; tables not given are empty."""

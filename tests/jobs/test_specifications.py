@@ -36,11 +36,27 @@ SKEW_AWARE_JOBS = [
     "provider_spend_concentration",
 ]
 
+# The jobs that keep partitioned tables, or start from an aggregate that may not exist.
+JOBS_ON_NOTHING = [
+    "late_claim_rematch",
+    "management_reporting_run",
+    "onboarding_backlog_run",
+    "eligibility_npi_merge",
+    "claim_coverage_check",
+    "member_month_costs",
+    "claim_npi_repair",
+    "stream_claim_event_match",
+    "stream_unknown_npis",
+    "stream_admission_notice_match",
+    "stream_readmission_alerts",
+]
+
 # Each scenario with its extracts, its session settings and its jobs.
 SCENARIOS = {
     "sample": ("sample_source", {}, EXACT_JOBS),
     "odd_rows": ("odd_source", {"spark.sql.session.timeZone": "Pacific/Auckland"}, EXACT_JOBS),
     "hot_keys": ("odd_source", HOT_KEY_SETTINGS, SKEW_AWARE_JOBS),
+    "no_rows": ("empty_source", {}, JOBS_ON_NOTHING),
 }
 CASES = [(scenario, name) for scenario, (_, _, names) in SCENARIOS.items() for name in names]
 
