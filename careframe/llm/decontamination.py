@@ -37,6 +37,7 @@ _LEAKS = pa.struct(
         "spans": pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()})),
         "item_ids": pa.list_(pa.string()),
         "remainder": pa.string(),
+        "rejoins": pa.bool_(),
     }
 )
 
@@ -70,7 +71,8 @@ def with_leaks(
     nothing, repeated ones count once, and one without an id hits but is not listed. Every row is
     kept with all its columns, of which one called leaks is replaced. Either table may be empty.
     """
-    return _scanned(documents, F.col("text"), _scanners(benchmark, limits), "leaks")
+    scanned = _scanned(documents, _scanners(benchmark, limits), "leaks")
+    return scanned.withColumn("leaks", F.col("leaks").dropFields("rejoins"))
 
 
 def decontaminate(
@@ -86,27 +88,28 @@ def decontaminate(
     repeated ones and those with null ids or texts, and no column is added or replaced.
     """
     scanners = list(_scanners(benchmark, limits))
-    first, second = unused_name(documents, "first_scan"), unused_name(documents, "second_scan")
-    leaks = F.col(first)
-    salvageable = _scanned(documents, F.col("text"), iter(scanners), first).where(
-        leaks["n_hit"] <= max_hit_share * leaks["n_words"]
-    )
-    return (
-        _scanned(salvageable, leaks["remainder"], iter(scanners), second)
-        .where(F.col(second)["n_hit"] == 0)
-        .withColumn("text", F.coalesce(leaks["remainder"], "text"))
-        .drop(first, second)
-    )
-
-
-def _scanned(rows: DataFrame, text: Column, scanners: Iterator[_Scanner], name: str) -> DataFrame:
-    rows = rows.withColumn(name, next(scanners)(text, F.lit(None).cast(from_arrow_type(_LEAKS))))
+    name = unused_name(documents, "leaks")
+    leaks = F.col(name)
+    is_salvageable = (leaks["n_hit"] <= max_hit_share * leaks["n_words"]) & ~leaks["rejoins"]
+    rows = _scanned(documents, iter(scanners), name).where(is_salvageable)
+    # Only the last shard has seen the final remainder.
+    for scan in scanners[:-1]:
+        rows = materialize(rows).where(scan(leaks["remainder"], _no_leaks())["n_hit"] == 0)
+    return rows.withColumn("text", F.coalesce(leaks["remainder"], "text")).drop(name)
+
+
+def _scanned(rows: DataFrame, scanners: Iterator[_Scanner], name: str) -> DataFrame:
+    rows = rows.withColumn(name, next(scanners)(F.col("text"), _no_leaks()))
     for scan in scanners:
-        # Storing the rows between passes keeps a single automaton in each worker's memory.
-        rows = materialize(rows).withColumn(name, scan(text, F.col(name)))
+        # Storing the rows between passes leaves each task with one worker and one automaton.
+        rows = materialize(rows).withColumn(name, scan(F.col("text"), F.col(name)))
     return rows
 
 
+def _no_leaks() -> Column:
+    return F.lit(None).cast(from_arrow_type(_LEAKS))
+
+
 def _scanners(benchmark: DataFrame, limits: LeakLimits) -> Iterator[_Scanner]:
     """One scanner per shard, which exceeds ``shard_bytes`` by less than its last item."""
     items = benchmark.where(F.col("text") != "").select(F.col("item_id").cast("string"), "text")
@@ -157,7 +160,7 @@ def _find_leaks(
             hits.windows.add(window)
             hits.longest_match = max(hits.longest_match, matched)
 
-    clean = partial(dict, n_hit=0, longest_match=0, spans=[], item_ids=[])
+    clean = partial(dict, n_hit=0, longest_match=0, spans=[], item_ids=[], rejoins=False)
     results = [clean(n_words=size) for size in (words.bounds[1:] - words.bounds[:-1]).tolist()]
     for row, hits in found.items():
         spans = _united(hits.spans)
@@ -169,6 +172,10 @@ def _find_leaks(
             "item_ids": sorted(items.union(hits.item_ids) - {None}),
             "remainder": _without(texts[row].as_buffer().to_pybytes(), spans),
         }
+    cut = [results[row] for row in found]
+    remainders = pa.array([leaks["remainder"] for leaks in cut], pa.large_string())
+    for number, _, stretch in automaton.stretches(split_words(remainders, LETTER_OR_DIGIT)):
+        cut[number]["rejoins"] |= any(automaton.occurrences(stretch))
     return pa.array(results, _LEAKS)
 
 

@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterator
+from functools import wraps
 from pathlib import Path
 from weakref import WeakSet
 
@@ -62,6 +63,7 @@ def text_function(
 
     def by_slices(*columns):
         parts = [compute(*(c[rows] for c in columns)) for rows in text_slices(columns[0])]
+        _release_memory()
         return pa.chunked_array(parts, result).combine_chunks()
 
     by_slices.__name__ = compute.__name__
@@ -76,4 +78,16 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for a function of this package."""
     supply_library(rows.sparkSession)
-    return rows.mapInArrow(transform, from_arrow_schema(result))
+
+    @wraps(transform)
+    def then_release(batches):
+        yield from transform(batches)
+        _release_memory()
+
+    return rows.mapInArrow(then_release, from_arrow_schema(result))
+
+
+def _release_memory() -> None:
+    """Hand freed memory back, which an idle worker would otherwise keep from later stages."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -79,14 +79,16 @@ def test_odd_rows_are_hit_as_by_brute_force_in_one_shard_or_several(spark, shard
         assert leaks.item_ids == sorted({str(item) for item, _, _ in expected if item})
 
 
-def test_passages_are_cut_and_documents_beyond_saving_are_dropped(spark):
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 50])
+def test_passages_are_cut_and_documents_beyond_saving_are_dropped(spark, shard_bytes):
     item, other, filler = prose("item", 14), prose("other", 10).split(), prose("filler", 40)
     benchmark = table(spark, ITEMS, [(1, item), (2, " ".join(other))])
     rejoining = " ".join([filler, *other[:5], item, *other[5:]])
     clean = [(1, filler, 7), (1, filler, 7), (2, None, 7), (None, prose("item", 9), 7)]
     dirty = [(3, f"Voilà: {item.upper()}. {filler}", 7), (4, f"{item} end", 7), (5, rejoining, 7)]
-    documents = table(spark, f"{DOCUMENTS}, first_scan int", clean + dirty)
-    assert bag(decontaminate(documents, benchmark)) == bag([*clean, (3, f"Voilà: . {filler}", 7)])
+    documents = table(spark, f"{DOCUMENTS}, leaks int", clean + dirty)
+    remaining = decontaminate(documents, benchmark, LeakLimits(shard_bytes=shard_bytes))
+    assert bag(remaining) == bag([*clean, (3, f"Voilà: . {filler}", 7)])
     assert with_leaks(documents.where("doc_id = 3"), benchmark).first().leaks.longest_match == 14
 
 
