@@ -141,5 +141,7 @@ _SAME_RESULT_AS = {coverage.match_coverage_report: coverage.hierarchy_report}
 def specification(job: Job) -> str | None:
     """DuckDB SQL for the job's result with default options; None for estimates and models."""
     job = _SAME_RESULT_AS.get(job, job)
-    file = resources.files(inspect.getmodule(job).__package__) / f"{job.__name__}.sql"
+    if not (package := inspect.getmodule(job).__package__):
+        return None
+    file = resources.files(package) / f"{job.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None
