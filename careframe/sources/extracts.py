@@ -2,13 +2,15 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from careframe.functions.numbers import checksum
 from careframe.sources.schemas import check_schema
-from careframe.sources.storage import child_path, path_of_uri
+from careframe.sources.storage import child_path, file_stamp, path_of_uri
 
 CATALOG_PREFIX = "catalog:"
 
@@ -42,7 +44,11 @@ def catalog_name(location: str) -> str | None:
 def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     """Read a table of the source, whatever its columns."""
     location = extract_location(source, table)
-    return spark.table(name) if (name := catalog_name(location)) else spark.read.parquet(location)
+    if name := catalog_name(location):
+        return spark.table(name)
+    if stamp := file_stamp(spark, location):
+        return spark.read.schema(_file_schema(spark, location, stamp)).parquet(location)
+    return spark.read.parquet(location)
 
 
 def read_extract(spark: SparkSession, source: Source, table: str) -> DataFrame:
@@ -59,3 +65,9 @@ def files_version(rows: DataFrame) -> str | None:
         return None
     files = rows.sparkSession.read.format("binaryFile").load(paths)
     return files.agg(checksum("path", "length", F.unix_millis("modificationTime"))).first()[0]
+
+
+@lru_cache(maxsize=256)
+def _file_schema(spark: SparkSession, path: str, stamp: tuple[int, int]) -> StructType:
+    """The schema of one version of a file, which Spark would otherwise run a job for each time."""
+    return spark.read.parquet(path).schema

@@ -154,10 +154,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether the path is that of a single file."""
+def file_stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """The size and modification time of a single file; None if the path is not that of one."""
     file_system, location = _locate(spark, path)
-    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+    if file_system.exists(location) and (status := file_system.getFileStatus(location)).isFile():
+        return status.getLen(), status.getModificationTime()
+    return None
 
 
 def is_finished(spark: SparkSession, folder: str) -> bool:

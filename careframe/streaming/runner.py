@@ -20,7 +20,7 @@ from careframe.sources.schemas import schema_ddl
 from careframe.sources.storage import (
     child_path,
     exists,
-    is_file,
+    file_stamp,
     is_local,
     output_folder,
     subfolders,
@@ -81,7 +81,7 @@ class StreamJob:
         reader = self.spark.readStream.options(maxFilesPerTrigger=FILES_PER_BATCH.value(self.spark))
         if name := catalog_name(location):
             return reader.table(name).select(*columns)
-        if is_file(self.spark, location):
+        if file_stamp(self.spark, location):
             if self.interval:
                 raise ValueError(f"{location} is a single file; a live feed must be a folder")
             location = self._copied_in_parts(extract, rows)

@@ -1,5 +1,7 @@
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -27,6 +29,14 @@ def test_schema_check_names_every_problem_and_allows_extra_columns(spark):
     check_schema(wider, "claims_providers")
 
 
+def test_a_file_that_is_replaced_is_checked_again(spark, source_of):
+    source = source_of()
+    read_extract(spark, source, "claims")
+    pq.write_table(pa.table({"claim_id": ["1"]}), f"{source}/claims.parquet")
+    with pytest.raises(SchemaError):
+        read_extract(spark, source, "claims")
+
+
 def test_extracts_can_come_from_a_catalog(spark, odd_source):
     from_files = read_extract(spark, odd_source, "claims_providers")
     from_files.createOrReplaceGlobalTempView("claims_providers")
