@@ -11,6 +11,7 @@ from careframe.sources.storage import materialize
 # Words are hashed into buckets. With both bounds the broadcast model has at most 64 MB of weights.
 BUCKETS = 1 << 18
 MAX_DOMAINS = 32
+OTHER = "other"
 
 _SMOOTHING = 0.1
 
@@ -30,13 +31,17 @@ class DomainClassifier:
         """Learn from the documents for whose doc_id ``labels`` names a ``domain``.
 
         At most ``max_labelled`` labels are used, chosen by a hash of the id. Those with a null id
-        or domain are ignored, and repeated ones count once. Without any there are no domains.
+        or domain are ignored, and repeated ones count once. Without any there are no domains, and
+        if they name too many, the rarest are pooled as ``other``.
         """
         named = labels.select("doc_id", F.col("domain").cast("string")).dropna().distinct()
         sample = materialize(named.orderBy(F.xxhash64("doc_id"), "domain").limit(max_labelled))
-        sizes = dict(sample.groupBy("domain").count().orderBy("domain").take(MAX_DOMAINS + 1))
-        if len(sizes) > MAX_DOMAINS:
-            raise ValueError(f"The labels name more than {MAX_DOMAINS} domains")
+        found = sample.groupBy("domain").count().collect()
+        sizes = dict(sorted(found, key=lambda row: (-row["count"], row.domain))[: MAX_DOMAINS - 1])
+        if rest := sum(size for _, size in found) - sum(sizes.values()):
+            pooled = F.when(F.col("domain").isin(*sizes), F.col("domain")).otherwise(OTHER)
+            sample, sizes[OTHER] = sample.withColumn("domain", pooled), sizes.get(OTHER, 0) + rest
+        sizes = dict(sorted(sizes.items()))
         counts = materialize(
             documents.select("doc_id", "text")
             .join(F.broadcast(sample), "doc_id")

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from careframe.llm.words import NOT_WHITESPACE, offsets_of, split_words
+from careframe.llm.words import NOT_WHITESPACE, split_words
 
 MINHASHES = 128
 PARITY_WORDS = 8

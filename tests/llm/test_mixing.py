@@ -65,6 +65,13 @@ def test_unknown_domains_and_negative_weights_are_refused(corpus):
             fit_rates(*corpus, weights)
 
 
+def test_the_rarest_of_too_many_domains_are_pooled(spark, corpus):
+    labels = table(spark, LABELS, [(n, f"d{min(n, 50):02}") for n in range(60)])
+    classifier = DomainClassifier.fit(corpus[0], labels)
+    assert classifier.domains == (*(f"d{n:02}" for n in range(30)), "d50", "other")
+    assert np.exp(classifier.log_priors[-1]) == pytest.approx(20 / 60)
+
+
 def test_without_labels_every_document_stays_once(spark, corpus):
     documents, _ = corpus
     classifier = DomainClassifier.fit(documents, table(spark, LABELS, []))
