@@ -13,6 +13,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # An application has one session. Isolating it makes each compilation ask for classes remotely.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution renders the plan as text again after every stage.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -38,5 +42,8 @@ def local_session(
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
             # On small inputs compiling a plan takes longer than running it.
             "spark.sql.codegen.cache.maxEntries": "4000",
+            # Every sort and aggregation clears a whole page first, by default of up to 64 MB.
+            "spark.buffer.pageSize": "2m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         }
     )
