@@ -31,12 +31,12 @@ def build_session(
 
 
 def local_session(
-    cores: int | str = "*", shuffle_partitions: int = 8, memory: str = "4g"
+    cores: int | str = "*", shuffle_partitions: int = 8, memory: str = "4g", attempts: int = 2
 ) -> SparkSession:
-    """Start a session that runs on this machine."""
+    """Start a session that runs on this machine, and tries a task ``attempts`` times."""
     return build_session(
         settings={
-            "spark.master": f"local[{cores}]",
+            "spark.master": f"local[{cores},{attempts}]",
             "spark.driver.memory": memory,
             "spark.sql.shuffle.partitions": str(shuffle_partitions),
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
