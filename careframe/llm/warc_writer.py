@@ -84,7 +84,10 @@ def write_warc(
 
 
 def _captures(pages: DataFrame) -> DataFrame:
-    """Per row its sha1, its page, the page that holds its payload, and there alone the payload."""
+    """Per row its sha1, its page, the page that holds its payload, and there alone the payload.
+
+    A task's rows are in a fixed order, so that every attempt at it cuts them into the same files.
+    """
     hashed = pages.select(
         F.struct(F.col("page_id").cast("long").alias("page_id"), "url").alias("page"),
         F.coalesce("html", F.lit("")).cast("binary").alias("payload"),
@@ -107,7 +110,9 @@ def _captures(pages: DataFrame) -> DataFrame:
         .withColumn("copies", F.col("copies") - is_holder)
         .where(F.col("copies") > 0)
     )
-    both = responses.unionByName(repeat_rows(revisits, "copies"), allowMissingColumns=True)
+    responses = responses.sortWithinPartitions(*_SAME_PAYLOAD)
+    revisits = repeat_rows(revisits, "copies").sortWithinPartitions(*_SAME_PAYLOAD, "page")
+    both = responses.unionByName(revisits, allowMissingColumns=True)
     return both.select("sha1", "page", "holder", "payload")
 
 
