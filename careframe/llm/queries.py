@@ -26,6 +26,7 @@ from careframe.sources.storage import child_path, output_folder
 
 TRAINING_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
+TOKENS = "tokens"
 
 COUNTING_TOKENIZER = "word_bpe_49k.json"
 TOKEN_LIMIT = 2048
@@ -44,7 +45,7 @@ def token_store_round_trip(
 def stored_tokens(documents: DataFrame, output: str | None = None) -> DataFrame:
     """Write a token store and read back doc_id, start, n_tokens and ids_crc32 of each document."""
     spark = documents.sparkSession
-    folder = child_path(output_folder(spark, output), "tokens")
+    folder = child_path(output_folder(spark, output), TOKENS)
     write_token_store(documents, folder, tokenizer_file(TRAINING_TOKENIZER), END_ID)
     return read_token_store(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
