@@ -4,6 +4,11 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of th
 returns what the next one works on. All but the last return the columns of ``docs``.
 """
 
+import argparse
+from collections.abc import Sequence
+from functools import partial, reduce
+from itertools import takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +17,18 @@ from careframe.llm.decontamination import decontaminate
 from careframe.llm.mixing import fit_rates, resample
 from careframe.llm.near_duplicates import drop_near_duplicates
 from careframe.llm.toxicity import drop_toxic
+from careframe.session import build_session
 from careframe.sources.extracts import read_table
-from careframe.sources.storage import materialize
+from careframe.sources.storage import (
+    child_path,
+    exists,
+    is_finished,
+    output_folder,
+    set_aside,
+    temporary_steps,
+)
+
+_RESULTS = "stages"
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,13 +85,69 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, *, resume: bool = False
+) -> DataFrame:
     """Apply the stages to the table documents, writing each result as Parquet for the next.
 
-    The tokens go to ``<output>/tokens``, or to the session's shared folder without an ``output``.
+    Results go to ``<output>/stages/<name>`` and the tokens to ``<output>/tokens``; the default is a
+    new place in the session's shared folder. An output that was used before is refused, unless
+    ``resume`` asks to go on after its last finished stage. The tables must then be unchanged.
     """
-    docs = read_table(spark, sf_dir, "documents")
-    *filters, last = (stage for _, stage in STAGES)
-    for stage in filters:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return materialize(last(spark, docs, sf_dir, output))
+    output = output_folder(spark, output)
+    tokens = child_path(output, queries.TOKENS)
+    if not resume and (exists(spark, child_path(output, _RESULTS)) or exists(spark, tokens)):
+        raise FileExistsError(f"{output} holds an earlier run; resume it, or name a new folder")
+    finished = _finished_stages(spark, output)
+    *_, docs = read_table(spark, sf_dir, "documents"), *finished.values()
+    remaining = STAGES[len(finished) :]
+    for name, _ in remaining:
+        set_aside(spark, child_path(output, _RESULTS, name))
+    for name, stage in remaining:
+        if stage is write_tokens:
+            set_aside(spark, tokens)
+            stage = partial(write_tokens, output=output)
+        with temporary_steps(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(child_path(output, _RESULTS, name))
+        docs = spark.read.schema(result.schema).parquet(child_path(output, _RESULTS, name))
+    return docs
+
+
+def stage_report(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Return step, stage, n_rows and n_chars for the documents and each finished stage of a run.
+
+    The last stage holds no text, and has n_tokens instead of n_chars.
+    """
+
+    def totals(step: int, name: str, rows: DataFrame) -> DataFrame:
+        size = "n_chars" if "n_chars" in rows.columns else "n_tokens"
+        sums = rows.agg(F.count("*").alias("n_rows"), F.zeroifnull(F.sum(size)).alias(size))
+        return sums.select(F.lit(step).alias("step"), F.lit(name).alias("stage"), "*")
+
+    tables = {"documents": read_table(spark, sf_dir, "documents")} | _finished_stages(spark, output)
+    lines = (totals(step, *table) for step, table in enumerate(tables.items()))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), lines).orderBy("step")
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Turn the documents of a corpus into training tokens, and show what each stage kept."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--input", required=True, help="a folder, or catalog:<schema>")
+    parser.add_argument("--output", required=True, help="the folder for stages and tokens")
+    parser.add_argument("--resume", action="store_true", help="go on with an interrupted run")
+    options = parser.parse_args(arguments)
+    spark = build_session("careframe corpus pipeline")
+    run(spark, options.input, options.output, resume=options.resume)
+    stage_report(spark, options.input, options.output).show()
+
+
+def _finished_stages(spark: SparkSession, output: str) -> dict[str, DataFrame]:
+    """The stored results by stage, up to the first that is missing or incomplete."""
+    paths = {name: child_path(output, _RESULTS, name) for name, _ in STAGES}
+    finished = takewhile(lambda name: is_finished(spark, paths[name]), paths)
+    return {name: spark.read.parquet(paths[name]) for name in finished}
+
+
+if __name__ == "__main__":
+    main()
