@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from careframe.llm import queries
 from careframe.sources.extracts import read_table
 from careframe.sources.storage import materialize
 from tests.llm.support import prose, table
@@ -82,3 +83,37 @@ def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     source = write_corpus(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, source, f"{tmp_path}/out").isEmpty()
     assert (tmp_path / "out" / "tokens" / "manifest" / "_SUCCESS").exists()
+
+
+def test_an_interrupted_run_goes_on_after_its_last_finished_stage(
+    spark, tmp_path, monkeypatch, capsys
+):
+    calls = []
+
+    def keep_even(spark, docs, source):
+        calls.append(source)
+        return docs.where("doc_id % 2 = 0")
+
+    def interrupted(spark, folder):
+        raise InterruptedError
+
+    stages = [("even", keep_even), corpus_pipeline.STAGES[-1]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    source = write_corpus(spark, tmp_path, [(n, "one two") for n in range(5)])
+    output = f"{tmp_path}/out"
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(queries, "read_token_store", interrupted)
+        corpus_pipeline.run(spark, source, output)
+    with pytest.raises(FileExistsError, match="resume"):
+        corpus_pipeline.run(spark, source, output)
+
+    corpus_pipeline.main(["--input", source, "--output", output, "--resume"])
+    assert "token_ids" in capsys.readouterr().out
+    stored = corpus_pipeline.run(spark, source, output, resume=True)
+    assert bag(stored.select("doc_id", "start")) == bag([(0, 0), (2, 3), (4, 6)])
+    assert len(calls) == 1
+    assert corpus_pipeline.stage_report(spark, source, output).collect() == [
+        (0, "documents", 5, 35, None),
+        (1, "even", 3, 21, None),
+        (2, "token_ids", 3, None, 9),
+    ]
