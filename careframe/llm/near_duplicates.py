@@ -45,10 +45,13 @@ def near_duplicate_groups(
     )
     sketched = materialize(
         texts.withColumn("sketch", text_function(spark, sketch, shingles.SKETCH)("text"))
-        .groupBy("id")
-        .agg(F.min(F.struct("text_hash", "sketch.*")).alias("row"), F.count("*").alias("n_rows"))
-        .select("id", "n_rows", "row.*")
+        .withColumn("n_rows", F.lit(1).cast("long"))
+        .select("id", "n_rows", "text_hash", "sketch.*")
     )
+    # Counting the ids alone spares a table without repeated ones two shuffles of wide rows.
+    has_repeats = not sketched.groupBy("id").count().where(F.col("count") > 1).isEmpty()
+    if has_repeats:
+        sketched = materialize(_one_sketch_per_id(sketched))
     original = F.min(F.struct("id", "text_hash", "minhashes")).alias("original")
     distinct = sketched.where(F.col("size") > 0).groupBy("fingerprint").agg(original)
     distinct = materialize(distinct.select("fingerprint", "original.*"))
@@ -60,8 +63,9 @@ def near_duplicate_groups(
         texts.join(wanted, ["id", "text_hash"])
         .select("id", text_function(spark, full_set, shingles.FULL_SET)("text").alias("set"))
         .select("id", "set.*")
-        .dropDuplicates(["id"])
     )
+    if has_repeats:
+        sets = sets.dropDuplicates(["id"])
     components = connected_components(Linker(sets, percent).links(leaves, crowded))
 
     nodes = distinct.select("fingerprint", F.col("id").alias("node"))
@@ -93,3 +97,9 @@ def drop_near_duplicates(documents: DataFrame, percent: int = 80, **options) ->
         return kept
     once = keyed.join(repeated, ["doc_id", "text_hash"], "left_semi").dropDuplicates(["doc_id"])
     return kept.union(once.select("document.*"))
+
+
+def _one_sketch_per_id(sketched: DataFrame) -> DataFrame:
+    first = F.min(F.struct("text_hash", *shingles.SKETCH.names)).alias("row")
+    folded = sketched.groupBy("id").agg(first, F.count("*").alias("n_rows"))
+    return folded.select("id", "n_rows", "row.*")
