@@ -30,16 +30,18 @@ class Linker:
         compared with its most typical one, which connects a group of copies in linear time; only
         the members that fail there meet the others.
         """
-        members = self._branch_by_rare_shingles(self._sets.join(crowded, "id", "left_semi"))
+        crowd = self._sets.join(crowded, "id", "left_semi")
+        members = self._branch_by_rare_shingles(crowd)
         with_pivot = self._screened(members.select("a", "b"))
-        stars, count = materialize_counted(self._confirmed(with_pivot))
+        stars, count = materialize_counted(self._confirmed(with_pivot, crowd))
         leaf_pairs = (
             leaves.select(F.explode("ids").alias("a"), "ids")
             .select("a", F.explode("ids").alias("b"))
             .where(F.col("a") < F.col("b"))
         )
         loose_pairs = self._loose_pairs(members, broadcast_if_small(stars, count))
-        return stars.union(self._confirmed(self._screened(leaf_pairs).union(loose_pairs)))
+        pairs = self._screened(leaf_pairs).union(loose_pairs)
+        return stars.union(self._confirmed(pairs, self._sets))
 
     def _branch_by_rare_shingles(self, crowd: DataFrame) -> DataFrame:
         """Split up, without losing any link, the sets that random tokens could not.
@@ -99,15 +101,15 @@ class Linker:
         possible = pairs.where("x.id != y.id").where(self._suffices(most_shared, sizes))
         return possible.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
 
-    def _confirmed(self, pairs: DataFrame) -> DataFrame:
-        """The distinct pairs whose full sets are similar.
+    def _confirmed(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        """The distinct pairs whose full sets, which must be among ``sets``, are similar.
 
         A pivot can be very frequent. It is joined last, when the rows are large enough for adaptive
         execution to see how much work its partition holds, and to split it.
         """
         pairs = pairs.distinct()
         for end in "ba":
-            pairs = pairs.join(self._sets.select("id", "shingles").toDF(end, f"{end}_set"), end)
+            pairs = pairs.join(sets.select("id", "shingles").toDF(end, f"{end}_set"), end)
         shared = F.size(F.array_intersect("a_set", "b_set"))
         sizes = F.size("a_set").cast("long") + F.size("b_set")
         return pairs.where(self._suffices(shared, sizes)).select("a", "b")
