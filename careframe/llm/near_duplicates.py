@@ -57,16 +57,15 @@ def near_duplicate_groups(
     distinct = materialize(distinct.select("fingerprint", "original.*"))
 
     leaves, crowded = forest.grow(distinct)
-    candidates = leaves.select(F.explode("ids").alias("id")).union(crowded).distinct()
-    wanted = broadcast_if_small(distinct.join(candidates, "id").select("id", "text_hash"))
+    wanted = distinct.select("id", "text_hash").join(_candidates(leaves, crowded), "id")
     sets = (
-        texts.join(wanted, ["id", "text_hash"])
-        .select("id", text_function(spark, full_set, shingles.FULL_SET)("text").alias("set"))
-        .select("id", "set.*")
+        texts.join(broadcast_if_small(wanted), ["id", "text_hash"])
+        .withColumn("set", text_function(spark, full_set, shingles.FULL_SET)("text"))
+        .select("id", "is_crowded", "set.*")
     )
     if has_repeats:
         sets = sets.dropDuplicates(["id"])
-    components = connected_components(Linker(sets, percent).links(leaves, crowded))
+    components = connected_components(Linker(sets, percent).links(leaves))
 
     nodes = distinct.select("fingerprint", F.col("id").alias("node"))
     component_id = F.coalesce("component", "node", "id")
@@ -99,6 +98,13 @@ def drop_near_duplicates(documents: DataFrame, percent: int = 80, **options) ->
     return kept.union(once.select("document.*"))
 
 
+def _candidates(leaves: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Each id that has a possible partner, once, and whether it is_crowded."""
+    in_leaves = leaves.select(F.explode("ids").alias("id"), F.lit(False).alias("is_crowded"))
+    places = in_leaves.union(crowded.select("id", F.lit(True)))
+    return places.groupBy("id").agg(F.max("is_crowded").alias("is_crowded"))
+
+
 def _one_sketch_per_id(sketched: DataFrame) -> DataFrame:
     first = F.min(F.struct("text_hash", *shingles.SKETCH.names)).alias("row")
     folded = sketched.groupBy("id").agg(first, F.count("*").alias("n_rows"))

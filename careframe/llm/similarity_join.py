@@ -1,6 +1,7 @@
 """Finding and confirming the links between shingle sets that chosen-path trees brought together.
 
-A set is given by its id, size, parity and shingles. A link is a row of two ids, ``a`` and ``b``.
+A set is given by its id, size, parity and shingles, and is_crowded if the trees left it in a large
+node. A link is a row of two ids, ``a`` and ``b``.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,14 +24,14 @@ class Linker:
         profiles = self._sets.select("id", _member(reach=F.col("size")))
         self._profiles = broadcast_if_small(profiles, PARITY_WORDS * count)
 
-    def links(self, leaves: DataFrame, crowded: DataFrame) -> DataFrame:
+    def links(self, leaves: DataFrame) -> DataFrame:
         """Enough links to connect the similar sets of each leaf, and all similar crowded sets.
 
         The few members of a leaf are compared exhaustively. Those of a node of the crowd are
         compared with its most typical one, which connects a group of copies in linear time; only
         the members that fail there meet the others.
         """
-        crowd = self._sets.join(crowded, "id", "left_semi")
+        crowd = self._sets.where("is_crowded")
         members = self._branch_by_rare_shingles(crowd)
         with_pivot = self._screened(members.select("a", "b"))
         stars, count = materialize_counted(self._confirmed(with_pivot, crowd))
