@@ -40,5 +40,11 @@ def reading(uri: str) -> pa.NativeFile:
     return file_system.open_input_stream(path, None)
 
 
+def seeking(uri: str) -> pa.NativeFile:
+    """Open a file for reading at any place."""
+    file_system, path = _resolve(uri)
+    return file_system.open_input_file(path)
+
+
 def _resolve(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))

@@ -87,6 +87,22 @@ def map_batches(
     return rows.mapInArrow(then_release, from_arrow_schema(result))
 
 
+def map_groups(
+    rows: DataFrame,
+    key: str,
+    transform: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]],
+    result: pa.Schema,
+) -> DataFrame:
+    """``applyInArrow`` for a function of this package, on groups whose size the caller bounds."""
+    supply_library(rows.sparkSession)
+
+    def whole_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from transform(pa.concat_batches(list(batches)))
+        _release_memory()
+
+    return rows.groupBy(key).applyInArrow(whole_group, from_arrow_schema(result))
+
+
 def _release_memory() -> None:
     """Hand freed memory back, which an idle worker would otherwise keep from later stages."""
     pa.default_memory_pool().release_unused()
