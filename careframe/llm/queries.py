@@ -7,7 +7,9 @@ text), pages (page_id, url, html) and embeddings (vec_id, embedding).
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careframe.llm.conversation_trie import PATH_TURNS, conversation_trie
 from careframe.llm.decontamination import with_leaks
+from careframe.llm.digests import joined_sha256
 from careframe.llm.domains import DomainClassifier
 from careframe.llm.lexicon_training import learn_lexicon
 from careframe.llm.license_templates import BASE_PHRASES
@@ -15,6 +17,8 @@ from careframe.llm.licenses import find_licenses
 from careframe.llm.mixing import fit_rates
 from careframe.llm.near_duplicates import near_duplicate_groups
 from careframe.llm.pretokens import tokenizer_file
+from careframe.llm.quality_ledger import QualityLedger
+from careframe.llm.quality_rules import BASE_POLICY, CURRENT_POLICY
 from careframe.llm.token_counts import with_token_counts
 from careframe.llm.token_store import read_token_store, write_token_store
 from careframe.llm.top_k import quantized, top_k_search
@@ -154,5 +158,42 @@ def token_counts(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Record all documents in ``<output>/quality_ledger``, and judge them by the current policy."""
+    ledger = QualityLedger.record(read_table(spark, source, "documents"), output=output)
+    return ledger.verdicts(CURRENT_POLICY).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        (~ledger.passes(BASE_POLICY)).alias("base_failed"),
+        "kept",
+        "failure_bits",
+        F.concat_ws(",", "failed_rules").alias("failed_rules"),
+        "policy_version",
+    )
+
+
+def prefix_trie_summary(
+    turns: DataFrame, conversations: DataFrame | None = None, path_turns: int = PATH_TURNS
+) -> DataFrame:
+    """Each node of the conversations' trie with its counts, and a digest of those ending there."""
+    trie = conversation_trie(turns, conversations, path_turns=path_turns)
+    ids = trie.ends.withColumn("digits", F.col("conv_id").cast("string"))
+    endings = joined_sha256(ids, "node", ["conv_id"], "digits", separator=",")
+    return trie.nodes.join(endings, "node", "left").select(
+        F.col("conv_id").cast("long"),
+        "depth",
+        F.col("parent_conv_id").cast("long"),
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        "saved_tokens",
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
