@@ -11,6 +11,8 @@ from careframe.functions.columns import ColumnOrName, as_column
 
 NullEnd = Literal["never", "point", "open"]
 
+_EPOCH = dt.date(1970, 1, 1)
+
 
 @dataclass(frozen=True)
 class Span:
@@ -85,6 +87,11 @@ def month_label(day: ColumnOrName) -> Column:
     return F.date_format(day, "yyyy-MM")
 
 
+def month_number(day: ColumnOrName) -> Column:
+    """The month as a number that grows by one from each month to the next."""
+    return F.year(day) * 12 + F.month(day) - 1
+
+
 def months_apart(later: ColumnOrName, earlier: ColumnOrName) -> Column:
     """The signed number of calendar months between two dates, ignoring the days."""
     return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
@@ -95,6 +102,16 @@ def midnight(day: dt.date) -> Column:
     return F.lit(day.isoformat()).cast("timestamp_ntz")
 
 
+def epoch_micros(moment: ColumnOrName) -> Column:
+    """The microseconds from 1970 to a timestamp without time zone, whatever the session's zone."""
+    return F.timestamp_diff("MICROSECOND", midnight(_EPOCH), as_column(moment))
+
+
+def from_epoch_micros(micros: ColumnOrName) -> Column:
+    """The inverse of :func:`epoch_micros`."""
+    return F.timestamp_add("MICROSECOND", as_column(micros), midnight(_EPOCH))
+
+
 def parse_iso_date(text: ColumnOrName) -> Column:
     """The date if the text is a real one written exactly ``yyyy-MM-dd``, else null."""
     is_exact = as_column(text).rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z")

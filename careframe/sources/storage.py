@@ -1,6 +1,7 @@
 """Writing result tables, and keeping intermediate ones on shared storage."""
 
 import datetime as dt
+import json
 import re
 import tempfile
 import uuid
@@ -71,16 +72,26 @@ def publish(
     and ``check`` has not raised on it. Until then an earlier table stays; then it is set aside.
     """
     spark = rows.sparkSession
-    staged, path = child_path(output, f".{table}-{uuid.uuid4().hex}"), child_path(output, table)
-    try:
-        rows.write.partitionBy(list(parts)).parquet(child_path(staged, table))
+    with staging(spark, output, table) as staged:
+        rows.write.partitionBy(list(parts)).parquet(staged)
         if check:
-            check(spark.read.schema(rows.schema).parquet(child_path(staged, table)))
+            check(spark.read.schema(rows.schema).parquet(staged))
+    return spark.read.schema(rows.schema).parquet(child_path(output, table))
+
+
+@contextmanager
+def staging(spark: SparkSession, output: str, name: str) -> Iterator[str]:
+    """Give a hidden path to write to, which becomes ``<output>/<name>`` if the block succeeds.
+
+    What an earlier run left under that name stays until then, and is then set aside.
+    """
+    hidden, path = child_path(output, f".{name}-{uuid.uuid4().hex}"), child_path(output, name)
+    try:
+        yield child_path(hidden, name)
         set_aside(spark, path)
-        _move(spark, child_path(staged, table), path)
+        _move(spark, child_path(hidden, name), path)
     finally:
-        remove_own(spark, staged)
-    return spark.read.schema(rows.schema).parquet(path)
+        remove_own(spark, hidden)
 
 
 def publish_all(tables: Mapping[str, DataFrame], output: str) -> dict[str, DataFrame]:
@@ -192,6 +203,16 @@ def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def read_json(spark: SparkSession, path: str) -> dict:
+    """Read one small JSON file."""
+    return json.loads(read_file(spark, path))
+
+
+def write_json(spark: SparkSession, path: str, content: dict) -> None:
+    """Write one small JSON file, which must not exist yet."""
+    write_new_file(spark, path, json.dumps(content).encode())
+
+
 def subfolders(spark: SparkSession, parent: str) -> list[str]:
     """The names of the folders in ``parent`` that are not hidden; none if it does not exist."""
     file_system, location = _locate(spark, parent)
