@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from careframe.functions.columns import ColumnOrName, aliased, as_column
+from careframe.functions.columns import ColumnOrName, aliased, as_column, filled
 from careframe.operators.skew import HotKeys, find_hot_keys, lookup
 from careframe.settings import SLICE_ROWS, shuffle_partitions
 
@@ -109,6 +109,44 @@ class Next(Measure):
         return F.call_function("lead", as_column(self.value), F.lit(1), carry).over(rows)
 
 
+@dataclass(frozen=True)
+class LastKnown(Measure):
+    """The last non-null value up to and including the row; null until there is one."""
+
+    value: ColumnOrName
+
+    def summary(self, place: Column) -> Column:
+        return F.max_by(self.value, F.when(filled(self.value), place))
+
+    def carry(self, summary: Column, slices: WindowSpec) -> Column:
+        return F.last(summary, ignorenulls=True).over(_up_to(slices, -1))
+
+    def compute(self, rows: WindowSpec, carry: Column) -> Column:
+        within = F.last(self.value, ignorenulls=True).over(_up_to(rows, Window.currentRow))
+        return F.coalesce(within, carry)
+
+
+@dataclass(frozen=True)
+class NextKnown(Measure):
+    """The first non-null value from the row on; null after the last one."""
+
+    value: ColumnOrName
+
+    def summary(self, place: Column) -> Column:
+        return F.min_by(self.value, F.when(filled(self.value), place))
+
+    def carry(self, summary: Column, slices: WindowSpec) -> Column:
+        return _next_filled(summary).over(slices)
+
+    def compute(self, rows: WindowSpec, carry: Column) -> Column:
+        return F.coalesce(self.value, _next_filled(self.value).over(rows), carry)
+
+
+def _next_filled(value: ColumnOrName) -> Column:
+    """``lead`` past nulls, which takes linear time where a frame to the end takes quadratic."""
+    return F.call_function("lead", as_column(value), F.lit(1), F.lit(None), F.lit(True))
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Groups of rows in ascending order, nulls first, with the places at which to cut long ones.
