@@ -1,7 +1,7 @@
 """A stored table into which changes are merged without rewriting what stays the same."""
 
-import json
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,11 @@ _COMMIT = "commit"
 _PART = "stored_part"
 _WITHDRAWN = "_withdrawn"
 
+_SHORT_PAGES = {"parquet.page.row.count.limit": 64, "parquet.page.size.row.check.min": 64}
+
+# The numbers of some parts of a table, perhaps each with a filter for the rows wanted from it.
+Parts = Collection[int] | Mapping[int, Column]
+
 
 class MergedTable:
     """A Parquet table with one row per key, changed by numbered commits.
@@ -27,9 +32,11 @@ class MergedTable:
     the newest snapshot with the changes after it. A folder counts once Spark has marked it
     complete, so a stopped job leaves the table as it was; a finished one is never written again.
 
-    Keys must not be null. A table without keys may repeat rows, and merging appends to it. ``part``
-    is a whole number that never changes for a key, by which the files are partitioned. There must
-    be one writer at a time.
+    Keys must not be null. A table without keys may repeat rows, and merging appends to it. If it is
+    ``append_only``, a snapshot holds just what came since the one before, and readers open them all.
+    ``part`` is a whole number that never changes for a key, by which the files are partitioned.
+    Files ``sorted_by`` a column have short pages, of which a filter on it reads few. There must be
+    one writer at a time.
     """
 
     def __init__(
@@ -39,18 +46,23 @@ class MergedTable:
         keys: Sequence[str],
         compact_after: int = 32,
         part: Column | None = None,
+        sorted_by: str | None = None,
+        append_only: bool = False,
     ) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.compact_after = compact_after
         self.part = part
+        self.sorted_by = sorted_by
+        self.append_only = append_only
         self._written: set[str] = set()
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "MergedTable":
         """An existing table, for reading, with the keys that it was written with."""
-        return cls(spark, path, _description(spark, path)["keys"])
+        about = _description(spark, path)
+        return cls(spark, path, about["keys"], append_only=about.get("append_only", False))
 
     def last_commit(self) -> int | None:
         """The number of the newest finished commit; None while the table does not exist."""
@@ -65,9 +77,7 @@ class MergedTable:
         """Whether the table has already reached the given commit."""
         return commit < _following(self.last_commit())
 
-    def read(
-        self, matching: DataFrame | None = None, parts: Collection[int] | None = None
-    ) -> DataFrame:
+    def read(self, matching: DataFrame | None = None, parts: Parts | None = None) -> DataFrame:
         """Return the current rows, opening only the files of ``parts`` if any are named.
 
         ``matching`` narrows them, before older versions are weeded out, to those that equal one
@@ -77,19 +87,20 @@ class MergedTable:
         commits = list(self._finished(_changes_after(snapshot)))
         if snapshot is None and not commits:
             raise FileNotFoundError(f"No table has been committed at {self.path}")
-        schema = StructType.fromJson(_description(self.spark, self.path)["schema"])
+        schema = self._schema()
 
         def scan(series: str, numbers: list[int]) -> DataFrame:
-            stored = f"{schema.toDDL()}, {_WITHDRAWN} boolean, {_COMMIT} long, {_PART} long"
-            reader = self.spark.read.schema(stored).options(basePath=child_path(self.path, series))
-            rows = reader.parquet(*(self._folder(series, number) for number in numbers))
-            if parts is not None:
+            rows = self._scan(schema, series, numbers)
+            if parts and isinstance(parts, Mapping):
+                scans = (rows.where((F.col(_PART) == n) & wanted) for n, wanted in parts.items())
+                rows = reduce(DataFrame.union, scans)
+            elif parts is not None:
                 rows = rows.where(F.col(_PART).isin(*parts))
             if matching is not None:
                 rows = lookup(rows, matching.distinct(), matching.columns, "left_semi")
             return rows
 
-        base = None if snapshot is None else scan(_SNAPSHOTS, [snapshot])
+        base = None if snapshot is None else scan(_SNAPSHOTS, self._live_snapshots())
         if not commits:
             return base.select(schema.names)
         changes = scan(_changes_after(snapshot), commits)
@@ -103,6 +114,8 @@ class MergedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Commit ``rows`` as the whole table. They may be derived from the table itself."""
+        if self.append_only:
+            raise ValueError(f"{self.path} can only be appended to")
         self._write(rows, _SNAPSHOTS, _following(self.last_commit()))
 
     def merge(
@@ -131,7 +144,7 @@ class MergedTable:
         rows: DataFrame,
         matching: DataFrame,
         commit: int | None = None,
-        parts: Collection[int] | None = None,
+        parts: Parts | None = None,
     ) -> None:
         """Merge ``rows`` in place of all stored rows that ``read(matching, parts)`` returns."""
         stored = self.read(matching, parts) if self.exists() else rows.limit(0)
@@ -146,22 +159,23 @@ class MergedTable:
         self.merge(rows.subtract(stored), withdrawn=stored.join(rows, self.keys, "left_anti"))
 
     def compact(self) -> None:
-        """Write a snapshot, after which readers no longer open any earlier folder."""
-        commit = self.last_commit()
-        if commit != self._snapshot():
-            self._write(self.read(), _SNAPSHOTS, commit)
+        """Write a snapshot, after which readers no longer open the folders of earlier changes."""
+        series = _changes_after(self._snapshot())
+        if commits := list(self._finished(series)):
+            recent = self._scan(self._schema(), series, commits).drop(_WITHDRAWN, _COMMIT, _PART)
+            self._write(recent if self._adds_up() else self.read(), _SNAPSHOTS, commits[0])
 
     def prune(self) -> list[str]:
         """Remove the folders that this object wrote and that readers no longer open.
 
         Returns the other such folders, which earlier runs wrote, for a retention job to remove.
         """
-        snapshot = self._snapshot()
+        snapshot, live = self._snapshot(), {(_SNAPSHOTS, n) for n in self._live_snapshots()}
         obsolete = {
             self._folder(series, commit)
             for series in subfolders(self.spark, self.path)
             for commit in self._finished(series)
-            if commit < _following(snapshot) and (series, commit) != (_SNAPSHOTS, snapshot)
+            if commit < _following(snapshot) and (series, commit) not in live
         }
         for folder in obsolete & self._written:
             storage.remove_own(self.spark, folder)
@@ -170,6 +184,22 @@ class MergedTable:
     def _snapshot(self) -> int | None:
         return next(self._finished(_SNAPSHOTS), None)
 
+    def _live_snapshots(self) -> list[int]:
+        snapshots = list(self._finished(_SNAPSHOTS))
+        return snapshots if snapshots[1:] and self._adds_up() else snapshots[:1]
+
+    def _adds_up(self) -> bool:
+        """Whether the table was created append-only, which decides what its snapshots hold."""
+        return _description(self.spark, self.path).get("append_only", False)
+
+    def _schema(self) -> StructType:
+        return StructType.fromJson(_description(self.spark, self.path)["schema"])
+
+    def _scan(self, schema: StructType, series: str, commits: list[int]) -> DataFrame:
+        stored = f"{schema.toDDL()}, {_WITHDRAWN} boolean, {_COMMIT} long, {_PART} long"
+        reader = self.spark.read.schema(stored).options(basePath=child_path(self.path, series))
+        return reader.parquet(*(self._folder(series, commit) for commit in commits))
+
     def _finished(self, series: str) -> Iterator[int]:
         """The finished commits in one of the table's folders, newest first."""
         names = subfolders(self.spark, child_path(self.path, series))
@@ -182,15 +212,17 @@ class MergedTable:
     def _write(self, rows: DataFrame, series: str, commit: int) -> None:
         description, folder = child_path(self.path, _DESCRIPTION), self._folder(series, commit)
         if not self.exists():
-            about = {"keys": self.keys, "schema": rows.drop(_WITHDRAWN).schema.jsonValue()}
+            schema = rows.drop(_WITHDRAWN).schema.jsonValue()
+            about = {"keys": self.keys, "append_only": self.append_only, "schema": schema}
             storage.set_aside(self.spark, description)
-            storage.write_new_file(self.spark, description, json.dumps(about).encode())
+            storage.write_json(self.spark, description, about)
         storage.set_aside(self.spark, folder)
-        if self.part is None:
-            rows.write.parquet(folder)
-        else:
-            parted = rows.withColumn(_PART, self.part).hint("rebalance", _PART)
-            parted.write.partitionBy(_PART).parquet(folder)
+        parts, options = [], {}
+        if self.part is not None:
+            rows, parts = rows.withColumn(_PART, self.part).hint("rebalance", _PART), [_PART]
+        if self.sorted_by:
+            rows, options = rows.sortWithinPartitions(*parts, self.sorted_by), _SHORT_PAGES
+        rows.write.options(**options).partitionBy(parts).parquet(folder)
         self._written.add(folder)
 
 
@@ -202,7 +234,7 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _description(spark: SparkSession, path: str) -> dict:
-    return json.loads(storage.read_file(spark, child_path(path, _DESCRIPTION)))
+    return storage.read_json(spark, child_path(path, _DESCRIPTION))
 
 
 def _following(commit: int | None) -> int:

@@ -15,9 +15,8 @@ from careframe.operators.overlap import Ranges, overlapping_pairs
 from careframe.operators.skew import lookup
 from careframe.plans.admissions.readmissions import with_next_stay
 from careframe.plans.definitions import ENCOUNTER, PATIENT, READMISSION_DAYS, STAY
-from careframe.sources.merged_table import MergedTable
 from careframe.sources.storage import materialize
-from careframe.streaming.runner import StreamJob, parts_touched
+from careframe.streaming.runner import StreamJob, ids_touched, parts_touched
 
 # Stored tables are partitioned by these two, so neither may change under a checkpoint.
 ARRIVAL_PERIOD_DAYS = 32
@@ -41,7 +40,7 @@ def stream_admission_notice_match(
     """
     job = StreamJob(spark, source, output, "admission_notices", interval)
     history = job.work_table("arrivals", keys=(), part=_period(F.col("arrived_at")))
-    pairs = MergedTable(spark, job.table_path, _PAIR_KEY)
+    pairs = job.table("admission_notices", _PAIR_KEY)
 
     def arrivals_of(extract: str, *columns: str) -> DataFrame:
         feed = job.feed(extract, PATIENT, *columns).where(filled(PATIENT, *columns))
@@ -98,20 +97,21 @@ def stream_readmission_alerts(
     """Keep the table readmission_alerts of stays followed by another within ``within_days`` days.
 
     A stay that is entered late can raise, change or withdraw the alerts around it, so the job also
-    stores the stays, and each batch reviews those that it may affect.
+    stores the stays, and each batch reviews those that it may affect. Both tables are sorted by
+    patient, so a batch of up to 4,000 patients reads only the pages that hold them.
     """
     job = StreamJob(spark, source, output, "readmission_alerts", interval)
     bucket = F.pmod(F.xxhash64(PATIENT), F.lit(PATIENT_BUCKETS))
-    stays = job.work_table("stays", keys=(), part=bucket)
-    alerts = MergedTable(spark, job.table_path, ["admission_id"], part=bucket)
+    stays = job.work_table("stays", part=bucket, sorted_by=PATIENT)
+    alerts = job.table("readmission_alerts", ["admission_id"], bucket, sorted_by=PATIENT)
 
     def revise_alerts(arrivals: DataFrame, batch: int) -> None:
         stays.merge(arrivals, commit=batch)
         if not alerts.has_commit(batch):
-            buckets = parts_touched(arrivals, bucket)
-            affected = materialize(_affected_stays(stays.read(parts=buckets), arrivals))
+            touched = ids_touched(arrivals, bucket, PATIENT)
+            affected = materialize(_affected_stays(stays.read(parts=touched), arrivals))
             standing = readmission_alerts(affected, within_days)
-            alerts.replace_matching(standing, affected.select("admission_id"), batch, buckets)
+            alerts.replace_matching(standing, affected.select("admission_id"), batch, touched)
 
     feed = job.feed("admissions", "admission_id", PATIENT, *STAY.columns)
     job.for_each_batch(feed.where(filled(PATIENT, "admit_date")), revise_alerts)

@@ -3,6 +3,8 @@
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +17,8 @@ from careframe.sources.extracts import (
     files_version,
     read_extract,
 )
-from careframe.sources.merged_table import MergedTable
-from careframe.sources.schemas import schema_ddl
+from careframe.sources.merged_table import MergedTable, Parts
+from careframe.sources.schemas import SCHEMAS, schema_ddl
 from careframe.sources.storage import (
     child_path,
     exists,
@@ -27,11 +29,14 @@ from careframe.sources.storage import (
     temporary_steps,
     write_new_file,
 )
+from careframe.streaming.replay import Recording, copy_in_arrival_order
 
 # A single file is cut into parts and taken in several batches, so that a stop loses little work.
 _COPIED_PARTS = 12
 _COPIED_PARTS_PER_BATCH = 4
 
+_MOST_PUSHED_IDS = 4000
+
 # Applied to a stream unless the session has its own values.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -57,8 +62,10 @@ class StreamJob:
         self.spark = spark
         self.source = source
         self.interval = interval
+        self.output = output
         self.table_path = child_path(output, table)
-        self.work_folder = child_path(output, "streams", table)
+        self._work_name = child_path("streams", table)
+        self.work_folder = child_path(output, self._work_name)
         self.checkpoint = child_path(self.work_folder, "checkpoint")
         if subfolders(spark, self.table_path) and not subfolders(spark, self.checkpoint):
             # Batches would be numbered from 0 again, and be mistaken for ones already stored.
@@ -81,16 +88,56 @@ class StreamJob:
         reader = self.spark.readStream.options(maxFilesPerTrigger=FILES_PER_BATCH.value(self.spark))
         if name := catalog_name(location):
             return reader.table(name).select(*columns)
-        if file_stamp(self.spark, location):
+        if self._is_single_file(extract):
             if self.interval:
                 raise ValueError(f"{location} is a single file; a live feed must be a folder")
             location = self._copied_in_parts(extract, rows)
             reader = reader.option("maxFilesPerTrigger", _COPIED_PARTS_PER_BATCH)
         return reader.schema(schema_ddl(extract)).parquet(location).select(*columns)
 
-    def work_table(self, name: str, keys: Sequence[str], part: Column | None = None) -> MergedTable:
+    def feeds_in_order(self, **arrivals: str) -> list[DataFrame]:
+        """Read whole extracts as streams, given for each the column with its time of arrival.
+
+        A folder or a catalog table arrives as its files do. Single files are replayed side by side
+        in the order of that column.
+        """
+        recordings = {
+            extract: Recording(
+                self.current(extract).select(*SCHEMAS[extract]),
+                arrival,
+                child_path(self.work_folder, extract),
+            )
+            for extract, arrival in arrivals.items()
+            if not self.interval and self._is_single_file(extract)
+        }
+        if recordings:
+            copy_in_arrival_order(list(recordings.values()))
+        return [
+            recordings[name].stream() if name in recordings else self.feed(name, *SCHEMAS[name])
+            for name in arrivals
+        ]
+
+    def table(
+        self,
+        name: str,
+        keys: Sequence[str] = (),
+        part: Column | None = None,
+        sorted_by: str | None = None,
+    ) -> MergedTable:
+        """The table ``<output>/<name>``, which without keys is only ever appended to."""
+        path = child_path(self.output, name)
+        layout = {"part": part, "sorted_by": sorted_by, "append_only": not keys}
+        return MergedTable(self.spark, path, keys, **layout)
+
+    def work_table(
+        self,
+        name: str,
+        keys: Sequence[str] = (),
+        part: Column | None = None,
+        sorted_by: str | None = None,
+    ) -> MergedTable:
         """A table in which the job keeps what later batches need."""
-        return MergedTable(self.spark, child_path(self.work_folder, name), keys, part=part)
+        return self.table(child_path(self._work_name, name), keys, part, sorted_by)
 
     def merge(
         self,
@@ -102,11 +149,13 @@ class StreamJob:
 
         ``finish`` turns each batch into the rows to store, and may use any batch operator.
         """
-        table = MergedTable(self.spark, self.table_path, keys)
+        table = MergedTable(self.spark, self.table_path, keys, append_only=not keys)
         self.for_each_batch(changes, lambda rows, batch: store_batch(table, rows, batch, finish))
         return table.read()
 
-    def for_each_batch(self, rows: DataFrame, process: Callable[[DataFrame, int], None]) -> None:
+    def for_each_batch(
+        self, rows: DataFrame, process: Callable[[DataFrame, int], None], mode: str = "update"
+    ) -> None:
         """Pass each batch and its number to ``process``, which must tolerate a replay."""
 
         def process_and_tidy(batch_rows: DataFrame, batch: int) -> None:
@@ -114,7 +163,7 @@ class StreamJob:
                 process(batch_rows, batch)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = rows.writeStream.outputMode("update").foreachBatch(process_and_tidy)
+        writer = rows.writeStream.outputMode(mode).foreachBatch(process_and_tidy)
         defaults = dict(STATE_SETTINGS)
         if is_local(self.spark):
             # Every shuffle partition has a state store, of which one machine needs only a few.
@@ -126,6 +175,10 @@ class StreamJob:
         finally:
             query.stop()
 
+    def _is_single_file(self, extract: str) -> bool:
+        location = extract_location(self.source, extract)
+        return not catalog_name(location) and bool(file_stamp(self.spark, location))
+
     def _copied_in_parts(self, extract: str, rows: DataFrame) -> str:
         """A folder to which each version of a single file adds the rows that it lacks."""
         folder = child_path(self.work_folder, extract)
@@ -153,13 +206,13 @@ def store_batch(
         table.merge(finish(rows), commit=batch)
 
 
-def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+def first_deliveries(stream: DataFrame, *key: str) -> DataFrame:
     """Keep one row per key, however far apart its copies arrive.
 
     Copies are first dropped per input partition, so a flood of one row never meets in one task.
     """
     salted = stream.withColumn("_origin", F.spark_partition_id())
-    return salted.dropDuplicates([key, "_origin"]).drop("_origin").dropDuplicates([key])
+    return salted.dropDuplicates([*key, "_origin"]).drop("_origin").dropDuplicates([*key])
 
 
 def parts_touched(rows: DataFrame, part: Column) -> list[int]:
@@ -167,6 +220,22 @@ def parts_touched(rows: DataFrame, part: Column) -> list[int]:
     return [value for (value,) in rows.select(part).distinct().dropna().collect()]
 
 
+def ids_touched(rows: DataFrame, part: Column, column: str) -> Parts:
+    """The parts that the rows touch, each with a filter for their values of a whole-number column.
+
+    Parquet checks such a filter against each page. For many values that would spare little
+    reading, and only the parts are given.
+    """
+    found = rows.select(part, column).dropna().distinct().take(_MOST_PUSHED_IDS + 1)
+    if len(found) > _MOST_PUSHED_IDS:
+        return parts_touched(rows, part)
+    # Parquet would take a list of values for the whole range from its least to its greatest.
+    return {
+        number: F.expr(" OR ".join(f"`{column}` = {value}L" for _, value in own))
+        for number, own in groupby(sorted(found), itemgetter(0))
+    }
+
+
 @contextmanager
 def _session_defaults(spark: SparkSession, defaults: dict[str, str | int]) -> Iterator[None]:
     """Fill in unset settings for a moment. A stream keeps the settings that it starts with."""
