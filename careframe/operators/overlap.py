@@ -144,6 +144,11 @@ def overlapping_pairs(
     return candidates.where(left.span.overlaps(right.span) & counts_here).drop(_BIN)
 
 
+def calendar_bins(span: Span, bin_days: int) -> Column:
+    """A bounded list of numbers for a range, such that two ranges that overlap share one."""
+    return F.transform(_bin_numbers(span, bin_days), lambda n: F.pmod(n, F.lit(_BIN_COUNT)))
+
+
 def _by_route(
     hot: HotKeys,
     ordinary: Callable[..., DataFrame],
@@ -218,13 +223,17 @@ def _folded(side: Ranges, key: str, fold: dict[str, Column] | None = None) -> Ra
     return Ranges(side.rows.select(*range_keys).distinct(), side.span)
 
 
-def _bin_number(day: Column) -> Column:
-    return F.floor(F.unix_date(day) / _BIN_DAYS)
+def _bin_number(day: Column, bin_days: int = _BIN_DAYS) -> Column:
+    return F.floor(F.unix_date(day) / bin_days)
+
+
+def _bin_numbers(span: Span, bin_days: int = _BIN_DAYS) -> Column:
+    """The bins that a range touches, before they wrap; a reversed range touches its start."""
+    first, last = (_bin_number(day, bin_days) for day in (span.first_day, span.last_day))
+    return F.sequence(first, F.least(F.greatest(last, first), first + (_BIN_COUNT - 1)))
 
 
 def _binned(side: Ranges) -> DataFrame:
-    """One copy of each row per bin that its range touches; a reversed range touches its start."""
-    first = _bin_number(side.span.first_day)
-    last = F.least(F.greatest(_bin_number(side.span.last_day), first), first + (_BIN_COUNT - 1))
-    copies = side.rows.withColumn(_BIN, F.explode(F.sequence(first, last)))
+    """One copy of each row per bin that its range touches."""
+    copies = side.rows.withColumn(_BIN, F.explode(_bin_numbers(side.span)))
     return copies.withColumn(_BIN, F.pmod(_BIN, F.lit(_BIN_COUNT)))

@@ -1,0 +1,131 @@
+"""The keyed state and timers with which stays wait for their notices.
+
+A key is a patient and a stretch of the calendar. Days are numbers, and times are microseconds,
+which is also what the watermark and the timers count.
+"""
+
+import sys
+from collections.abc import Iterator
+from typing import NamedTuple
+
+from pyspark import cloudpickle
+from pyspark.sql import Row
+from pyspark.sql.streaming.stateful_processor import (
+    ExpiredTimerInfo,
+    StatefulProcessor,
+    StatefulProcessorHandle,
+    TimerValues,
+)
+
+# Spark first runs the processor in a helper process, which is not handed the application's files.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+REPORT = (
+    "admission_id long, patient_id long, office_name string, due long, notified long, "
+    "is_matchable boolean, fell_due boolean"
+)
+
+_STAY = "first_day int, last_day int, office_name string, due long, is_past_due boolean"
+_NOTICES = "ranges array<struct<first_day int, last_day int, notified long>>"
+
+# The earliest notice for each range of days, of which the calendar allows only so many.
+_Notices = dict[tuple[int, int], int]
+
+
+class _Stay(NamedTuple):
+    first_day: int | None
+    last_day: int | None
+    office_name: str | None
+    due: int
+    is_past_due: bool = False
+
+    def first_notice(self, notices: _Notices) -> int | None:
+        """The time of the earliest notice whose days overlap the stay."""
+        overlapping = (
+            notified
+            for (first_day, last_day), notified in notices.items()
+            if first_day <= self.last_day and self.first_day <= last_day
+        )
+        return min(overlapping, default=None)
+
+
+class NoticeWatch(StatefulProcessor):
+    """Reports each stay when it falls due, and an overdue one again when it gets a notice.
+
+    A stay that was notified in time is then forgotten. Notices are kept, since a stay can be
+    entered any time after them.
+    """
+
+    def __init__(self, allowed_micros: int) -> None:
+        self._allowed_micros = allowed_micros
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._timers = handle
+        self._stays = handle.getMapState("stays", "admission_id long", _STAY)
+        self._notices = handle.getValueState("notices", _NOTICES)
+
+    def handleInputRows(
+        self, key: tuple, rows: Iterator[Row], timerValues: TimerValues
+    ) -> Iterator[Row]:
+        arrived: _Notices = {}
+        next_due = None
+        for row in rows:
+            days = row.first_day, row.last_day
+            if row.admission_id is None:
+                arrived[days] = min(row.arrived, arrived.get(days, row.arrived))
+            else:
+                stay = _Stay(*days, row.office_name, row.arrived + self._allowed_micros)
+                self._stays.updateValue((row.admission_id,), tuple(stay))
+                next_due = _earlier(next_due, stay.due)
+        self._wake_after(next_due)
+        if arrived:
+            self._remember(arrived)
+            for admission_id, stay in self._watched():
+                if stay.is_past_due and (notified := stay.first_notice(arrived)) is not None:
+                    yield self._report(key, admission_id, stay, notified)
+
+    def handleExpiredTimer(
+        self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
+    ) -> Iterator[Row]:
+        notices, next_due = self._known_notices(), None
+        for admission_id, stay in self._watched():
+            if stay.due >= timerValues.getCurrentWatermarkInMs():
+                next_due = _earlier(next_due, stay.due)
+            elif not stay.is_past_due:
+                yield self._report(key, admission_id, stay, stay.first_notice(notices))
+        self._wake_after(next_due)
+
+    def _report(self, key: tuple, admission_id: int, stay: _Stay, notified: int | None) -> Row:
+        if notified is not None and notified <= stay.due:
+            self._stays.removeKey((admission_id,))
+        elif not stay.is_past_due:
+            self._stays.updateValue((admission_id,), tuple(stay._replace(is_past_due=True)))
+        return Row(
+            admission_id=admission_id,
+            patient_id=key[0],
+            office_name=stay.office_name,
+            due=stay.due,
+            notified=notified,
+            is_matchable=stay.first_day is not None,
+            fell_due=not stay.is_past_due,
+        )
+
+    def _watched(self) -> Iterator[tuple[int, _Stay]]:
+        return ((number, _Stay(*stay)) for (number,), stay in self._stays.iterator())
+
+    def _known_notices(self) -> _Notices:
+        (ranges,) = self._notices.get() or ([],)
+        return {(first_day, last_day): notified for first_day, last_day, notified in ranges}
+
+    def _remember(self, arrived: _Notices) -> None:
+        known = self._known_notices()
+        known |= {days: _earlier(known.get(days), notified) for days, notified in arrived.items()}
+        self._notices.update(([(*days, notified) for days, notified in known.items()],))
+
+    def _wake_after(self, due: int | None) -> None:
+        if due is not None:
+            self._timers.registerTimer(due + 1)
+
+
+def _earlier(known: int | None, time: int) -> int:
+    return time if known is None else min(known, time)
