@@ -20,6 +20,9 @@ from careframe.sources.storage import materialize
 # Professional titles, which one system often has and another leaves out.
 CREDENTIALS = ("dds", "do", "dpm", "dr", "md", "np", "od", "pa", "phd", "rn")
 
+# The share of its name's information from which a word is telling.
+TELLING_SHARE = 0.25
+
 PROFILE = ("name", "specialty", "city")
 
 
@@ -56,9 +59,10 @@ def candidate_pairs(records: DataFrame, providers: DataFrame) -> DataFrame:
     """Pair each distinct profile among the records with every listed profile that resembles it.
 
     Two profiles resemble each other if their names are at most two edits apart, if they have the
-    same letters or begin with the same two words, or if they share a given name or surname together
-    with specialty and city. No candidate is left out, however many there are. Providers with one
-    and the same profile cannot be told apart: they are counted as namesakes, under the lowest NPI.
+    same letters or the same two rarest words, or if they share a telling word together with
+    specialty and city. A word is *telling* if it carries a good part of its name's information, as
+    "family" in "Family Medicine Lund" does not. Every resembling profile is a candidate. Providers
+    with one profile cannot be told apart: they are counted as namesakes, under the lowest NPI.
     """
     asked = records.select("own").distinct()
     offered = providers.groupBy("listed").agg(
@@ -68,7 +72,9 @@ def candidate_pairs(records: DataFrame, providers: DataFrame) -> DataFrame:
     known = offered.withColumn("known", _letters(F.col("listed.name")))
     spellings = within_two_edits(queries.select("query"), known.select("known"))
     by_spelling = spellings.join(queries, "query").join(known, "known")
-    by_clue = join_exploded(_with_clues(asked, "own"), _with_clues(offered, "listed"), ["clue"])
+    names = materialize(_weighed(asked.select("own.name").union(offered.select("listed.name"))))
+    clued = _with_clues(asked, "own", names), _with_clues(offered, "listed", names)
+    by_clue = join_exploded(*clued, ["clue"])
     columns = ["own", *offered.columns]
     pairs = materialize(by_spelling.select(columns).union(by_clue.select(columns)).distinct())
     return with_group_totals(pairs, ["own"], rivals=F.count("*"), closest=F.min(_differences()))
@@ -100,17 +106,34 @@ def _letters(name: Column) -> Column:
     return F.nullif(F.replace(name, F.lit(" ")), F.lit(""))
 
 
-def _with_clues(rows: DataFrame, profile: str) -> DataFrame:
+def _weighed(names: DataFrame) -> DataFrame:
+    """Each name with its ``words``, rarest first, and the information in them and in all."""
+    names = materialize(names.distinct())
+    words = names.select("name", F.explode(F.split("name", " ")).alias("word"))
+    information = F.log2((names.count() + 1) / F.col("bearers"))
+    return (
+        with_group_totals(words, ["word"], bearers=F.count("*"))
+        .groupBy("name")
+        .agg(F.sort_array(F.collect_list(F.struct(information.alias("bits"), "word")), False))
+        .toDF("name", "words")
+        .withColumn("bits", F.aggregate("words.bits", F.lit(0.0), lambda total, x: total + x))
+    )
+
+
+def _with_clues(rows: DataFrame, profile: str, weighed_names: DataFrame) -> DataFrame:
     name, specialty, city = (F.col(profile)[field] for field in PROFILE)
+    rarest = [F.get("words", place) for place in range(int(1 / TELLING_SHARE))]
+    telling = (F.when(w["bits"] >= TELLING_SHARE * F.col("bits"), w["word"]) for w in rarest)
     clues = [
         # The sorted letters survive misplaced spaces, swapped letters and swapped words.
         [F.array_join(F.sort_array(F.split(_letters(name), "")), "")],
-        [_word(name, 1), _word(name, 2)],
-        [_word(name, 1), specialty, city],
-        [_word(name, 2), specialty, city],
+        [rarest[0]["word"], rarest[1]["word"]],
+        *([word, specialty, city] for word in telling),
     ]
-    hashes = (F.when(filled(*clue), F.xxhash64(F.lit(n), *clue)) for n, clue in enumerate(clues))
-    return rows.withColumn("clue", F.explode(F.array(*hashes))).where(filled("clue"))
+    hashes = (F.when(filled(*clue), F.xxhash64(F.lit(len(clue)), *clue)) for clue in clues)
+    weighed = lookup(rows.withColumn("name", name), weighed_names, ["name"])
+    clued = weighed.select(*rows.columns, F.explode(F.array(*hashes)).alias("clue"))
+    return clued.where(filled("clue"))
 
 
 def _differences() -> Column:

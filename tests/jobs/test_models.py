@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from careframe.catalog import JOBS
+from careframe.models.provider_links import candidate_pairs
 from careframe.models.readmission_measure import measured_discharges
 from careframe.models.regression import with_estimate, with_probability
 from careframe.sources.extracts import read_extract
@@ -156,6 +157,16 @@ def test_every_provider_that_shares_a_clue_is_scored(spark, source_of):
     assert list(run(spark, "provider_link_model", source).predicted_npi) == [row[1] for row in crm]
 
 
+def test_candidates_grow_in_step_with_names_that_begin_alike(spark):
+    def pairs(count):
+        name = "concat('family medicine ', left(md5(string(id)), 10))"
+        profile = f"named_struct('name', {name}, 'specialty', 'family medicine', 'city', 'lund')"
+        rows = spark.range(count).selectExpr("string(id) AS npi", f"{profile} AS listed")
+        return candidate_pairs(rows.selectExpr("listed AS own"), rows).count()
+
+    assert 400 <= pairs(400) < 440
+
+
 @pytest.mark.parametrize("costs", [[None, -5, 0], [None, 0, 50, 50]])
 def test_segments_of_fewer_kinds_of_patient_than_segments(spark, source_of, costs):
     events = [(number, number, cost and Decimal(cost)) for number, cost in enumerate(costs)]
