@@ -7,22 +7,33 @@ from importlib import resources
 from pyspark.sql import DataFrame
 
 from careframe.models import outcomes, provider_links, readmission_measure, segments
+from careframe.plans import text_import
 from careframe.plans.admissions import attribution, readmissions, visits
-from careframe.plans.claims import assignment, exposure, lag, payers, repair, spend
-from careframe.plans.eligibility import changes, loading, membership
+from careframe.plans.claims import assignment, exposure, lag, payers, repair, spend, top_providers
+from careframe.plans.eligibility import changes, links, loading, membership
 from careframe.plans.matching import (
     audit,
     authorizations,
     classification,
     coverage,
     episodes,
+    patient_store,
     rematch,
+    stays,
 )
 from careframe.plans.notifications import timing, unmatched
-from careframe.plans.providers import backlog, directory, linking, quality, reconciliation, rosters
+from careframe.plans.providers import (
+    backlog,
+    directory,
+    exchange,
+    linking,
+    quality,
+    reconciliation,
+    rosters,
+)
 from careframe.plans.reports import management, offices, rollups, summaries, trends
 from careframe.plans.versions import current, history
-from careframe.streaming import admissions, claims, records
+from careframe.streaming import admissions, bursts, claims, feed_monitor, intake, overdue, records
 
 Job = Callable[..., DataFrame]
 
@@ -43,6 +54,8 @@ JOBS: dict[str, Job] = {
         authorizations.unauthorized_stay_days,
         episodes.care_episodes,
         audit.match_source_audit,
+        patient_store.patient_store_build,
+        stays.stay_reconciliation_run,
         timing.notification_timing,
         timing.notification_scorecard,
         timing.facility_notification_lag,
@@ -96,9 +109,11 @@ JOBS: dict[str, Job] = {
         linking.crm_duplicate_clusters,
         linking.npi_successor_resolution,
         rosters.roster_lapses,
+        exchange.payer_roster_exchange_run,
         loading.eligibility_file_load,
         changes.eligibility_npi_merge,
         changes.eligibility_member_changes,
+        links.eligibility_patient_as_of,
         membership.claim_coverage_check,
         membership.member_month_costs,
         assignment.claims_to_events,
@@ -112,6 +127,7 @@ JOBS: dict[str, Job] = {
         spend.patient_running_spend,
         spend.patient_cost_tiers,
         spend.provider_spend_concentration,
+        top_providers.top_billing_providers,
         lag.claim_lag_triangle,
         lag.approx_claim_lag_percentiles,
         lag.outstanding_claims_estimate,
@@ -121,6 +137,10 @@ JOBS: dict[str, Job] = {
         claims.stream_unknown_npis,
         admissions.stream_admission_notice_match,
         admissions.stream_readmission_alerts,
+        intake.stream_claim_intake,
+        overdue.stream_overdue_notice_alerts,
+        feed_monitor.stream_facility_feed_monitor,
+        bursts.stream_resubmission_bursts,
         outcomes.readmission_risk_model,
         outcomes.claim_denial_model,
         outcomes.event_cost_model,
@@ -131,8 +151,15 @@ JOBS: dict[str, Job] = {
     )
 }
 
-# Jobs whose input is the output of another one, and not the extracts.
-FOLLOW_ON_JOBS: dict[str, Job] = {"management_reports": management.management_reports}
+# Jobs whose input is not the extracts, but the output of another job or a delivery of text files.
+FOLLOW_ON_JOBS: dict[str, Job] = {
+    job.__name__: job
+    for job in (
+        management.management_reports,
+        exchange.roster_delivery_check,
+        text_import.text_extract_import,
+    )
+}
 
 # Jobs that store the result of another one.
 _SAME_RESULT_AS = {coverage.match_coverage_report: coverage.hierarchy_report}

@@ -34,6 +34,8 @@ SKEW_AWARE_JOBS = [
     "patient_running_spend",
     "patient_cost_tiers",
     "provider_spend_concentration",
+    "patient_store_build",
+    "eligibility_patient_as_of",
 ]
 
 # The jobs that keep partitioned tables, or start from an aggregate that may not exist.
@@ -49,6 +51,14 @@ JOBS_ON_NOTHING = [
     "stream_unknown_npis",
     "stream_admission_notice_match",
     "stream_readmission_alerts",
+    "patient_store_build",
+    "payer_roster_exchange_run",
+    "eligibility_patient_as_of",
+    "top_billing_providers",
+    "stream_claim_intake",
+    "stream_overdue_notice_alerts",
+    "stream_facility_feed_monitor",
+    "stream_resubmission_bursts",
 ]
 
 # Each scenario with its extracts, its session settings and its jobs.

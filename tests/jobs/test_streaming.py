@@ -12,15 +12,23 @@ from pyspark.sql import functions as F
 
 from careframe.catalog import JOBS
 from careframe.settings import BROADCAST_ROWS
-from careframe.sources.merged_table import MergedTable
-from careframe.streaming.admissions import notice_pairs
+from careframe.sources.merged_table import MergedTable, read_stored
+from careframe.streaming.admissions import PATIENT_BUCKETS, notice_pairs
 from careframe.streaming.claims import events_by_month, matched_events
-from careframe.streaming.runner import StreamJob
+from careframe.streaming.runner import StreamJob, ids_touched
 from tests.odd_rows import odd_extracts
 from tests.support import assert_as_specified, bag, day, noon, physical_plan, records, write_rows
 
 FEEDS = ("claims", "source_events", "admissions", "hie_encounters")
 
+# The jobs with a watermark run one more batch after each that moves it, and are tested apart.
+JOBS_WITH_A_WATERMARK = {
+    "stream_claim_intake",
+    "stream_facility_feed_monitor",
+    "stream_overdue_notice_alerts",
+}
+TIMELESS_JOBS = [n for n in JOBS if n.startswith("stream_") and n not in JOBS_WITH_A_WATERMARK]
+
 
 def deliver(source: Path, part: int) -> None:
     """Add one of two parts of the odd extracts, in no particular order, to the feed folders."""
@@ -32,7 +40,7 @@ def deliver(source: Path, part: int) -> None:
             write_rows(source / f"{table}.parquet", table, rows)
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
+@pytest.mark.parametrize("name", TIMELESS_JOBS)
 def test_a_second_run_takes_in_only_the_new_files(spark, odd_source, tmp_path, name):
     source, output = tmp_path / "source", tmp_path / "output"
     for part in range(2):
@@ -50,6 +58,10 @@ def test_a_second_run_takes_in_only_the_new_files(spark, odd_source, tmp_path, n
         ("stream_claim_event_match", False),
         ("stream_readmission_alerts", True),
         ("stream_admission_notice_match", True),
+        ("stream_claim_intake", True),
+        ("stream_overdue_notice_alerts", True),
+        ("stream_facility_feed_monitor", True),
+        ("stream_resubmission_bursts", True),
     ],
 )
 def test_a_crash_in_a_batch_loses_and_doubles_nothing(
@@ -174,6 +186,27 @@ def test_a_small_batch_of_stays_reads_one_bucket_of_stays_and_alerts(spark, tmp_
     assert all(re.search(one_bucket, plan) for plan in plans.values())
 
 
+def test_a_batch_of_a_thousand_patients_reads_a_small_share_of_a_million_stays(spark, tmp_path):
+    bucket = F.pmod(F.xxhash64("patient_id"), F.lit(PATIENT_BUCKETS))
+    stays = MergedTable(spark, str(tmp_path), (), part=bucket, sorted_by="patient_id")
+    stays.merge(spark.range(1_000_000).selectExpr("id", "id div 2 AS patient_id"))
+    batch = spark.range(0, 500_000, 500).toDF("patient_id")
+    history = stays.read(parts=ids_touched(batch, bucket, "patient_id"))
+    assert len(history.collect()) == 2000
+    scans = history._jdf.queryExecution().executedPlan().collectLeaves()
+    read = (scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+    assert sum(read) < 80_000
+
+
+def test_an_appended_table_compacts_only_its_recent_commits(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), (), compact_after=2, append_only=True)
+    for number in range(5):
+        table.merge(spark.range(number, number + 1))
+    table.prune()
+    assert bag(read_stored(spark, str(tmp_path))) == bag(spark.range(5))
+    assert bag(spark.read.parquet(f"{tmp_path}/snapshots/commit=3")) == bag([(2,), (3,)])
+
+
 def test_a_flood_of_copies_counts_once(spark, source_of, hot_keys):
     claims = odd_extracts(seed=0)["claims"]
     source, job = source_of(claims=claims + claims[:3] * 200), JOBS["stream_daily_claim_totals"]
