@@ -1,234 +1,201 @@
 """Exact top-k search by inner product, selecting with histograms instead of sorting scores.
 
-Queries are broadcast in blocks, and the candidates stay where they are. In each pass every task
-scores all its candidates and reports a histogram per query; the sum of the histograms shows which
-bin holds the kth score, and the next pass divides that bin. If many candidates tie on the kth
-score, their ids are divided in the same way. A last pass emits the few rows above the cut.
+In each pass every task scores its cell of the grid of queries and candidates, and reports one
+histogram per query. The sum of the histograms shows which bin holds the kth score, and the next
+pass divides the scores found in that bin. The first bins grow geometrically, so no range has to be
+known. If many candidates tie on the kth score, their ids are divided in the same way. A last pass
+emits the few rows above the cut. The cuts stay in a table, and a pass is one job for all queries.
 """
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from careframe.functions.columns import ColumnOrName, as_column
-from careframe.llm.workers import map_batches
-from careframe.operators.ordering import OrderedGroups, Position
-from careframe.sources.storage import materialize, materialize_all
+from careframe.functions.columns import filled
+from careframe.llm.vector_grid import VectorGrid
+from careframe.llm.vectors import WholeVectors, exact_score, is_finite_vector
+from careframe.operators.groups import first_per_group
+from careframe.sources.storage import materialize
 
-_BIN_BITS = 8
-_BINS = 1 << _BIN_BITS
-
-# With squared norms below this, scores and their differences fit into 64 bits.
-_MAX_SQUARED_NORM = 2.0**61
-# Below this, double precision is exact, and much faster than integer arithmetic.
-_EXACT_IN_DOUBLES = 2**52
+_LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 
-_SCORES_PER_TILE = 1 << 21
-
-_COUNTS = pa.schema({"query": pa.int64(), "bin": pa.int64(), "count": pa.int64()})
-_MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
+_BIN_BITS = 9
+_BINS = 1 << _BIN_BITS
 
+# The lower edges of the first bins: four for each doubling, on both sides of zero.
+_STEPS = sorted({int(2 ** (quarter / 4)) for quarter in range(4 * 63)})
+_FIRST_EDGES = np.array([_LOWEST, *(-step for step in reversed(_STEPS)), 0, *_STEPS])
 
-def quantized(embedding: ColumnOrName, scale: int = 1024) -> Column:
-    """Each component x as floor(scale * x); null where x is null, not finite or too large."""
+# A bin with at most this many times k candidates is not divided further.
+_TOLERATED_SURPLUS = 8
 
-    def component(value: Column) -> Column:
-        scaled = value.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled))
+# Below this, double precision is exact, and much faster than integer arithmetic.
+_EXACT_IN_DOUBLES = 2**52
 
-    return F.transform(as_column(embedding), component)
+_HISTOGRAMS = pa.schema(dict.fromkeys(["vec_id", "bin", "count", "least", "greatest"], pa.int64()))
+_MATCHES = pa.schema(dict.fromkeys(["query_id", "vec_id", "score"], pa.int64()))
 
 
 def top_k_search(
-    queries: DataFrame, candidates: DataFrame, k: int, *, block_values: int = 1 << 22
+    queries: DataFrame, candidates: DataFrame, k: int, *, scale: int = 1, block_rows: int = 2048
 ) -> DataFrame:
     """Return query_id, rank, vec_id and score of each query's ``k`` highest inner products.
 
-    Both tables have a vec_id and a ``vector`` of integers; other columns are ignored. A query is
-    not matched with its own id, ties go to the smaller vec_id, and where there are fewer than ``k``
-    candidates all are returned. A block's vectors and histograms hold ``block_values`` numbers.
+    Both tables have a vec_id and a ``vector``, each component x of which counts as floor(scale * x);
+    other columns are ignored. A query is not matched with its own id, ties go to the smaller
+    vec_id, and where there are fewer than ``k`` candidates all are returned.
 
-    Rows take no part if their id, their vector or a component is null, or if the vector is so long
-    (2**30.5) that scores could overflow. Shorter vectors, and empty ones, are padded with zeros.
-    Repeated candidates each get a rank, and a repeated query id is searched once, with its
-    smallest vector. If either table is empty, so is the result.
+    Rows take no part if their id or vector is null, or a component null or not finite. All others
+    do, however large, and only a returned score that a long cannot hold is an error. Shorter
+    vectors, and empty ones, are padded with zeros. Repeated candidates each get a rank, and a
+    repeated query id is searched once, with its smallest vector. An empty table gives no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    candidates = materialize(_usable(candidates))
-    distinct = _usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    queries = materialize(_usable(distinct))
-    among, sought = _extent(candidates), _extent(queries)
-    search = _Search(
-        k=k,
-        width=max(min(among.width, sought.width), 1),
-        score_bound=math.ceil(math.sqrt(among.squared_norm * sought.squared_norm) * (1 + 1e-9)),
-        first_id=among.first_id,
-        last_id=among.last_id,
-    )
-    numbered = OrderedGroups.of(queries, [], ["vec_id"]).annotate(queries, position=Position())
-    numbered = materialize(numbered)
-    per_block = max(1, block_values // (search.width + _BINS))
-    blocks = (
-        numbered.where(F.col("position").between(done + 1, done + per_block))
-        .select("vec_id", F.slice("vector", 1, search.width).alias("vector"))
-        .toArrow()
-        for done in range(0, max(sought.rows, 1), per_block)
-    )
-    matches = materialize_all(search.above_cut(block, candidates) for block in blocks)
+    opening = {"wanted": k, "tie": None, "low": _LOWEST, "high": _HIGHEST}
+    distinct = first_per_group(_usable(queries), ["vec_id"], ["vector"])
+    cuts = materialize(distinct.withColumns({n: F.lit(v).cast("long") for n, v in opening.items()}))
+    grid, search = VectorGrid.store(cuts, _usable(candidates), block_rows), _Search(scale)
+
+    settled = []
+    while not (settled and cuts.isEmpty()):
+        cuts = materialize(_narrowed(cuts, grid.scan(cuts, search.histograms, _HISTOGRAMS), k))
+        settled.append(cuts.where("is_settled"))
+        cuts = cuts.where("NOT is_settled")
+    matches = grid.scan(reduce(DataFrame.union, settled), search.matches, _MATCHES)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    ranked = matches.select("query_id", rank.alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    best = matches.withColumn("rank", rank).where(F.col("rank") <= k)
+    return best.select("query_id", "rank", "vec_id", exact_score("score").alias("score"))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    return (
-        vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-        .withColumn("squared_norm", squared_norm)
-        .where(F.col("vec_id").isNotNull() & (F.col("squared_norm") < _MAX_SQUARED_NORM))
-    )
-
+    typed = vectors.select(F.col("vec_id").cast("long"), "vector")
+    return typed.where(filled("vec_id") & is_finite_vector("vector"))
 
-def _extent(vectors: DataFrame) -> Row:
-    measures = {
-        "rows": F.count("*"),
-        "width": F.max(F.size("vector")),
-        "squared_norm": F.max("squared_norm"),
-        "first_id": F.min("vec_id"),
-        "last_id": F.max("vec_id"),
-    }
-    return vectors.agg(*(F.zeroifnull(m).alias(name) for name, m in measures.items())).first()
-
-
-@dataclass(frozen=True)
-class _Queries:
-    """Queries with their cuts: a candidate passes above ``floor``, or on it up to ``last_id``."""
 
-    ids: np.ndarray
-    vectors: np.ndarray
-    floor: np.ndarray
-    last_id: np.ndarray
+def _narrowed(cuts: DataFrame, histograms: DataFrame, k: int) -> DataFrame:
+    """Move each cut to the bin of the last candidate that it wants, and add is_settled.
 
-    def take(self, rows: np.ndarray) -> "_Queries":
-        """A copy with some of the queries."""
-        return _Queries(*(getattr(self, field.name)[rows] for field in fields(self)))
+    A cut wants ``wanted`` more of the candidates whose *key* is from ``low`` to ``high``. The key is
+    the score, or, among the candidates with the score ``tie``, the id with its bits inverted.
+    """
+    from_top = Window.partitionBy("vec_id").orderBy(F.desc("bin"))
+    count, least, greatest = F.col("count"), F.col("least"), F.col("greatest")
+    kth_bins = (
+        histograms.groupBy("vec_id", "bin")
+        .agg(F.sum(count), F.min(least), F.max(greatest))
+        .toDF(*_HISTOGRAMS.names)
+        .withColumn("above", F.sum(count).over(from_top) - count)
+        .withColumnRenamed("vec_id", "owner")
+    )
+    holds_last = F.col("wanted").between(F.col("above") + 1, F.col("above") + count)
+    is_crowded = (count > _TOLERATED_SURPLUS * k).eqNullSafe(True)
+    turns_to_ids = is_crowded & (least == greatest) & ~filled("tie")
+    return cuts.join(kth_bins, (F.col("vec_id") == F.col("owner")) & holds_last, "left").select(
+        "vec_id",
+        "vector",
+        (F.col("wanted") - F.zeroifnull("above")).alias("wanted"),
+        F.when(turns_to_ids, least).otherwise(F.col("tie")).alias("tie"),
+        F.when(turns_to_ids, _LOWEST).otherwise(F.coalesce(least, "low")).alias("low"),
+        F.when(turns_to_ids, _HIGHEST).otherwise(F.coalesce(greatest, "high")).alias("high"),
+        (~is_crowded | ((least == greatest) & filled("tie"))).alias("is_settled"),
+    )
 
 
 @dataclass(frozen=True)
 class _Search:
-    """What all passes of one search have in common."""
-
-    k: int
-    width: int
-    score_bound: int
-    first_id: int
-    last_id: int
-
-    def above_cut(self, block: pa.Table, candidates: DataFrame) -> DataFrame:
-        """Tighten each query's cut until at most 2k candidates pass it, and return those."""
-        queries = _Queries(
-            ids=block["vec_id"].to_numpy(),
-            vectors=self._matrix(block["vector"].combine_chunks()),
-            floor=np.full(len(block), -self.score_bound, np.int64),
-            last_id=np.full(len(block), self.last_id, np.int64),
-        )
-        unsettled = np.arange(len(block))
-        for by_id, extent in ((False, 2 * self.score_bound), (True, self.last_id - self.first_id)):
-            shift = extent.bit_length()
-            while shift and len(unsettled):
-                shift = max(shift - _BIN_BITS, 0)
-                found = self._kth_bins(queries.take(unsettled), candidates, by_id, shift)
-                unsettled = unsettled[found["query"].to_numpy()]
-                if by_id:
-                    queries.last_id[unsettled] -= found["bin"].to_numpy() << shift
-                else:
-                    queries.floor[unsettled] += found["bin"].to_numpy() << shift
-                unsettled = unsettled[found["passing"].to_numpy() > 2 * self.k]
-        shared = candidates.sparkSession.sparkContext.broadcast(queries)
-
-        def emit_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows, ids, scores in self._passing(shared.value, batches):
-                yield pa.record_batch([shared.value.ids[rows], ids, scores], _MATCHES)
-
-        return map_batches(candidates, emit_matches, _MATCHES)
-
-    def _kth_bins(
-        self, queries: _Queries, candidates: DataFrame, by_id: bool, shift: int
-    ) -> pa.Table:
-        """Per query that has k candidates, the bin of the kth and how many lie in or above it."""
-        shared = candidates.sparkSession.sparkContext.broadcast(queries)
-
-        def count_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            counts = self._histograms(shared.value, batches, by_id, shift)
-            yield pa.record_batch([*np.nonzero(counts), counts[counts != 0]], _COUNTS)
-
-        from_top = Window.partitionBy("query").orderBy(F.desc("bin"))
-        found = (
-            map_batches(candidates, count_bins, _COUNTS)
-            .groupBy("query", "bin")
-            .agg(F.sum("count").alias("count"))
-            .withColumn("passing", F.sum("count").over(from_top))
-            .where(F.col("passing") >= self.k)
-            .groupBy("query")
-            .agg(F.max("bin").alias("bin"), F.min("passing").alias("passing"))
-            .toArrow()
-        )
-        shared.unpersist()
-        return found
+    """What a task does with a block of cuts and the tiles of a stripe."""
+
+    scale: int
 
-    def _histograms(
-        self, queries: _Queries, batches: Iterator[pa.RecordBatch], by_id: bool, shift: int
-    ) -> np.ndarray:
-        """Count a task's candidates in bins of ``2**shift`` from the cut up, and one for the rest.
+    def histograms(
+        self, cuts: pa.RecordBatch, tiles: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        """Count the keys within each cut, with the least and greatest of each bin.
 
         The kth of all tasks lies no lower than the kth of one, so lower bins are left empty.
         """
-        counts = np.zeros((len(queries.ids), _BINS + 1), np.int64)
-        own = replace(queries, floor=queries.floor.copy())
-        for rows, ids, scores in self._passing(own, batches):
-            excess = scores - queries.floor[rows]
-            distance = queries.last_id[rows] - ids if by_id else excess
-            bins = np.minimum(distance.view(np.uint64) >> shift, _BINS).astype(np.int64)
-            if by_id:
-                bins[excess > 0] = _BINS
-            np.add.at(counts.reshape(-1), rows * (_BINS + 1) + bins, 1)
+        low, high, wanted = (cuts[name].to_numpy() for name in ("low", "high", "wanted"))
+        bins, floors = _Bins.between(low, high), low.copy()
+        counts, least, greatest = (np.full((len(cuts), _BINS), n) for n in (0, _HIGHEST, _LOWEST))
+        for rows, _, _, keys, beats_tie in self._reaching(cuts, floors, tiles):
+            inside = ~beats_tie & (keys <= high[rows])
+            rows, keys = rows[inside], keys[inside]
+            cells = rows * _BINS + bins.number(rows, keys)
+            np.add.at(counts.reshape(-1), cells, 1)
+            np.minimum.at(least.reshape(-1), cells, keys)
+            np.maximum.at(greatest.reshape(-1), cells, keys)
             touched = np.flatnonzero(np.bincount(rows))
             from_top = np.cumsum(counts[touched, :0:-1], axis=1)
-            kth_bin = (from_top >= self.k).sum(axis=1)
-            counts[touched] *= np.arange(_BINS + 1) >= kth_bin[:, None]
-            if not by_id:
-                own.floor[touched] = queries.floor[touched] + (kth_bin << shift)
-        return counts
-
-    def _passing(
-        self, queries: _Queries, batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Score tile after tile, and give query, id and score of the pairs that pass the cuts."""
-        tile_rows = max(1, _SCORES_PER_TILE // max(len(queries.ids), self.width, 1))
-        for batch in batches:
-            for start in range(0, len(batch), tile_rows):
-                tile = batch.slice(start, tile_rows)
-                products = queries.vectors @ self._matrix(tile["vector"]).T
-                reaching = np.flatnonzero(products >= queries.floor.astype(products.dtype)[:, None])
-                rows, columns = np.divmod(reaching, len(tile))
-                ids = tile["vec_id"].to_numpy()[columns]
-                scores = products.reshape(-1)[reaching].astype(np.int64)
-                passes = (scores > queries.floor[rows]) | (ids <= queries.last_id[rows])
-                passes &= ids != queries.ids[rows]
-                yield rows[passes], ids[passes], scores[passes]
-
-    def _matrix(self, vectors: pa.Array) -> np.ndarray:
-        exact_type = np.float64 if self.score_bound < _EXACT_IN_DOUBLES else np.int64
-        matrix = np.zeros((len(vectors), self.width), exact_type)
-        sizes = pc.list_value_length(vectors).to_numpy()
-        if sizes.max(initial=0) > self.width:
-            vectors = pc.list_slice(vectors, 0, self.width)
-        matrix[np.arange(self.width) < sizes[:, None]] = vectors.flatten().to_numpy()
-        return matrix
+            kth_bin = (from_top >= wanted[touched, None]).sum(axis=1)
+            counts[touched] *= np.arange(_BINS) >= kth_bin[:, None]
+            floors[touched] = bins.lower_edge(touched, kth_bin)
+        used = np.nonzero(counts)
+        owners = cuts["vec_id"].to_numpy()[used[0]]
+        yield pa.record_batch(
+            [owners, used[1].copy(), counts[used], least[used], greatest[used]], _HISTOGRAMS
+        )
+
+    def matches(
+        self, cuts: pa.RecordBatch, tiles: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        """The candidates in or above each cut."""
+        for rows, ids, scores, _, _ in self._reaching(cuts, cuts["low"].to_numpy(), tiles):
+            yield pa.record_batch([cuts["vec_id"].to_numpy()[rows], ids, scores], _MATCHES)
+
+    def _reaching(
+        self, cuts: pa.RecordBatch, floors: np.ndarray, tiles: Iterator[pa.RecordBatch]
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """Score tile after tile, and give the pairs that reach the floors as these then stand.
+
+        A pair is given as row of the cut, id, score, key, and whether the score exceeds the tie.
+        """
+        queries, own_ids = WholeVectors.of(cuts["vector"], self.scale), cuts["vec_id"].to_numpy()
+        by_id = cuts["tie"].is_valid().to_numpy(zero_copy_only=False)
+        ties = cuts["tie"].fill_null(_HIGHEST).to_numpy()
+        for tile in tiles:
+            products = queries.scores(WholeVectors.of(tile["vector"], self.scale), _product)
+            rows, columns = np.nonzero(products >= np.where(by_id, ties, floors)[:, None])
+            ids, scores = tile["vec_id"].to_numpy()[columns], products[rows, columns]
+            keys, beats_tie = np.where(by_id[rows], ~ids, scores), scores > ties[rows]
+            reaches = (beats_tie | (keys >= floors[rows])) & (ids != own_ids[rows])
+            yield tuple(values[reaches] for values in (rows, ids, scores, keys, beats_tie))
+
+
+@dataclass(frozen=True)
+class _Bins:
+    """Per cut, the geometric bins if it spans all keys, and else bins of ``2**shift`` from low."""
+
+    low: np.ndarray
+    shift: np.ndarray
+    is_geometric: np.ndarray
+
+    @classmethod
+    def between(cls, low: np.ndarray, high: np.ndarray) -> "_Bins":
+        """Bins that cover the given ranges."""
+        bits = [span.bit_length() for span in (high - low).view(np.uint64).tolist()]
+        shift = np.maximum(np.array(bits) - _BIN_BITS, 0)
+        return cls(low, shift, (low == _LOWEST) & (high == _HIGHEST))
+
+    def number(self, rows: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """The bin of each key in its row."""
+        numbers = (keys - self.low[rows]) >> self.shift[rows]
+        geometric = self.is_geometric[rows]
+        numbers[geometric] = np.searchsorted(_FIRST_EDGES, keys[geometric], side="right") - 1
+        return numbers
+
+    def lower_edge(self, rows: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """The lowest key of each bin in its row."""
+        even = self.low[rows] + (numbers << self.shift[rows])
+        return np.where(self.is_geometric[rows], _FIRST_EDGES.take(numbers, mode="clip"), even)
+
+
+def _product(left: np.ndarray, right: np.ndarray, bound: float) -> np.ndarray:
+    if bound < _EXACT_IN_DOUBLES:
+        return (left.astype(float) @ right.astype(float)).astype(np.int64)
+    return left @ right

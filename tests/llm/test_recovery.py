@@ -5,10 +5,11 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from careframe.llm import token_store, top_k, warc_reader, warc_writer
+from careframe.llm import digests, token_store, top_k, vector_grid, warc_reader, warc_writer
+from careframe.llm.hard_negatives import mine_hard_negatives
 from careframe.llm.pretokens import tokenizer_file
-from careframe.llm.queries import END_ID, TRAINING_TOKENIZER
-from careframe.llm.workers import map_batches
+from careframe.llm.queries import END_ID, TRAINING_TOKENIZER, prefix_trie_summary
+from careframe.llm.workers import map_batches, map_groups
 from tests.llm.support import DOCUMENTS, prose, table
 from tests.support import bag
 
@@ -33,11 +34,25 @@ def nearest_vectors(spark, folder):
     return top_k.top_k_search(vectors.where("vec_id < 5"), vectors, k=3)
 
 
-@pytest.mark.parametrize("job", [stored_tokens, archived_pages, nearest_vectors])
+def hard_negatives(spark, folder):
+    values = np.random.default_rng(0).integers(-9, 9, (100, 4)).tolist()
+    vectors = table(spark, "vec_id long, vector array<long>", enumerate(values)).coalesce(1)
+    labelled = vectors.withColumn("label", F.col("vec_id") % 3)
+    return mine_hard_negatives(labelled.where("vec_id < 5"), labelled)
+
+
+def prefix_trie(spark, folder):
+    columns = "id % 9 AS conv_id", "id AS turn", "'user' AS role", "string(id % 2) AS text"
+    return prefix_trie_summary(spark.range(12).selectExpr(*columns))
+
+
+@pytest.mark.parametrize(
+    "job", [stored_tokens, archived_pages, nearest_vectors, hard_negatives, prefix_trie]
+)
 def test_losing_the_first_attempt_at_every_task_changes_nothing(
     spark, configure, monkeypatch, tmp_path, job
 ):
-    def losing_first_attempts(rows, transform, result):
+    def losing_first_attempts(transform):
         def lost_after_one_batch(batches):
             for batch in transform(batches):
                 yield batch
@@ -45,11 +60,18 @@ def test_losing_the_first_attempt_at_every_task_changes_nothing(
                     (tmp_path / "was lost").touch()
                     raise InterruptedError
 
-        return map_batches(rows, lost_after_one_batch, result)
+        return lost_after_one_batch
+
+    def unreliable_batches(rows, transform, result):
+        return map_batches(rows, losing_first_attempts(transform), result)
+
+    def unreliable_groups(rows, key, transform, result):
+        return map_groups(rows, key, losing_first_attempts(transform), result)
 
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 10})
     expected = bag(job(spark, f"{tmp_path}/undisturbed"))
-    for module in (token_store, top_k, warc_reader, warc_writer):
-        monkeypatch.setattr(module, "map_batches", losing_first_attempts)
+    for module in (digests, token_store, warc_reader, warc_writer):
+        monkeypatch.setattr(module, "map_batches", unreliable_batches)
+    monkeypatch.setattr(vector_grid, "map_groups", unreliable_groups)
     assert bag(job(spark, f"{tmp_path}/disturbed")) == expected
     assert expected and (tmp_path / "was lost").exists()

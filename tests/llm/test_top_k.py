@@ -5,8 +5,9 @@ import random
 
 import pytest
 
-from careframe.llm import queries, top_k
-from careframe.llm.top_k import quantized, top_k_search
+from careframe.llm import queries, vector_grid
+from careframe.llm.top_k import top_k_search
+from careframe.llm.vector_grid import VectorGrid
 from tests.llm.support import assert_equals_its_sql, table
 from tests.support import bag
 
@@ -24,24 +25,40 @@ def brute_force(sought, candidates, k):
             yield query_id, rank, vec_id, -negated
 
 
-def test_ties_and_odd_vectors_in_several_blocks(spark, monkeypatch):
-    chance, cut_sizes, store = random.Random(0), [], top_k.materialize_all
+@pytest.fixture
+def scans(monkeypatch):
+    """The results of the passes over the grid, as they are made."""
+    made, scan = [], VectorGrid.scan
+    monkeypatch.setattr(VectorGrid, "scan", lambda *given: made.append(scan(*given)) or made[-1])
+    return made
+
+
+def test_ties_and_odd_vectors_take_as_many_passes_in_one_block_as_in_several(
+    spark, monkeypatch, scans
+):
+    monkeypatch.setattr(vector_grid, "_TILE_ROWS", 64)
+    chance, passes = random.Random(0), []
     rows = [(n, chance.choices(range(-3, 4), k=chance.choice([2, 3, 3]))) for n in range(200)]
-    rows += [(n, [3, 3, 3]) for n in [*range(-100, 0), -100]] + [(300, []), (301, [1] * 9)]
-    unusable = [(None, [9, 9, 9]), (400, None), (401, [9, None, 9]), (402, [2**40])]
+    rows += [(n, [3, 3, 3]) for n in [*range(-900, 0), -900]]
+    rows += [(402, [2**40]), (300, []), (301, [1] * 9)]
+    unusable = [(None, [9, 9, 9]), (400, None), (401, [9, None, 9])]
     sought = rows[:5] + rows[200:202] + rows[-2:-1]
 
-    def store_and_count(parts):
-        stored = store(parts)
-        cut_sizes.extend(row["count"] for row in stored.groupBy("query_id").count().collect())
-        return stored
+    candidates = table(spark, VECTORS, rows + unusable).selectExpr("*", "1 AS score").repartition(3)
+    asked = table(spark, VECTORS, sought + sought[:1] + unusable).selectExpr("*", "1 AS tie")
+    for block_rows in (100, 2):
+        found = top_k_search(asked, candidates, 4, block_rows=block_rows)
+        assert bag(found) == bag(brute_force(sought, rows, 4))
+        assert scans[-1].groupBy("query_id").count().where("count >= 9 * 4").isEmpty()
+        passes.append(len(scans))
+    assert passes[1] == 2 * passes[0]
 
-    monkeypatch.setattr(top_k, "materialize_all", store_and_count)
-    candidates = table(spark, VECTORS, rows + unusable).selectExpr("*", "1 AS score")
-    asked = table(spark, VECTORS, sought + sought[:1] + unusable)
-    found = top_k_search(asked, candidates, 4, block_values=1100)
-    assert bag(found) == bag(brute_force(sought, rows, 4))
-    assert max(cut_sizes) <= 8
+
+def test_crowded_scores_and_a_flood_of_one_row(spark):
+    rows = [(n, [10**9 + n // 2, 0]) for n in range(9000)] + [(7, [0, 1])] * 300
+    sought = [(-1, [1, 0]), (-2, [0, 1]), (-3, [-1, -(10**10)])]
+    found = top_k_search(table(spark, VECTORS, sought), table(spark, VECTORS, rows), 1)
+    assert bag(found) == bag(brute_force(sought, rows, 1))
 
 
 def test_scores_beyond_double_precision_and_extreme_ids_are_exact(spark):
@@ -59,10 +76,16 @@ def test_fewer_candidates_than_k_are_all_returned(spark, n_queries, n_candidates
     assert bag(found) == bag(brute_force(sought, candidates, 10))
 
 
-def test_components_are_floored_and_those_not_finite_are_null(spark):
-    values = [0.5, -0.0001, None, math.nan, math.inf, 3e38]
-    floored = table(spark, "x array<float>", [(values,)]).select(quantized("x")).first()[0]
-    assert floored == [512, -1, None, None, None, None]
+def test_every_finite_vector_takes_part_and_only_a_returned_overflow_is_an_error(spark):
+    def search(k):
+        vectors = table(spark, "vec_id long, vector array<double>", enumerate(components))
+        return bag(top_k_search(vectors.where("vec_id = 0"), vectors, k, scale=1024))
+
+    components = [[1.0, 0.0], [2e6, 0.0], [0.5, 1e308], [-0.0001], [-3e38]]
+    components += [[9.0, math.nan], [math.inf], [9.0, None]]
+    assert search(3) == bag([(0, 1, 1, 2_097_152_000_000), (0, 2, 2, 2**19), (0, 3, 3, -1024)])
+    with pytest.raises(Exception, match="too large for a long"):
+        search(4)
 
 
 def test_the_sample_neighbours_are_those_of_the_sql(spark, sample_source):
