@@ -1,4 +1,9 @@
-"""A naive Bayes classifier of texts into domains, trained and applied by DataFrame operations."""
+"""A naive Bayes classifier of texts into domains, trained and applied by DataFrame operations.
+
+The model is a table of word counts by bucket and domain, for any number of domains. It is applied
+in *panels* of a few domains, each of which is small enough to broadcast, so that no word of the
+corpus is ever shuffled.
+"""
 
 import math
 from dataclasses import dataclass
@@ -6,23 +11,25 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careframe.sources.storage import materialize
+from careframe.sources.storage import materialize, materialize_all
 
-# Words are hashed into buckets. With both bounds the broadcast model has at most 64 MB of weights.
+# Words are hashed into buckets. With both bounds a panel has at most 64 MB of weights.
 BUCKETS = 1 << 18
-MAX_DOMAINS = 32
-OTHER = "other"
+PANEL_DOMAINS = 32
+
+SMOOTHING = 0.1
 
-_SMOOTHING = 0.1
+_DOCUMENT = ["doc_id", "text_hash", "n_rows", "words"]
 
 
 @dataclass(frozen=True)
 class DomainClassifier:
-    """The domains in order, their log priors, and per bucket of words a log likelihood for each."""
+    """The domains in order with their log priors and words, and rows of bucket, domain and count."""
 
     domains: tuple[str, ...]
     log_priors: tuple[float, ...]
-    weights: DataFrame
+    word_totals: tuple[int, ...]
+    counts: DataFrame
 
     @classmethod
     def fit(
@@ -30,67 +37,42 @@ class DomainClassifier:
     ) -> "DomainClassifier":
         """Learn from the documents for whose doc_id ``labels`` names a ``domain``.
 
-        At most ``max_labelled`` labels are used, chosen by a hash of the id. Those with a null id
-        or domain are ignored, and repeated ones count once. Without any there are no domains, and
-        if they name too many, the rarest are pooled as ``other``.
+        At most ``max_labelled`` labels are used, chosen by a hash of the id, and every domain among
+        them is learned. Those with a null id or domain are ignored, and repeated ones count once.
+        Without any there are no domains.
         """
         named = labels.select("doc_id", F.col("domain").cast("string")).dropna().distinct()
         sample = materialize(named.orderBy(F.xxhash64("doc_id"), "domain").limit(max_labelled))
-        found = sample.groupBy("domain").count().collect()
-        sizes = dict(sorted(found, key=lambda row: (-row["count"], row.domain))[: MAX_DOMAINS - 1])
-        if rest := sum(size for _, size in found) - sum(sizes.values()):
-            pooled = F.when(F.col("domain").isin(*sizes), F.col("domain")).otherwise(OTHER)
-            sample, sizes[OTHER] = sample.withColumn("domain", pooled), sizes.get(OTHER, 0) + rest
-        sizes = dict(sorted(sizes.items()))
+        sizes = dict(sorted(sample.groupBy("domain").count().collect()))
         counts = materialize(
             documents.select("doc_id", "text")
             .join(F.broadcast(sample), "doc_id")
             .select("domain", F.explode(_words()).alias("word"))
-            .groupBy(_bucket().alias("bucket"))
-            .agg(
-                F.count("*").alias("overall"),
-                *(F.count_if(F.col("domain") == d).alias(f"n{i}") for i, d in enumerate(sizes)),
-            )
+            .groupBy(_bucket().alias("bucket"), "domain")
+            .count()
         )
-        totals = counts.agg(*(F.zeroifnull(F.sum(c)).alias(c) for c in counts.columns[1:])).first()
-
-        # Smoothing towards a word's overall frequency keeps small domains from claiming rare words.
-        def log_likelihood(count: str) -> Column:
-            expected = F.col("overall") * (totals[count] / max(totals["overall"], 1))
-            return F.log((F.col(count) + _SMOOTHING) / (expected + _SMOOTHING))
-
-        weights = (log_likelihood(f"n{i}").alias(f"weight{i}") for i in range(len(sizes)))
+        totals = dict(counts.groupBy("domain").sum("count").collect())
         log_priors = tuple(math.log(size / sum(sizes.values())) for size in sizes.values())
-        return cls(tuple(sizes), log_priors, counts.select("bucket", *weights))
+        return cls(tuple(sizes), log_priors, tuple(totals.get(d, 0) for d in sizes), counts)
 
     def posteriors(self, documents: DataFrame, evidence_words: int = 20) -> DataFrame:
         """Return doc_id, text_hash, n_rows, n_tokens and ``posterior``, in the order of domains.
 
         Tokens are the words between white space. They are far from independent, so a text counts
         as ``evidence_words`` average words at most, which leaves one of mixed style in several
-        domains. A null or empty text gets the priors. There is one row per distinct pair of doc_id
-        and text, and n_rows tells how many had it.
+        domains. A long text is read whole, and a null or empty one gets the priors. There is one
+        row per distinct pair of doc_id and text, and n_rows tells how many had it.
         """
-        indices = range(len(self.domains))
-        sums = (
-            documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-            .select("doc_id", "text_hash", F.posexplode_outer(_words()).alias("place", "word"))
-            .withColumn("bucket", F.when(F.col("word").isNotNull(), _bucket()))
-            .join(F.broadcast(self.weights), "bucket", "left")
-            .groupBy("doc_id", "text_hash")
-            .agg(
-                F.count_if(F.zeroifnull("place") == 0).alias("n_rows"),
-                F.count("word").alias("words"),
-                *(F.sum(F.zeroifnull(f"weight{i}")).alias(f"sum{i}") for i in indices),
-            )
-        )
+        log_priors = F.from_json(F.lit(str(list(self.log_priors))), "array<double>")
         damping = F.greatest("n_rows", F.col("words") / evidence_words)
-        scores = F.array(*(self.log_priors[i] + F.col(f"sum{i}") / damping for i in indices))
-        odds = F.transform("scores", lambda score: F.exp(score - F.array_max("scores")))
+        scores = F.zip_with(log_priors, "sums", lambda prior, total: prior + total / damping)
+        odds = F.transform("scores", lambda score: F.exp(score - F.col("best")))
         return (
-            sums.withColumn("scores", scores.cast("array<double>"))
+            self._evidence(documents)
+            .withColumn("scores", scores)
+            .withColumn("best", _once(F.array_max("scores")))
             .withColumn("odds", odds)
-            .withColumn("total", F.aggregate("odds", F.lit(0.0), lambda total, x: total + x))
+            .withColumn("total", _once(F.aggregate("odds", F.lit(0.0), lambda a, b: a + b)))
             .select(
                 "doc_id",
                 "text_hash",
@@ -100,6 +82,49 @@ class DomainClassifier:
             )
         )
 
+    def _evidence(self, documents: DataFrame) -> DataFrame:
+        """Per document, the ``sums`` of its words' log likelihoods in each domain."""
+        firsts = range(0, len(self.domains), PANEL_DOMAINS)
+        if len(firsts) < 2:
+            return self._panel_evidence(documents, 0)
+        return (
+            materialize_all(self._panel_evidence(documents, first) for first in firsts)
+            .groupBy(_DOCUMENT)
+            .agg(F.sort_array(F.collect_list(F.struct("first", "sums"))).alias("panels"))
+            .withColumn("sums", F.flatten("panels.sums"))
+        )
+
+    def _panel_evidence(self, documents: DataFrame, first: int) -> DataFrame:
+        panel = range(first, min(first + PANEL_DOMAINS, len(self.domains)))
+        weights = self.counts.groupBy("bucket").agg(
+            F.sum("count"), *(self._log_likelihood(d).alias(f"weight{d}") for d in panel)
+        )
+        sums = F.array(*(F.sum(F.zeroifnull(f"weight{d}")) for d in panel))
+        return (
+            documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+            .select("doc_id", "text_hash", F.posexplode_outer(_words()).alias("place", "word"))
+            .withColumn("bucket", F.when(F.col("word").isNotNull(), _bucket()))
+            .join(F.broadcast(weights), "bucket", "left")
+            .groupBy("doc_id", "text_hash")
+            .agg(
+                F.count_if(F.zeroifnull("place") == 0).alias("n_rows"),
+                F.count("word").alias("words"),
+                F.lit(first).alias("first"),
+                sums.cast("array<double>").alias("sums"),
+            )
+        )
+
+    def _log_likelihood(self, domain: int) -> Column:
+        """Smoothing towards a word's overall frequency keeps small domains from claiming it."""
+        own = F.zeroifnull(F.sum(F.when(F.col("domain") == self.domains[domain], F.col("count"))))
+        expected = F.sum("count") * (self.word_totals[domain] / max(sum(self.word_totals), 1))
+        return F.log((own + SMOOTHING) / (expected + SMOOTHING))
+
+
+def _once(value: Column) -> Column:
+    """The value, in a form that the optimizer cannot move into a function called per element."""
+    return F.explode(F.array(value))
+
 
 def _words() -> Column:
     return F.array_remove(F.split("text", r"\s+"), "")

@@ -11,6 +11,7 @@ The rates stay distributed. A step is one aggregation, which returns one total p
 """
 
 import math
+import warnings
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -24,6 +25,10 @@ from careframe.sources.storage import materialize
 _STEPS_PER_STORE = 16
 
 
+class TargetsMissedWarning(UserWarning):
+    """The fitted rates leave a domain further from its target than was tolerated."""
+
+
 def fit_rates(
     documents: DataFrame,
     classifier: DomainClassifier,
@@ -40,19 +45,20 @@ def fit_rates(
     The targets divide ``total_tokens``, by default those of the corpus, in proportion to
     ``weights``; a domain that is not named gets none. Fitting ends when every total is within
     ``tolerance`` of its target, as a share of all tokens, or when the totals stop moving: targets
-    that ``max_rate`` or overlapping domains rule out are approached as far as possible. Copies are
-    the rate rounded up or down by a hash of id, text and ``seed``, so a rerun draws the same.
+    that ``max_rate`` or overlapping domains rule out are approached as far as possible, with a
+    :class:`TargetsMissedWarning`. Copies are the rate rounded up or down by a hash of id, text and
+    ``seed``, so a rerun draws the same.
 
     Null ids are ids like any other. Repeated rows all count, and share one result row. Documents
     without tokens, and all documents if there are no domains or weights, keep the rate 1. Other
-    columns are ignored, and an empty table gives no rows.
+    columns are ignored, long texts count whole, and an empty table gives no rows.
     """
     if set(weights) - set(classifier.domains):
         raise ValueError(f"The weights may name only the domains {classifier.domains}")
     if not all(0 <= weight < math.inf for weight in weights.values()) or max_rate < 1:
         raise ValueError("Weights must be finite and not negative, and max_rate at least 1")
     rates = materialize(classifier.posteriors(documents)).withColumn("rate", F.lit(1.0))
-    natural = _expected_tokens(rates, len(classifier.domains))
+    natural = expected_tokens(rates, len(classifier.domains))
     if sum(weights.values()) and sum(natural):
         total = sum(natural) if total_tokens is None else total_tokens
         targets = [total * weights.get(d, 0) / sum(weights.values()) for d in classifier.domains]
@@ -71,6 +77,14 @@ def resample(documents: DataFrame, rates: DataFrame) -> DataFrame:
     return drawn.select(F.inline(F.array_repeat("document", F.coalesce("copies", F.lit(1)))))
 
 
+def expected_tokens(rates: DataFrame, domains: int) -> list[float]:
+    """The tokens that each domain is expected to get at the rates, in the classifier's order."""
+    tokens = (F.col("rate") * F.col("n_tokens") * F.col("n_rows")).alias("tokens")
+    shares = rates.select(tokens, "posterior").select("tokens", F.posexplode("posterior"))
+    totals = dict(shares.groupBy("pos").agg(F.sum(F.col("tokens") * F.col("col"))).collect())
+    return [totals.get(domain, 0.0) for domain in range(domains)]
+
+
 def _descend(
     stored: DataFrame,
     natural: Sequence[float],
@@ -89,22 +103,20 @@ def _descend(
         if len(steps) == _STEPS_PER_STORE:
             rates = stored = materialize(rates)
             steps = []
-        before, expected = expected, _expected_tokens(rates, len(targets))
+        before, expected = expected, expected_tokens(rates, len(targets))
         if math.dist(before, expected) <= allowed_error / 20:
             break
+    worst = max(abs(target - tokens) for target, tokens in zip(targets, expected, strict=True))
+    if worst > allowed_error:
+        message = f"A domain misses its target by {worst:.0f} of {sum(targets):.0f} tokens"
+        warnings.warn(message, TargetsMissedWarning, stacklevel=3)
     return rates
 
 
 def _stepped(rates: DataFrame, steps: list[list[float]], max_rate: float) -> DataFrame:
     """Take the steps in turn, projecting the rates onto their bounds after each."""
-    gain = " + ".join(f"posterior[{d}] * step[{d}]" for d in range(len(steps[0])))
+    gain = "aggregate(zip_with(posterior, step, (p, s) -> p * s), 0D, (total, x) -> total + x)"
     clipped = f"least(greatest(r + {gain}, 0D), double('{max_rate}'))"
     taken = F.expr(f"if(n_tokens > 0, aggregate(steps, rate, (r, step) -> {clipped}), rate)")
     listed = F.from_json(F.lit(str(steps)), "array<array<double>>")
     return rates.withColumn("steps", listed).withColumn("rate", taken).drop("steps")
-
-
-def _expected_tokens(rates: DataFrame, domains: int) -> list[float]:
-    tokens = F.col("rate") * F.col("n_tokens") * F.col("n_rows")
-    totals = (F.zeroifnull(F.sum(tokens * F.col("posterior")[d])) for d in range(domains))
-    return rates.agg(F.array(*totals)).first()[0]

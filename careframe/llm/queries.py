@@ -4,6 +4,8 @@ The tables are documents (doc_id, text, lang), labels (doc_id, quality, toxic),
 text), pages (page_id, url, html) and embeddings (vec_id, embedding).
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,14 +16,14 @@ from careframe.llm.domains import DomainClassifier
 from careframe.llm.lexicon_training import learn_lexicon
 from careframe.llm.license_templates import BASE_PHRASES
 from careframe.llm.licenses import find_licenses
-from careframe.llm.mixing import fit_rates
+from careframe.llm.mixing import expected_tokens, fit_rates
 from careframe.llm.near_duplicates import near_duplicate_groups
 from careframe.llm.pretokens import tokenizer_file
 from careframe.llm.quality_ledger import QualityLedger
 from careframe.llm.quality_rules import BASE_POLICY, CURRENT_POLICY
 from careframe.llm.token_counts import with_token_counts
 from careframe.llm.token_store import read_token_store, write_token_store
-from careframe.llm.top_k import quantized, top_k_search
+from careframe.llm.top_k import top_k_search
 from careframe.llm.toxicity import Lexicon, with_toxicity
 from careframe.llm.warc_reader import read_warc, resolve_revisits
 from careframe.llm.warc_writer import write_warc
@@ -62,17 +64,31 @@ def warc_round_trip(spark: SparkSession, source: str, output: str | None = None)
 
 
 def domain_mix(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's tokens, domain posteriors, rate and copies in a mix of balanced languages."""
+    """Each document's tokens, domain posteriors, rate and copies in a mix of balanced languages.
+
+    Its domain is the likeliest one, ties going to the first by name. target_share and
+    expected_share tell how much of the mix that domain should get, and does.
+    """
     documents = read_table(spark, source, "documents")
     classifier = language_classifier(documents, read_table(spark, source, "labels"))
+    weights = balanced_weights(classifier)
+    rates = fit_rates(documents, classifier, weights)
+    likeliest = F.array_position("posterior", F.array_max("posterior")) - 1
     domains = F.lit(list(classifier.domains)).cast("array<string>")
-    return fit_rates(documents, classifier, balanced_weights(classifier)).select(
+
+    def share(amounts: Collection[float]) -> Column:
+        listed = F.lit(list(amounts)).cast("array<double>")
+        return F.try_divide(F.get(listed, likeliest), F.lit(sum(amounts)))
+
+    return rates.select(
         "doc_id",
         "n_tokens",
-        F.get(domains, F.array_position("posterior", F.array_max("posterior")) - 1).alias("domain"),
+        F.get(domains, likeliest).alias("domain"),
         F.arrays_zip(domains.alias("domain"), "posterior").alias("posteriors"),
         "rate",
         "copies",
+        share(weights.values()).alias("target_share"),
+        share(expected_tokens(rates, len(weights))).alias("expected_share"),
     )
 
 
@@ -143,8 +159,8 @@ def license_labels(spark: SparkSession, source: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, source: str) -> DataFrame:
     """For every hundredth vector, the ten others with the highest integer inner product."""
-    vectors = read_table(spark, source, "embeddings").withColumn("vector", quantized("embedding"))
-    return top_k_search(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
+    vectors = read_table(spark, source, "embeddings").withColumn("vector", F.col("embedding"))
+    return top_k_search(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10, scale=1024)
 
 
 def token_counts(spark: SparkSession, source: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Domain posteriors on held-out documents, and rates against the same descent done in NumPy."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
-from careframe.llm import queries
+from careframe.llm import domains, queries
 from careframe.llm.domains import DomainClassifier
-from careframe.llm.mixing import fit_rates, resample
+from careframe.llm.mixing import TargetsMissedWarning, fit_rates, resample
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, prose, stored_rows, table
 from tests.support import bag, physical_plan
 
@@ -49,7 +51,8 @@ def test_expected_totals_meet_the_targets_and_rows_are_drawn_at_their_rates(corp
 
 
 def test_targets_out_of_reach_are_approached_within_the_bounds(corpus):
-    rows = fit_rates(*corpus, {"upper": 1}, max_rate=2, tolerance=0, max_steps=20).collect()
+    with pytest.warns(TargetsMissedWarning):
+        rows = fit_rates(*corpus, {"upper": 1}, max_rate=2, tolerance=0, max_steps=20).collect()
     tokens, posteriors, fitted = as_arrays(rows)
     natural, expected = tokens @ posteriors, np.ones(len(rows))
     for _ in range(20):
@@ -65,11 +68,47 @@ def test_unknown_domains_and_negative_weights_are_refused(corpus):
             fit_rates(*corpus, weights)
 
 
-def test_the_rarest_of_too_many_domains_are_pooled(spark, corpus):
-    labels = table(spark, LABELS, [(n, f"d{min(n, 50):02}") for n in range(60)])
-    classifier = DomainClassifier.fit(corpus[0], labels)
-    assert classifier.domains == (*(f"d{n:02}" for n in range(30)), "d50", "other")
-    assert np.exp(classifier.log_priors[-1]) == pytest.approx(20 / 60)
+def test_posteriors_are_those_of_plain_naive_bayes_also_for_a_very_long_text(spark, monkeypatch):
+    monkeypatch.setattr(domains, "PANEL_DOMAINS", 2)
+    texts = [prose(n, 3 + n, 8 + 4 * (n % 3)) for n in range(40)] + [prose(0, 300_000, 30), ""]
+    labels = [(n, "abc"[n % 3]) for n in range(20)]
+    counts = [Counter(" ".join(texts[first:20:3]).split()) for first in range(3)]
+    overall = sum(counts, Counter())
+
+    def posterior(text):
+        words, scores = Counter(text.split()), np.log([7, 7, 6])
+        for word, times in words.items():
+            expected = [overall[word] * own.total() / overall.total() for own in counts]
+            ratios = [(own[word] + 0.1) / (mean + 0.1) for own, mean in zip(counts, expected)]
+            scores += times * np.log(ratios) / max(1, words.total() / 20)
+        return np.exp(scores) / np.exp(scores).sum()
+
+    documents = table(spark, DOCUMENTS, enumerate(texts))
+    found = DomainClassifier.fit(documents, table(spark, LABELS, labels)).posteriors(documents)
+    in_order = [row.posterior for row in sorted(found.collect())]
+    assert np.allclose(in_order, list(map(posterior, texts)))
+
+
+def test_a_hundred_languages_each_meet_their_own_target(spark, tmp_path):
+    languages = [f"l{n:03}" for n in range(100) for _ in range(2 + n % 3)] + ["junk"] * 100
+    rows = [(n, prose(n, 40, 9).replace("z", lang), lang) for n, lang in enumerate(languages)]
+    labels = [(n, int(lang != "junk")) for n, _, lang in rows]
+    table(spark, f"{DOCUMENTS}, lang string", rows).write.parquet(f"{tmp_path}/documents.parquet")
+    table(spark, "doc_id long, quality int", labels).write.parquet(f"{tmp_path}/labels.parquet")
+
+    mixed = queries.domain_mix(spark, tmp_path).collect()
+    totals = sum(r.rate * r.n_tokens * np.array([p for _, p in r.posteriors]) for r in mixed)
+    assert np.allclose(totals / totals.sum(), [0.0095] * 100 + [0.05], atol=1e-4)
+    assert len({row.domain for row in mixed}) == 101
+    assert all(row.expected_share == pytest.approx(row.target_share, abs=1e-4) for row in mixed)
+
+
+def test_a_tie_between_domains_goes_to_the_first_by_name(spark, tmp_path):
+    rows = [(1, "oui", "fr"), (2, "ja", "de"), (3, None, "fr")]
+    table(spark, f"{DOCUMENTS}, lang string", rows).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = table(spark, "doc_id long, quality int", [(1, 1), (2, 1)])
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    assert queries.domain_mix(spark, tmp_path).where("doc_id = 3").first().domain == "de"
 
 
 def test_without_labels_every_document_stays_once(spark, corpus):
