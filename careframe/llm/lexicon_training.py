@@ -1,26 +1,26 @@
 """Learning a toxicity lexicon from labelled documents.
 
 Spark counts which words and stems lean towards the toxic documents. Many do so only because they
-stand beside an insult, so the candidates are then weighted together, by a sparse logistic fit.
+stand beside an insult, so the candidates are then weighted together, by a sparse logistic fit with
+a working set. Spark sums the slope of the loss for every candidate; those steep enough to overcome
+the penalty join the set, the steepest first, and the set is fitted anew, until none is left.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careframe.llm.shingles import shingle_sets
+from careframe.llm.example_weights import copy_weights
 from careframe.llm.toxicity import EXCEPTION_PHRASES, Lexicon, fold_column
 from careframe.llm.workers import text_function
 from careframe.sources.storage import materialize
 
 STEM_LETTERS = (4, 5, 6)
 
-# The fit holds one number for each occurrence of a candidate in a document, and at most this many.
-MAX_OCCURRENCES = 5_000_000
-
 # A candidate is this many times as frequent in toxic documents as elsewhere, and the logarithm of
 # the likelihood ratio against mere chance is this high.
 _MIN_LIFT = 4
@@ -29,7 +29,9 @@ _MIN_SURPRISE = 6
 _SPARSITY, _SHRINKAGE = 3e-4, 2e-5
 _SWEEPS = 30
 
-_EXAMPLE = pa.struct({"family": pa.int64(), "folded": pa.string()})
+# How many candidates join the working set at a time.
+_TERMS_PER_STEP = 2000
+
 _DENSITIES = pa.list_(pa.struct({"term": pa.int32(), "density": pa.float64()}))
 
 
@@ -38,41 +40,37 @@ def learn_lexicon(
     labels: DataFrame,
     *,
     max_labelled: int = 20_000,
-    max_terms: int = 2_000,
     exceptions: Sequence[str] = EXCEPTION_PHRASES,
 ) -> Lexicon:
     """Fit a lexicon to the documents for whose doc_id ``labels`` has ``toxic``, 0 or 1.
 
-    At most ``max_labelled`` labels are used, chosen by a hash of the id. Near copies count as one
-    example, so that a much-copied document does not make all its words look toxic. Labels with a
-    null id or value are ignored, and an id with both values is toxic. Without examples of both
-    kinds the lexicon has no terms, and finds every text harmless.
+    At most ``max_labelled`` labels are used, chosen by a hash of the id, and nothing else limits
+    the examples or the terms. Near copies share the weight of one example, so that a much-copied
+    document does not make all its words look toxic. Labels with a null id or value are ignored, an
+    id with both values is toxic, and one with several texts is learned from the least. Without
+    examples of both kinds the lexicon has no terms, and finds every text harmless.
     """
     examples = _examples(documents, labels, max_labelled)
-    sizes = dict(examples.groupBy("toxic").count().collect())
-    terms = _candidates(examples, sizes[True], sizes[False], max_terms) if len(sizes) == 2 else []
+    fit = _Fit.of(examples.select("example", "toxic", "weight").toArrow())
+    terms = _candidates(examples, *fit.class_sizes) if all(fit.class_sizes) else []
     if not terms:
         return Lexicon({}, exceptions=exceptions)
-    numbers = {term: number for number, term in enumerate(terms)}
-    unweighted = Lexicon(numbers, exceptions=exceptions)
-
-    def term_densities(texts: pa.Array) -> pa.Array:
-        found = map(unweighted.densities, texts.to_pylist())
-        return pa.array([[(numbers[t], x) for t, x in row.items()] for row in found], _DENSITIES)
 
-    densities = text_function(documents.sparkSession, term_densities, _DENSITIES)("folded")
-    table = examples.select("family", "toxic", densities.alias("densities")).toArrow()
-    in_fixed_order = table.sort_by([("family", "ascending"), ("toxic", "ascending")])
-    weights, bias = _fit(in_fixed_order, len(terms))
-    return Lexicon({terms[n]: float(weights[n]) for n in np.flatnonzero(weights)}, bias, exceptions)
+    occurrences = materialize(_occurrences(examples, terms, exceptions))
+    weights, bias, working_set = {}, np.log(np.divide(*fit.class_sizes)), set()
+    logits = np.full(len(fit.labels), bias)
+    while joining := [n for n in fit.steep_terms(occurrences, logits) if n not in working_set]:
+        working_set.update(joining[:_TERMS_PER_STEP])
+        is_working = f"term IN ({','.join(map(str, working_set))})"
+        weights, bias, logits = fit.solve(occurrences.where(is_working).toArrow())
+    return Lexicon({terms[n]: weight for n, weight in weights.items()}, float(bias), exceptions)
 
 
 def _examples(documents: DataFrame, labels: DataFrame, max_labelled: int) -> DataFrame:
-    """One folded text per label and *family*: the texts with the same smallest shingle."""
+    """The sampled documents as example (their id), toxic, folded text and weight."""
 
-    def example(texts: pa.Array) -> pa.Array:
-        families = (int(shingles[:1].sum() >> 1) for shingles in shingle_sets(texts, 5))
-        return pa.array(zip(families, fold_column(texts), strict=True), _EXAMPLE)
+    def folded(texts: pa.Array) -> pa.Array:
+        return pa.array(fold_column(texts), pa.string())
 
     sample = (
         labels.select("doc_id", F.col("toxic").cast("boolean"))
@@ -82,49 +80,48 @@ def _examples(documents: DataFrame, labels: DataFrame, max_labelled: int) -> Dat
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_labelled)
     )
-    return materialize(
+    examples = materialize(
         documents.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id")
-        .withColumn("example", text_function(documents.sparkSession, example, _EXAMPLE)("text"))
-        .groupBy("example.family", "toxic")
-        .agg(F.min("example.folded").alias("folded"))
+        .groupBy(F.col("doc_id").alias("example"), "toxic")
+        .agg(F.min("text").alias("text"))
+        .withColumn("text", text_function(documents.sparkSession, folded, pa.string())("text"))
     )
+    return examples.join(F.broadcast(materialize(copy_weights(examples))), "example")
 
 
-def _candidates(examples: DataFrame, toxic: int, harmless: int, max_terms: int) -> list[str]:
-    """The words and stems that lean most clearly towards toxic examples, clearest first."""
+def _candidates(examples: DataFrame, toxic: float, harmless: float) -> list[str]:
+    """All words and stems that lean clearly towards toxic examples, clearest first."""
     in_toxic, in_harmless = F.col("in_toxic"), F.col("in_any") - F.col("in_toxic")
 
-    def surprise(found: Column, size: int) -> Column:
+    def surprise(found: Column, size: float) -> Column:
         expected = F.col("in_any") * (size / (toxic + harmless))
         return F.zeroifnull(found * F.log(found / expected))
 
-    ranked = (
+    leaning = (
         _term_counts(examples)
         .withColumn("surprise", surprise(in_toxic, toxic) + surprise(in_harmless, harmless))
         .where(F.col("surprise") >= _MIN_SURPRISE)
         .where(in_toxic / toxic >= _MIN_LIFT * in_harmless / harmless)
-        .orderBy(F.desc("surprise"), "term")
-        .take(max_terms)
     )
-    affordable = np.cumsum([row.in_any for row in ranked]) <= MAX_OCCURRENCES
-    return [row.term for row in ranked[: affordable.sum()]]
+    return [term for _, term in sorted(leaning.select(-F.round("surprise", 6), "term").collect())]
 
 
 def _term_counts(examples: DataFrame) -> DataFrame:
-    """In how many examples, toxic or any, each word stands; for a stem, the sums over its words.
+    """The weight of the examples, toxic or any, with each word; for a stem, the sums of its words.
 
     A stem that owes most of its count to one word is left out, as it would only widen that word.
     """
-    word = F.col("word")
+    word, weight = F.col("word"), F.col("weight")
     stems = (
         F.when(F.length(word) > size, F.concat(F.left(word, F.lit(size)), F.lit("*")))
         for size in STEM_LETTERS
     )
     return (
-        examples.select("toxic", F.explode(F.array_distinct(F.split("folded", " "))).alias("word"))
+        examples.withColumn("word", F.explode(F.array_distinct(F.split("text", " "))))
         .groupBy("word")
-        .agg(F.count_if("toxic").alias("in_toxic"), F.count("*").alias("in_any"))
+        .agg(F.sum(weight * F.col("toxic").cast("int")), F.sum(weight))
+        .toDF("word", "in_toxic", "in_any")
         .withColumn("term", F.explode(F.array(word, *stems)))
         .where(F.col("term") != "")
         .groupBy("term")
@@ -137,32 +134,80 @@ def _term_counts(examples: DataFrame) -> DataFrame:
     )
 
 
-def _fit(examples: pa.Table, terms: int) -> tuple[np.ndarray, float]:
-    """Non-negative weights and a bias, by coordinate descent on an elastic-net logistic loss."""
-    labels = examples["toxic"].to_numpy().astype(float)
-    lists = examples["densities"].combine_chunks()
-    numbers, densities = (field.to_numpy() for field in lists.flatten().flatten())
-    owners = np.repeat(np.arange(len(labels)), lists.value_lengths().to_numpy())
-    by_term = np.split(np.argsort(numbers), np.cumsum(np.bincount(numbers, minlength=terms))[:-1])
-    columns = [(owners[entries], densities[entries]) for entries in by_term]
-
-    weights, bias = np.zeros(terms), np.log(labels.mean() / (1 - labels.mean()))
-    logits = np.full(len(labels), bias)
-    for _ in range(_SWEEPS):
-        for term, (rows, x) in enumerate(columns):
-            penalty = _SPARSITY + _SHRINKAGE * weights[term]
-            step = max(_newton_step(logits[rows], labels[rows], x, penalty), -weights[term])
-            weights[term] += step
-            logits[rows] += step * x
-        step = _newton_step(logits, labels, np.ones(len(labels)), 0.0)
-        bias, logits = bias + step, logits + step
-    return weights, float(bias)
-
-
-def _newton_step(logits: np.ndarray, labels: np.ndarray, x: np.ndarray, penalty: float) -> float:
-    """The change to one coefficient, limited so that it moves no logit by more than 1."""
-    predicted = (1 + np.tanh(logits / 2)) / 2
-    slope = (predicted - labels) @ x + penalty
-    curvature = (predicted * (1 - predicted)) @ x**2 + _SHRINKAGE
-    limit = 1 / x.max(initial=1e-3)
-    return min(max(-slope / curvature, -limit), limit)
+def _occurrences(examples: DataFrame, terms: list[str], exceptions: Sequence[str]) -> DataFrame:
+    """A row of example, term (its number) and density wherever a candidate occurs."""
+    spark = examples.sparkSession
+    numbers = {term: number for number, term in enumerate(terms)}
+    shared = spark.sparkContext.broadcast(Lexicon(numbers, exceptions=exceptions))
+
+    def term_densities(texts: pa.Array) -> pa.Array:
+        found, number = map(shared.value.densities, texts.to_pylist()), shared.value.weights
+        return pa.array([[(number[t], x) for t, x in row.items()] for row in found], _DENSITIES)
+
+    densities = text_function(spark, term_densities, _DENSITIES)("text")
+    return examples.select("example", densities.alias("found")).select("example", F.inline("found"))
+
+
+@dataclass(frozen=True)
+class _Fit:
+    """The weighted, elastic-net logistic loss over the examples, which are in order of their ids."""
+
+    ids: np.ndarray
+    labels: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, examples: pa.Table) -> "_Fit":
+        """From the columns example, toxic and weight."""
+        ids, toxic, weights = (column.to_numpy() for column in examples.sort_by("example").columns)
+        return cls(ids, toxic.astype(float), weights)
+
+    @property
+    def class_sizes(self) -> tuple[float, float]:
+        """The weight of all toxic examples, and of all harmless ones."""
+        return float(self.weights @ self.labels), float(self.weights @ (1 - self.labels))
+
+    def steep_terms(self, occurrences: DataFrame, logits: np.ndarray) -> list[int]:
+        """The terms for which more weight would lower the loss, the steepest first."""
+        spark, errors = occurrences.sparkSession, self.labels - _probability(logits)
+        weighted = pa.table({"example": self.ids, "error": self.weights * errors})
+        gains = (
+            occurrences.join(F.broadcast(spark.createDataFrame(weighted)), "example")
+            .groupBy("term")
+            .agg(F.round(F.sum(F.col("error") * F.col("density")), 9).alias("gain"))
+            .where(F.col("gain") > _SPARSITY)
+        )
+        return [term for _, term in sorted(gains.select(-F.col("gain"), "term").collect())]
+
+    def solve(self, occurrences: pa.Table) -> tuple[dict[int, float], float, np.ndarray]:
+        """The positive weights of the given terms, the bias and the logits, by coordinate descent."""
+        ordered = occurrences.sort_by([("term", "ascending"), ("example", "ascending")])
+        terms, starts = np.unique(ordered["term"].to_numpy(), return_index=True)
+        owners = np.split(np.searchsorted(self.ids, ordered["example"].to_numpy()), starts[1:])
+        densities = np.split(ordered["density"].to_numpy(), starts[1:])
+
+        weights, bias = dict.fromkeys(terms.tolist(), 0.0), np.log(np.divide(*self.class_sizes))
+        logits = np.full(len(self.labels), bias)
+        for _ in range(_SWEEPS):
+            for term, rows, x in zip(weights, owners, densities, strict=True):
+                penalty = _SPARSITY + _SHRINKAGE * weights[term]
+                step = max(self._newton_step(rows, logits, x, penalty), -weights[term])
+                weights[term] += step
+                logits[rows] += step * x
+            step = self._newton_step(slice(None), logits, np.ones(len(logits)), 0.0)
+            bias, logits = bias + step, logits + step
+        return {term: float(weight) for term, weight in weights.items() if weight}, bias, logits
+
+    def _newton_step(
+        self, rows: np.ndarray | slice, logits: np.ndarray, x: np.ndarray, penalty: float
+    ) -> float:
+        """The change to one coefficient, limited so that it moves no logit by more than 1."""
+        predicted, weighted = _probability(logits[rows]), self.weights[rows] * x
+        slope = (predicted - self.labels[rows]) @ weighted + penalty
+        curvature = (predicted * (1 - predicted)) @ (weighted * x) + _SHRINKAGE
+        limit = 1 / x.max(initial=1e-3)
+        return min(max(-slope / curvature, -limit), limit)
+
+
+def _probability(logits: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(logits / 2)) / 2

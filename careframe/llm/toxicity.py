@@ -96,13 +96,17 @@ def with_toxicity(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add the ``score`` of each whole ``text``, from 0 to 1, which depends on nothing else.
 
     Null and empty texts get the score of a text without matches. Every row is kept, repeated or
-    not, with all its columns; one that is already called score is replaced. Nothing is shuffled.
+    not, with all its columns; one that is already called score is replaced. An empty table gives no
+    rows. Nothing is shuffled.
     """
     return documents.withColumn("score", _score(documents.sparkSession, lexicon))
 
 
 def drop_toxic(documents: DataFrame, lexicon: Lexicon, threshold: float = 0.5) -> DataFrame:
-    """Keep, unchanged, the rows that :func:`with_toxicity` would score below ``threshold``."""
+    """Keep, unchanged, the rows that :func:`with_toxicity` would score below ``threshold``.
+
+    No column is added or replaced, and an empty table stays empty.
+    """
     return documents.where(_score(documents.sparkSession, lexicon) < threshold)
 
 

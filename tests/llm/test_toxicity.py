@@ -1,13 +1,18 @@
 """Folding and matching on made-up insults, and the learned lexicon on held-out documents."""
 
+import math
+import random
+import zlib
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from careframe.llm import queries
+from careframe.llm import lexicon_training, queries
 from careframe.llm.folding import fold
 from careframe.llm.lexicon_training import learn_lexicon
 from careframe.llm.toxicity import Lexicon, drop_toxic, with_toxicity
+from careframe.sources.extracts import Relocated
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, prose, stored_rows, table
 from tests.support import bag
 
@@ -19,6 +24,33 @@ def score(text, lexicon=LEXICON):
     return lexicon.score(*fold([text]))
 
 
+def plain_score(words, lexicon=LEXICON):
+    """The score of folded words, by trying every term and exception at every place."""
+
+    def places(phrase):
+        *first, last = phrase.split()
+        for start in range(len(words) - len(first)):
+            word = words[start + len(first)]
+            fits = word.startswith(last[:-1]) if last.endswith("*") else word == last
+            if fits and words[start : start + len(first)] == first:
+                yield start, start + len(first)
+
+    excepted = [place for phrase in lexicon.exceptions for place in places(phrase)]
+    evidence = sum(
+        weight
+        for term, weight in lexicon.weights.items()
+        for start, end in places(term)
+        if not any(first <= start and end <= last for first, last in excepted)
+    )
+    return 1 / (1 + math.exp(-lexicon.bias - evidence / math.sqrt(len(words) + 50)))
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from("trash trashy can bags idiot idiots proof shut up x".split())))
+def test_the_automaton_scores_as_a_plain_search_does(words):
+    assert score(", ".join(words)) == pytest.approx(plain_score(words))
+
+
 # Disguised on purpose: Cyrillic letters, full-width letters, an invisible joiner, accents, digits.
 @pytest.mark.parametrize("disguised", ["іdіоts", "ＩＤＩＯＴＳ", "id\u200diots", "ídïóts", "1d!07$x"])
 def test_disguises_are_seen_through(disguised):
@@ -49,9 +81,10 @@ def test_odd_rows_keep_their_columns_and_long_texts_are_read_to_the_end(spark):
     harmless = [(n, text, "own") for n, text in [*enumerate(ODD_TEXTS), (None, "x"), (3, "x")]]
     abusive = (9, prose(0, 400_000) + " trash" * 200, "own")
     documents = table(spark, f"{DOCUMENTS}, score string", [*harmless, abusive])
-    expected = [(n, score(text or "")) for n, text, _ in [*harmless, abusive]]
+    expected = [(n, plain_score(fold([t or ""])[0].split())) for n, t, _ in [*harmless, abusive]]
     assert bag(with_toxicity(documents, LEXICON).drop("text")) == bag(expected)
     assert bag(drop_toxic(documents, LEXICON)) == bag(harmless)
+    assert drop_toxic(with_toxicity(table(spark, DOCUMENTS, []), LEXICON), LEXICON).isEmpty()
 
 
 def test_a_much_copied_document_does_not_make_its_other_words_toxic(spark):
@@ -59,7 +92,8 @@ def test_a_much_copied_document_does_not_make_its_other_words_toxic(spark):
         return prose(number, 60, 300) + (" wombat numbat" if number % 5 == 0 else "")
 
     copied = "quince medlar wombat numbat " + prose("copied", 60, 300)
-    rows = [(n, text(n)) for n in range(300)] + [(n, copied) for n in range(300, 1300, 5)]
+    rows = [(n, text(n)) for n in range(300)]
+    rows += [(n, f"{copied} {prose(n, n % 2)}") for n in range(300, 1300, 5)]
     labels = [(n, int(n % 5 == 0)) for n, _ in rows] + [(None, 1), (1, None), (-1, 0)]
     documents = table(spark, DOCUMENTS, [*rows, (-1, None)])
     lexicon = learn_lexicon(documents, table(spark, LABELS, labels))
@@ -67,6 +101,35 @@ def test_a_much_copied_document_does_not_make_its_other_words_toxic(spark):
     assert score("quince medlar", lexicon) < 0.1
 
 
+def test_a_shared_footer_hides_no_example_and_all_terms_are_learned_in_steps(spark, monkeypatch):
+    def text(number):
+        insulting = random.Random(number).choices(insults, k=3 * (number % 5 == 0))
+        return " ".join([prose(number, 40), *insulting, prose("footer", 150)])
+
+    monkeypatch.setattr(lexicon_training, "_TERMS_PER_STEP", 8)
+    insults = [f"{letter}ombat" for letter in "bcdfghjklmnpqrstvwxy"]
+    # The first id has both labels, and so counts as toxic.
+    labels = table(spark, LABELS, [(0, 0), *((n, int(n % 5 == 0)) for n in range(1000))])
+    lexicon = learn_lexicon(table(spark, DOCUMENTS, [(n, text(n)) for n in range(1000)]), labels)
+    assert {spelling.strip() for spelling in fold(insults)} <= set(lexicon.weights)
+    assert all((score(text(n), lexicon) > 0.5) == (n % 5 == 0) for n in range(1000, 1500))
+
+
+def test_an_id_with_both_labels_is_toxic(spark):
+    rows = [(n, prose(n, 30) + " wombat" * (n < 10)) for n in range(100)]
+    labels = table(spark, LABELS, [(n, 0) for n in range(100)] + [(n, 1) for n in range(10)])
+    assert set(learn_lexicon(table(spark, DOCUMENTS, rows), labels).weights) == {"wombat"}
+
+
+def test_flipping_the_held_out_labels_changes_no_weight(spark, sample_source, tmp_path):
+    labels = stored_rows(sample_source, "labels", "doc_id", "toxic")
+    flipped = [(n, toxic ^ (zlib.crc32(b"%d" % n) % 5 == 0)) for n, toxic in labels]
+    table(spark, LABELS, flipped).write.parquet(f"{tmp_path}/labels")
+    changed = Relocated(sample_source, {"labels": f"{tmp_path}/labels"})
+    before, after = (queries.trained_lexicon(spark, source) for source in (sample_source, changed))
+    assert flipped != labels and before.weights and after == before
+
+
 @pytest.mark.parametrize("labels", [[], [(3, 1)]])
 def test_nothing_is_learned_without_both_kinds_of_label(spark, labels):
     documents = table(spark, DOCUMENTS, enumerate(ODD_TEXTS))
