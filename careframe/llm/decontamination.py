@@ -5,58 +5,42 @@ of an item is any ``max_words`` consecutive words of it, or fewer if these alrea
 ``item_coverage`` of the item. The words of a text that lie in an occurrence of a window are hit.
 
 The items become a suffix automaton that is broadcast, and the corpus streams through it without a
-shuffle. A benchmark above ``shard_bytes`` is cut into shards of that size, one for each pass.
+shuffle. A benchmark above ``shard_bytes`` is cut into shards of that size. The corpus is then read
+once for each, only the texts that are hit are stored, and what they have is joined back once.
 """
 
-import math
 import re
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import partial
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from careframe.functions.columns import unused_name
-from careframe.llm.suffix_automaton import ItemAutomaton
+from careframe.llm.benchmark_shards import BenchmarkShards, LeakLimits, Shard
 from careframe.llm.words import LETTER_OR_DIGIT, split_words
 from careframe.llm.workers import text_function
-from careframe.operators.ordering import OrderedGroups, RunningSum
-from careframe.sources.storage import materialize
+from careframe.operators.skew import lookup
+from careframe.sources.storage import materialize, materialize_all
 
 _WORD = re.compile(f"{LETTER_OR_DIGIT}+".encode())
 
+_HITS = {
+    "longest_match": pa.int64(),
+    "spans": pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()})),
+    "item_ids": pa.list_(pa.string()),
+}
 _LEAKS = pa.struct(
-    {
-        "n_words": pa.int64(),
-        "n_hit": pa.int64(),
-        "longest_match": pa.int64(),
-        "spans": pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()})),
-        "item_ids": pa.list_(pa.string()),
-        "remainder": pa.string(),
-        "rejoins": pa.bool_(),
-    }
+    {"n_words": pa.int64(), "n_hit": pa.int64()}
+    | _HITS
+    | {"remainder": pa.string(), "rejoins": pa.bool_()}
 )
 
-# A column function of a text and of what earlier shards found in it.
-_Scanner = Callable[[Column, Column], Column]
-
-
-@dataclass(frozen=True)
-class LeakLimits:
-    """From which length or coverage a match counts, and how much item text one automaton holds."""
-
-    max_words: int = 10
-    item_coverage: float = 1.0
-    shard_bytes: int = 4 << 20
-
-    def window_words(self, item_words: int) -> int:
-        """The length of the windows of an item of so many words."""
-        return max(1, min(self.max_words, math.ceil(round(self.item_coverage * item_words, 9))))
-
 
 def with_leaks(
     documents: DataFrame, benchmark: DataFrame, limits: LeakLimits = LeakLimits()
@@ -71,7 +55,13 @@ def with_leaks(
     nothing, repeated ones count once, and one without an id hits but is not listed. Every row is
     kept with all its columns, of which one called leaks is replaced. Either table may be empty.
     """
-    scanned = _scanned(documents, _scanners(benchmark, limits), "leaks")
+    shards = BenchmarkShards.build(benchmark, limits)
+    *others, last = shards.numbers
+    rows = documents.withColumn("leaks", _nothing())
+    if others:
+        rows = _joined_back(rows, _hit_texts(documents, shards, others), "hits", "leaks")
+    leaks = _scan(rows.sparkSession, shards.broadcast(last), F.col("leaks"))
+    scanned = rows.withColumn("leaks", leaks)
     return scanned.withColumn("leaks", F.col("leaks").dropFields("rejoins"))
 
 
@@ -85,53 +75,73 @@ def decontaminate(
 
     A document goes altogether if more than ``max_hit_share`` of its words are hit, or if the words
     that a cut brings together form a window again. All other rows stay as they are, including
-    repeated ones and those with null ids or texts, and no column is added or replaced.
+    repeated ones and those with null ids or texts, and no column is added or replaced. Either table
+    may be empty.
     """
-    scanners = list(_scanners(benchmark, limits))
-    name = unused_name(documents, "leaks")
+    shards, name = BenchmarkShards.build(benchmark, limits), unused_name(documents, "leaks")
+    if shards.numbers[1:]:
+        rows = _joined_back(documents, _cut_texts(documents, shards), "leaks", name)
+    else:
+        only = shards.broadcast(*shards.numbers)
+        rows = documents.withColumn(name, _scan(documents.sparkSession, only, _nothing()))
     leaks = F.col(name)
-    is_salvageable = (leaks["n_hit"] <= max_hit_share * leaks["n_words"]) & ~leaks["rejoins"]
-    rows = _scanned(documents, iter(scanners), name).where(is_salvageable)
-    # Only the last shard has seen the final remainder.
-    for scan in scanners[:-1]:
-        rows = materialize(rows).where(scan(leaks["remainder"], _no_leaks())["n_hit"] == 0)
-    return rows.withColumn("text", F.coalesce(leaks["remainder"], "text")).drop(name)
+    is_lost = (leaks["n_hit"] > max_hit_share * leaks["n_words"]) | leaks["rejoins"]
+    remaining = rows.where(~is_lost.eqNullSafe(True))
+    return remaining.withColumn("text", F.coalesce(leaks["remainder"], "text")).drop(name)
+
+
+def _hit_texts(rows: DataFrame, shards: BenchmarkShards, numbers: list[int]) -> DataFrame:
+    """Each distinct ``text`` that any of the given shards hits, with the ``hits`` of them all."""
+
+    def scans() -> Iterator[DataFrame]:
+        for number in numbers:
+            shard = shards.broadcast(number)
+            found = rows.select("text", _scan(rows.sparkSession, shard, _nothing()).alias("leaks"))
+            hit = found.where("leaks.n_hit > 0")
+            yield hit.select("text", *(f"leaks.{name}" for name in _HITS))
+            shard.destroy()
+
+    hits = F.struct(
+        F.max("longest_match").alias("longest_match"),
+        *(F.flatten(F.collect_set(name)).alias(name) for name in ("spans", "item_ids")),
+    )
+    return materialize_all(scans()).groupBy("text").agg(hits.alias("hits"))
 
 
-def _scanned(rows: DataFrame, scanners: Iterator[_Scanner], name: str) -> DataFrame:
-    rows = rows.withColumn(name, next(scanners)(F.col("text"), _no_leaks()))
-    for scan in scanners:
-        # Storing the rows between passes leaves each task with one worker and one automaton.
-        rows = materialize(rows).withColumn(name, scan(F.col("text"), F.col(name)))
-    return rows
+def _cut_texts(documents: DataFrame, shards: BenchmarkShards) -> DataFrame:
+    """Each ``text`` that is hit, with its ``leaks`` once every shard has seen the remainder."""
+    any_shard = shards.broadcast(shards.numbers[-1])
+    leaks = _scan(documents.sparkSession, any_shard, F.col("hits")).alias("leaks")
+    cut = materialize(_hit_texts(documents, shards, shards.numbers).select("text", leaks))
+    any_shard.destroy()
+    remainders = cut.select(F.col("leaks.remainder").alias("text"))
+    hit_again = _hit_texts(remainders, shards, shards.numbers).toDF("remainder", "hits")
+    checked = lookup(cut.select("*", "leaks.remainder"), hit_again, ["remainder"])
+    rejoins = F.col("hits").isNotNull()
+    return checked.withColumn("leaks", F.col("leaks").withField("rejoins", rejoins))
 
 
-def _no_leaks() -> Column:
-    return F.lit(None).cast(from_arrow_type(_LEAKS))
+def _joined_back(rows: DataFrame, by_text: DataFrame, value: str, name: str) -> DataFrame:
+    """Set the column ``name`` to the ``value`` that is listed for a row's text, or to null."""
+    digest, found = unused_name(rows, "digest"), unused_name(rows, "found")
+    key = F.unhex(F.sha2("text", 256)).alias(digest)
+    # Once stored, the few hits have a known size, by which Spark can choose to broadcast them.
+    listed = materialize(by_text.select(key, F.col(value).alias(found)))
+    joined = lookup(rows.select("*", key), listed, [digest])
+    return joined.withColumn(name, F.col(found)).drop(digest, found)
 
 
-def _scanners(benchmark: DataFrame, limits: LeakLimits) -> Iterator[_Scanner]:
-    """One scanner per shard, which exceeds ``shard_bytes`` by less than its last item."""
-    items = benchmark.where(F.col("text") != "").select(F.col("item_id").cast("string"), "text")
-    items = materialize(items.distinct().withColumn("serial", F.monotonically_increasing_id()))
-    size = F.octet_length(F.concat_ws(" ", "item_id", "text"))
-    placed = OrderedGroups.of(items, [], ["serial"]).annotate(items, end=RunningSum(size))
-    shard = F.floor((F.col("end") - size) / limits.shard_bytes)
-    sharded = materialize(placed.select("item_id", "text", shard.alias("shard")))
-    for number in range(1 + (sharded.agg(F.max("shard")).first()[0] or 0)):
-        some_items = sharded.where(F.col("shard") == number).toArrow()
-        yield _scanner(benchmark.sparkSession, some_items, limits)
+def _nothing() -> Column:
+    return F.lit(None).cast(from_arrow_type(pa.struct(_HITS)))
 
 
-def _scanner(spark: SparkSession, items: pa.Table, limits: LeakLimits) -> _Scanner:
-    words = split_words(items["text"].combine_chunks(), LETTER_OR_DIGIT)
-    automaton = spark.sparkContext.broadcast(ItemAutomaton(words, limits.window_words))
-    item_ids = spark.sparkContext.broadcast(items["item_id"].to_pylist())
+def _scan(spark: SparkSession, shard: Broadcast[Shard], earlier: Column) -> Column:
+    """The leaks of ``text``: what the shard finds in it, together with ``earlier`` hits."""
 
-    def find_leaks(texts: pa.Array, earlier: pa.Array) -> pa.Array:
-        return _find_leaks(automaton.value, item_ids.value, texts, earlier)
+    def find_leaks(texts: pa.Array, hits: pa.Array) -> pa.Array:
+        return _find_leaks(shard.value, texts, hits)
 
-    return text_function(spark, find_leaks, _LEAKS)
+    return text_function(spark, find_leaks, _LEAKS)("text", earlier)
 
 
 @dataclass
@@ -144,9 +154,8 @@ class _Hits:
     longest_match: int = 0
 
 
-def _find_leaks(
-    automaton: ItemAutomaton, item_ids: list[str | None], texts: pa.Array, earlier: pa.Array
-) -> pa.Array:
+def _find_leaks(shard: Shard, texts: pa.Array, earlier: pa.Array) -> pa.Array:
+    automaton, item_ids = shard.automaton, shard.item_ids
     words = split_words(texts, LETTER_OR_DIGIT)
     found: dict[int, _Hits] = defaultdict(_Hits)
     for row, leaks in enumerate(earlier.to_pylist()):

@@ -4,14 +4,17 @@ import random
 import re
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from careframe.llm import queries
-from careframe.llm.decontamination import LeakLimits, decontaminate, with_leaks
+from careframe.llm.benchmark_shards import BenchmarkShards, LeakLimits
+from careframe.llm.decontamination import decontaminate, with_leaks
 from careframe.llm.suffix_automaton import ItemAutomaton
 from careframe.llm.words import LETTER_OR_DIGIT, NOT_WHITESPACE, split_words
+from careframe.sources import storage
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, assert_equals_its_sql, prose, table
 from tests.support import bag
 
@@ -92,6 +95,27 @@ def test_passages_are_cut_and_documents_beyond_saving_are_dropped(spark, shard_b
     assert with_leaks(documents.where("doc_id = 3"), benchmark).first().leaks.longest_match == 14
 
 
+def test_ten_shards_cut_as_one_does_and_store_no_clean_text(spark, tmp_path, monkeypatch):
+    items = [(n, prose(("item", n), 12)) for n in range(10)]
+    rows = [(n, f"{prose(n, 40)} {items[n][1]} {items[9 - n][1]}") for n in range(6)]
+    rows += [(n, f"spotless {prose(n, 40)}") for n in range(6, 30)] + rows[:1]
+    documents, benchmark = table(spark, DOCUMENTS, rows), table(spark, ITEMS, items)
+    expected, limits = bag(decontaminate(documents, benchmark)), LeakLimits(shard_bytes=60)
+
+    monkeypatch.setattr(storage, "shared_folder", lambda _: str(tmp_path))
+    assert len(BenchmarkShards.build(benchmark, limits).numbers) >= 10
+    assert bag(decontaminate(documents.coalesce(1), benchmark, limits)) == expected != bag(rows)
+    stored = " ".join(str(pq.read_table(f).to_pylist()) for f in tmp_path.rglob("*.parquet"))
+    assert rows[0][1] in stored and "spotless" not in stored
+
+
+def test_a_very_short_item_is_counted_but_need_not_be_cut(spark):
+    rows, benchmark = [(1, "No, no."), (2, "There is no harm.")], table(spark, ITEMS, [(1, "No.")])
+    documents = table(spark, DOCUMENTS, rows)
+    assert bag(with_leaks(documents, benchmark).select("leaks.n_hit")) == bag([(2,), (1,)])
+    assert bag(decontaminate(documents, benchmark, LeakLimits(min_words=5))) == bag(rows)
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     documents = table(spark, DOCUMENTS, enumerate(ODD_TEXTS))
     assert bag(decontaminate(documents, table(spark, ITEMS, []))) == bag(enumerate(ODD_TEXTS))
