@@ -1,7 +1,8 @@
 """From raw documents to training tokens.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables, and
-returns what the next one works on. All but the last return the columns of ``docs``.
+returns what the next one works on. All but the last return the columns of ``docs``, also further
+ones, whatever their names. Every stage reads long texts whole, and makes no rows of an empty table.
 """
 
 import argparse
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careframe.llm import queries
+from careframe.llm.benchmark_shards import LeakLimits
 from careframe.llm.decontamination import decontaminate
 from careframe.llm.mixing import fit_rates, resample
 from careframe.llm.near_duplicates import drop_near_duplicates
@@ -28,6 +30,9 @@ from careframe.sources.storage import (
     temporary_steps,
 )
 
+# A benchmark item of fewer words, such as "No.", occurs in clean text by chance.
+MIN_PASSAGE_WORDS = 5
+
 _RESULTS = "stages"
 
 
@@ -47,13 +52,15 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages of benchmark items, dropping the documents that consist mostly of them.
 
-    n_chars follows the cuts. Rows without such passages, null texts among them, stay unchanged.
+    A passage has at least five words, and n_chars follows the cuts. Rows without such passages,
+    null texts among them, stay unchanged.
     """
     wrapped = docs.select("text", F.struct("*").alias("row"))
     is_cut = F.col("text") != F.col("row.text")
     n_chars = F.when(is_cut, F.length("text")).otherwise(F.col("row.n_chars"))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
-    clean = decontaminate(wrapped, read_table(spark, sf_dir, "benchmark"))
+    limits = LeakLimits(min_words=MIN_PASSAGE_WORDS)
+    clean = decontaminate(wrapped, read_table(spark, sf_dir, "benchmark"), limits)
     return clean.select(row.alias("row")).select("row.*")
 
 
