@@ -28,7 +28,8 @@ def with_token_counts(
     the scan that :func:`frequent_lengths` takes.
 
     Null and empty texts have 0 tokens, and long ones are never truncated. Every row is kept,
-    repeated or not, with all its columns; one that is already called n_tokens is replaced.
+    repeated or not, with all its columns; one that is already called n_tokens is replaced. An empty
+    table gives no rows.
     """
     spark = documents.sparkSession
     encoder = spark.sparkContext.broadcast(CachingEncoder.from_file(tokenizer_path))

@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from careframe.llm import queries, similarity_join
 from careframe.llm.chosen_paths import Forest
@@ -67,6 +68,11 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert (remaining.columns, bag(remaining)) == (documents.columns, bag(kept))
 
 
+def test_of_different_texts_under_one_id_that_with_the_smallest_hash_stays(spark):
+    documents = table(spark, DOCUMENTS, [(1, prose(n, 20)) for n in range(3)])
+    assert drop_near_duplicates(documents).collect() == documents.orderBy(F.xxhash64("text")).take(1)
+
+
 def test_more_trees_are_grown_for_a_higher_recall_or_a_lower_threshold():
     assert Forest(1.0).trees() == 1
     assert Forest(0.85, recall=0.9).trees() < Forest(0.85).trees() < Forest(0.7).trees()

@@ -24,7 +24,7 @@ def write_corpus(spark, folder, texts):
             documents,
         ),
         "labels": ("doc_id long, quality int, toxic int", labels),
-        "benchmark": ("item_id long, text string", [(1, ITEM)] if texts else []),
+        "benchmark": ("item_id long, text string", [(1, ITEM), (2, "Zb.")] if texts else []),
     }
     for name, (schema, rows) in tables.items():
         table(spark, schema, rows).coalesce(2).write.parquet(f"{folder}/{name}.parquet")
@@ -38,6 +38,8 @@ def results(spark, tmp_path_factory):
     texts = [(n, text.upper() if n % 4 == 0 else text) for n, text in texts]
     texts += [(300, texts[2][1] + " end"), (301, f"{prose(301, 60)} {ITEM}"), (302, ITEM), texts[3]]
     texts += [(303, None), (304, ""), (None, prose("no id", 60, 300))]
+    # Very long, yet of few words, so that it does not tip the balance of the languages.
+    texts.append((305, f"{prose(305, 30, 300)} {'w' * 1_000_000} {prose('end', 30, 300)}"))
     source = write_corpus(spark, tmp_path_factory.mktemp("corpus"), texts)
     docs = read_table(spark, source, "documents")
     found = {"documents": docs.collect()}
@@ -75,6 +77,11 @@ def test_languages_are_balanced(results):
     assert 0.85 < languages["up",] / languages["low",] < 1.15
 
 
+def test_a_very_long_text_passes_the_filters_whole(results):
+    (long,) = (row for row in results["decontamination"] if row.doc_id == 305)
+    assert long in results["documents"]
+
+
 def test_every_mixed_row_is_stored(results):
     assert bag(row[:1] for row in results["token_ids"]) == bag(row[:1] for row in results["mixing"])
 

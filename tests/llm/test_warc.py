@@ -55,6 +55,13 @@ def test_broken_framing_is_noticed(body):
         http_payload(HEAD + body)
 
 
+def test_a_very_long_page_reads_back_whole(spark, tmp_path):
+    html = prose(0, 1_000_000)
+    write_warc(table(spark, PAGES, [(1, "http://a.example/", html)]), f"{tmp_path}/warc")
+    found = resolve_revisits(read_warc(spark, f"{tmp_path}/warc"))
+    assert bag(found["payload_bytes", "payload_digest"]) == bag([described(html)])
+
+
 def test_odd_pages_survive_segments_that_span_files(spark, tmp_path):
     long, lookalike = prose(0, 2000) + "é", "0\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n"
     pages = [
