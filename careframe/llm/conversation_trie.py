@@ -6,20 +6,26 @@ counted and then expanded into one row per turn. No row holds a whole long conve
 gathers the members of a node.
 """
 
+import hashlib
 from dataclasses import dataclass
+from itertools import pairwise
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from careframe.llm.words import NOT_WHITESPACE
-from careframe.llm.zfast_trie import compacted_nodes, extent, step_count
+from careframe.llm.words import NOT_WHITESPACE, count_words, text_bytes
+from careframe.llm.workers import text_function
+from careframe.llm.zfast_trie import TrieJoins, compacted_nodes, extent, step_count
 from careframe.operators.ordering import Measure, OrderedGroups, Position, RunningSum
-from careframe.operators.skew import HotKeys, find_hot_keys, lookup, salted_lookup
+from careframe.operators.skew import lookup
 from careframe.sources.storage import materialize
 
 # A search within a path of this many turns takes at most six probes.
 PATH_TURNS = 63
 
+_DIGEST = pa.struct({"digest": pa.binary(), "n_words": pa.int64()})
+
 
 @dataclass(frozen=True)
 class ConversationTrie:
@@ -55,11 +61,11 @@ def conversation_trie(
     if conversations is not None:
         ids = ids.union(conversations.select("conv_id").dropna())
     paths = materialize(_paths(digests, path_turns).unionByName(_root_paths(ids.distinct())))
-    hot = find_hot_keys(["prefix"], paths.select(F.explode("prefixes").alias("prefix")))
-    nodes = materialize(_with_children(compacted_nodes(paths, hot)))
-    counted = materialize(_with_members(nodes, paths))
+    joins = TrieJoins.for_paths(paths)
+    nodes = materialize(_with_children(compacted_nodes(paths, joins), joins))
+    counted = materialize(_with_members(nodes, paths, joins))
     ends = paths.groupBy("conv_id").agg(F.max_by(extent(), "base").alias("node"))
-    return ConversationTrie(_expanded(counted, hot), ends)
+    return ConversationTrie(_expanded(counted, joins), ends)
 
 
 @dataclass(frozen=True)
@@ -80,16 +86,25 @@ class _RunningXor(Measure):
 
 
 def _digests(turns: DataFrame) -> DataFrame:
-    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
-    return turns.where(F.col("conv_id").isNotNull()).select(
-        "conv_id",
-        "turn",
-        F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256)).alias("digest"),
-        F.regexp_count(text, F.lit(f"{NOT_WHITESPACE}+")).alias("n_words"),
-        F.monotonically_increasing_id().alias("serial"),
+    digest = text_function(turns.sparkSession, _digest_turns, _DIGEST)("text", "role").alias("own")
+    return (
+        turns.where(F.col("conv_id").isNotNull())
+        .select("conv_id", "turn", digest)
+        .select("conv_id", "turn", "own.*", F.monotonically_increasing_id().alias("serial"))
     )
 
 
+def _digest_turns(texts: pa.Array, roles: pa.Array) -> pa.Array:
+    data, offsets = text_bytes(texts)
+    digests = []
+    for role, (start, stop) in zip(roles.cast(pa.binary()).to_pylist(), pairwise(offsets.tolist())):
+        digest = hashlib.sha256(b"%d:%b" % (len(role or b""), role or b""))
+        digest.update(data[start:stop])
+        digests.append(digest.digest())
+    fields = [pa.array(digests, pa.binary()), count_words(texts, NOT_WHITESPACE)]
+    return pa.StructArray.from_arrays(fields, fields=list(_DIGEST))
+
+
 def _paths(digests: DataFrame, path_turns: int) -> DataFrame:
     """Cut the conversations into paths. A prefix's hash combines those of its turns and depths."""
     terms = {half: F.xxhash64(F.lit(half), "depth", "digest") for half in ("first", "second")}
@@ -136,13 +151,13 @@ def _prefix(*halves: Column) -> Column:
     return F.unhex(F.concat(*(F.lpad(F.hex(half), 16, "0") for half in halves)))
 
 
-def _with_children(nodes: DataFrame) -> DataFrame:
+def _with_children(nodes: DataFrame, joins: TrieJoins) -> DataFrame:
     children = nodes.groupBy(F.get("prefixes", 0).alias("extent")).agg(F.count("*").alias("below"))
-    joined = nodes.withColumn("extent", extent()).join(children, "extent", "left")
+    joined = nodes.withColumn("extent", extent()).join(joins.side(children), "extent", "left")
     return joined.withColumn("below", F.zeroifnull("below"))
 
 
-def _with_members(nodes: DataFrame, paths: DataFrame) -> DataFrame:
+def _with_members(nodes: DataFrame, paths: DataFrame, joins: TrieJoins) -> DataFrame:
     """Add what each node's *followers* contribute: the members that did not create it.
 
     A conversation follows the trie down to its exit, and creates every node from there on. So it
@@ -167,7 +182,7 @@ def _with_members(nodes: DataFrame, paths: DataFrame) -> DataFrame:
     )
     steps_followed = F.least(F.greatest(F.col("exit") - F.col("base"), F.lit(0)), step_count())
     followers = (
-        lookup(paths, exits, ["conv_id"])
+        lookup(paths, joins.side(exits), ["conv_id"])
         .withColumn("extent", F.explode(F.slice("prefixes", 2, steps_followed.cast("int"))))
         .groupBy("extent")
         .agg(
@@ -177,8 +192,8 @@ def _with_members(nodes: DataFrame, paths: DataFrame) -> DataFrame:
             F.sum("own_leaves").alias("followed_leaves"),
         )
     )
-    followed = nodes.join(followers, "extent", "left")
-    return lookup(followed, exits.select("conv_id", "own_leaves"), ["conv_id"]).select(
+    followed = nodes.join(joins.side(followers), "extent", "left")
+    return lookup(followed, joins.side(exits.select("conv_id", "own_leaves")), ["conv_id"]).select(
         F.least("conv_id", "first_follower").alias("conv_id"),
         (F.col("base") + F.col("top")).alias("top"),
         "prefixes",
@@ -190,13 +205,13 @@ def _with_members(nodes: DataFrame, paths: DataFrame) -> DataFrame:
     )
 
 
-def _expanded(counted: DataFrame, hot: HotKeys) -> DataFrame:
+def _expanded(counted: DataFrame, joins: TrieJoins) -> DataFrame:
     """One row for each turn along a compacted node."""
     parents = counted.select(extent().alias("prefix"), F.col("conv_id").alias("above"))
     step, conv_id = F.col("step"), F.col("conv_id")
     words_above = F.get("words", step - 1)
     return (
-        salted_lookup(counted.withColumn("prefix", F.get("prefixes", 0)), parents, hot, "conv_id")
+        joins.by_prefix(counted.withColumn("prefix", F.get("prefixes", 0)), parents)
         .withColumn("step", F.explode(F.sequence(F.lit(1), step_count())))
         .select(
             F.get("prefixes", step).alias("node"),

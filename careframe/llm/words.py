@@ -80,6 +80,15 @@ def split_words(texts: pa.Array, character_class: str) -> Pieces:
     return Pieces.of(data[inside], offsets_of(ends - starts), np.searchsorted(starts, offsets))
 
 
+def count_words(texts: pa.Array, character_class: str) -> np.ndarray:
+    """The number of longest runs of the given characters in each text."""
+    data, offsets = text_bytes(texts)
+    inside = bytes_matching(data, character_class)
+    follows_word = np.insert(inside, 0, False)
+    follows_word[offsets] = False
+    return np.diff(np.searchsorted(np.flatnonzero(inside & ~follows_word[:-1]), offsets))
+
+
 @cache
 def _membership(character_class: str) -> bytes:
     return bytes(bool(re.fullmatch(character_class, chr(byte))) for byte in range(256))

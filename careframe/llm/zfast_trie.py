@@ -10,11 +10,14 @@ that with the most trailing zero bits. A path's exit node, where it leaves the t
 binary search over depths that always probes the two-fattest one; each probe is one join.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careframe.operators.groups import first_per_group
-from careframe.operators.skew import HotKeys, salted_lookup
+from careframe.operators.skew import HotKeys, find_hot_keys, lookup, salted_lookup
+from careframe.settings import BROADCAST_ROWS
 from careframe.sources.storage import materialize
 
 # A sixteenth of the paths goes first, and lays the trunks that many share before the rest search.
@@ -39,10 +42,37 @@ def step_count() -> Column:
     return F.size("prefixes") - 1
 
 
-def compacted_nodes(paths: DataFrame, hot: HotKeys) -> DataFrame:
-    """Insert the paths, and return conv_id, base, top, prefixes and words of each node.
+@dataclass(frozen=True)
+class TrieJoins:
+    """How tables that are derived from the paths are joined.
+
+    They hold at most two prefixes for each step of the paths. If that is little they are broadcast,
+    and otherwise the ``hot`` prefixes, which very many paths have, are spread by conv_id.
+    """
+
+    hot: HotKeys | None
 
-    ``hot`` names the values of a column ``prefix`` that very many paths have.
+    @classmethod
+    def for_paths(cls, paths: DataFrame) -> "TrieJoins":
+        """Choose by counting the steps."""
+        steps = paths.agg(F.sum(step_count())).first()[0] or 0
+        if 2 * steps <= BROADCAST_ROWS.value(paths.sparkSession):
+            return cls(None)
+        return cls(find_hot_keys(["prefix"], paths.select(F.explode("prefixes").alias("prefix"))))
+
+    def side(self, table: DataFrame) -> DataFrame:
+        """The table as the right side of a join."""
+        return F.broadcast(table) if self.hot is None else table
+
+    def by_prefix(self, rows: DataFrame, table: DataFrame) -> DataFrame:
+        """Add the columns of a table that has one row per prefix."""
+        if self.hot is None:
+            return lookup(rows, self.side(table), ["prefix"])
+        return salted_lookup(rows, table, self.hot, "conv_id")
+
+
+def compacted_nodes(paths: DataFrame, joins: TrieJoins) -> DataFrame:
+    """Insert the paths, and return conv_id, base, top, prefixes and words of each node.
 
     Of the paths in a batch that leave the trie by the same new item, the first in a fixed random
     order goes in, and the others wait for the next batch. That halves such groups on average, as in
@@ -53,16 +83,16 @@ def compacted_nodes(paths: DataFrame, hot: HotKeys) -> DataFrame:
     is_pioneer = _priority() < _PIONEERS_BELOW
     waiting, arriving = distinct.where(is_pioneer), distinct.where(~is_pioneer)
     nodes = materialize(_new_leaves(waiting.withColumn("exit", F.lit(0))))
-    waiting = _absent(waiting, nodes).unionByName(arriving)
+    waiting = _absent(waiting, nodes, joins).unionByName(arriving)
     while longest := waiting.agg(F.max(step_count())).first()[0]:
-        located = materialize(locate_exits(waiting, nodes, longest, hot))
+        located = materialize(locate_exits(waiting, nodes, longest, joins))
         leaving = located.where(F.col("exit") < step_count())
-        nodes = materialize(_split_at_exits(nodes, located).unionByName(_new_leaves(leaving)))
-        waiting = _absent(leaving, nodes)
+        nodes = materialize(_split_at_exits(nodes, located, joins).union(_new_leaves(leaving)))
+        waiting = _absent(leaving, nodes, joins)
     return nodes
 
 
-def locate_exits(paths: DataFrame, nodes: DataFrame, longest: int, hot: HotKeys) -> DataFrame:
+def locate_exits(paths: DataFrame, nodes: DataFrame, longest: int, joins: TrieJoins) -> DataFrame:
     """Add ``exit``, the steps of each path that the trie has, to paths of up to ``longest`` steps.
 
     ``splits`` is the name of the exit node if the path leaves it before its end, and else null.
@@ -82,7 +112,7 @@ def locate_exits(paths: DataFrame, nodes: DataFrame, longest: int, hot: HotKeys)
         is_hit = (low < high) & top.isNotNull()
         passes_through = F.get("prefixes", "bottom") == F.col("extent")
         reached = F.when(passes_through, F.col("bottom")).otherwise(top)
-        searches = salted_lookup(probes, handles, hot, "conv_id").select(
+        searches = joins.by_prefix(probes, handles).select(
             *_PATH,
             F.when(is_hit, F.col("bottom")).otherwise(low).alias("low"),
             F.when(is_hit, high).otherwise(F.least(high, F.col("depth") - 1)).alias("high"),
@@ -94,7 +124,7 @@ def locate_exits(paths: DataFrame, nodes: DataFrame, longest: int, hot: HotKeys)
     next_prefix = F.get("prefixes", F.least(F.col("parent_end") + 1, step_count()))
     shared = F.array_size(F.filter("along", lambda prefix, i: prefix == F.get("prefixes", top + i)))
     return (
-        salted_lookup(searches.withColumn("prefix", next_prefix), names, hot, "conv_id")
+        joins.by_prefix(searches.withColumn("prefix", next_prefix), names)
         .withColumn("shared", shared)
         .select(
             *_PATH,
@@ -104,14 +134,14 @@ def locate_exits(paths: DataFrame, nodes: DataFrame, longest: int, hot: HotKeys)
     )
 
 
-def _split_at_exits(nodes: DataFrame, located: DataFrame) -> DataFrame:
+def _split_at_exits(nodes: DataFrame, located: DataFrame, joins: TrieJoins) -> DataFrame:
     """Cut the nodes at every depth inside them at which a path branches off or ends."""
     cuts = located.where("splits IS NOT NULL").groupBy("splits").agg(F.collect_set("exit"))
     top = F.col("top")
     ends = F.array(top, top + step_count())
     bounds = F.sort_array(F.concat(ends, F.coalesce("cuts", F.array())))
     pieces = (
-        nodes.join(cuts.toDF("splits", "cuts"), _name() == F.col("splits"), "left")
+        nodes.join(joins.side(cuts.toDF("splits", "cuts")), _name() == F.col("splits"), "left")
         .withColumn("bounds", bounds)
         .select("*", F.posexplode("bounds").alias("piece", "from"))
         .withColumn("to", F.get("bounds", F.col("piece") + 1))
@@ -130,9 +160,9 @@ def _stretch(rows: DataFrame, first_depth: Column, top: Column, bottom: Column)
     return rows.select("conv_id", "base", top.alias("top"), *arrays)
 
 
-def _absent(paths: DataFrame, nodes: DataFrame) -> DataFrame:
+def _absent(paths: DataFrame, nodes: DataFrame, joins: TrieJoins) -> DataFrame:
     """The paths at whose end no node ends yet."""
-    extents = nodes.select(extent().alias("reached"))
+    extents = joins.side(nodes.select(extent().alias("reached")))
     return paths.select(_PATH).join(extents, extent() == F.col("reached"), "left_anti")
 
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from careframe.llm.queries import prefix_trie_summary
 from careframe.llm.zfast_trie import two_fattest
+from careframe.settings import BROADCAST_ROWS
 from tests.llm.support import table
-from tests.support import bag
+from tests.support import HOT_KEY_SETTINGS, bag
 
 TURNS = "conv_id long, turn int, role string, text string"
 
@@ -55,9 +56,9 @@ def test_two_fattest_numbers(spark):
 
 
 @pytest.mark.parametrize(("path_turns", "is_hot"), [(63, False), (5, True)])
-def test_branching_chats_with_copies_and_turnless_ones(spark, request, path_turns, is_hot):
+def test_branching_chats_with_copies_and_turnless_ones(spark, configure, path_turns, is_hot):
     if is_hot:
-        request.getfixturevalue("hot_keys")
+        configure(HOT_KEY_SETTINGS | {BROADCAST_ROWS.name: 0})
     chats = branching_conversations(150)
     rows = [(n, 3 * place, *turn) for n, turns in chats.items() for place, turn in enumerate(turns)]
     ids = table(spark, "conv_id long", [(n,) for n in [*chats, None]])
