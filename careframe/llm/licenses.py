@@ -4,19 +4,23 @@ Every k-gram of words of a text is hashed and joined to the k-grams of the templ
 for its *diagonal*: its position in the text less its position in the template. A copied template
 piles its votes on one diagonal, and inserted or deleted words shift the rest of them to a
 neighbouring one. Neighbouring diagonals are merged, and the span they suggest is verified.
+
+Nearly all grams of a corpus match nothing, so an exact screen drops those before they become rows.
 """
 
 import re
 from collections.abc import Sequence
-from string import ascii_lowercase, ascii_uppercase
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from careframe.functions.columns import all_of
+from careframe.llm.gram_screen import SCREENED, GramScreen
 from careframe.llm.license_templates import TEMPLATES, Template
 from careframe.llm.tables import constant_table
 from careframe.llm.words import LETTER_OR_DIGIT
+from careframe.llm.workers import text_function
 
 # A template of fewer words is a single gram of its own length.
 GRAM_WORDS = 3
@@ -24,7 +28,6 @@ GRAM_WORDS = 3
 # The templates are broadcast, one row per word.
 MAX_TEMPLATE_WORDS = 500_000
 
-_WORDS = [f"word_{place}" for place in range(GRAM_WORDS)]
 _DOCUMENT = ["doc_id", "text_hash", "n_words"]
 
 _GRAM_SCHEMA = """
@@ -46,9 +49,9 @@ def find_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
     row per distinct pair of doc_id, which may be null, and text. Other columns are ignored, and an
     empty table gives no rows. The texts are read once, and only their votes are shuffled.
     """
-    grams, gram_sizes = _template_grams(documents.sparkSession, templates)
+    grams, screen = _template_grams(documents.sparkSession, templates)
     diagonals = (
-        _votes(documents, grams, gram_sizes)
+        _votes(documents, grams, screen)
         .groupBy(*_DOCUMENT, "template", "diagonal")
         .agg(F.collect_set(F.struct("position", "template_position")).alias("votes"))
     )
@@ -69,8 +72,8 @@ def find_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
 
 def _template_grams(
     spark: SparkSession, templates: Sequence[Template]
-) -> tuple[DataFrame, set[int]]:
-    """Every gram of the templates with its hash and position, and the sizes that grams have."""
+) -> tuple[DataFrame, GramScreen]:
+    """Every gram of the templates with its hash and position, and a screen for them."""
     rows = []
     for number, template in enumerate(templates):
         words = re.findall(f"{LETTER_OR_DIGIT}+", template.text.encode().lower().decode())
@@ -89,28 +92,27 @@ def _template_grams(
     if not 0 < len(rows) <= MAX_TEMPLATE_WORDS:
         raise ValueError(f"The templates must have between 1 and {MAX_TEMPLATE_WORDS} words")
     grams = constant_table(spark, rows, _GRAM_SCHEMA).withColumn("gram_hash", F.xxhash64("gram"))
-    return grams, {len(row["gram"]) for row in rows}
+    return grams, GramScreen.of([row["gram"] for row in rows])
 
 
-def _votes(documents: DataFrame, grams: DataFrame, gram_sizes: set[int]) -> DataFrame:
+def _votes(documents: DataFrame, grams: DataFrame, screen: GramScreen) -> DataFrame:
     """The matches of the texts' grams, and a row without template that keeps each text listed."""
-    lowered = F.translate(F.coalesce("text", F.lit("")), ascii_uppercase, ascii_lowercase)
-    texts = documents.select(
-        "doc_id",
-        F.xxhash64("text").alias("text_hash"),
-        F.regexp_extract_all(lowered, F.lit(f"{LETTER_OR_DIGIT}+"), 0).alias("words"),
+    shared = documents.sparkSession.sparkContext.broadcast(screen)
+
+    def screen_grams(texts: pa.Array) -> pa.Array:
+        return shared.value.windows(texts, GRAM_WORDS)
+
+    screened = text_function(documents.sparkSession, screen_grams, SCREENED)("text")
+    windows = (
+        documents.select("doc_id", F.xxhash64("text").alias("text_hash"), screened.alias("found"))
+        .select("doc_id", "text_hash", "found.*")
+        .select(*_DOCUMENT, F.posexplode_outer("windows").alias("place", "window"))
+        .withColumn("position", F.col("window.position"))
     )
-    shifted = (F.slice("words", at, F.size("words")).alias(w) for at, w in enumerate(_WORDS, 1))
-    windows = texts.select(
-        "doc_id",
-        "text_hash",
-        F.size("words").cast("long").alias("n_words"),
-        F.arrays_zip(*shifted).alias("windows"),
-    ).select(*_DOCUMENT, F.posexplode_outer("windows").alias("position", "window"))
-    words = [F.col("window")[word] for word in _WORDS]
-    hashes = [F.xxhash64(*words[:size]) for size in sorted(gram_sizes)]
+    words = [F.get("window.words", at) for at in range(GRAM_WORDS)]
+    hashes = [F.xxhash64(*words[:size]) for size in screen.gram_sizes]
     with_blank = F.array(*hashes, F.lit(None))
-    probes = F.when(F.col("position") > 0, F.array(*hashes)).otherwise(with_blank)
+    probes = F.when(F.col("place") > 0, F.array(*hashes)).otherwise(with_blank)
     same_words = all_of(
         F.get("gram", at).isNull() | (F.get("gram", at) == word) for at, word in enumerate(words)
     )
