@@ -2,6 +2,9 @@
 
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 
 @dataclass(frozen=True)
 class Template:
@@ -88,4 +91,43 @@ NOTICES = (
     ),
 )
 
-TEMPLATES = BASE_PHRASES + FURTHER_PHRASES + NOTICES
+# The identifiers of the SPDX license list, up to their version, by license family.
+SPDX_FAMILIES = {
+    "agpl": ("AGPL",),
+    "apache": ("Apache",),
+    "artistic": ("Artistic",),
+    "bsd": ("0BSD", "BSD"),
+    "bsl": ("BSL",),
+    "cc0": ("CC0",),
+    "cddl": ("CDDL",),
+    "epl": ("EPL",),
+    "eupl": ("EUPL",),
+    "gfdl": ("GFDL",),
+    "gpl": ("GPL",),
+    "isc": ("ISC",),
+    "lgpl": ("LGPL",),
+    "mit": ("MIT",),
+    "mpl": ("MPL",),
+    "odbl": ("ODbL",),
+    "unlicense": ("Unlicense",),
+    "zlib": ("Zlib",),
+}
+SPDX_TAGS = tuple(
+    Template(label, f"SPDX-License-Identifier: {identifier}")
+    for label, identifiers in SPDX_FAMILIES.items()
+    for identifier in identifiers
+)
+
+TEMPLATES = BASE_PHRASES + FURTHER_PHRASES + NOTICES + SPDX_TAGS
+
+# Templates are broadcast, so a table of them may hold no more text than this.
+MAX_TABLE_BYTES = 2 << 20
+
+
+def templates_from(texts: DataFrame, min_similarity: float = 0.7) -> tuple[Template, ...]:
+    """Templates for a table of label and text, such as full licenses; nulls are left out."""
+    rows = texts.select("label", "text").dropna().distinct()
+    size = rows.agg(F.sum(F.octet_length(F.concat("label", "text")))).first()[0] or 0
+    if size > MAX_TABLE_BYTES:
+        raise ValueError(f"The templates have {size} bytes, but at most {MAX_TABLE_BYTES} fit")
+    return tuple(Template(*row, min_similarity) for row in sorted(rows.collect()))

@@ -6,7 +6,7 @@ import re
 import pytest
 
 from careframe.llm import queries
-from careframe.llm.license_templates import BASE_PHRASES, NOTICES, Template
+from careframe.llm.license_templates import BASE_PHRASES, NOTICES, Template, templates_from
 from careframe.llm.licenses import find_licenses
 from careframe.llm.words import LETTER_OR_DIGIT
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, prose, stored_rows, table
@@ -63,6 +63,31 @@ def test_each_notice_gets_its_own_label_and_not_that_of_a_similar_one(spark):
     assert [{span.label for span in row.spans} for row in found] == [{n.label} for n in NOTICES]
 
 
+def test_altered_full_texts_score_as_their_alignment_does(spark):
+    def altered(seed):
+        chance, words = random.Random(seed), list(original)
+        for at in sorted(chance.sample(range(5, 195, 8), seed), reverse=True):
+            words[at : at + chance.randrange(4)] = ["new"] * chance.randrange(4)
+        return words
+
+    original = [f"w{n}" for n in range(200)]
+    rows = [("own", " ".join(original)), (None, "")]
+    full_texts = table(spark, "label string, text string", rows)
+    documents = table(spark, DOCUMENTS, [(n, " ".join(altered(n))) for n in range(20)])
+    for doc_id, n_words, (span,) in find_licenses(documents, templates_from(full_texts)).collect():
+        # The words are distinct and stay in order, so all that are left can be aligned.
+        aligned = len(set(altered(doc_id)) & set(original))
+        assert span == (0, n_words - 1, 0, "own", aligned / max(n_words, 200))
+
+
+def test_spdx_tags_name_their_family(spark):
+    families = {"GPL-3.0-or-later": "gpl", "LGPL-2.1-only": "lgpl", "BSD-3-Clause": "bsd"}
+    texts = [f"// SPDX-License-Identifier: {name}\nint x;" for name in [*families, "Unheard-Of"]]
+    found = find_licenses(table(spark, DOCUMENTS, enumerate(texts))).orderBy("doc_id").collect()
+    expected = [[family] for family in families.values()] + [[]]
+    assert [[span.label for span in row.spans] for row in found] == expected
+
+
 def test_no_documents_give_no_rows_and_no_templates_an_error(spark):
     assert find_licenses(table(spark, DOCUMENTS, [])).isEmpty()
     with pytest.raises(ValueError, match="templates"):
