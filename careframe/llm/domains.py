@@ -24,7 +24,7 @@ _DOCUMENT = ["doc_id", "text_hash", "n_rows", "words"]
 
 @dataclass(frozen=True)
 class DomainClassifier:
-    """The domains in order with their log priors and words, and rows of bucket, domain and count."""
+    """The domains in order with log priors and words, and rows of bucket, domain and count."""
 
     domains: tuple[str, ...]
     log_priors: tuple[float, ...]

@@ -150,7 +150,7 @@ def _occurrences(examples: DataFrame, terms: list[str], exceptions: Sequence[str
 
 @dataclass(frozen=True)
 class _Fit:
-    """The weighted, elastic-net logistic loss over the examples, which are in order of their ids."""
+    """The weighted, elastic-net logistic loss over the examples, in the order of their ids."""
 
     ids: np.ndarray
     labels: np.ndarray
@@ -180,7 +180,7 @@ class _Fit:
         return [term for _, term in sorted(gains.select(-F.col("gain"), "term").collect())]
 
     def solve(self, occurrences: pa.Table) -> tuple[dict[int, float], float, np.ndarray]:
-        """The positive weights of the given terms, the bias and the logits, by coordinate descent."""
+        """The positive weights of the terms, the bias and the logits, by coordinate descent."""
         ordered = occurrences.sort_by([("term", "ascending"), ("example", "ascending")])
         terms, starts = np.unique(ordered["term"].to_numpy(), return_index=True)
         owners = np.split(np.searchsorted(self.ids, ordered["example"].to_numpy()), starts[1:])

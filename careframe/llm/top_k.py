@@ -46,7 +46,7 @@ def top_k_search(
 ) -> DataFrame:
     """Return query_id, rank, vec_id and score of each query's ``k`` highest inner products.
 
-    Both tables have a vec_id and a ``vector``, each component x of which counts as floor(scale * x);
+    Both tables have a vec_id and a ``vector``, whose components x count as floor(scale * x);
     other columns are ignored. A query is not matched with its own id, ties go to the smaller
     vec_id, and where there are fewer than ``k`` candidates all are returned.
 
@@ -81,8 +81,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
 def _narrowed(cuts: DataFrame, histograms: DataFrame, k: int) -> DataFrame:
     """Move each cut to the bin of the last candidate that it wants, and add is_settled.
 
-    A cut wants ``wanted`` more of the candidates whose *key* is from ``low`` to ``high``. The key is
-    the score, or, among the candidates with the score ``tie``, the id with its bits inverted.
+    A cut wants ``wanted`` more of the candidates whose *key* is from ``low`` to ``high``. The key
+    is the score, or, among the candidates with the score ``tie``, the id with its bits inverted.
     """
     from_top = Window.partitionBy("vec_id").orderBy(F.desc("bin"))
     count, least, greatest = F.col("count"), F.col("least"), F.col("greatest")

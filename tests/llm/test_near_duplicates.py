@@ -70,7 +70,8 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
 
 def test_of_different_texts_under_one_id_that_with_the_smallest_hash_stays(spark):
     documents = table(spark, DOCUMENTS, [(1, prose(n, 20)) for n in range(3)])
-    assert drop_near_duplicates(documents).collect() == documents.orderBy(F.xxhash64("text")).take(1)
+    expected = documents.orderBy(F.xxhash64("text")).take(1)
+    assert drop_near_duplicates(documents).collect() == expected
 
 
 def test_more_trees_are_grown_for_a_higher_recall_or_a_lower_threshold():

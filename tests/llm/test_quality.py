@@ -26,7 +26,7 @@ SPOILED = {
     "shouting": prose(6, 50).upper(),
     "mostly_digits": " ".join(map(str, range(1000, 1050))),
     "small_vocabulary": prose(7, 200, vocabulary=15).replace("z", "zzz"),
-    "broken_encoding": prose(8, 50).replace("b", "�"),
+    "broken_encoding": prose(8, 50).replace("b", "\ufffd"),
     "only_bullets": "\n".join(f" • {prose(n, 9)}" for n in range(9)),
     "trailing_off": "\n".join(f"{prose(n, 9)}... \r" for n in range(9)),
 }
