@@ -33,7 +33,7 @@ class MergedTable:
     complete, so a stopped job leaves the table as it was; a finished one is never written again.
 
     Keys must not be null. A table without keys may repeat rows, and merging appends to it. If it is
-    ``append_only``, a snapshot holds just what came since the one before, and readers open them all.
+    ``append_only``, a snapshot holds just what came since the one before, and readers open all.
     ``part`` is a whole number that never changes for a key, by which the files are partitioned.
     Files ``sorted_by`` a column have short pages, of which a filter on it reads few. There must be
     one writer at a time.

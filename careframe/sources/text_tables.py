@@ -73,7 +73,8 @@ def read_text(
 
     A record is *unreadable* if it is malformed or a value is not of its column's type. It is
     *incomplete* if a ``required`` column is null; its raw text is then its values as JSON. A CSV
-    file whose header does not name the schema's columns in order is an error.
+    file whose header does not name the schema's columns in order is an error. Blank lines are no
+    records.
     """
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _RAW, "lineSep": line_end}
     if text_format == "csv":

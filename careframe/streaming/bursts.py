@@ -1,7 +1,7 @@
 """Bursts of corrections to one event record, kept up to date however late a version arrives.
 
 A streaming session window needs a watermark, and would drop late versions. The sessions are
-therefore kept in a table by month of the event, and each batch merges those of its own records.
+therefore kept in a table, by month and patient, and each batch merges those of its own records.
 """
 
 import datetime as dt
@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from careframe.functions.columns import filled
 from careframe.functions.dates import month_number
 from careframe.operators.sessions import merge_sessions
+from careframe.plans.definitions import PATIENT
 from careframe.plans.versions.current import RECORD_KEY
 from careframe.sources.storage import materialize
-from careframe.streaming.runner import StreamJob, first_deliveries, parts_touched
+from careframe.streaming.runner import StreamJob, first_deliveries, ids_touched
 
 _BURST_KEY = [*RECORD_KEY, "burst_start"]
 
@@ -35,14 +36,14 @@ def stream_resubmission_bursts(
     job = StreamJob(spark, source, output, "resubmission_bursts", interval)
     by_month = month_number("event_date")
     bursts = job.table("resubmission_bursts", _BURST_KEY, by_month)
-    sessions = job.work_table("sessions", _BURST_KEY, by_month)
+    sessions = job.work_table("sessions", _BURST_KEY, by_month, sorted_by=PATIENT)
 
     def take_in(versions: DataFrame, batch: int) -> None:
         new = materialize(as_sessions(versions))
         before = new.limit(0)
         if sessions.exists():
-            months = parts_touched(new, by_month)
-            before = materialize(sessions.read(new.select(*RECORD_KEY), months))
+            touched = ids_touched(new, by_month, PATIENT)
+            before = materialize(sessions.read(new.select(*RECORD_KEY), touched))
         after = materialize(joined_sessions(before.union(new), dt.timedelta(hours=gap_hours)))
         absorbed = before.join(after, _BURST_KEY, "left_anti")
         # The sessions go last, so that a replay finds them as they were or has nothing to store.

@@ -24,6 +24,7 @@ def stream_facility_feed_monitor(
     *,
     period_days: int = 7,
     grace_days: int = 0,
+    sort_backlog: bool = False,
     interval: str | None = None,
 ) -> DataFrame:
     """Append to facility_volumes, as each day closes, its period's notices and the period's before.
@@ -31,14 +32,15 @@ def stream_facility_feed_monitor(
     A day closes when any facility sends a notice dated more than ``grace_days`` days after it. Its
     rows are never revised: a notice that turns up for a published day goes to late_notices instead,
     uncounted. A facility has a row for every day on which either count is positive, so an outage
-    shows as a fall. Neither option may change between runs with the same output.
+    shows as a fall. ``sort_backlog`` is for a folder whose files are not in order of arrival. No
+    option but the interval may change between runs with the same output.
     """
     if period_days < 1 or grace_days < 0:
         raise ValueError("period_days must be at least 1, and grace_days not negative")
     job = StreamJob(spark, source, output, "facility_volumes", interval)
     volumes, late_notices = job.table("facility_volumes"), job.table("late_notices")
     clock = job.work_table("clock")
-    (feed,) = job.feeds_in_order(hie_encounters="notified_at")
+    (feed,) = job.feeds_in_order(sort_backlog, hie_encounters="notified_at")
     notices = feed.where(filled("notified_at")).select(NOTICE)
     closed_days = period_volumes(notices, period_days, grace_days)
 

@@ -34,14 +34,16 @@ def stream_claim_intake(
     output: str | None = None,
     *,
     filing_days: int = 90,
+    sort_backlog: bool = False,
     interval: str | None = None,
 ) -> DataFrame:
     """Append each arriving claim to either accepted_claims or quarantined_claims, once.
 
     A claim is incomplete if it does not name its service, premature if it arrives before the day of
     service, late if more than ``filing_days`` days after it, and rebilled if another claim has been
-    accepted for the service. Within a batch, claims count by arrival and then by id. Returns the
-    outcome of every claim, with the accepted claim that a rebilled one repeats.
+    accepted for the service. Within a batch, claims count by arrival and then by id;
+    ``sort_backlog`` is for a folder whose files are not in order of arrival. Returns the outcome of
+    every claim, with the accepted claim that a rebilled one repeats.
     """
     if filing_days < 0:
         raise ValueError("filing_days must not be negative")
@@ -52,7 +54,7 @@ def stream_claim_intake(
         quarantine=job.table("quarantined_claims", part=by_month),
         filing_days=filing_days,
     )
-    (feed,) = job.feeds_in_order(claims="received_at")
+    (feed,) = job.feeds_in_order(sort_backlog, claims="received_at")
     claims = screened(feed, filing_days)
     memory = recent_firsts(claims, filing_days)
     job.for_each_batch(claims.unionByName(memory, allowMissingColumns=True), desk.take_in)

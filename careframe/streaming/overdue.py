@@ -19,7 +19,7 @@ from careframe.sources.merged_table import MergedTable
 from careframe.sources.storage import materialize
 from careframe.streaming.event_time import fine_instant
 from careframe.streaming.notice_watch import REPORT, NoticeWatch
-from careframe.streaming.runner import StreamJob, parts_touched
+from careframe.streaming.runner import StreamJob, ids_touched
 
 # State is keyed by stretches of this many days, so it may not change under a checkpoint.
 STRETCH_DAYS = 32
@@ -40,7 +40,8 @@ def stream_overdue_notice_alerts(
     a notice that was sent in time turns up out of order.
     """
     job = StreamJob(spark, source, output, "overdue_notice_alerts", interval)
-    alerts = job.table("overdue_notice_alerts", ["admission_id"], month_number("due_at"))
+    by_month = month_number("due_at")
+    alerts = job.table("overdue_notice_alerts", ["admission_id"], by_month, "admission_id")
     stays, notices = job.feeds_in_order(admissions="recorded_at", hie_encounters="notified_at")
     reports = watch_stays(stays, notices, dt.timedelta(hours=within_hours))
     job.for_each_batch(reports, lambda rows, batch: _revise(alerts, rows, batch))
@@ -72,9 +73,9 @@ def watch_stays(stays: DataFrame, notices: DataFrame, allowed: dt.timedelta) ->
         "arrived",
         F.when(filled(PATIENT, "end"), F.unix_date("start")).alias("first_day"),
         F.unix_date("end").alias("last_day"),
-    )
+    ).groupBy(PATIENT, "stretch")
     watch = NoticeWatch(allowed // dt.timedelta(microseconds=1))
-    return keyed.groupBy(PATIENT, "stretch").transformWithState(watch, REPORT, "Update", "EventTime")
+    return keyed.transformWithState(watch, REPORT, "Update", "EventTime")
 
 
 def _revise(alerts: MergedTable, reports: DataFrame, batch: int) -> None:
@@ -90,7 +91,9 @@ def _revise(alerts: MergedTable, reports: DataFrame, batch: int) -> None:
     )
     rows = news.withColumn("was_raised", F.lit(False))
     if alerts.exists():
-        standing = alerts.read(news.select("admission_id"), parts_touched(news, alerts.part))
+        follow_ups = news.where("NOT fell_due")
+        touched = ids_touched(follow_ups, alerts.part, "admission_id")
+        standing = alerts.read(follow_ups.select("admission_id"), touched)
         rows = news.join(standing.drop(*described[1:]), "admission_id", "left").withColumns(
             {
                 "notified_at": F.least("notified_at", "first_notified_at"),

@@ -1,5 +1,7 @@
-"""Replaying extracts that are single files, batch by batch, in the order in which rows arrived."""
+"""Replaying stored extracts, batch by batch, in the order in which their rows arrived."""
 
+import math
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -9,10 +11,12 @@ from pyspark.sql import functions as F
 
 from careframe.functions.dates import epoch_micros
 from careframe.sources.extracts import files_version
-from careframe.sources.storage import child_path, exists, staging, subfolders
+from careframe.sources.storage import child_path, exists, read_json, staging, subfolders, write_json
 
 REPLAY_BATCHES = 3
-_FILES_PER_BATCH = 4
+
+_ROWS_PER_FILE = 2_000_000
+_LEAST_FILES_PER_BATCH = 4
 
 # Each file has one row with this mark, so that none is empty and left unwritten.
 _FILLER = "_filler"
@@ -26,51 +30,58 @@ class Recording:
     arrival: str
     folder: str
 
-    def stream(self) -> DataFrame:
-        """The copy as a stream."""
-        reader = self.rows.sparkSession.readStream.schema(self._schema)
-        reader = reader.options(maxFilesPerTrigger=_FILES_PER_BATCH, recursiveFileLookup=True)
-        return reader.parquet(self.folder).where(F.col(_FILLER).isNull()).drop(_FILLER)
-
     def uncopied(self) -> DataFrame:
-        """The rows that the file has gained since it was last copied."""
+        """The rows that the extract has gained since it was last copied."""
         spark = self.rows.sparkSession
         if not subfolders(spark, self.folder):
             return self.rows
         copied = spark.read.schema(self.rows.schema).parquet(self.folder, recursiveFileLookup=True)
         return self.rows.subtract(copied)
 
-    @property
-    def _schema(self) -> str:
-        return f"{self.rows.schema.toDDL()}, {_FILLER} boolean"
+    def stream(self, files_per_batch: int) -> DataFrame:
+        """The copy as a stream."""
+        schema = f"{self.rows.schema.toDDL()}, {_FILLER} boolean"
+        options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
+        copy = self.rows.sparkSession.readStream.load(self.folder, "parquet", schema, **options)
+        return copy.where(F.col(_FILLER).isNull()).drop(_FILLER)
 
 
-def copy_in_arrival_order(recordings: Sequence[Recording]) -> None:
-    """Copy what is new in the recordings, so that their nth batches cover the same period.
+def replayed(recordings: Sequence[Recording], work_folder: str) -> list[DataFrame]:
+    """Copy what is new in the recordings, and return streams whose nth batches cover one period.
 
-    A stream takes files in the order in which they were written, so periods are written in turn.
+    A stream takes a fixed number of files at a time, in the order in which they were written. So
+    the periods are written in turn, and each has as many files as those of the first replay.
     """
-    version = "-".join(files_version(recording.rows) for recording in recordings)
-    spark = recordings[0].rows.sparkSession
-    due = [entry for entry in recordings if not exists(spark, child_path(entry.folder, version))]
-    if not due:
-        return
-    timed = [entry.uncopied().withColumn("_arrival", epoch_micros(entry.arrival)) for entry in due]
+    spark, layout = recordings[0].rows.sparkSession, child_path(work_folder, "_replay.json")
+    if not exists(spark, layout):
+        most_rows = max(recording.rows.count() for recording in recordings)
+        needed = math.ceil(most_rows / REPLAY_BATCHES / _ROWS_PER_FILE)
+        write_json(spark, layout, {"files_per_batch": max(needed, _LEAST_FILES_PER_BATCH)})
+    files = read_json(spark, layout)["files_per_batch"]
+    version = "-".join(files_version(entry.rows) or uuid.uuid4().hex for entry in recordings)
+    if due := [r for r in recordings if not exists(spark, child_path(r.folder, version))]:
+        _copy_by_period(due, version, files)
+    return [recording.stream(files) for recording in recordings]
+
+
+def _copy_by_period(recordings: Sequence[Recording], version: str, files: int) -> None:
+    timed = [r.uncopied().withColumn("_arrival", epoch_micros(r.arrival)) for r in recordings]
     times = reduce(DataFrame.unionByName, (rows.select("_arrival") for rows in timed))
     shares = [number / REPLAY_BATCHES for number in range(1, REPLAY_BATCHES)]
     cuts = times.approxQuantile("_arrival", shares, relativeError=0.01)
     period = sum((F.when(F.col("_arrival") > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
-    for recording, rows in zip(due, timed, strict=True):
-        with staging(spark, recording.folder, version) as folder:
+    for recording, rows in zip(recordings, timed, strict=True):
+        with staging(rows.sparkSession, recording.folder, version) as folder:
             for number in range(REPLAY_BATCHES):
-                _write_batch(rows.where(period == number), child_path(folder, f"period-{number}"))
+                path = child_path(folder, f"period-{number}")
+                _write_files(rows.where(period == number), path, files)
 
 
-def _write_batch(rows: DataFrame, folder: str) -> None:
-    file = F.pmod(F.xxhash64("_arrival", rows.columns[0]), F.lit(_FILES_PER_BATCH))
-    fillers = rows.sparkSession.range(0, _FILES_PER_BATCH, numPartitions=1).toDF("_file")
+def _write_files(rows: DataFrame, folder: str, files: int) -> None:
+    file = F.pmod(F.xxhash64("_arrival", rows.columns[0], F.spark_partition_id()), F.lit(files))
+    fillers = rows.sparkSession.range(0, files, numPartitions=1).toDF("_file")
     placed = rows.withColumn("_file", file).unionByName(
         fillers.withColumn(_FILLER, F.lit(True)), allowMissingColumns=True
     )
-    files = placed.repartitionById(_FILES_PER_BATCH, F.col("_file").cast("int"))
-    files.drop("_file", "_arrival").write.option("maxRecordsPerFile", 0).parquet(folder)
+    one_per_task = placed.repartitionById(files, F.col("_file").cast("int"))
+    one_per_task.drop("_file", "_arrival").write.option("maxRecordsPerFile", 0).parquet(folder)

@@ -29,7 +29,7 @@ from careframe.sources.storage import (
     temporary_steps,
     write_new_file,
 )
-from careframe.streaming.replay import Recording, copy_in_arrival_order
+from careframe.streaming.replay import Recording, replayed
 
 # A single file is cut into parts and taken in several batches, so that a stop loses little work.
 _COPIED_PARTS = 12
@@ -95,12 +95,15 @@ class StreamJob:
             reader = reader.option("maxFilesPerTrigger", _COPIED_PARTS_PER_BATCH)
         return reader.schema(schema_ddl(extract)).parquet(location).select(*columns)
 
-    def feeds_in_order(self, **arrivals: str) -> list[DataFrame]:
+    def feeds_in_order(self, sort_backlog: bool = False, **arrivals: str) -> list[DataFrame]:
         """Read whole extracts as streams, given for each the column with its time of arrival.
 
-        A folder or a catalog table arrives as its files do. Single files are replayed side by side
-        in the order of that column.
+        Single files are replayed side by side in the order of that column. A folder or a catalog
+        table arrives as its files do, unless ``sort_backlog`` has it replayed too; a job must then
+        always be run that way, and not continuously.
         """
+        if sort_backlog and self.interval:
+            raise ValueError("A continuous run cannot sort its feed")
         recordings = {
             extract: Recording(
                 self.current(extract).select(*SCHEMAS[extract]),
@@ -108,14 +111,11 @@ class StreamJob:
                 child_path(self.work_folder, extract),
             )
             for extract, arrival in arrivals.items()
-            if not self.interval and self._is_single_file(extract)
+            if sort_backlog or (self._is_single_file(extract) and not self.interval)
         }
-        if recordings:
-            copy_in_arrival_order(list(recordings.values()))
-        return [
-            recordings[name].stream() if name in recordings else self.feed(name, *SCHEMAS[name])
-            for name in arrivals
-        ]
+        streams = replayed(list(recordings.values()), self.work_folder) if recordings else []
+        by_name = dict(zip(recordings, streams, strict=True))
+        return [by_name[n] if n in by_name else self.feed(n, *SCHEMAS[n]) for n in arrivals]
 
     def table(
         self,

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from careframe.catalog import JOBS
+from careframe.settings import FILES_PER_BATCH
 from careframe.sources.merged_table import read_stored
 from careframe.streaming.runner import StreamJob
 from tests.odd_rows import odd_extracts
@@ -84,6 +85,20 @@ def test_single_files_are_replayed_side_by_side_in_order_of_arrival(spark, sourc
     assert replay(range(11, 80), range(10)) == [noon(n) for n in range(61, 80)]
 
 
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [("stream_claim_intake", "claims"), ("stream_facility_feed_monitor", "hie_encounters")],
+)
+def test_a_backlog_of_files_in_no_order_can_be_sorted_first(
+    spark, odd_source, tmp_path, configure, name, table
+):
+    configure({FILES_PER_BATCH.name: 1})
+    rows = odd_extracts(seed=0)[table]
+    for part in range(5):
+        write_rows(tmp_path / f"{table}.parquet" / f"{part}.parquet", table, rows[part::5])
+    assert_as_specified(JOBS[name](spark, tmp_path, sort_backlog=True), JOBS[name], odd_source)
+
+
 def test_intake_state_stays_flat_while_every_claim_is_stored(live):
     feeds, sizes = live("stream_claim_intake"), []
     for month in range(3):

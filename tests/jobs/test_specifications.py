@@ -1,6 +1,6 @@
 """Every job with an exact result must return what its SQL specification does."""
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
 
@@ -71,7 +71,8 @@ SCENARIOS = {
 CASES = [(scenario, name) for scenario, (_, _, names) in SCENARIOS.items() for name in names]
 
 
-def compare(spark, source, settings, job):
+def compare(spark, source, settings, job, after=()):
+    wait(after)
     session = spark.newSession()
     for setting, value in settings.items():
         session.conf.set(setting, value)
@@ -81,15 +82,20 @@ def compare(spark, source, settings, job):
 @pytest.fixture(scope="module")
 def comparisons(request, spark):
     """Start the selected cases side by side, as small jobs spend most of their time on one core."""
-    batch_pool, stream_pool = ThreadPoolExecutor(4), ThreadPoolExecutor(1)
-    started = {}
+    batch_pool, stream_pool = ThreadPoolExecutor(4), ThreadPoolExecutor(3)
+    started, first_stream = {}, ()
     for test in request.session.items:
         if test.module is request.module:
             scenario, name = test.callspec.params["scenario"], test.callspec.params["name"]
             source_fixture, settings, _ = SCENARIOS[scenario]
             source = request.getfixturevalue(source_fixture)
-            pool = stream_pool if name.startswith("stream_") else batch_pool
-            started[scenario, name] = pool.submit(compare, spark, source, settings, JOBS[name])
+            case = spark, source, settings, JOBS[name]
+            if name.startswith("stream_"):
+                # What the first stream of a session sets up is not safe against a second one.
+                started[scenario, name] = stream_pool.submit(compare, *case, first_stream)
+                first_stream = first_stream or (started[scenario, name],)
+            else:
+                started[scenario, name] = batch_pool.submit(compare, *case)
     yield started
     for pool in (batch_pool, stream_pool):
         pool.shutdown(cancel_futures=True)

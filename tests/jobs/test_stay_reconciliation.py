@@ -95,7 +95,8 @@ def test_links_and_worklist_are_published_and_replaced(spark, odd_source, source
     links, worklist = (spark.read.parquet(f"{tmp_path}/stay_{n}") for n in ("links", "worklist"))
     assert bag(links) == bag([(1, 7, 1, "agreed"), (2, 8, 2, "office_mismatch")])
     shown = worklist["admission_id", "outcome", "register_office_name", "event_office_name"]
-    assert bag(shown) == bag([(2, "office_mismatch", "Elm", "Oak"), (3, "register_only", None, None)])
+    expected = [(2, "office_mismatch", "Elm", "Oak"), (3, "register_only", None, None)]
+    assert bag(shown) == bag(expected)
 
 
 def test_a_result_that_lacks_a_stay_is_refused(spark):

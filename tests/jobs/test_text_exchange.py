@@ -1,6 +1,5 @@
 """Round trips through CSV and JSON lines, and what becomes of damaged files."""
 
-import datetime as dt
 import json
 import random
 from pathlib import Path
@@ -35,7 +34,7 @@ DAMAGED_LINES = {
 
 @FORMATS
 def test_awkward_texts_come_back_unchanged(spark, tmp_path, text_format):
-    pieces = [*',"\'\\\n\r\t #a\x00﻿ é😀', "\r\n", '""', "null", "\\N"]
+    pieces = [*',"\'\\\n\r\t #a\x00\ufeff\u2028é😀', "\r\n", '""', "null", "\\N"]
     chance = random.Random(0)
     texts = [None, "", "long, " * 20_000, *pieces]
     texts += ["".join(chance.choices(pieces, k=chance.randint(2, 5))) for _ in range(3000)]
