@@ -7,9 +7,9 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careframe.functions.columns import aliased, filled
+from careframe.functions.columns import aliased, all_of, filled
 from careframe.functions.numbers import MONEY_TOTAL, sum_or_zero
-from careframe.operators.skew import HotKeys, find_hot_keys
+from careframe.operators.skew import find_hot_keys
 from careframe.plans.definitions import PATIENT, distinct_claims
 from careframe.plans.matching.coverage import IncompleteTableError
 from careframe.settings import shuffle_partitions
@@ -19,6 +19,9 @@ from careframe.sources.storage import output_folder
 
 PROFILE_TABLE = "patient_profiles"
 
+# So many of the most frequent patients are named to the scans, which then skip their files.
+_SKIPPED_PATIENTS = 100
+
 # Each source with the id of its records.
 RECORD_IDS = {
     "clinical_events": "event_id",
@@ -40,18 +43,18 @@ def patient_store_build(
 
     The tables of ``schema`` (default: patient_store) lie in ``output``, each in ``buckets`` buckets
     (default: the shuffle partitions). Joins on the patient alone then need no shuffle, and other
-    jobs can read the store as ``catalog:<schema>``. A rerun replaces all five. Returns the profiles.
+    jobs can read the store as ``catalog:<schema>``. A rerun replaces all five tables, and a trial
+    run without ``output`` gets a schema of its own. Returns the profiles.
     """
     default_schema = "patient_store" if output else f"patient_store_trial_{uuid.uuid4().hex}"
     store = BucketedSchema(spark, schema or default_schema, output_folder(spark, output))
     publish = partial(store.publish, key=PATIENT, buckets=buckets or shuffle_partitions(spark))
     extracts = {name: read_extract(spark, source, name) for name in RECORD_IDS}
-    hot = find_hot_keys([PATIENT], *extracts.values())
     stored = {
-        name: publish(rows, name, hot=hot, check=partial(check_row_count, name, rows.count()))
+        name: publish(rows, name, check=partial(check_row_count, name, rows.count()))
         for name, rows in extracts.items()
     }
-    return publish(patient_profiles(stored, hot), PROFILE_TABLE)
+    return publish(patient_profiles(stored), PROFILE_TABLE)
 
 
 def check_row_count(table: str, expected: int, stored: DataFrame) -> None:
@@ -60,12 +63,18 @@ def check_row_count(table: str, expected: int, stored: DataFrame) -> None:
         raise IncompleteTableError(f"{table} has {expected} rows, but {found} were stored")
 
 
-def patient_profiles(sources: Mapping[str, DataFrame], hot: HotKeys) -> DataFrame:
-    """One row per patient. On bucketed sources, only the rows of ``hot`` patients are shuffled."""
+def patient_profiles(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per patient. On bucketed sources, only the rows of frequent patients are shuffled."""
     known = {name: rows.where(filled(PATIENT)) for name, rows in sources.items()}
+    hot = find_hot_keys([PATIENT], *known.values())
     if not hot:
         return _profiles(known)
-    ordinary = {name: rows.where(~hot.matches) for name, rows in known.items()}
+    patients = reduce(DataFrame.union, (rows.select(PATIENT) for rows in known.values()))
+    # Grouping by the column itself would have one task scan each bucket.
+    sizes = patients.where(hot.matches).groupBy(F.struct(PATIENT)).count()
+    heaviest = sizes.orderBy(F.desc("count")).take(_SKIPPED_PATIENTS)
+    is_ordinary = ~hot.matches & all_of(F.col(PATIENT) != patient for (patient,), _ in heaviest)
+    ordinary = {name: rows.where(is_ordinary) for name, rows in known.items()}
     spread = {n: rows.where(hot.matches).repartition(RECORD_IDS[n]) for n, rows in known.items()}
     return _profiles(ordinary).unionByName(_profiles(spread))
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from careframe.operators.skew import HotKeys
+from careframe.operators.skew import find_hot_keys, lookup
+from careframe.settings import HOT_KEY_ROWS
 from careframe.sources import storage
 from careframe.sources.storage import child_path, staging
 
@@ -33,19 +34,14 @@ class BucketedSchema:
         table: str,
         key: str,
         buckets: int,
-        hot: HotKeys | None = None,
         check: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
         """Store a table sorted by ``key`` within each bucket, in place of an earlier one.
 
         The earlier table stays until the new one is complete and ``check`` has not raised on it.
-        Each bucket is written by one task, but for the rows of ``hot`` keys, which all tasks share.
         """
         self._prepare(table)
-        task = F.hash(key)
-        if hot:
-            task = F.when(hot.matches, F.hash(*rows.columns)).otherwise(task)
-        placed = rows.repartitionById(buckets, F.pmod(task, F.lit(buckets)))
+        placed = _one_task_per_bucket(rows, key, buckets)
         writer = placed.write.format("parquet").bucketBy(buckets, key).sortBy(key)
         # Spark writes buckets only through the catalog.
         draft = f"{table}_unpublished"
@@ -111,6 +107,21 @@ class BucketedSchema:
         return unquote(storage.full_uri(self.spark, folder))
 
 
+def _one_task_per_bucket(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Partition as the buckets do, but share a key that outgrows a bucket among further tasks.
+
+    Such a key gets one task, and so one file, for each bucket's worth of its rows.
+    """
+    worth = max(rows.count() // buckets, HOT_KEY_ROWS.value(rows.sparkSession))
+    hot = find_hot_keys([key], rows, hot_rows=worth)
+    if not hot:
+        return rows.repartition(buckets, key)
+    sizes = rows.where(hot.matches).groupBy(key).agg(F.ceil(F.count("*") / worth).alias("_tasks"))
+    task = F.hash(key) + F.zeroifnull(F.pmod(F.xxhash64(*rows.columns), "_tasks"))
+    sized = lookup(rows, F.broadcast(sizes), [key])
+    return sized.repartitionById(buckets, F.pmod(task, F.lit(buckets)).cast("int")).drop("_tasks")
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

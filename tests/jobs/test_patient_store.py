@@ -3,7 +3,6 @@
 import pytest
 
 from careframe.catalog import JOBS
-from careframe.operators.skew import find_hot_keys
 from careframe.plans.matching import patient_store
 from careframe.plans.matching.coverage import IncompleteTableError
 from careframe.plans.matching.patient_store import PROFILE_TABLE, RECORD_IDS, patient_store_build
@@ -38,8 +37,7 @@ def test_events_meet_claims_and_profiles_without_a_shuffle(store, no_broadcasts)
 
 def test_profiles_are_built_without_a_shuffle(store, no_broadcasts):
     stored = {name: store.table(name) for name in RECORD_IDS}
-    no_hot_keys = find_hot_keys(["patient_id"], stored["claims"])
-    assert "Exchange" not in physical_plan(patient_store.patient_profiles(stored, no_hot_keys))
+    assert "Exchange" not in physical_plan(patient_store.patient_profiles(stored))
 
 
 def test_a_matching_job_reads_the_store_without_a_shuffle(spark, odd_source, store, no_broadcasts):
@@ -64,8 +62,8 @@ def test_a_failed_run_leaves_the_tables_and_a_rerun_replaces_them(
     spark, source_of, tmp_path, monkeypatch
 ):
     def build(*patients):
-        events = records("event_id patient_id", *enumerate(patients))
-        return patient_store_build(spark, source_of(clinical_events=events), tmp_path, schema="redo")
+        source = source_of(clinical_events=records("event_id patient_id", *enumerate(patients)))
+        return patient_store_build(spark, source, tmp_path, schema="redo")
 
     build(1, 2)
     check = patient_store.check_row_count
@@ -77,10 +75,10 @@ def test_a_failed_run_leaves_the_tables_and_a_rerun_replaces_them(
     assert len(spark.catalog.listTables("redo")) == len(list(tmp_path.glob("_superseded/*"))) == 5
 
 
-def test_the_rows_of_a_hot_key_are_written_by_all_tasks(spark, tmp_path, hot_keys):
+def test_a_key_with_a_third_of_the_rows_gets_a_third_of_the_tasks(spark, tmp_path, hot_keys):
     rows = spark.range(900).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
     schema = BucketedSchema(spark, "crowded", str(tmp_path))
-    stored = schema.publish(rows, "rows", "key", 4, find_hot_keys(["key"], rows))
+    stored = schema.publish(rows, "rows", "key", 12)
     assert stored.where("key = 0").select("_metadata.file_name").distinct().count() == 4
     assert bag(stored.groupBy("key").count()) == bag(rows.groupBy("key").count())
 
