@@ -166,7 +166,7 @@ _SAME_RESULT_AS = {coverage.match_coverage_report: coverage.hierarchy_report}
 
 
 def specification(job: Job) -> str | None:
-    """DuckDB SQL for the job's result with default options; None for estimates and models."""
+    """DuckDB SQL for the job's result with default options; None where SQL cannot state it."""
     job = _SAME_RESULT_AS.get(job, job)
     if not (package := inspect.getmodule(job).__package__):
         return None
