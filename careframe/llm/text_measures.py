@@ -5,20 +5,24 @@ from pyspark.sql import functions as F
 
 REPEAT_WINDOW_WORDS = 8
 
-_SPACE = r"\x20\x09-\x0D"
+_BLANKS = " \t\n\x0b\x0c\r"
+
+# Most of any text in the Latin script, and in none of the classes below.
+_PLAIN = "[a-z ,.]+"
 
 # Each count of characters with the class that it counts.
 _CHARACTER_CLASSES = {
     "n_symbols": "[#*$%&|<>]",
     "n_digits": "[0-9]",
     "n_capitals": r"\p{Lu}",
-    "n_undecoded": r"[�\x00-\x08\x0E-\x1F]",
+    "n_undecoded": r"[\ufffd\x00-\x08\x0E-\x1F]",
 }
 
-# Each count of lines with the pattern that such a line has.
+# Each count of lines with the pattern that the first and last characters of such a line have.
+_LINE_END_CHARACTERS = 3
 _LINE_PATTERNS = {
-    "n_bullet_lines": r"\A\s*+[-*•‣◦▪]\s",
-    "n_trailing_off_lines": r"\A(?s:.*\S)(?<=\.\.\.|…)\s*+\z",
+    "n_bullet_lines": r"\A[-*•‣◦▪]\s",
+    "n_trailing_off_lines": r"(\.\.\.|…)\z",
 }
 
 MEASURES = (
@@ -36,13 +40,16 @@ def measure_texts(documents: DataFrame, *carried: str) -> DataFrame:
     n_repeat_words counts the words in runs of eight that occur more than once, first time included.
     Every count of a null text is 0. Nothing is shuffled.
     """
-    text, words, lines = F.coalesce("text", F.lit("")), F.col("_words"), F.col("_lines")
-    parts = documents.select(*carried, text.alias("_text")).withColumns(
-        {
-            "_words": F.array_remove(F.split("_text", f"[{_SPACE}]+"), ""),
-            "_lines": _matching(F.split("_text", "\n"), f"[^{_SPACE}]"),
-        }
-    )
+    words, lines, spaced = F.col("_words"), F.col("_lines"), F.col("_text")
+    for blank in _BLANKS[1:]:
+        spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
+    pieces = {
+        "_words": F.array_remove(F.split(spaced, " "), ""),
+        "_lines": F.filter(F.split("_text", "\n"), lambda line: _trimmed(line) != ""),
+        "_rare": F.regexp_replace("_text", _PLAIN, ""),
+    }
+    parts = documents.select(*carried, F.coalesce("text", F.lit("")).alias("_text"))
+    parts = parts.withColumns(pieces).withColumn("_ends", F.transform(lines, _line_ends))
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
@@ -50,15 +57,24 @@ def measure_texts(documents: DataFrame, *carried: str) -> DataFrame:
         "n_repeat_words": F.col("_repeated"),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        **{name: F.regexp_count("_text", F.lit(kind)) for name, kind in _CHARACTER_CLASSES.items()},
-        **{name: F.size(_matching(lines, pattern)) for name, pattern in _LINE_PATTERNS.items()},
+        **{name: F.regexp_count("_rare", F.lit(kind)) for name, kind in _CHARACTER_CLASSES.items()},
+        **{name: F.size(_matching("_ends", pattern)) for name, pattern in _LINE_PATTERNS.items()},
     }
     return _with_repeated_words(parts).select(
         *carried, *(counts[name].cast("long").alias(name) for name in MEASURES)
     )
 
 
-def _matching(texts: Column, pattern: str) -> Column:
+def _trimmed(line: Column) -> Column:
+    return F.btrim(line, F.lit(_BLANKS))
+
+
+def _line_ends(line: Column) -> Column:
+    starts = (1, -_LINE_END_CHARACTERS)
+    return F.concat_ws("_", *(F.substring(_trimmed(line), n, _LINE_END_CHARACTERS) for n in starts))
+
+
+def _matching(texts: str, pattern: str) -> Column:
     return F.filter(texts, lambda text: text.rlike(pattern))
 
 
