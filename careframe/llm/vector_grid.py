@@ -2,7 +2,7 @@
 
 The work is a grid. Its rows are blocks of queries, which a shuffle delivers; its columns are
 *stripes* of the candidates' files, which tasks stream from shared storage. A task thus holds one
-block and one tile of candidates, one job covers the whole grid, and no vector reaches the driver.
+block and one tile of candidates, one job covers the whole grid, and no vector is ever collected.
 """
 
 import math
