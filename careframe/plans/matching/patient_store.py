@@ -17,6 +17,7 @@ from careframe.sources.bucketed import BucketedSchema
 from careframe.sources.extracts import read_extract
 from careframe.sources.storage import output_folder
 
+DEFAULT_SCHEMA = "patient_store"
 PROFILE_TABLE = "patient_profiles"
 
 # So many of the most frequent patients are named to the scans, which then skip their files.
@@ -46,7 +47,7 @@ def patient_store_build(
     jobs can read the store as ``catalog:<schema>``. A rerun replaces all five tables, and a trial
     run without ``output`` gets a schema of its own. Returns the profiles.
     """
-    default_schema = "patient_store" if output else f"patient_store_trial_{uuid.uuid4().hex}"
+    default_schema = DEFAULT_SCHEMA if output else f"{DEFAULT_SCHEMA}_trial_{uuid.uuid4().hex}"
     store = BucketedSchema(spark, schema or default_schema, output_folder(spark, output))
     publish = partial(store.publish, key=PATIENT, buckets=buckets or shuffle_partitions(spark))
     extracts = {name: read_extract(spark, source, name) for name in RECORD_IDS}
@@ -68,7 +69,7 @@ def patient_profiles(sources: Mapping[str, DataFrame]) -> DataFrame:
     known = {name: rows.where(filled(PATIENT)) for name, rows in sources.items()}
     hot = find_hot_keys([PATIENT], *known.values())
     if not hot:
-        return _profiles(known)
+        return summarize_patients(known)
     patients = reduce(DataFrame.union, (rows.select(PATIENT) for rows in known.values()))
     # Grouping by the column itself would have one task scan each bucket.
     sizes = patients.where(hot.matches).groupBy(F.struct(PATIENT)).count()
@@ -76,10 +77,11 @@ def patient_profiles(sources: Mapping[str, DataFrame]) -> DataFrame:
     is_ordinary = ~hot.matches & all_of(F.col(PATIENT) != patient for (patient,), _ in heaviest)
     ordinary = {name: rows.where(is_ordinary) for name, rows in known.items()}
     spread = {n: rows.where(hot.matches).repartition(RECORD_IDS[n]) for n, rows in known.items()}
-    return _profiles(ordinary).unionByName(_profiles(spread))
+    return summarize_patients(ordinary).unionByName(summarize_patients(spread))
 
 
-def _profiles(sources: Mapping[str, DataFrame]) -> DataFrame:
+def summarize_patients(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """The profiles of rows that all name a patient, computed wherever the rows lie."""
     summaries = [
         _event_summary(sources["clinical_events"]),
         _claim_summary(sources["claims"]),

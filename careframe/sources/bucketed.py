@@ -8,14 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from careframe.functions.columns import all_of, filled
 from careframe.operators.skew import find_hot_keys, lookup
 from careframe.settings import HOT_KEY_ROWS
 from careframe.sources import storage
-from careframe.sources.storage import child_path, staging
+from careframe.sources.storage import child_path, materialize, materialize_counted, staging
 
 # Kept among a table's files, since the buckets cannot be told from the files themselves.
 _LAYOUT = "_layout.json"
 
+# So many of the heaviest keys are read apart from their buckets. No other has 1% of the rows.
+_KEYS_READ_APART = 100
+
 
 @dataclass(frozen=True)
 class BucketedSchema:
@@ -59,6 +63,38 @@ class BucketedSchema:
             self._forget(table)
         return self.attach(table)
 
+    def append_missing(self, rows: DataFrame, table: str) -> int:
+        """Add the rows that a table lacks as further files of its buckets; return their number.
+
+        Rows are compared whole, and a repeated one ends up as often as either side has it. So a
+        delivery may overlap earlier ones, and may be given again after a stop.
+        """
+        key, buckets = self.bucketing(table)
+        stored = self.rows_of(table, materialize(rows.select(key).distinct()))
+        missing, count = materialize_counted(rows.select(stored.columns).exceptAll(stored))
+        if count:
+            _one_task_per_bucket(missing, key, buckets).write.insertInto(self._qualified(table))
+        return count
+
+    def rows_of(self, table: str, keys: DataFrame) -> DataFrame:
+        """The rows whose key is in a stored table of distinct ``keys``; null is a key too.
+
+        They are picked within their buckets, so the table is not shuffled. Keys that outgrow a
+        bucket are read file by file instead, which shares them among many tasks.
+        """
+        (key, buckets), stored = self.bucketing(table), self.table(table)
+        files = self.spark.read.schema(stored.schema).parquet(child_path(self.folder, table))
+        outsized = _outsized_keys(files.where(filled(key)), key, buckets)
+        is_ordinary = filled(key) & all_of(F.col(key) != value for value in outsized)
+        read_apart = F.broadcast(keys.where(~is_ordinary))
+        by_file = lookup(files.where(~is_ordinary), read_apart, [key], "left_semi")
+        return by_file.unionByName(stored.where(is_ordinary).join(keys, key, "left_semi"))
+
+    def bucketing(self, table: str) -> tuple[str, int]:
+        """The key of a stored table, and its number of buckets."""
+        layout = storage.read_json(self.spark, child_path(self.folder, table, _LAYOUT))
+        return layout["key"], layout["buckets"]
+
     def attach(self, table: str) -> DataFrame:
         """Enter a stored table into the session's catalog, which may not know it yet."""
         self._prepare(table)
@@ -112,7 +148,7 @@ def _one_task_per_bucket(rows: DataFrame, key: str, buckets: int) -> DataFrame:
 
     Such a key gets one task, and so one file, for each bucket's worth of its rows.
     """
-    worth = max(rows.count() // buckets, HOT_KEY_ROWS.value(rows.sparkSession))
+    worth = _bucket_worth(rows, buckets)
     hot = find_hot_keys([key], rows, hot_rows=worth)
     if not hot:
         return rows.repartition(buckets, key)
@@ -122,6 +158,19 @@ def _one_task_per_bucket(rows: DataFrame, key: str, buckets: int) -> DataFrame:
     return sized.repartitionById(buckets, F.pmod(task, F.lit(buckets)).cast("int")).drop("_tasks")
 
 
+def _outsized_keys(rows: DataFrame, key: str, buckets: int) -> list:
+    """The heaviest of the keys that have more than a bucket's worth of rows."""
+    hot = find_hot_keys([key], rows, hot_rows=_bucket_worth(rows, buckets))
+    if not hot:
+        return []
+    sizes = rows.where(hot.matches).groupBy(key).agg(F.count("*").alias("_rows"))
+    return [value for value, _ in sizes.orderBy(F.desc("_rows")).take(_KEYS_READ_APART)]
+
+
+def _bucket_worth(rows: DataFrame, buckets: int) -> int:
+    return max(rows.count() // buckets, HOT_KEY_ROWS.value(rows.sparkSession))
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
