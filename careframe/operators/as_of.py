@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careframe.functions.columns import ColumnOrName, as_column, filled
-from careframe.operators.ordering import LastKnown, NextKnown, OrderedGroups
+from careframe.operators.ordering import GroupMax, LastKnown, NextKnown, OrderedGroups, RunningMax
 
 Direction = Literal["backward", "forward"]
 
@@ -53,14 +53,7 @@ def as_of_join(
         *tie_break,
         F.struct(as_column(entry_time).alias("_time"), *added).alias("_entry"),
     )
-    questions = rows.select(
-        *keys,
-        as_column(row_time).alias("_time"),
-        F.lit(1 if inclusive == looks_back else -1).alias("_side"),
-        # Lets the many rows that one key has at one time be cut apart.
-        F.xxhash64(*rows.columns).alias("_spread"),
-        F.struct("*").alias("_row"),
-    )
+    questions = _questions(rows, keys, row_time, side=1 if inclusive == looks_back else -1)
     timeline = questions.unionByName(entries, allowMissingColumns=True)
     in_order = OrderedGroups.of(timeline, keys, ["_time", "_side", *tie_break, "_spread"])
     nearest = LastKnown("_entry") if looks_back else NextKnown("_entry")
@@ -73,3 +66,54 @@ def as_of_join(
         .where(F.col("_side") != 0)
         .select("_row.*", *(F.when(fits, F.col("_nearest")[name]).alias(name) for name in added))
     )
+
+
+def as_known_join(
+    rows: DataFrame,
+    versions: DataFrame,
+    keys: Sequence[str],
+    *,
+    row_time: ColumnOrName,
+    known_from: ColumnOrName,
+    newest_by: Sequence[ColumnOrName],
+) -> DataFrame:
+    """Add to every row the version ``known`` at its time and the ``latest`` one, or nulls.
+
+    This is for versions that arrive out of order, where the last to arrive may be outdated already.
+    A version can be known from its time ``known_from`` on. The newest is the greatest by
+    ``newest_by``, which should tell versions apart, with nulls least. Both added columns are
+    structs of the columns of ``versions`` other than the keys.
+
+    Null keys match nothing, a version without a time is ignored, and a row without one knows none.
+    """
+    if taken := sorted({"known", "latest"} & set(rows.columns)):
+        raise ValueError(f"Rename or drop the columns that the join adds: {taken}")
+    fields = F.struct(*(column for column in versions.columns if column not in keys))
+    entries = versions.where(filled(*keys, known_from)).select(
+        *keys,
+        as_column(known_from).alias("_time"),
+        F.lit(0).alias("_side"),
+        F.xxhash64(*newest_by).alias("_spread"),
+        F.struct(F.struct(*newest_by).alias("rank"), fields.alias("fields")).alias("_entry"),
+    )
+    questions = _questions(rows, keys, row_time, side=1)
+    timeline = questions.unionByName(entries, allowMissingColumns=True)
+    in_order = OrderedGroups.of(timeline, keys, ["_time", "_side", "_spread"])
+    newest = {"known": RunningMax("_entry"), "latest": GroupMax("_entry")}
+    return (
+        in_order.annotate(timeline, **newest)
+        .where(F.col("_side") != 0)
+        .select("_row.*", *(F.col(name)["fields"].alias(name) for name in newest))
+    )
+
+
+def _questions(rows: DataFrame, keys: Sequence[str], time: ColumnOrName, side: int) -> DataFrame:
+    """The rows on the timeline, before (-1) or after (1) the entries of their own time."""
+    return rows.select(
+        *keys,
+        as_column(time).alias("_time"),
+        F.lit(side).alias("_side"),
+        # Lets the many rows that one key has at one time be cut apart.
+        F.xxhash64(*rows.columns).alias("_spread"),
+        F.struct("*").alias("_row"),
+    )

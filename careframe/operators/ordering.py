@@ -77,6 +77,38 @@ class RunningSum(Measure):
         return F.coalesce(within + carry, within, carry)
 
 
+@dataclass(frozen=True)
+class RunningMax(Measure):
+    """The greatest value up to and including the row; null until there is one."""
+
+    value: ColumnOrName
+
+    def summary(self, place: Column) -> Column:
+        return F.max(self.value)
+
+    def carry(self, summary: Column, slices: WindowSpec) -> Column:
+        return F.max(summary).over(_up_to(slices, -1))
+
+    def compute(self, rows: WindowSpec, carry: Column) -> Column:
+        return F.greatest(F.max(self.value).over(_up_to(rows, Window.currentRow)), carry)
+
+
+@dataclass(frozen=True)
+class GroupMax(Measure):
+    """The greatest value of the whole group; null if there is none."""
+
+    value: ColumnOrName
+
+    def summary(self, place: Column) -> Column:
+        return F.max(self.value)
+
+    def carry(self, summary: Column, slices: WindowSpec) -> Column:
+        return F.max(summary).over(_up_to(slices, Window.unboundedFollowing))
+
+    def compute(self, rows: WindowSpec, carry: Column) -> Column:
+        return F.greatest(F.max(self.value).over(_up_to(rows, Window.unboundedFollowing)), carry)
+
+
 @dataclass(frozen=True)
 class Previous(Measure):
     """The value in the row before; null in the first row."""
