@@ -9,7 +9,16 @@ from pyspark.sql import DataFrame
 from careframe.models import outcomes, provider_links, readmission_measure, segments
 from careframe.plans import text_import
 from careframe.plans.admissions import attribution, readmissions, visits
-from careframe.plans.claims import assignment, exposure, lag, payers, repair, spend, top_providers
+from careframe.plans.claims import (
+    assignment,
+    exposure,
+    lag,
+    payers,
+    repair,
+    revisions,
+    spend,
+    top_providers,
+)
 from careframe.plans.eligibility import changes, links, loading, membership
 from careframe.plans.matching import (
     audit,
@@ -20,6 +29,7 @@ from careframe.plans.matching import (
     patient_store,
     rematch,
     stays,
+    store_refresh,
 )
 from careframe.plans.notifications import timing, unmatched
 from careframe.plans.providers import (
@@ -121,6 +131,7 @@ JOBS: dict[str, Job] = {
         exposure.claims_at_risk,
         exposure.out_of_network_claims,
         repair.claim_npi_repair,
+        revisions.claim_record_revisions,
         payers.cross_payer_duplicate_claims,
         payers.authorization_payer_mismatch,
         payers.approx_payer_overlap,
@@ -151,11 +162,12 @@ JOBS: dict[str, Job] = {
     )
 }
 
-# Jobs whose input is not the extracts, but the output of another job or a delivery of text files.
+# Jobs that need more than the extracts: the output of another job, or a delivery of text files.
 FOLLOW_ON_JOBS: dict[str, Job] = {
     job.__name__: job
     for job in (
         management.management_reports,
+        store_refresh.patient_store_refresh,
         exchange.roster_delivery_check,
         text_import.text_extract_import,
     )

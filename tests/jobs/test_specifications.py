@@ -36,6 +36,7 @@ SKEW_AWARE_JOBS = [
     "provider_spend_concentration",
     "patient_store_build",
     "eligibility_patient_as_of",
+    "claim_record_revisions",
 ]
 
 # The jobs that keep partitioned tables, or start from an aggregate that may not exist.
@@ -54,6 +55,7 @@ JOBS_ON_NOTHING = [
     "patient_store_build",
     "payer_roster_exchange_run",
     "eligibility_patient_as_of",
+    "claim_record_revisions",
     "top_billing_providers",
     "stream_claim_intake",
     "stream_overdue_notice_alerts",
