@@ -8,12 +8,12 @@ class, so that copies never multiply.
 """
 
 import heapq
+from bisect import bisect_left
 from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
+from itertools import groupby, islice, product, takewhile
 from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -115,13 +115,38 @@ def _pairs_in(island: Iterable[tuple]) -> Iterator[tuple[int, int]]:
                     heapq.heappush(turns, (lefts[dates][0], dates))
 
 
-def _partners_by_distance(lefts: _Classes, rights: _Classes) -> list[dict[tuple, list[tuple]]]:
-    """For each distance in ascending order, the right classes that overlap each left one at it."""
-    right_dates = np.array(list(rights))
-    levels = defaultdict(lambda: defaultdict(list))
-    for start, end in lefts:
-        overlapping = right_dates[(right_dates[:, 0] <= end) & (start <= right_dates[:, 1])]
-        for other_start, other_end in overlapping.tolist():
-            distance = abs(start - other_start), abs(end - other_end)
-            levels[distance][start, end].append((other_start, other_end))
-    return [levels[distance] for distance in sorted(levels)]
+def _partners_by_distance(lefts: _Classes, rights: _Classes) -> Iterator[dict[tuple, list[tuple]]]:
+    """For each distance in ascending order, the right classes that overlap each left one at it.
+
+    Only one distance between starts is held at a time, for the classes that still have free ids.
+    """
+    left_days, right_days = _by_start(lefts), _by_start(rights)
+    right_starts = list(right_days)
+
+    def meetings(start: int) -> Iterator[tuple[int, int, int]]:
+        nearest = takewhile(lambda _: left_days[start], _outwards(right_starts, start))
+        return ((abs(start - other), start, other) for other in nearest)
+
+    for _, equally_far in groupby(heapq.merge(*map(meetings, left_days)), itemgetter(0)):
+        levels = defaultdict(lambda: defaultdict(list))
+        for _, start, other in equally_far:
+            left_days[start] = [end for end in left_days[start] if lefts[start, end]]
+            right_days[other] = [end for end in right_days[other] if rights[other, end]]
+            reaching = (end for end in left_days[start] if other <= end)
+            reached = (end for end in right_days[other] if start <= end)
+            for end, other_end in product(reaching, reached):
+                levels[abs(end - other_end)][start, end].append((other, other_end))
+        yield from (levels[distance] for distance in sorted(levels))
+
+
+def _by_start(classes: _Classes) -> dict[int, list[int]]:
+    """The ends of the classes for each start, in ascending order."""
+    days = groupby(sorted(classes), itemgetter(0))
+    return {start: [end for _, end in dates] for start, dates in days}
+
+
+def _outwards(days: list[int], origin: int) -> Iterator[int]:
+    """Ascending days in the order of their distance from ``origin``."""
+    place = bisect_left(days, origin)
+    sides = (map(days.__getitem__, r) for r in (reversed(range(place)), range(place, len(days))))
+    return heapq.merge(*sides, key=lambda day: abs(day - origin))

@@ -1,11 +1,13 @@
 """One-to-one pairing against going through all candidates in order."""
 
 import random
+import tracemalloc
 from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
 
+from careframe.operators import pairing
 from careframe.operators.overlap import Ranges
 from careframe.operators.pairing import pair_closest
 from careframe.plans.definitions import STAY
@@ -103,3 +105,15 @@ def test_a_result_that_lacks_a_stay_is_refused(spark):
     rows = spark.sql("SELECT 1 AS admission_id, 1 AS event_id")
     with pytest.raises(IncompleteTableError):
         check_all_accounted_for(rows, spark.range(2), spark.range(1))
+
+
+def test_an_island_in_which_all_overlap_is_paired_without_holding_its_candidates():
+    island = [(1, 0, n % 2 == 0, n, n + 5000, n) for n in range(2000)]
+    tracemalloc.start()
+    try:
+        pairs = sorted(pairing._pairs_in(island))
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert pairs == [(n, n + 1) for n in range(0, 2000, 2)]
+    assert peak_bytes < 10_000 * len(island)
