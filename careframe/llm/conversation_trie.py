@@ -25,6 +25,7 @@ from careframe.sources.storage import materialize
 PATH_TURNS = 63
 
 _DIGEST = pa.struct({"digest": pa.binary(), "n_words": pa.int64()})
+_TURN_ORDER = ["turn", "digest", "serial"]
 
 
 @dataclass(frozen=True)
@@ -35,11 +36,26 @@ class ConversationTrie:
     with it. Its columns are: node and parent (hashes; the root has no parent), depth, conv_id and
     parent_conv_id (their smallest members), n_words (of its last text, between white space),
     n_convs, n_children, n_leaves (childless nodes at or below it) and saved_tokens (the sum, at or
-    below it, of n_words for every member but one).
+    below it, of n_words for every member but one). ``digests`` stand for the turns it was built of.
     """
 
     nodes: DataFrame
     ends: DataFrame
+    digests: DataFrame
+
+    def with_texts(self, turns: DataFrame) -> DataFrame:
+        """The nodes with the role and text of their last turn, taken from the trie's ``turns``.
+
+        This holds each shared opening once, and following the parents from ``ends`` gives every
+        conversation back. A null role or text is empty here too; only the root has nulls. Equal
+        turns are folded before the shuffle, however many conversations have them.
+        """
+        in_order = OrderedGroups.of(self.digests, ["conv_id"], _TURN_ORDER)
+        places = in_order.annotate(self.digests, depth=Position())["conv_id", "depth", "digest"]
+        said = turns.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")))
+        texts = said.distinct().withColumn("digest", _digest_of_turn(turns)["digest"])
+        placed = self.nodes.join(places, ["conv_id", "depth"], "left")
+        return lookup(placed, texts, ["digest"]).select(*self.nodes.columns, "role", "text")
 
 
 def conversation_trie(
@@ -65,7 +81,7 @@ def conversation_trie(
     nodes = materialize(_with_children(compacted_nodes(paths, joins), joins))
     counted = materialize(_with_members(nodes, paths, joins))
     ends = paths.groupBy("conv_id").agg(F.max_by(extent(), "base").alias("node"))
-    return ConversationTrie(_expanded(counted, joins), ends)
+    return ConversationTrie(_expanded(counted, joins), ends, digests)
 
 
 @dataclass(frozen=True)
@@ -86,14 +102,17 @@ class _RunningXor(Measure):
 
 
 def _digests(turns: DataFrame) -> DataFrame:
-    digest = text_function(turns.sparkSession, _digest_turns, _DIGEST)("text", "role").alias("own")
     return (
         turns.where(F.col("conv_id").isNotNull())
-        .select("conv_id", "turn", digest)
+        .select("conv_id", "turn", _digest_of_turn(turns).alias("own"))
         .select("conv_id", "turn", "own.*", F.monotonically_increasing_id().alias("serial"))
     )
 
 
+def _digest_of_turn(turns: DataFrame) -> Column:
+    return text_function(turns.sparkSession, _digest_turns, _DIGEST)("text", "role")
+
+
 def _digest_turns(texts: pa.Array, roles: pa.Array) -> pa.Array:
     data, offsets = text_bytes(texts)
     digests = []
@@ -126,7 +145,7 @@ def _paths(digests: DataFrame, path_turns: int) -> DataFrame:
             .agg(F.sort_array(F.collect_list(step)).alias("steps"))
         )
 
-    groups = OrderedGroups.of(digests, ["conv_id"], ["turn", "digest", "serial"])
+    groups = OrderedGroups.of(digests, ["conv_id"], _TURN_ORDER)
     first = F.col("steps")[0]
     return groups.run_steps(digests, in_steps).select(
         "conv_id",

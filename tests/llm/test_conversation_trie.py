@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from careframe.llm.conversation_trie import conversation_trie
 from careframe.llm.queries import prefix_trie_summary
 from careframe.llm.zfast_trie import two_fattest
 from careframe.settings import BROADCAST_ROWS
@@ -87,5 +88,27 @@ def test_rows_of_one_turn_number_are_ordered_alike_in_every_conversation(spark):
     assert bag(found) == bag([(0, 2), (1, 2), (2, 2)])
 
 
+def test_the_texts_of_the_nodes_give_every_conversation_back(spark):
+    chats = {n: turns for n, turns in branching_conversations(30).items() if turns}
+    chats[5000] = [("user", "word " * 300_000)]
+    rows = [(n, place, *turn) for n, turns in chats.items() for place, turn in enumerate(turns)]
+    turns = table(spark, TURNS, rows).replace("", None).selectExpr("*", "1 AS digest", "2 AS node")
+    trie = conversation_trie(turns)
+    stored = trie.with_texts(turns).collect()
+    nodes = {row.node: row for row in stored}
+
+    def turns_to(node):
+        row = nodes[node]
+        return [*turns_to(row.parent), (row.role, row.text)] if row.depth else []
+
+    assert {conv_id: turns_to(node) for conv_id, node in trie.ends.collect()} == chats
+    assert len(stored) == len(list(brute_force(chats))) < len(rows)
+
+
 def test_no_conversations_give_no_root(spark):
     assert prefix_trie_summary(table(spark, TURNS, [])).isEmpty()
+
+
+def test_an_empty_trie_has_no_texts(spark):
+    nothing = table(spark, TURNS, [])
+    assert conversation_trie(nothing).with_texts(nothing).isEmpty()
