@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from careframe.functions.numbers import sum_or_zero
 from careframe.llm.quality_rules import RULES, Policy
 from careframe.llm.text_measures import measure_texts
-from careframe.operators.skew import lookup
+from careframe.operators.skew import broadcast_if_small, lookup
 from careframe.sources.storage import child_path, materialize, publish
 
 LEDGER_TABLE = "quality_ledger"
@@ -43,9 +43,23 @@ class QualityLedger:
         entry, also if it is repeated or its doc_id is null. Other columns are ignored, whatever
         their names, and an empty table gives an empty ledger. A rule that comes to null passes.
         """
-        keyed = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-        rows = _with_bits(measure_texts(keyed, *_DOCUMENT), rules)
-        return cls(publish(rows, output, LEDGER_TABLE) if output else materialize(rows))
+        return cls(_stored(measure_texts(_keyed(documents), *_DOCUMENT), rules, output))
+
+    def updated(
+        self, documents: DataFrame, rules: Mapping[str, str] = RULES, output: str | None = None
+    ) -> "QualityLedger":
+        """What :meth:`record` gives for a changed corpus, measuring only the texts that are new.
+
+        A row whose doc_id and text have an entry takes its measures from there, and entries without
+        a row go. An earlier ledger in ``output``, which may be this one, is set aside.
+        """
+        keyed = _keyed(documents)
+        present = materialize(keyed.select(_DOCUMENT))
+        known = self.rows.drop(_BITS).dropDuplicates(_DOCUMENT)
+        unseen = broadcast_if_small(lookup(present.distinct(), known, _DOCUMENT, "left_anti"))
+        fresh = measure_texts(lookup(keyed, unseen, _DOCUMENT, "left_semi"), *_DOCUMENT)
+        measured = fresh.unionByName(lookup(present, known, _DOCUMENT, "inner"))
+        return QualityLedger(_stored(measured, rules, output))
 
     @classmethod
     def open(cls, spark: SparkSession, output: str) -> "QualityLedger":
@@ -137,6 +151,15 @@ class QualityLedger:
         return sum(1 << self.rules.index(rule) for rule in set(rules))
 
 
+def _keyed(documents: DataFrame) -> DataFrame:
+    return documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+
+
+def _stored(measured: DataFrame, rules: Mapping[str, str], output: str | None) -> DataFrame:
+    rows = _with_bits(measured, rules)
+    return publish(rows, output, LEDGER_TABLE) if output else materialize(rows)
+
+
 def _with_bits(measured: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     if len(rules) > MAX_RULES:
         raise ValueError(f"A ledger has room for {MAX_RULES} rules")

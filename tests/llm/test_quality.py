@@ -6,6 +6,7 @@ from collections import Counter
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from careframe.llm import queries
 from careframe.llm.quality_ledger import QualityLedger
@@ -113,6 +114,25 @@ def test_a_stored_ledger_takes_new_rules_without_its_texts(spark, tmp_path):
     assert bag(verdicts) == bag([(1, 1 << 62, False), (2, 0, True)])
 
 
+def test_a_ledger_updated_in_place_equals_one_recorded_anew(spark, tmp_path):
+    staying = [(1, prose(1, 30)), (None, prose(2, 30)), (2, None), (3, "")]
+    before = table(spark, DOCUMENTS, [*staying, staying[0], (4, "removed"), (5, "edited")])
+    rows = [*staying, staying[1], (5, prose(5, 40)), (None, None), *[(6, "a b " * 50_000)] * 2]
+    after = table(spark, DOCUMENTS, rows).selectExpr("*", "7 AS text_hash", "8 AS n_words")
+    QualityLedger.record(before, output=str(tmp_path)).updated(after, output=str(tmp_path))
+    stored = QualityLedger.open(spark, str(tmp_path))
+    assert stored.rules == list(RULES)
+    assert bag(stored.rows) == bag(QualityLedger.record(after).rows)
+    assert stored.updated(table(spark, DOCUMENTS, [])).rows.isEmpty()
+
+
+def test_an_update_does_not_measure_a_known_text_again(spark):
+    documents = table(spark, DOCUMENTS, [(1, prose(1, 30)), (2, prose(2, 60))])
+    recorded = QualityLedger.record(documents.where("doc_id = 1"))
+    marked = QualityLedger(recorded.rows.withColumn("n_words", F.lit(7).cast("long")))
+    assert bag(marked.updated(documents).rows["doc_id", "n_words"]) == bag([(1, 7), (2, 60)])
+
+
 def test_filtering_keeps_repeats_null_ids_and_clashing_columns(spark):
     good = [(1, prose(1, 40)), (1, prose(1, 40)), (None, prose(2, 40))]
     rows = table(spark, DOCUMENTS, [*good, (1, "short"), (None, None), (3, "")])
