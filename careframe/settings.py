@@ -29,6 +29,9 @@ BROADCAST_ROWS = Setting("spark.careframe.broadcastRows", 1_000_000)
 # The most files that a streaming job takes into one batch.
 FILES_PER_BATCH = Setting("spark.careframe.filesPerBatch", 1000)
 
+# Below this size, reading whole parts of a stream's table costs less than filtering their pages.
+PAGE_FILTER_BYTES = Setting("spark.careframe.pageFilterBytes", 64 << 20)
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""

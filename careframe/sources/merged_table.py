@@ -20,8 +20,8 @@ _WITHDRAWN = "_withdrawn"
 
 _SHORT_PAGES = {"parquet.page.row.count.limit": 64, "parquet.page.size.row.check.min": 64}
 
-# The numbers of some parts of a table, perhaps each with a filter for the rows wanted from it.
-Parts = Collection[int] | Mapping[int, Column]
+# The numbers of some parts of a table, perhaps each with disjoint filters for the rows wanted.
+Parts = Collection[int] | Mapping[int, Sequence[Column]]
 
 
 class MergedTable:
@@ -92,8 +92,8 @@ class MergedTable:
         def scan(series: str, numbers: list[int]) -> DataFrame:
             rows = self._scan(schema, series, numbers)
             if parts and isinstance(parts, Mapping):
-                scans = (rows.where((F.col(_PART) == n) & wanted) for n, wanted in parts.items())
-                rows = reduce(DataFrame.union, scans)
+                filters = [(F.col(_PART) == n) & some for n in parts for some in parts[n]]
+                rows = reduce(DataFrame.union, map(rows.where, filters))
             elif parts is not None:
                 rows = rows.where(F.col(_PART).isin(*parts))
             if matching is not None:

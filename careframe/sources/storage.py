@@ -113,14 +113,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return materialize_all([rows])
 
 
-def materialize_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """:func:`materialize` one or more tables of one schema in turn, and read them as one."""
+def materialize_all(parts: Iterable[DataFrame], reader: SparkSession | None = None) -> DataFrame:
+    """:func:`materialize` one or more tables of one schema in turn, and read them as one.
+
+    They are read in their own session, unless another ``reader`` is given.
+    """
     paths = []
     for rows in parts:
         paths.append(scratch_folder(rows.sparkSession, "step"))
         _temporary_paths.get([]).append(paths[-1])
         rows.write.parquet(paths[-1])
-    return rows.sparkSession.read.schema(rows.schema).parquet(*paths)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(*paths)
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -173,6 +176,12 @@ def file_stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
     return None
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in a folder and below it."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to the folder has completed."""
     return exists(spark, child_path(folder, "_SUCCESS"))

@@ -57,7 +57,8 @@ def stream_claim_intake(
     (feed,) = job.feeds_in_order(sort_backlog, claims="received_at")
     claims = screened(feed, filing_days)
     memory = recent_firsts(claims, filing_days)
-    job.for_each_batch(claims.unionByName(memory, allowMissingColumns=True), desk.take_in)
+    both = claims.unionByName(memory, allowMissingColumns=True)
+    job.for_each_batch(both, lambda rows, batch: desk.take_in(job.stored(rows), batch))
     return desk.outcomes()
 
 
@@ -115,7 +116,7 @@ class _IntakeDesk:
 
     def take_in(self, claims_and_memory: DataFrame, batch: int) -> None:
         """Store the claims of a batch that have not been delivered before."""
-        claims = materialize(self._recalled(materialize(claims_and_memory)))
+        claims = materialize(self._recalled(claims_and_memory))
         is_straggler = ~filled("is_first") | (~filled("defect") & ~filled("first_claim_id"))
         stragglers = claims.where(is_straggler)
         if months := parts_touched(stragglers, self._months_to_search()):

@@ -1,7 +1,7 @@
 """Reading extracts as streams, and running streams into stored tables."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import groupby
 from operator import itemgetter
@@ -9,7 +9,7 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careframe.settings import FILES_PER_BATCH
+from careframe.settings import FILES_PER_BATCH, PAGE_FILTER_BYTES
 from careframe.sources.extracts import (
     Source,
     catalog_name,
@@ -23,7 +23,9 @@ from careframe.sources.storage import (
     child_path,
     exists,
     file_stamp,
+    folder_bytes,
     is_local,
+    materialize_all,
     output_folder,
     subfolders,
     temporary_steps,
@@ -37,6 +39,9 @@ _COPIED_PARTS_PER_BATCH = 4
 
 _MOST_PUSHED_IDS = 4000
 
+# The code for a much longer filter outgrows what the JVM allows in one method.
+_IDS_PER_FILTER = 200
+
 # Applied to a stream unless the session has its own values.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -153,10 +158,24 @@ class StreamJob:
         self.for_each_batch(changes, lambda rows, batch: store_batch(table, rows, batch, finish))
         return table.read()
 
+    def stored(self, batch_rows: DataFrame) -> DataFrame:
+        """Compute a batch once, and continue from it in the job's own session.
+
+        A stateful stream turns adaptive execution off in its session, and frequent keys need it.
+        """
+        return materialize_all([batch_rows], reader=self.spark)
+
     def for_each_batch(
-        self, rows: DataFrame, process: Callable[[DataFrame, int], None], mode: str = "update"
+        self,
+        rows: DataFrame,
+        process: Callable[[DataFrame, int], None],
+        mode: str = "update",
+        settings: Mapping[str, str] | None = None,
     ) -> None:
-        """Pass each batch and its number to ``process``, which must tolerate a replay."""
+        """Pass each batch and its number to ``process``, which must tolerate a replay.
+
+        ``settings`` apply to this stream, unless the session has its own values.
+        """
 
         def process_and_tidy(batch_rows: DataFrame, batch: int) -> None:
             with temporary_steps(self.spark):
@@ -164,7 +183,7 @@ class StreamJob:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).foreachBatch(process_and_tidy)
-        defaults = dict(STATE_SETTINGS)
+        defaults = {**STATE_SETTINGS, **(settings or {})}
         if is_local(self.spark):
             # Every shuffle partition has a state store, of which one machine needs only a few.
             defaults["spark.sql.shuffle.partitions"] = self.spark.sparkContext.defaultParallelism
@@ -206,6 +225,24 @@ def store_batch(
         table.merge(finish(rows), commit=batch)
 
 
+def add_to_totals(
+    table: MergedTable, rows: DataFrame, batch: int, **combine: Callable[[str], Column]
+) -> None:
+    """Add one batch's totals per key to those in a table, once.
+
+    A column is summed, unless ``combine`` names another aggregate for it, and keeps its type.
+    """
+    totals = [
+        combine.get(name, F.sum)(name).cast(data_type).alias(name)
+        for name, data_type in rows.dtypes
+        if name not in table.keys
+    ]
+    if table.exists():
+        earlier = table.read(rows.select(table.keys))
+        rows = rows.unionByName(earlier).groupBy(table.keys).agg(*totals)
+    table.merge(rows, batch)
+
+
 def first_deliveries(stream: DataFrame, *key: str) -> DataFrame:
     """Keep one row per key, however far apart its copies arrive.
 
@@ -220,22 +257,42 @@ def parts_touched(rows: DataFrame, part: Column) -> list[int]:
     return [value for (value,) in rows.select(part).distinct().dropna().collect()]
 
 
+def read_touched(table: MergedTable, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows of a partitioned, sorted table that agree ``on`` some columns with one of ``rows``.
+
+    Only the parts that ``rows`` touch are read, and of a large table only the pages.
+    """
+    if folder_bytes(table.spark, table.path) < PAGE_FILTER_BYTES.value(table.spark):
+        return table.read(rows.select(*on), parts_touched(rows, table.part))
+    return table.read(rows.select(*on), ids_touched(rows, table.part, table.sorted_by))
+
+
 def ids_touched(rows: DataFrame, part: Column, column: str) -> Parts:
-    """The parts that the rows touch, each with a filter for their values of a whole-number column.
+    """The parts that the rows touch, each with filters for their values of a whole-number column.
 
     Parquet checks such a filter against each page. For many values that would spare little
-    reading, and only the parts are given.
+    reading, so the parts with more than their share of them are read whole.
     """
-    found = rows.select(part, column).dropna().distinct().take(_MOST_PUSHED_IDS + 1)
-    if len(found) > _MOST_PUSHED_IDS:
-        return parts_touched(rows, part)
-    # Parquet would take a list of values for the whole range from its least to its greatest.
-    return {
-        number: F.expr(" OR ".join(f"`{column}` = {value}L" for _, value in own))
+    ids, crowded = rows.select(part.alias("_part"), column).dropna().distinct(), []
+    if len(found := ids.take(_MOST_PUSHED_IDS + 1)) > _MOST_PUSHED_IDS:
+        sizes = ids.groupBy("_part").count().collect()
+        crowded = [number for number, size in sizes if size * len(sizes) > _MOST_PUSHED_IDS]
+        if len(crowded) == len(sizes):
+            return crowded
+        found = ids.where(~F.col("_part").isin(crowded)).collect()
+    return {number: [F.lit(True)] for number in crowded} | {
+        number: _id_filters(column, [value for _, value in own])
         for number, own in groupby(sorted(found), itemgetter(0))
     }
 
 
+def _id_filters(column: str, values: Sequence[int]) -> list[Column]:
+    # Parquet would take a list of values for the whole range from its least to its greatest.
+    tests = [f"`{column}` = {value}L" for value in values]
+    starts = range(0, len(tests), _IDS_PER_FILTER)
+    return [F.expr(" OR ".join(tests[start : start + _IDS_PER_FILTER])) for start in starts]
+
+
 @contextmanager
 def _session_defaults(spark: SparkSession, defaults: dict[str, str | int]) -> Iterator[None]:
     """Fill in unset settings for a moment. A stream keeps the settings that it starts with."""
