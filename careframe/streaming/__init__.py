@@ -4,7 +4,6 @@ Each job processes the files that it has not seen yet and returns its table. Run
 same ``output``, it resumes from its checkpoint without losing or doubling rows; given an
 ``interval`` such as ``"1 minute"``, it keeps running.
 
-Claims and corrections arrive up to years late and still count, so most jobs set no watermark. Their
-state grows with the history, and is kept on disk: in RocksDB, or in partitioned tables. The jobs
-that do have a horizon evict their state behind it, and still lose no row that arrives later.
+Claims and corrections arrive up to years late and still count. So a job that evicts its state
+behind a watermark keeps what later rows need in partitioned tables, and loses none of them.
 """

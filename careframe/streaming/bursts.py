@@ -15,7 +15,8 @@ from careframe.operators.sessions import merge_sessions
 from careframe.plans.definitions import PATIENT
 from careframe.plans.versions.current import RECORD_KEY
 from careframe.sources.storage import materialize
-from careframe.streaming.runner import StreamJob, first_deliveries, ids_touched
+from careframe.streaming.deliveries import MEMORY_DAYS, for_each_new_batch
+from careframe.streaming.runner import StreamJob, read_touched
 
 _BURST_KEY = [*RECORD_KEY, "burst_start"]
 
@@ -26,12 +27,14 @@ def stream_resubmission_bursts(
     output: str | None = None,
     *,
     gap_hours: int = 24,
+    memory_days: int = MEMORY_DAYS,
     interval: str | None = None,
 ) -> DataFrame:
     """Keep the table resubmission_bursts of versions written at most ``gap_hours`` hours apart.
 
     A burst has two or more versions of one patient's record for a day, and names the one written
-    last, ties going to the lowest id. A late version can extend a burst or join two.
+    last, ties going to the lowest id. A late version can extend a burst or join two. Redeliveries
+    are recognised from the state for ``memory_days`` days, and from a stored log after that.
     """
     job = StreamJob(spark, source, output, "resubmission_bursts", interval)
     by_month = month_number("event_date")
@@ -42,8 +45,7 @@ def stream_resubmission_bursts(
         new = materialize(as_sessions(versions))
         before = new.limit(0)
         if sessions.exists():
-            touched = ids_touched(new, by_month, PATIENT)
-            before = materialize(sessions.read(new.select(*RECORD_KEY), touched))
+            before = materialize(read_touched(sessions, new, RECORD_KEY))
         after = materialize(joined_sessions(before.union(new), dt.timedelta(hours=gap_hours)))
         absorbed = before.join(after, _BURST_KEY, "left_anti")
         # The sessions go last, so that a replay finds them as they were or has nothing to store.
@@ -53,8 +55,10 @@ def stream_resubmission_bursts(
 
     (feed,) = job.feeds_in_order(source_events="received_at")
     needed = ["record_id", *RECORD_KEY, "created_timestamp"]
-    versions = feed.where(filled(*needed)).select(needed)
-    job.for_each_batch(first_deliveries(versions, "record_id"), take_in)
+    versions = feed.where(filled(*needed)).select(*needed, "received_at")
+    for_each_new_batch(
+        job, versions, take_in, key="record_id", arrival="received_at", memory_days=memory_days
+    )
     return bursts.read()
 
 

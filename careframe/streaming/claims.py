@@ -1,6 +1,11 @@
-"""Jobs on the live claims feed. A claim counts once, however often it is delivered."""
+"""Jobs on the live claims feed. A claim counts once, however often and late it is delivered.
+
+Their state holds the claims of the last ``memory_days`` days, and older ones are recognised from a
+stored log. That option changes no result.
+"""
 
 import uuid
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,19 +14,20 @@ from careframe.functions.columns import filled
 from careframe.operators.skew import absent_from, broadcast_if_small
 from careframe.plans.definitions import PATIENT, claim_lag_days
 from careframe.sources.extracts import files_version
-from careframe.sources.merged_table import MergedTable
-from careframe.sources.storage import (
-    child_path,
-    is_finished,
-    materialize,
-    materialize_counted,
-    set_aside,
-)
-from careframe.streaming.runner import StreamJob, first_deliveries, parts_touched, store_batch
+from careframe.sources.storage import child_path, is_finished, materialize, set_aside
+from careframe.streaming.deliveries import MEMORY_DAYS, for_each_new_batch
+from careframe.streaming.runner import StreamJob, add_to_totals, parts_touched
+
+_for_new_claims = partial(for_each_new_batch, key="claim_id", arrival="received_at")
 
 
 def stream_claim_event_match(
-    spark: SparkSession, source: str, output: str | None = None, *, interval: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    memory_days: int = MEMORY_DAYS,
+    interval: str | None = None,
 ) -> DataFrame:
     """Append each arriving claim to the table claim_matches, once per event that it matches.
 
@@ -30,15 +36,15 @@ def stream_claim_event_match(
     """
     job = StreamJob(spark, source, output, "claim_matches", interval)
     feed = job.feed("claims", "claim_id", PATIENT, "service_date", "received_at", "amount")
-    events = events_by_month(job)
+    events, matches = events_by_month(job), job.table("claim_matches")
 
-    def match(batch: DataFrame) -> DataFrame:
-        claims, claim_count = materialize_counted(batch)
-        pairs = materialize(matched_events(events, claims, claim_count))
+    def match(claims: DataFrame, batch: int) -> None:
+        pairs = materialize(matched_events(events, claims, claims.count()))
         rows = pairs.unionByName(absent_from(claims, pairs, ["claim_id"]), allowMissingColumns=True)
-        return rows.select("claim_id", "event_id", "office_name", "received_at", "amount")
+        matches.merge(rows["claim_id", "event_id", "office_name", "received_at", "amount"], batch)
 
-    return job.merge(first_deliveries(feed, "claim_id"), keys=(), finish=match)
+    _for_new_claims(job, feed, match, memory_days=memory_days)
+    return matches.read()
 
 
 def events_by_month(job: StreamJob) -> DataFrame:
@@ -68,26 +74,33 @@ def stream_daily_claim_totals(
     output: str | None = None,
     *,
     late_after_days: int = 30,
+    memory_days: int = MEMORY_DAYS,
     interval: str | None = None,
 ) -> DataFrame:
     """Keep the table daily_claim_totals, per payer and day of service, up to date."""
     job = StreamJob(spark, source, output, "daily_claim_totals", interval)
-    keys = ["payer", "service_date"]
-    claims = job.feed("claims", "claim_id", *keys, "received_at", "amount")
-    totals = (
-        first_deliveries(claims.where(filled("service_date")), "claim_id")
-        .groupBy(*keys)
-        .agg(
+    daily = job.table("daily_claim_totals", ["payer", "service_date"])
+
+    def take_in(claims: DataFrame, batch: int) -> None:
+        totals = claims.groupBy(daily.keys).agg(
             F.count("*").alias("claim_count"),
             F.sum("amount").alias("total_amount"),
             F.count_if(claim_lag_days() > late_after_days).alias("late_count"),
         )
-    )
-    return job.merge(totals, keys)
+        add_to_totals(daily, totals, batch)
+
+    feed = job.feed("claims", "claim_id", *daily.keys, "received_at", "amount")
+    _for_new_claims(job, feed.where(filled("service_date")), take_in, memory_days=memory_days)
+    return daily.read()
 
 
 def stream_unknown_npis(
-    spark: SparkSession, source: str, output: str | None = None, *, interval: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    memory_days: int = MEMORY_DAYS,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep the table onboarding_queue of providers who bill but are not in the reference list.
 
@@ -97,18 +110,19 @@ def stream_unknown_npis(
     """
     job = StreamJob(spark, source, output, "onboarding_queue", interval)
     billing = job.work_table("billing", ["npi"])
-    queue = MergedTable(spark, job.table_path, ["npi"])
+    queue = job.table("onboarding_queue", ["npi"])
 
     def review_queue() -> None:
         queue.synchronize(absent_from(billing.read(), job.current("reference_providers"), ["npi"]))
 
-    def take_in(totals: DataFrame, batch: int) -> None:
-        store_batch(billing, totals, batch)
+    def take_in(claims: DataFrame, batch: int) -> None:
+        totals = _provider_totals(claims)
+        add_to_totals(billing, totals, batch, first_received_at=F.min, last_received_at=F.max)
         if interval:
             review_queue()
 
-    claims = job.feed("claims", "claim_id", "npi", "received_at", "amount").where(filled("npi"))
-    job.for_each_batch(_provider_totals(first_deliveries(claims, "claim_id")), take_in)
+    feed = job.feed("claims", "claim_id", "npi", "received_at", "amount")
+    _for_new_claims(job, feed.where(filled("npi")), take_in, memory_days=memory_days)
     review_queue()
     return queue.read()
 
