@@ -1,28 +1,32 @@
 """Alerts for stays of which the HIE has sent no notice in time.
 
-Such an alert is about a row that does *not* arrive, so it is raised by a timer on the feeds' own
-clock. A stay is watched in each stretch of the calendar that it touches, which spreads a frequent
-patient over many tasks; the reports from its stretches are combined before they are stored.
+Such an alert is about a row that does *not* arrive, so each stay waits for a timer on the feeds'
+own clock, and only waiting stays are in the state. A notice counts however old it is, and an alert
+can be closed however late, so both are kept in tables by stretch of the calendar and patient. A
+batch reads of these what it touches, and its join spreads a frequent patient over many tasks.
 """
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careframe.functions.columns import filled
-from careframe.functions.dates import Span, epoch_micros, from_epoch_micros, month_number
+from careframe.functions.dates import Span, month_number
 from careframe.functions.labels import first_label
-from careframe.operators.overlap import calendar_bins
+from careframe.operators.overlap import Ranges, aggregate_overlapping, calendar_bins
 from careframe.plans.definitions import ENCOUNTER, PATIENT, STAY
 from careframe.sources.merged_table import MergedTable
 from careframe.sources.storage import materialize
-from careframe.streaming.event_time import fine_instant
-from careframe.streaming.notice_watch import REPORT, NoticeWatch
-from careframe.streaming.runner import StreamJob, ids_touched
+from careframe.streaming.deadlines import released_when_due
+from careframe.streaming.runner import StreamJob, read_touched
 
-# State is keyed by stretches of this many days, so it may not change under a checkpoint.
-STRETCH_DAYS = 32
+# Stored tables are partitioned by stretches of this many days, so it may not change between runs.
+STRETCH_DAYS = 128
+
+_DESCRIBED = ["admission_id", PATIENT, "office_name", "due_at"]
+_ENCOUNTER = [PATIENT, *ENCOUNTER.columns]
 
 
 def stream_overdue_notice_alerts(
@@ -40,73 +44,81 @@ def stream_overdue_notice_alerts(
     a notice that was sent in time turns up out of order.
     """
     job = StreamJob(spark, source, output, "overdue_notice_alerts", interval)
-    by_month = month_number("due_at")
-    alerts = job.table("overdue_notice_alerts", ["admission_id"], by_month, "admission_id")
+    desk = _AlertDesk(
+        alerts=job.table("overdue_notice_alerts", ["admission_id"], month_number("due_at")),
+        notices=job.work_table("notices", part=F.col("stretch"), sorted_by=PATIENT),
+        overdue=job.work_table("overdue_stays", part=F.col("stretch"), sorted_by=PATIENT),
+    )
     stays, notices = job.feeds_in_order(admissions="recorded_at", hie_encounters="notified_at")
-    reports = watch_stays(stays, notices, dt.timedelta(hours=within_hours))
-    job.for_each_batch(reports, lambda rows, batch: _revise(alerts, rows, batch))
-    return alerts.read()
+    due = stays_falling_due(stays, notices, dt.timedelta(hours=within_hours))
+    both = due.unionByName(notices.select(*_ENCOUNTER, "notified_at"), allowMissingColumns=True)
+    job.for_each_batch(both, lambda rows, batch: desk.take_in(job.stored(rows), batch))
+    return desk.alerts.read()
 
 
-def watch_stays(stays: DataFrame, notices: DataFrame, allowed: dt.timedelta) -> DataFrame:
-    """The stream of :class:`NoticeWatch` reports on two streams of extracts."""
+def stays_falling_due(stays: DataFrame, notices: DataFrame, allowed: dt.timedelta) -> DataFrame:
+    """A stream of the stays with their due_at, each when the time in either feed has passed it."""
+    entered = F.col("recorded_at")
+    waiting = stays.withColumn("due_at", entered + F.lit(allowed)).select(
+        *_DESCRIBED, *STAY.columns, entered.alias("arrived_at")
+    )
+    ticks = notices.select(F.col("notified_at").alias("arrived_at"))
+    arrivals = waiting.unionByName(ticks, allowMissingColumns=True)
+    return released_when_due(arrivals, "arrived_at", "due_at").drop("arrived_at")
 
-    def arrivals(rows: DataFrame, arrival: str, span: Span, *others: str) -> DataFrame:
-        days = span.first_day.alias("start"), span.last_day.alias("end")
-        timed = rows.where(filled(arrival)).withColumn("arrived", epoch_micros(arrival))
-        return timed.select(PATIENT, "arrived", *days, *others)
 
-    both = arrivals(stays, "recorded_at", STAY, "admission_id", "office_name").unionByName(
-        arrivals(notices, "notified_at", ENCOUNTER), allowMissingColumns=True
-    )
-    # A stay that nothing can match waits alone, and such a notice only moves the clock.
-    alone = F.array(F.col("admission_id").bitwiseOR(-(2**63)))
-    touched = calendar_bins(Span("start", "end"), STRETCH_DAYS)
-    stretches = F.when(filled(PATIENT, "start", "end"), touched).when(filled("admission_id"), alone)
-    clocked = both.withColumn("clock", fine_instant("arrived")).withWatermark("clock", "0 seconds")
-    # Without the column of the watermark, no row is dropped for being behind it.
-    keyed = clocked.select(
-        PATIENT,
-        F.explode(stretches).alias("stretch"),
-        "admission_id",
-        "office_name",
-        "arrived",
-        F.when(filled(PATIENT, "end"), F.unix_date("start")).alias("first_day"),
-        F.unix_date("end").alias("last_day"),
-    ).groupBy(PATIENT, "stretch")
-    watch = NoticeWatch(allowed // dt.timedelta(microseconds=1))
-    return keyed.transformWithState(watch, REPORT, "Update", "EventTime")
-
-
-def _revise(alerts: MergedTable, reports: DataFrame, batch: int) -> None:
-    """Raise the alerts of the stays that fell due, and apply later notices to standing alerts."""
-    described = ["admission_id", PATIENT, "office_name", "due_at"]
-    news = materialize(
-        reports.withColumn("due_at", from_epoch_micros("due"))
-        .groupBy(*described, "is_matchable")
-        .agg(
-            from_epoch_micros(F.min("notified")).alias("notified_at"),
-            F.bool_or("fell_due").alias("fell_due"),
-        )
-    )
-    rows = news.withColumn("was_raised", F.lit(False))
-    if alerts.exists():
-        follow_ups = news.where("NOT fell_due")
-        touched = ids_touched(follow_ups, alerts.part, "admission_id")
-        standing = alerts.read(follow_ups.select("admission_id"), touched)
-        rows = news.join(standing.drop(*described[1:]), "admission_id", "left").withColumns(
-            {
-                "notified_at": F.least("notified_at", "first_notified_at"),
-                "was_raised": filled("status"),
-            }
+@dataclass(frozen=True)
+class _AlertDesk:
+    """The alerts, and the notices and overdue stays, each with the batch that brought it."""
+
+    alerts: MergedTable
+    notices: MergedTable
+    overdue: MergedTable
+
+    def take_in(self, stays_and_notices: DataFrame, batch: int) -> None:
+        """Raise the alerts of the stays that fell due, and apply the notices to standing alerts."""
+        rows = stays_and_notices.withColumn("batch", F.lit(batch).cast("long"))
+        notices = rows.where(filled(*_ENCOUNTER, "notified_at"))
+        folded = notices.groupBy(*_ENCOUNTER, "batch").agg(F.min("notified_at").alias("sent"))
+        self.notices.merge(_in_stretches(folded, ENCOUNTER), batch)
+
+        stays = rows.where(filled("due_at")).select(*_DESCRIBED, *STAY.columns, "batch")
+        if self.overdue.exists():
+            standing = _nearby(self.overdue, notices, ENCOUNTER).where(F.col("batch") < batch)
+            stays = stays.unionByName(materialize(standing.distinct()))
+        judged = materialize(self._with_first_notices(stays, batch))
+
+        first, fell_due = F.col("first_notified_at"), F.col("batch") == batch
+        has_news = ~fell_due & ~first.eqNullSafe(F.col("known_before"))
+        in_time = (first <= F.col("due_at")).eqNullSafe(True)
+        statuses = {"unmatchable": ~filled(PATIENT, *STAY.columns), "closed": filled(first)}
+        alert = [*_DESCRIBED, first, first_label(statuses, default="open").alias("status")]
+        raised = judged.where(fell_due & ~in_time).select(stays.columns)
+        self.overdue.merge(_in_stretches(raised, STAY), batch)
+        self.alerts.merge(
+            judged.where((fell_due | has_news) & ~in_time).select(alert),
+            batch,
+            withdrawn=judged.where(has_news & in_time).select(alert),
         )
-    statuses = {"unmatchable": ~F.col("is_matchable"), "closed": filled("notified_at")}
-    alert = [
-        *described,
-        F.col("notified_at").alias("first_notified_at"),
-        first_label(statuses, default="open").alias("status"),
-    ]
-    in_time = (F.col("notified_at") <= F.col("due_at")).eqNullSafe(True)
-    overdue = rows.where(~in_time & (F.col("fell_due") | F.col("was_raised")))
-    withdrawn = rows.where(in_time & F.col("was_raised"))
-    alerts.merge(overdue.select(alert), batch, withdrawn.select(alert))
+
+    def _with_first_notices(self, stays: DataFrame, batch: int) -> DataFrame:
+        """Add first_notified_at, and as known_before what that was without this batch."""
+        times = {
+            "first_notified_at": F.col("sent"),
+            "known_before": F.when(F.col("batch") < batch, F.col("sent")),
+        }
+        known = _nearby(self.notices, stays, STAY).withColumns(times).select(*_ENCOUNTER, *times)
+        earliest = {name: F.min(name) for name in times}
+        sides = Ranges(stays, STAY), Ranges(materialize(known), ENCOUNTER)
+        return aggregate_overlapping(*sides, key=PATIENT, measures=earliest, fold=earliest)
+
+
+def _in_stretches(rows: DataFrame, span: Span) -> DataFrame:
+    """One copy of each row that can have a match for every stretch that its dates touch."""
+    matchable = rows.where(filled(PATIENT, *span.columns))
+    return matchable.withColumn("stretch", F.explode(calendar_bins(span, STRETCH_DAYS)))
+
+
+def _nearby(table: MergedTable, rows: DataFrame, span: Span) -> DataFrame:
+    """What a table holds for the patients of the rows, in the stretches that these touch."""
+    return read_touched(table, _in_stretches(rows, span), [PATIENT, "stretch"]).drop("stretch")

@@ -1,6 +1,7 @@
 """Helpers for building small inputs and comparing results."""
 
 import datetime as dt
+import os
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -43,11 +44,16 @@ def records(columns: str, *rows: Sequence) -> list[dict]:
     return [dict(zip(columns.split(), row, strict=True)) for row in rows]
 
 
-def write_rows(file: Path, table: str, rows: list[dict]) -> None:
-    """Write rows with a table's schema; columns that they do not mention are null."""
+def write_rows(file: Path, table: str, rows: list[dict], written: int | None = None) -> None:
+    """Write rows with a table's schema; columns that they do not mention are null.
+
+    ``written`` sets the file's time in seconds, by which a stream orders its files.
+    """
     schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in SCHEMAS[table].items()})
     file.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(rows, schema), file)
+    if written is not None:
+        os.utime(file, (written, written))
 
 
 def write_extracts(folder: Path, **tables: list[dict]) -> str:
