@@ -29,6 +29,7 @@ from careframe.plans.matching import (
     patient_store,
     rematch,
     stays,
+    store_amendments,
     store_refresh,
 )
 from careframe.plans.notifications import timing, unmatched
@@ -168,6 +169,7 @@ FOLLOW_ON_JOBS: dict[str, Job] = {
     for job in (
         management.management_reports,
         store_refresh.patient_store_refresh,
+        store_amendments.patient_store_amend,
         exchange.roster_delivery_check,
         text_import.text_extract_import,
     )

@@ -58,6 +58,20 @@ def patient_store_build(
     return publish(patient_profiles(stored), PROFILE_TABLE)
 
 
+def open_store(spark: SparkSession, schema: str, folder: str) -> BucketedSchema:
+    """Enter the store that was built in ``folder`` into the session's catalog."""
+    store = BucketedSchema(spark, schema, str(folder))
+    if missing := {*RECORD_IDS, PROFILE_TABLE} - set(store.attach_all()):
+        raise FileNotFoundError(f"{folder} lacks {sorted(missing)}; run patient_store_build first")
+    return store
+
+
+def replace_profiles(store: BucketedSchema, patients: DataFrame, renewed: DataFrame) -> None:
+    """Store the ``renewed`` profiles in place of those that the ``patients`` have."""
+    others = store.table(PROFILE_TABLE).join(patients, PATIENT, "left_anti")
+    store.publish(others.unionByName(renewed), PROFILE_TABLE, *store.bucketing(PROFILE_TABLE))
+
+
 def check_row_count(table: str, expected: int, stored: DataFrame) -> None:
     """Raise :class:`IncompleteTableError` unless the stored table has the expected rows."""
     if (found := stored.count()) != expected:

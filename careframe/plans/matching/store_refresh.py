@@ -14,9 +14,10 @@ from careframe.plans.matching.patient_store import (
     DEFAULT_SCHEMA,
     PROFILE_TABLE,
     RECORD_IDS,
+    open_store,
+    replace_profiles,
     summarize_patients,
 )
-from careframe.sources.bucketed import BucketedSchema
 from careframe.sources.extracts import read_extract
 from careframe.sources.storage import materialize, publish
 
@@ -38,12 +39,10 @@ def patient_store_refresh(
 
     The source may overlap what is stored; ``since`` leaves out its rows that arrived before that
     day. A repeated run adds nothing, and one after a stop completes the work. Events and
-    authorizations are corrected in place at their origin, so only a new build takes them in.
+    authorizations are corrected in place at their origin, and patient_store_amend takes them in.
     Publishes and returns patient_profile_changes, with one row for each profile that changed.
     """
-    store = BucketedSchema(spark, schema, str(output))
-    if missing := {*RECORD_IDS, PROFILE_TABLE} - set(store.attach_all()):
-        raise FileNotFoundError(f"{output} lacks {sorted(missing)}; run patient_store_build first")
+    store = open_store(spark, schema, output)
     deliveries = {name: _delivery(spark, source, name, since) for name in FEEDS}
     for name, rows in deliveries.items():
         store.append_missing(rows, name)
@@ -52,10 +51,8 @@ def patient_store_refresh(
     mentioned = reduce(DataFrame.union, (rows.select(PATIENT) for rows in deliveries.values()))
     patients = materialize(mentioned.where(filled(PATIENT)).distinct())
     renewed = materialize(summarize_patients({n: store.rows_of(n, patients) for n in RECORD_IDS}))
-    earlier = store.table(PROFILE_TABLE)
-    changes = publish(profile_changes(earlier, renewed), output, CHANGES_TABLE)
-    profiles = earlier.join(patients, PATIENT, "left_anti").unionByName(renewed)
-    store.publish(profiles, PROFILE_TABLE, *store.bucketing(PROFILE_TABLE))
+    changes = publish(profile_changes(store.table(PROFILE_TABLE), renewed), output, CHANGES_TABLE)
+    replace_profiles(store, patients, renewed)
     return changes
 
 

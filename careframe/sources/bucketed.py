@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from careframe.functions.columns import all_of, filled
 from careframe.operators.skew import find_hot_keys, lookup
-from careframe.settings import HOT_KEY_ROWS
+from careframe.settings import BROADCAST_ROWS, HOT_KEY_ROWS
 from careframe.sources import storage
 from careframe.sources.storage import child_path, materialize, materialize_counted, staging
 
@@ -44,24 +44,25 @@ class BucketedSchema:
 
         The earlier table stays until the new one is complete and ``check`` has not raised on it.
         """
-        self._prepare(table)
-        placed = _one_task_per_bucket(rows, key, buckets)
-        writer = placed.write.format("parquet").bucketBy(buckets, key).sortBy(key)
-        # Spark writes buckets only through the catalog.
-        draft = f"{table}_unpublished"
-        with staging(self.spark, self.folder, table) as folder:
-            self._forget(draft)
-            try:
-                writer.saveAsTable(self._qualified(draft), path=self._location(folder))
-                if check:
-                    check(self.table(draft))
-                columns = self.table(draft).schema.jsonValue()
-            finally:
-                self._forget(draft)
-            layout = {"key": key, "buckets": buckets, "schema": columns}
-            storage.write_json(self.spark, child_path(folder, _LAYOUT), layout)
-            self._forget(table)
-        return self.attach(table)
+        return self._write(_one_task_per_bucket(rows, key, buckets), table, key, buckets, check)
+
+    def replace_rows(self, table: str, outdated: DataFrame, new: DataFrame) -> None:
+        """Take out the rows that agree with one of ``outdated``, and put in the ``new`` ones.
+
+        Both should be stored tables. If nothing is outdated, the new rows are appended. If little
+        is, the table is copied file by file, which keeps its rows in their buckets with no shuffle.
+        """
+        (key, buckets), stored = self.bucketing(table), self.files(table)
+        placed = _one_task_per_bucket(new.select(stored.columns), key, buckets)
+        if not (count := outdated.count()):
+            if not new.isEmpty():
+                placed.write.insertInto(self._qualified(table))
+        elif count <= BROADCAST_ROWS.value(self.spark):
+            kept = lookup(stored, F.broadcast(outdated), outdated.columns, "left_anti")
+            self._write(kept.unionByName(placed), table, key, buckets)
+        else:
+            kept = materialize(lookup(stored, outdated, outdated.columns, "left_anti"))
+            self.publish(kept.unionByName(new), table, key, buckets)
 
     def append_missing(self, rows: DataFrame, table: str) -> int:
         """Add the rows that a table lacks as further files of its buckets; return their number.
@@ -83,7 +84,7 @@ class BucketedSchema:
         bucket are read file by file instead, which shares them among many tasks.
         """
         (key, buckets), stored = self.bucketing(table), self.table(table)
-        files = self.spark.read.schema(stored.schema).parquet(child_path(self.folder, table))
+        files = self.files(table)
         outsized = _outsized_keys(files.where(filled(key)), key, buckets)
         is_ordinary = filled(key) & all_of(F.col(key) != value for value in outsized)
         read_apart = F.broadcast(keys.where(~is_ordinary))
@@ -121,6 +122,38 @@ class BucketedSchema:
         """Read a table through the catalog, which tells the planner of its buckets."""
         return self.spark.table(self._qualified(table))
 
+    def files(self, table: str) -> DataFrame:
+        """Read a table without regard to its buckets, so that many tasks share a large one."""
+        reader = self.spark.read.schema(self.table(table).schema)
+        return reader.parquet(child_path(self.folder, table))
+
+    def _write(
+        self,
+        placed: DataFrame,
+        table: str,
+        key: str,
+        buckets: int,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> DataFrame:
+        """Replace a table, each task writing a file for every bucket of which it has rows."""
+        self._prepare(table)
+        writer = placed.write.format("parquet").bucketBy(buckets, key).sortBy(key)
+        # Spark writes buckets only through the catalog.
+        draft = f"{table}_unpublished"
+        with staging(self.spark, self.folder, table) as folder:
+            self._forget(draft)
+            try:
+                writer.saveAsTable(self._qualified(draft), path=self._location(folder))
+                if check:
+                    check(self.table(draft))
+                columns = self.table(draft).schema.jsonValue()
+            finally:
+                self._forget(draft)
+            layout = {"key": key, "buckets": buckets, "schema": columns}
+            storage.write_json(self.spark, child_path(folder, _LAYOUT), layout)
+            self._forget(table)
+        return self.attach(table)
+
     def _prepare(self, table: str) -> None:
         location = _literal(self._location(self.folder))
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(self.name)} LOCATION {location}")
