@@ -11,15 +11,17 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from careframe.llm.words import NOT_WHITESPACE, count_words, text_bytes
 from careframe.llm.workers import text_function
-from careframe.llm.zfast_trie import TrieJoins, compacted_nodes, extent, step_count
+from careframe.llm.zfast_trie import TrieJoins, compacted_nodes, extent, locate_exits, step_count
 from careframe.operators.ordering import Measure, OrderedGroups, Position, RunningSum
 from careframe.operators.skew import lookup
-from careframe.sources.storage import materialize
+from careframe.sources.storage import child_path, materialize, read_json, staging, write_json
+
+TRIE_FOLDER = "conversation_trie"
 
 # A search within a path of this many turns takes at most six probes.
 PATH_TURNS = 63
@@ -27,6 +29,9 @@ PATH_TURNS = 63
 _DIGEST = pa.struct({"digest": pa.binary(), "n_words": pa.int64()})
 _TURN_ORDER = ["turn", "digest", "serial"]
 
+_STORED_TABLES = ("nodes", "digests", "paths", "compacted")
+_DESCRIPTION = "_trie.json"
+
 
 @dataclass(frozen=True)
 class ConversationTrie:
@@ -36,12 +41,80 @@ class ConversationTrie:
     with it. Its columns are: node and parent (hashes; the root has no parent), depth, conv_id and
     parent_conv_id (their smallest members), n_words (of its last text, between white space),
     n_convs, n_children, n_leaves (childless nodes at or below it) and saved_tokens (the sum, at or
-    below it, of n_words for every member but one). ``digests`` stand for the turns it was built of.
+    below it, of n_words for every member but one). ``digests`` stand for the turns it was built of,
+    and ``compacted`` is the z-fast trie of their ``paths``.
     """
 
     nodes: DataFrame
-    ends: DataFrame
     digests: DataFrame
+    paths: DataFrame
+    compacted: DataFrame
+    path_turns: int
+
+    @property
+    def ends(self) -> DataFrame:
+        """Each conv_id with its last node."""
+        return self.paths.groupBy("conv_id").agg(F.max_by(extent(), "base").alias("node"))
+
+    def save(self, output: str) -> "ConversationTrie":
+        """Store ``<output>/conversation_trie`` and read it back; an earlier one is set aside."""
+        spark = self.nodes.sparkSession
+        with staging(spark, output, TRIE_FOLDER) as folder:
+            for name in _STORED_TABLES:
+                getattr(self, name).write.parquet(child_path(folder, name))
+            write_json(spark, child_path(folder, _DESCRIPTION), {"path_turns": self.path_turns})
+        return self.open(spark, output)
+
+    @classmethod
+    def open(cls, spark: SparkSession, output: str) -> "ConversationTrie":
+        """The trie that was saved in ``output``."""
+        folder = child_path(output, TRIE_FOLDER)
+        tables = {name: spark.read.parquet(child_path(folder, name)) for name in _STORED_TABLES}
+        return cls(**tables, **read_json(spark, child_path(folder, _DESCRIPTION)))
+
+    def extended(
+        self, turns: DataFrame, conversations: DataFrame | None = None
+    ) -> "ConversationTrie":
+        """What :func:`conversation_trie` gives for this trie's conversations and further ones.
+
+        Only the new ones are read and inserted; the counts are taken anew, from hashes. An empty
+        table changes nothing, and a conv_id that the trie already has is an error.
+        """
+        digests, paths = _digests_and_paths(turns, conversations, self.path_turns)
+        known, new = (rows.where("base < 0").select("conv_id") for rows in (self.paths, paths))
+        if repeated := known.join(new, "conv_id").first():
+            raise ValueError(f"The trie already has conversation {repeated.conv_id}")
+        all_digests, all_paths = self.digests.unionByName(digests), self.paths.unionByName(paths)
+        joins = TrieJoins.for_paths(all_paths)
+        compacted = compacted_nodes(paths, joins, self.compacted)
+        nodes = _counted_nodes(compacted, all_paths, joins)
+        return ConversationTrie(nodes, all_digests, all_paths, compacted, self.path_turns)
+
+    def longest_openings(self, turns: DataFrame) -> DataFrame:
+        """For each conversation in ``turns``, the longest opening that the trie has.
+
+        Returns conv_id, n_turns, n_words, shared_turns, shared_words and the ``node`` at which that
+        opening ends: the root if nothing is shared, or null if the trie is empty. It tells what a
+        prefix cache would save, or how much of a test set is in the training set. Turns are read as
+        by :func:`conversation_trie`, and their ids need not differ from the trie's.
+        """
+        _, paths = _digests_and_paths(turns, None, self.path_turns)
+        joins = TrieJoins.for_paths(self.paths.select("prefixes").union(paths.select("prefixes")))
+        longest = paths.agg(F.max(step_count())).first()[0] or 0
+        steps = F.col("exit")
+        # A later path of a conversation that has left the trie finds not even its first step.
+        depth = F.when(steps > 0, F.col("base") + steps)
+        return (
+            locate_exits(paths, self.compacted, longest, joins)
+            .groupBy("conv_id")
+            .agg(
+                F.max(F.col("base") + step_count()).alias("n_turns"),
+                F.max(F.element_at("words", -1)).alias("n_words"),
+                F.zeroifnull(F.max(depth)).alias("shared_turns"),
+                F.zeroifnull(F.max_by(F.get("words", steps), depth)).alias("shared_words"),
+                F.max_by(F.get("prefixes", steps), depth).alias("node"),
+            )
+        )
 
     def with_texts(self, turns: DataFrame) -> DataFrame:
         """The nodes with the role and text of their last turn, taken from the trie's ``turns``.
@@ -72,16 +145,27 @@ def conversation_trie(
     """
     if path_turns < 1:
         raise ValueError("path_turns must be at least 1")
+    digests, paths = _digests_and_paths(turns, conversations, path_turns)
+    joins = TrieJoins.for_paths(paths)
+    compacted = compacted_nodes(paths, joins)
+    nodes = _counted_nodes(compacted, paths, joins)
+    return ConversationTrie(nodes, digests, paths, compacted, path_turns)
+
+
+def _digests_and_paths(
+    turns: DataFrame, conversations: DataFrame | None, path_turns: int
+) -> tuple[DataFrame, DataFrame]:
     digests = materialize(_digests(turns))
     ids = digests.select("conv_id")
     if conversations is not None:
         ids = ids.union(conversations.select("conv_id").dropna())
-    paths = materialize(_paths(digests, path_turns).unionByName(_root_paths(ids.distinct())))
-    joins = TrieJoins.for_paths(paths)
-    nodes = materialize(_with_children(compacted_nodes(paths, joins), joins))
-    counted = materialize(_with_members(nodes, paths, joins))
-    ends = paths.groupBy("conv_id").agg(F.max_by(extent(), "base").alias("node"))
-    return ConversationTrie(_expanded(counted, joins), ends, digests)
+    paths = _paths(digests, path_turns).unionByName(_root_paths(ids.distinct()))
+    return digests, materialize(paths)
+
+
+def _counted_nodes(compacted: DataFrame, paths: DataFrame, joins: TrieJoins) -> DataFrame:
+    nodes = materialize(_with_children(compacted, joins))
+    return _expanded(materialize(_with_members(nodes, paths, joins)), joins)
 
 
 @dataclass(frozen=True)

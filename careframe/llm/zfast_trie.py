@@ -71,18 +71,21 @@ class TrieJoins:
         return salted_lookup(rows, table, self.hot, "conv_id")
 
 
-def compacted_nodes(paths: DataFrame, joins: TrieJoins) -> DataFrame:
+def compacted_nodes(
+    paths: DataFrame, joins: TrieJoins, nodes: DataFrame | None = None
+) -> DataFrame:
     """Insert the paths, and return conv_id, base, top, prefixes and words of each node.
 
     Of the paths in a batch that leave the trie by the same new item, the first in a fixed random
     order goes in, and the others wait for the next batch. That halves such groups on average, as in
     quicksort, and gives the trie that inserting one by one in this order would. A node's conv_id is
-    that of the path that created it.
+    that of the path that created it. Given the ``nodes`` of a trie, the paths are added to these.
     """
     distinct = materialize(_first_by(paths, extent()))
     is_pioneer = _priority() < _PIONEERS_BELOW
     waiting, arriving = distinct.where(is_pioneer), distinct.where(~is_pioneer)
-    nodes = materialize(_new_leaves(waiting.withColumn("exit", F.lit(0))))
+    if nodes is None:
+        nodes = materialize(_new_leaves(waiting.withColumn("exit", F.lit(0))))
     waiting = _absent(waiting, nodes, joins).unionByName(arriving)
     while longest := waiting.agg(F.max(step_count())).first()[0]:
         located = materialize(locate_exits(waiting, nodes, longest, joins))
@@ -122,10 +125,10 @@ def locate_exits(paths: DataFrame, nodes: DataFrame, longest: int, joins: TrieJo
     # The last hit was the exit node or its parent. The next item tells, and names the exit node.
     names = nodes.select(_name().alias("prefix"), top, F.col("prefixes").alias("along"))
     next_prefix = F.get("prefixes", F.least(F.col("parent_end") + 1, step_count()))
-    shared = F.array_size(F.filter("along", lambda prefix, i: prefix == F.get("prefixes", top + i)))
+    shared = F.filter("along", lambda prefix, i: prefix.eqNullSafe(F.get("prefixes", top + i)))
     return (
         joins.by_prefix(searches.withColumn("prefix", next_prefix), names)
-        .withColumn("shared", shared)
+        .withColumn("shared", F.array_size(shared))
         .select(
             *_PATH,
             F.coalesce(top + F.col("shared") - 1, "parent_end").alias("exit"),

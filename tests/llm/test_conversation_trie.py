@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from careframe.llm.conversation_trie import conversation_trie
+from careframe.llm.conversation_trie import ConversationTrie, conversation_trie
 from careframe.llm.queries import prefix_trie_summary
 from careframe.llm.zfast_trie import two_fattest
 from careframe.settings import BROADCAST_ROWS
@@ -105,6 +105,55 @@ def test_the_texts_of_the_nodes_give_every_conversation_back(spark):
     assert len(stored) == len(list(brute_force(chats))) < len(rows)
 
 
+@pytest.fixture(scope="module")
+def halves(spark, tmp_path_factory):
+    """Two sets of chats, and the folder in which the trie of the first is saved."""
+    chats = [(n, turns) for n, turns in branching_conversations(60).items() if turns]
+    first, second = dict(chats[::2]), dict(chats[1::2]) | {5000: [("user", "word " * 300_000)]}
+    folder = str(tmp_path_factory.mktemp("trie"))
+    conversation_trie(turns_of(spark, first), path_turns=7).save(folder)
+    return first, second, folder
+
+
+def turns_of(spark, chats):
+    rows = [(n, place, *turn) for n, turns in chats.items() for place, turn in enumerate(turns)]
+    return table(spark, TURNS, rows).replace("", None).selectExpr("*", "1 AS exit", "2 AS base")
+
+
+def test_a_saved_trie_is_extended_to_that_of_all_conversations(spark, halves):
+    first, second, folder = halves
+    trie = ConversationTrie.open(spark, folder).extended(turns_of(spark, second))
+    counts = trie.nodes.select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"
+    )
+    assert bag(counts) == bag(node[:-1] for node in brute_force(first | second))
+    with pytest.raises(ValueError, match="already has conversation 5000"):
+        trie.extended(turns_of(spark, {5000: [("user", "again")]}))
+
+
+def test_longest_openings_equal_comparing_with_every_conversation(spark, halves):
+    def words(turns):
+        return sum(len(text.split()) for _, text in turns)
+
+    first, second, folder = halves
+    known = {tuple(turns[:depth]) for turns in first.values() for depth in range(len(turns) + 1)}
+    asked, expected = second | first, []
+    for conv_id, turns in asked.items():
+        depth = max(d for d in range(len(turns) + 1) if tuple(turns[:d]) in known)
+        expected.append((conv_id, len(turns), words(turns), depth, words(turns[:depth]), depth))
+    trie = ConversationTrie.open(spark, folder)
+    found = trie.longest_openings(turns_of(spark, asked)).join(trie.nodes["node", "depth"], "node")
+    assert bag(found.drop("node")) == bag(expected)
+    assert trie.longest_openings(turns_of(spark, {})).isEmpty()
+
+
+def test_an_empty_trie_shares_nothing_and_can_be_extended_by_nothing(spark, tmp_path):
+    nothing, one = turns_of(spark, {}), turns_of(spark, {1: [("user", "go on")]})
+    trie = conversation_trie(nothing).save(str(tmp_path)).extended(nothing)
+    assert trie.nodes.isEmpty()
+    assert bag(trie.longest_openings(one)) == bag([(1, 1, 2, 0, 0, None)])
+
+
 def test_no_conversations_give_no_root(spark):
     assert prefix_trie_summary(table(spark, TURNS, [])).isEmpty()
 
