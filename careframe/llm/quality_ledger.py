@@ -21,6 +21,7 @@ MAX_RULES = 63
 
 _BITS = "failure_bits"
 _DOCUMENT = ["doc_id", "text_hash"]
+_STRATA = "strata"
 
 
 @dataclass(frozen=True)
@@ -28,22 +29,27 @@ class QualityLedger:
     """One row per document: doc_id, text_hash, the text's measures and failure_bits.
 
     The names of the rules are stored with the column of bits, so an old ledger stays readable when
-    the rules change.
+    the rules change. The struct ``strata``, if any were recorded, has columns of the documents.
     """
 
     rows: DataFrame
 
     @classmethod
     def record(
-        cls, documents: DataFrame, rules: Mapping[str, str] = RULES, output: str | None = None
+        cls,
+        documents: DataFrame,
+        rules: Mapping[str, str] = RULES,
+        output: str | None = None,
+        strata: Sequence[str] = (),
     ) -> "QualityLedger":
         """Measure each whole ``text``, evaluate the rules, and store ``<output>/quality_ledger``.
 
         Null and empty texts have no words, and long ones are measured whole. Every row gets an
         entry, also if it is repeated or its doc_id is null. Other columns are ignored, whatever
         their names, and an empty table gives an empty ledger. A rule that comes to null passes.
+        ``strata`` names columns to keep, such as the language, for rules and ablations to use.
         """
-        return cls(_stored(measure_texts(_keyed(documents), *_DOCUMENT), rules, output))
+        return cls(_stored(_measured(_keyed(documents, strata)), rules, output))
 
     def updated(
         self, documents: DataFrame, rules: Mapping[str, str] = RULES, output: str | None = None
@@ -53,11 +59,11 @@ class QualityLedger:
         A row whose doc_id and text have an entry takes its measures from there, and entries without
         a row go. An earlier ledger in ``output``, which may be this one, is set aside.
         """
-        keyed = _keyed(documents)
-        present = materialize(keyed.select(_DOCUMENT))
-        known = self.rows.drop(_BITS).dropDuplicates(_DOCUMENT)
-        unseen = broadcast_if_small(lookup(present.distinct(), known, _DOCUMENT, "left_anti"))
-        fresh = measure_texts(lookup(keyed, unseen, _DOCUMENT, "left_semi"), *_DOCUMENT)
+        keyed = _keyed(documents, self.strata)
+        present = materialize(keyed.drop("text"))
+        known = self.rows.drop(_BITS, _STRATA).dropDuplicates(_DOCUMENT)
+        unseen = lookup(present.select(_DOCUMENT).distinct(), known, _DOCUMENT, "left_anti")
+        fresh = _measured(lookup(keyed, broadcast_if_small(unseen), _DOCUMENT, "left_semi"))
         measured = fresh.unionByName(lookup(present, known, _DOCUMENT, "inner"))
         return QualityLedger(_stored(measured, rules, output))
 
@@ -71,6 +77,11 @@ class QualityLedger:
         """The names of the rules, from the lowest bit up."""
         return self.rows.schema[_BITS].metadata["rules"]
 
+    @property
+    def strata(self) -> list[str]:
+        """The columns of the documents that were recorded with their entries."""
+        return self.rows.schema[_STRATA].dataType.names if _STRATA in self.rows.columns else []
+
     def under_rules(self, rules: Mapping[str, str]) -> "QualityLedger":
         """The ledger for other rules or thresholds, from the stored measures and without a text."""
         return QualityLedger(_with_bits(self.rows.drop(_BITS), rules))
@@ -100,25 +111,33 @@ class QualityLedger:
         rejected = self.rows.where(~self.passes(policy)).select(_DOCUMENT).distinct()
         return lookup(keyed, rejected, _DOCUMENT, "left_anti").select("document.*")
 
-    def ablations(self, policy: Policy) -> DataFrame:
+    def ablations(self, policy: Policy, by: str | None = None) -> DataFrame:
         """Per rule, the documents and words that fail it, and what the policy owes to it.
 
         *Regained* are those that the policy would keep without the rule, and *lost* those that it
-        keeps but would not if the rule were fatal. fails_with has the bits of the rules that fail
-        whenever this one does, and that therefore make it redundant. No entries give no rows.
+        keeps but would not if the rule were fatal. *Removed* are those that go at this rule when
+        the rules are applied in turn, which add up to all that the policy rejects. fails_with has
+        the bits of the rules that fail whenever this one does, and that make it redundant.
+
+        ``by`` one of the strata, each of its values, null too, gets rows of its own as ``stratum``.
+        That shows a rule which is harsh on one language or source. No entries give no rows.
         """
         bits, names = F.col(_BITS), F.lit(self.rules).cast("array<string>")
         own_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit"))
         fails, others = bits.bitwiseAND(own_bit) != 0, bits.bitwiseAND(F.bitwise_not(own_bit))
+        earlier = bits.bitwiseAND(own_bit - 1)
+        is_decisive = self.passes(policy, earlier) & ~self.passes(policy, earlier + own_bit)
+        stratum = [F.col(_STRATA)[by].alias("stratum")] if by else []
         effects = {
             "failed": fails,
             "regained": ~self.passes(policy) & self.passes(policy, others),
             "lost": self.passes(policy) & fails,
+            "removed": fails & is_decisive,
         }
         return (
-            self._patterns()
+            self._patterns(*stratum)
             .select("*", F.posexplode(names).alias("bit", "rule"))
-            .groupBy("bit", "rule")
+            .groupBy(["stratum", "bit", "rule"] if by else ["bit", "rule"])
             .agg(*_totals(effects), F.bit_and(F.when(fails, others)).alias("fails_with"))
         )
 
@@ -140,8 +159,8 @@ class QualityLedger:
             .agg(*_totals({"kept": now, "gained": now & ~before, "lost": before & ~now}))
         )
 
-    def _patterns(self) -> DataFrame:
-        return self.rows.groupBy(_BITS).agg(
+    def _patterns(self, *groups: Column) -> DataFrame:
+        return self.rows.groupBy(*groups, _BITS).agg(
             F.count("*").alias("docs"), F.sum("n_words").alias("words")
         )
 
@@ -151,8 +170,13 @@ class QualityLedger:
         return sum(1 << self.rules.index(rule) for rule in set(rules))
 
 
-def _keyed(documents: DataFrame) -> DataFrame:
-    return documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+def _keyed(documents: DataFrame, strata: Sequence[str]) -> DataFrame:
+    kept = [F.struct(*strata).alias(_STRATA)] if strata else []
+    return documents.select("doc_id", F.xxhash64("text").alias("text_hash"), *kept, "text")
+
+
+def _measured(keyed: DataFrame) -> DataFrame:
+    return measure_texts(keyed, *keyed.drop("text").columns)
 
 
 def _stored(measured: DataFrame, rules: Mapping[str, str], output: str | None) -> DataFrame:

@@ -91,6 +91,27 @@ def test_ablations_equal_judging_again_with_each_rule_changed(ledger):
         assert line.fails_with == sum(1 << bit for bit, rule in enumerate(RULES) if rule in always)
 
 
+def test_each_rejected_document_is_removed_by_one_rule_in_its_stratum(spark):
+    texts = [*SPOILED.values(), TWO_MINOR_FAULTS, prose(0, 80), prose(0, 80), *ODD_TEXTS]
+    documents = table(spark, DOCUMENTS, enumerate(texts))
+    grouped = documents.selectExpr("*", "nullif(doc_id % 3, 0) AS rule", "7 AS strata")
+    ledger, expected = QualityLedger.record(grouped, strata=["rule", "strata"]), Counter()
+    for row in ledger.verdicts(CURRENT_POLICY).where("NOT kept").collect():
+        so_far = (row.failed_rules[: n + 1] for n in range(len(row.failed_rules)))
+        expected[row.strata.rule, next(r[-1] for r in so_far if not keeps(CURRENT_POLICY, r))] += 1
+    lines = ledger.ablations(CURRENT_POLICY, by="rule").where("docs_removed > 0").collect()
+    assert {(line.stratum, line.rule): line.docs_removed for line in lines} == expected
+
+
+def test_rules_can_use_strata_and_an_update_renews_them(spark):
+    documents = table(spark, DOCUMENTS, [(1, prose(1, 30)), (2, prose(2, 30))])
+    rules = {"too_short": "n_words < if(strata.lang = 'de', 20, 40)"}
+    before = QualityLedger.record(documents.withColumn("lang", F.lit("en")), rules, strata=["lang"])
+    after = before.updated(documents.selectExpr("*", "if(doc_id = 1, 'de', NULL) AS lang"), rules)
+    assert bag(before.rows["doc_id", "failure_bits"]) == bag([(1, 1), (2, 1)])
+    assert bag(after.rows["doc_id", "failure_bits"]) == bag([(1, 0), (2, 1)])
+
+
 def test_policies_are_compared_with_the_version_before(ledger):
     entries = ledger.verdicts(CURRENT_POLICY).collect()
     kept = [{row.doc_id for row in entries if keeps(p, row.failed_rules)} for p in POLICIES]
