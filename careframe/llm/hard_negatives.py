@@ -165,9 +165,24 @@ def _window_heaps(
         for start in range(0, len(block), _ANCHORS_PER_TILE):
             stop = start + _ANCHORS_PER_TILE
             slots = np.arange(*np.searchsorted(owners, [start, stop]))
-            scores = anchors.scores(slice(start, stop), candidates)[owners[slots] - start]
-            eligible = anchors.labels[owners[slots], None] != candidates.labels
-            heaps.offer(slots, scores, candidates.ids, eligible & (scores <= highs[slots, None]))
+            scores, rows = anchors.scores(slice(start, stop), candidates), owners[slots] - start
+            near = _near_windows(scores, rows, heaps.floors[slots], highs[slots])
+            scores = scores[:, near][rows]
+            eligible = anchors.labels[owners[slots], None] != candidates.labels[near]
+            eligible &= scores <= highs[slots, None]
+            heaps.offer(slots, scores, candidates.ids[near], eligible)
     slots, ids, scores = heaps.entries()
     pairs = [anchors.ids[owners[slots]], positive_ids[slots], positive_scores[slots]]
     yield pa.record_batch([*pairs, ids, scores], _NEGATIVES)
+
+
+def _near_windows(
+    scores: np.ndarray, rows: np.ndarray, lows: np.ndarray, highs: np.ndarray
+) -> np.ndarray:
+    """The columns with a score between the outer ends of its row's windows; ``rows`` ascend.
+
+    As the heaps fill these become few, and only they are tested against each single window.
+    """
+    firsts = np.searchsorted(rows, np.arange(len(scores)))
+    lowest, highest = np.minimum.reduceat(lows, firsts), np.maximum.reduceat(highs, firsts)
+    return np.flatnonzero(((scores >= lowest[:, None]) & (scores <= highest[:, None])).any(axis=0))
