@@ -1,4 +1,4 @@
-"""Taking corrected events and authorizations into the patient store, without shuffling it."""
+"""Taking corrected events and authorizations into the patient store, without building it anew."""
 
 from functools import reduce
 
