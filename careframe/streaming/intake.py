@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careframe.functions.columns import filled
+from careframe.functions.columns import ColumnOrName, as_column, filled
 from careframe.functions.dates import month_number
 from careframe.functions.labels import first_label
 from careframe.operators.skew import absent_from, lookup
@@ -75,12 +75,16 @@ def screened(claims: DataFrame, filing_days: int) -> DataFrame:
 
 
 def recent_firsts(claims: DataFrame, filing_days: int) -> DataFrame:
-    """A stream of what the state says about each claim and each service that a batch mentions.
+    """A stream of what the state says about the claims and the services that a batch mentions.
 
     A row has a known_claim_id or a service, with first_claim_id and whether this batch ``is_first``
     to mention it. Aggregating, unlike dropping duplicates, folds a flood before the shuffle.
+
+    A new claim without a defect is remembered but gets no row. It cannot have arrived before its
+    day of service, so the row of that service already shows that it is no straggler.
     """
     is_service = F.col("is_service")
+    needs_row = is_service | filled("defect")
     # In a stream, this is the time at which the batch was planned, and stays so in a replay.
     batch_time = F.current_timestamp()
     mentions = (
@@ -90,7 +94,7 @@ def recent_firsts(claims: DataFrame, filing_days: int) -> DataFrame:
             F.when(~is_service, F.col("claim_id")).alias("known_claim_id"),
             F.when(is_service, F.struct(*SERVICE)).alias("service"),
             day_instant(F.expr("if(is_service, service_date, date(received_at))")).alias("day"),
-            _place(batch_time).alias("place"),
+            _place(batch_time, F.when(needs_row, F.col("claim_id"))).alias("place"),
         )
     )
     return (
@@ -103,6 +107,7 @@ def recent_firsts(claims: DataFrame, filing_days: int) -> DataFrame:
             F.col("first.claim_id").alias("first_claim_id"),
             (F.col("first.batch") == batch_time).alias("is_first"),
         )
+        .where(filled("first_claim_id") | ~F.col("is_first"))
     )
 
 
@@ -116,11 +121,13 @@ class _IntakeDesk:
 
     def take_in(self, claims_and_memory: DataFrame, batch: int) -> None:
         """Store the claims of a batch that have not been delivered before."""
+        if self.quarantine.exists() and claims_and_memory.isEmpty():
+            return
         claims = materialize(self._recalled(claims_and_memory))
-        is_straggler = ~filled("is_first") | (~filled("defect") & ~filled("first_claim_id"))
-        stragglers = claims.where(is_straggler)
+        stragglers = claims.where("is_straggler")
         if months := parts_touched(stragglers, self._months_to_search()):
-            claims = claims.where(~is_straggler).unionByName(self._looked_up(stragglers, months))
+            looked_up = materialize(self._looked_up(stragglers, months))
+            claims = claims.where("NOT is_straggler").unionByName(looked_up)
         original = F.when(~filled("defect"), F.nullif("first_claim_id", "claim_id"))
         outcome = F.coalesce("defect", F.when(original.isNotNull(), "rebilled"))
         judged = claims.withColumns({"outcome": outcome, "original_claim_id": original})
@@ -135,12 +142,18 @@ class _IntakeDesk:
 
     @staticmethod
     def _recalled(rows: DataFrame) -> DataFrame:
-        """Each claim that the state does not know from an earlier batch, with what it says."""
+        """Each claim that the state does not know from an earlier batch, with what it says.
+
+        Parquet skips rows by a filter on a plain column, but not by one on a struct or a formula.
+        So services are picked by a field, and ``is_straggler`` is made a column.
+        """
         claims = rows.where(filled("claim_id")).select(*_CLAIM, "defect").distinct()
         known = rows.select(F.col("known_claim_id").alias("claim_id"), "is_first")
-        services = rows.where(filled("service")).select("service.*", "first_claim_id")
+        services = rows.where(filled("service.payer")).select("service.*", "first_claim_id")
         fresh = claims.join(known, "claim_id", "left").where("is_first IS NOT FALSE")
-        return lookup(fresh, services, SERVICE)
+        in_state = F.when(filled("defect"), filled("is_first")).otherwise(filled("first_claim_id"))
+        recalled = lookup(fresh, services, SERVICE)
+        return recalled.withColumn("is_straggler", ~in_state).drop("is_first")
 
     def _months_to_search(self) -> Column:
         """The months in which a copy of a claim, or a rival for its service, can have arrived."""
@@ -162,5 +175,5 @@ class _IntakeDesk:
         return lookup(stragglers.drop("first_claim_id"), firsts, SERVICE)
 
 
-def _place(batch: Column) -> Column:
-    return F.struct(batch.alias("batch"), "received_at", "claim_id")
+def _place(batch: Column, claim_id: ColumnOrName = "claim_id") -> Column:
+    return F.struct(batch.alias("batch"), "received_at", as_column(claim_id).alias("claim_id"))

@@ -129,6 +129,28 @@ def test_intake_at_the_edge_of_the_limit_and_behind_the_watermark(live):
     )
 
 
+def test_intake_stores_only_the_memory_that_it_needs_and_no_empty_batch(live, monkeypatch):
+    feeds, stored, recalled = live("stream_claim_intake"), StreamJob.stored, []
+
+    def noting_known_claims(job, batch_rows):
+        rows = stored(job, batch_rows)
+        recalled.append({number for (number,) in rows.select("known_claim_id").dropna().collect()})
+        return rows
+
+    monkeypatch.setattr(StreamJob, "stored", noting_known_claims)
+    first = claims((1, 1, 5, 5), (2, 1, 5, 6), (3, None, 5, 6), (4, 2, None, 6))
+    feeds.run(claims=first * 2)
+    result = feeds.run(claims=first + claims((5, 1, 5, 6), (6, 3, 7, 6)))
+    assert recalled == [{3, 4}, set(), {1, 2, 3, 4, 6}]
+    assert {commit.name for commit in feeds.output.glob("*_claims/*/*")} == {"commit=0", "commit=2"}
+    assert bag(result["claim_id", "outcome", "original_claim_id"]) == bag(
+        [
+            *((1, "accepted", None), (2, "rebilled", 1), (5, "rebilled", 1)),
+            *((3, "incomplete", None), (4, "incomplete", None), (6, "premature", None)),
+        ]
+    )
+
+
 def test_a_timer_raises_an_alert_and_later_notices_close_or_withdraw_it(live):
     def alerts(*arriving_notices, arriving_stays=()):
         result = feeds.run(
