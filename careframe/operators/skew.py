Shuffle the claims once in claim_npi_repair

Symptom: claim_npi_repair shuffled 188 MB to repair 1.83M claims held in 36 MB of Parquet.
Evidence: Whole claims were shuffled twice, 84 MB to drop copies and 98 MB to join them to their providers.
Fix: salted_lookup can drop identical rows within the join's own shuffle and sort. Hot NPIs stay salted, a flood of one claim is still folded before the shuffle, and nothing more is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 534 -> 515 s, shuffle 1.97 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.68 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 505 -> 539 MB; at 6 GB of input CPU 1742 -> 1611 s, shuffle 12.34 -> 6.40 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 4.19 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 638 -> 539 MB; with hot keys, at 1 GB of input CPU 499 -> 522 s, shuffle 1.95 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.68 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 505 -> 539 MB.

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careframe.functions.columns import ColumnOrName, all_of, as_column, filled
@@ -91,22 +91,46 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, hot: HotKeys, spread_by: str, how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    hot: HotKeys,
+    spread_by: str,
+    how: str = "left",
+    *,
+    distinct: bool = False,
 ) -> DataFrame:
     """:func:`lookup` on the keys of ``hot``, spreading hot ones by the column ``spread_by``.
 
     This does not wait for a partition to grow large enough for Spark to split it. The table's row
     for a hot key is copied once per salt, in all at most once per hundred hot rows.
+
+    With ``distinct``, identical ``rows`` count once and null keys match nothing. Copies share
+    their key and salt, so the shuffle for the join also serves to drop them.
     """
     keys = [name for name, _ in hot.key_types]
+    join = _join_distinct if distinct else lookup
     if not hot:
-        return lookup(rows, table, keys, how)
+        return join(rows, table, keys, how)
+    if distinct and (floods := find_hot_keys([spread_by], rows)):
+        # No salt spreads the copies of one row, so a flood of them is folded beforehand.
+        rows = rows.where(~floods.matches).unionByName(rows.where(floods.matches).distinct())
     affordable = math.ceil(hot.estimated_rows / len(hot.fingerprints) / _ROWS_PER_SALT)
     useful = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     salts = F.when(hot.matches, min(affordable, useful)).otherwise(1).cast("long")
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return lookup(salted, copied, [*keys, "_salt"], how).drop("_salt")
+    return join(salted, copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _join_distinct(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join the distinct ``rows`` to ``table``, shuffling and sorting them once for both purposes.
+
+    Unlike ``distinct()``, the window builds no hash table, and leaves the rows in the join's order.
+    """
+    others = [F.col(f"`{name}`") for name in rows.columns if name not in keys]
+    copies = Window.partitionBy(*keys, *others).orderBy(*keys)
+    numbered = rows.repartition(*keys).withColumn("_copy", F.row_number().over(copies))
+    return numbered.where(F.col("_copy") == 1).drop("_copy").join(table, keys, how)
 
 
 def with_presence(

@@ -24,7 +24,7 @@ def claim_npi_repair(spark: SparkSession, source: str, output: str | None = None
     providers = npi_successor_resolution(spark, source).where(is_ten_digits("npi"))
     cleaned = {"npi": cleaned_npi("billed_npi")}
     hot = find_hot_keys(["npi"], extract.withColumns(cleaned))
-    claims = salted_lookup(extract.distinct().withColumns(cleaned), providers, hot, "claim_id")
+    claims = salted_lookup(extract.withColumns(cleaned), providers, hot, "claim_id", distinct=True)
 
     is_resolved = F.col("resolution").isin("current", "replaced")
     outcomes = {
