Store each notice once in stream_facility_feed_monitor

Symptom: stream_facility_feed_monitor took 1,706 JVM CPU seconds per GB to count 441k notices.
Evidence: Its two costliest stages each shuffled nearly every notice and stored it in RocksDB. The first of them only serves to spread a flood of copies of one notice.
Fix: The first run looks for such a flood and records whether the extra step is needed. It stays for flooded or short feeds, existing checkpoints and --expect-floods. Without it, a flood that starts later still counts once but passes through one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 733 -> 571 s, shuffle 0.37 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.24 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1473 -> 975 s, shuffle 1.62 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.42 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 761 -> 572 s, shuffle 0.37 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.24 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from careframe.functions.columns import filled
 from careframe.functions.numbers import percent, sum_or_zero
-from careframe.sources.storage import materialize
+from careframe.operators.skew import find_hot_keys
+from careframe.settings import HOT_KEY_ROWS
+from careframe.sources.storage import child_path, exists, materialize, read_json, write_json
 from careframe.streaming.event_time import day_instant, day_of_instant
 from careframe.streaming.runner import StreamJob, first_deliveries
 
@@ -25,6 +27,7 @@ def stream_facility_feed_monitor(
     period_days: int = 7,
     grace_days: int = 0,
     sort_backlog: bool = False,
+    expect_floods: bool = False,
     interval: str | None = None,
 ) -> DataFrame:
     """Append to facility_volumes, as each day closes, its period's notices and the period's before.
@@ -32,8 +35,10 @@ def stream_facility_feed_monitor(
     A day closes when any facility sends a notice dated more than ``grace_days`` days after it. Its
     rows are never revised: a notice that turns up for a published day goes to late_notices instead,
     uncounted. A facility has a row for every day on which either count is positive, so an outage
-    shows as a fall. ``sort_backlog`` is for a folder whose files are not in order of arrival. No
-    option but the interval may change between runs with the same output.
+    shows as a fall. ``sort_backlog`` is for a folder whose files are not in order of arrival.
+    ``expect_floods`` is for a feed that may come to repeat one notice more often than a task can
+    take, though it has not so far. No option but the interval may change between runs with the same
+    output.
     """
     if period_days < 1 or grace_days < 0:
         raise ValueError("period_days must be at least 1, and grace_days not negative")
@@ -42,7 +47,8 @@ def stream_facility_feed_monitor(
     clock = job.work_table("clock")
     (feed,) = job.feeds_in_order(sort_backlog, hie_encounters="notified_at")
     notices = feed.where(filled("notified_at")).select(NOTICE)
-    closed_days = period_volumes(notices, period_days, grace_days)
+    floods = _guards_against_floods(job, expect_floods)
+    closed_days = period_volumes(notices, period_days, grace_days, floods)
 
     def publish_days(days_and_notices: DataFrame, batch: int) -> None:
         rows, day = materialize(days_and_notices), F.col("notified_at").cast("date")
@@ -57,13 +63,15 @@ def stream_facility_feed_monitor(
     return volumes.read()
 
 
-def period_volumes(notices: DataFrame, period_days: int, grace_days: int) -> DataFrame:
+def period_volumes(
+    notices: DataFrame, period_days: int, grace_days: int, floods: bool = True
+) -> DataFrame:
     """A stream of facility, report_date, notice_count, previous_count and pct_change."""
     # Notices stand at the middle of their day, which puts the watermark at the start of one.
     timed = notices.withColumn("instant", day_instant("notified_at"))
     timed = timed.withWatermark("instant", f"{grace_days} days 12 hours")
     daily = (
-        first_deliveries(timed, *NOTICE, "instant")
+        first_deliveries(timed, *NOTICE, "instant", floods=floods)
         .groupBy("facility", F.window("instant", "1 day"))
         .agg(F.count("*").alias("notices"), F.min(F.col("notified_at").cast("date")).alias("day"))
     )
@@ -86,3 +94,22 @@ def period_volumes(notices: DataFrame, period_days: int, grace_days: int) -> Dat
             percent(recent - previous, previous).alias("pct_change"),
         )
     )
+
+
+def _guards_against_floods(job: StreamJob, expected: bool) -> bool:
+    """Whether copies are dropped in two steps. That shapes the state, so the first run decides.
+
+    A checkpoint without a recorded choice has both steps.
+    """
+    spark, layout = job.spark, child_path(job.work_folder, "_state.json")
+    if not exists(spark, layout):
+        floods = expected or exists(spark, job.checkpoint) or _may_flood(job)
+        write_json(spark, layout, {"floods": floods})
+    return read_json(spark, layout)["floods"]
+
+
+def _may_flood(job: StreamJob) -> bool:
+    """Whether the feed so far has a flood of one notice, or is too short to have shown one."""
+    history, least = job.current("hie_encounters"), HOT_KEY_ROWS.value(job.spark)
+    notices = history.where(filled("notified_at"))
+    return notices.limit(least).count() < least or bool(find_hot_keys(NOTICE, notices))

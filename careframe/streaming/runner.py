@@ -243,11 +243,15 @@ def add_to_totals(
     table.merge(rows, batch)
 
 
-def first_deliveries(stream: DataFrame, *key: str) -> DataFrame:
+def first_deliveries(stream: DataFrame, *key: str, floods: bool = True) -> DataFrame:
     """Keep one row per key, however far apart its copies arrive.
 
     Copies are first dropped per input partition, so a flood of one row never meets in one task.
+    That shuffles and stores every row twice, which a stream without ``floods`` is spared. The
+    choice must not change between runs with the same checkpoint.
     """
+    if not floods:
+        return stream.dropDuplicates([*key])
     salted = stream.withColumn("_origin", F.spark_partition_id())
     return salted.dropDuplicates([*key, "_origin"]).drop("_origin").dropDuplicates([*key])
 
